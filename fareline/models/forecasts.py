@@ -15,9 +15,6 @@ from fareline.session import checkpoint
 # The level is taken from the last four weeks, and the trend from their change against the twelve before.
 RECENT_DAYS, TREND_DAYS = 28, 112
 
-# A cell follows the city's daily rhythm until it has about this many trips of its own in an hour of the day.
-PRIOR_TRIPS = 8.0
-
 
 def forecast_days(daily: DataFrame, by: Sequence[str], start: date, days: int) -> DataFrame:
     """Continue series of ``value`` by ``day`` for ``days`` days from ``start``, as ``day`` and ``forecast``.
@@ -58,39 +55,17 @@ def forecast_cell_hours(hourly: DataFrame, by: Sequence[str], start: date, days:
     Most cells see too few trips for a model of their own. So the city's daily total is forecast and shared out over the
     hours and cells, and a cell departs from the city's rhythm only as far as its own counts bear out.
     """
-    count, slot = F.col("count"), F.col("slot")
-    past = hourly.where(F.col("day") < start).withColumn("slot", _slot(F.col("day"), F.col("hour")))
-    totals = forecast_days(past.groupBy(*by, "day").agg(F.sum(count).alias("value")), by, start, days)
-
-    slots = past.groupBy(*by, slot).agg(F.sum(count).alias("count"))
-    rhythm = slots.select(
-        *by,
-        slot,
-        (count / F.sum(count).over(Window.partitionBy(*by))).alias("share_of_all"),
-        (count / F.sum(count).over(Window.partitionBy(*by, slot >= 24))).alias("share_of_day"),
-    )
-    city = (
-        totals.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .withColumn("slot", _slot(F.col("day"), F.col("hour")))
-        .join(rhythm, [*by, "slot"], "left")
-        .withColumn("ahead", F.datediff("day", F.lit(start)) * 24 + F.col("hour"))
-    )
-
-    cells = (
-        past.groupBy(*by, *CELL, slot)
-        .agg(F.sum(count).alias("count"))
-        .groupBy(*by, *CELL)
-        .agg(F.sum(count).alias("count"), F.map_from_entries(F.collect_list(F.struct(slot, count))).alias("by_slot"))
+    past = hourly.where(F.col("day") < start)
+    hours = (
+        forecast_days(past.groupBy(*by, "day").agg(F.sum("count").alias("value")), by, start, days)
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .withColumn("slot", _slot())
+        .join(past.groupBy(*by, _slot().alias("slot")).agg(F.sum("count").alias("count")), [*by, "slot"], "left")
     )
-    observed, expected = F.coalesce(F.try_element_at("by_slot", slot), F.lit(0)), count * F.col("share_of_all")
-    weighted = (
-        cells.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(24 * days - 1))))
-        .join(F.broadcast(city), [*by, "ahead"])
-        .withColumn("weight", F.coalesce(count * (observed + PRIOR_TRIPS) / (expected + PRIOR_TRIPS), count))
-    )
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy(*by, "ahead"))
-    forecast = F.col("forecast") * F.coalesce("share_of_day", F.lit(0.0)) * share
-    return weighted.select(*by, *CELL, "day", "hour", F.round(forecast, 9).alias("forecast"))
+    share_of_day = F.coalesce(F.col("count") / F.sum("count").over(Window.partitionBy(*by, "day")), F.lit(0.0))
+    city = hours.select(*by, "slot", "day", "hour", (F.col("forecast") * share_of_day).alias("forecast"))
+    shared_out = _cell_shares(past, by).join(city, [*by, "slot"])
+    return shared_out.select(*by, *CELL, "day", "hour", (F.col("forecast") * F.col("share")).alias("forecast"))
 
 
 def hourly_demand(trips: DataFrame, start: date, days: int = 7) -> DataFrame:
@@ -125,5 +100,37 @@ def hour_start() -> Column:
     return from_micros(F.unix_date("day") * DAY + F.col("hour") * HOUR).alias("hour_start")
 
 
-def _slot(day: Column, hour: Column) -> Column:
-    return hour + 24 * is_weekend(day).cast("int")
+def _cell_shares(past: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each cell's ``share`` of each slot.
+
+    A cell is expected to have the same share at all times. Its own count corrects that in a Gamma-Poisson model, whose
+    spread is how much the counts of the slot scatter beyond chance.
+    """
+    count, slot = F.col("count"), F.col("slot")
+    cells = (
+        past.groupBy(*by, *CELL, _slot().alias("slot"))
+        .agg(F.sum(count).alias("count"))
+        .groupBy(*by, *CELL)
+        .agg(F.sum(count).alias("count"), F.map_from_entries(F.collect_list(F.struct(slot, count))).alias("by_slot"))
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(47))))
+        .select(*by, *CELL, slot, count, F.coalesce(F.try_element_at("by_slot", slot), F.lit(0)).alias("observed"))
+    )
+
+    def total(value: Column) -> Column:
+        # A fixed order makes the sum repeatable to the last digit.
+        everywhere = Window.partitionBy(*by, slot).orderBy(*CELL)
+        return F.sum(value).over(everywhere.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    observed, expected, spread = F.col("observed"), F.col("expected"), F.col("spread")
+    scatter = F.try_divide(total((observed - expected) ** 2 - observed), total(expected**2))
+    return (
+        cells.withColumn("expected", count / total(count) * total(observed))
+        .withColumn("spread", F.greatest(scatter, F.lit(0.0)))
+        .withColumn("weight", count * (observed * spread + 1) / (expected * spread + 1))
+        .select(*by, *CELL, slot, (F.col("weight") / total(F.col("weight"))).alias("share"))
+    )
+
+
+def _slot() -> Column:
+    """The hour of the day, plus 24 on weekends."""
+    return F.col("hour") + 24 * is_weekend(F.col("day")).cast("int")

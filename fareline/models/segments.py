@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.functions.geo import METRES_PER_MILE, Point, dropoff_point, has_valid_route, pickup_point
+from fareline.functions.geo import CELLS_PER_DEGREE, METRES_PER_MILE, Point, dropoff_point, has_valid_route, pickup_point
 from fareline.functions.money import revenue_cents, to_amount
 from fareline.functions.times import is_weekend
 from fareline.models.features import log_band
@@ -37,7 +37,7 @@ def ride_segments(trips: DataFrame, segments: int = 8, seed: int = 0) -> DataFra
 def _profiles(trips: DataFrame) -> DataFrame:
     fare, payment = F.col("fare_amount"), F.col("payment_type")
     plausible = trips.where(has_valid_route() & has_plausible_distance() & (fare > 0) & (fare < HIGHEST_FARE))
-    medians = plausible.agg(*(F.median(F.rint(axis * 100)) / 100 for axis in pickup_point())).first()
+    medians = plausible.agg(*((F.median(axis) + 0.5) / CELLS_PER_DEGREE for axis in pickup_point().cell())).first()
     centre = Point(*(F.lit(median).cast("double") for median in medians))
     rides = completed_trips(plausible).withColumns(
         {

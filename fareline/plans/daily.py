@@ -1,10 +1,10 @@
 """What makes the load safe to start from a timer: one run at a time, and one retry."""
 
 import logging
-import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, timedelta
+from time import sleep
 
 from pyspark.sql import SparkSession
 
@@ -35,7 +35,7 @@ def run_daily_load(load: TripLoad, day: date, retries: int = 1, retry_delay: tim
                 return load.run(run_id)
             except Exception as error:
                 log.warning("Run %s failed and is retried in %s: %r", run_id, retry_delay, error)
-                time.sleep(retry_delay.total_seconds())
+                sleep(retry_delay.total_seconds())
         return load.run(run_id)
 
 

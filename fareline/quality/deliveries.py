@@ -10,6 +10,7 @@ from fareline.functions.times import pickup_time
 from fareline.operators import cleaning
 from fareline.operators.columns import compute_once
 from fareline.schema import INTEGER_COLUMNS, TEXT_COLUMNS, TRIP_COLUMNS
+from fareline.session import checkpoint
 from fareline.sources.landing import Landing
 
 # Columns with few values and a stable mix, in which a shifted column or a new format shows at once.
@@ -67,7 +68,7 @@ def code_drift(landing: Landing, history: DataFrame, columns: Sequence[str] = CO
     the joined ones leave of it.
     """
     records = cleaning.clean_trips(landing.data_lines())
-    in_files = _value_counts(records, columns, "file_id").withColumnRenamed("count", "in_file")
+    in_files = checkpoint(_value_counts(records, columns, "file_id").withColumnRenamed("count", "in_file"))
     in_history = _value_counts(history, columns).withColumnRenamed("count", "in_history")
     file_sizes = in_files.groupBy("file_id").agg(F.expr(f"sum(in_file) div {len(columns)}").alias("records"))
     compared = (

@@ -4,15 +4,22 @@ Lines end at LF or CRLF, never at a lone CR, and blank lines are kept so that th
 the file extension. Plain files are read in splits, however large they are.
 """
 
-from collections.abc import Iterator
+import io
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.fs
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fareline.filesystem import Entry, FileSystem
 
+_SCAN_SCHEMA = "path string, file_name string, opens_file boolean, line string"
+_BYTES_PER_BATCH = 1 << 22
+
 
 class NoRawFilesError(FileNotFoundError):
     """No file matches the input pattern of a load."""
@@ -32,7 +39,7 @@ def measure_raw_files(spark: SparkSession, pattern: str) -> DataFrame:
     listing = spark.createDataFrame(
         pa.table({"path": [file.path for file in files], "n_bytes": [file.size for file in files]})
     )
-    counts = _scan(spark.read, pattern).groupBy("path").agg(F.count("*").alias("n_lines"))
+    counts = _scan_listed(spark, pattern, files).groupBy("path").agg(F.count("*").alias("n_lines"))
     return listing.join(counts.withColumn("path", _unescape(F.col("path"))), "path", "left").select(
         F.substring_index("path", "/", -1).alias("file_name"),
         "n_bytes",
@@ -42,19 +49,29 @@ def measure_raw_files(spark: SparkSession, pattern: str) -> DataFrame:
 
 def read_data_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """``file_name`` and ``line`` for every line of the matching files but the first of each, whatever that holds."""
-    list_raw_files(spark, pattern)
-    return _data_lines(_scan(spark.read, pattern))
+    return _data_lines(_scan_listed(spark, pattern, list_raw_files(spark, pattern)))
+
+
+def read_hidden_data_lines(spark: SparkSession, file: Entry) -> DataFrame:
+    """:func:`read_data_lines` for one file that :func:`stream_data_lines` passes over."""
+    return _data_lines(_scan_hidden(spark, [file]))
 
 
 def stream_data_lines(spark: SparkSession, pattern: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """:func:`read_data_lines` as a stream that takes each file once, however old its modification time is."""
+    """:func:`read_data_lines` as a stream that takes each file once, however old it is, unless its name is hidden."""
     reader = spark.readStream.option("maxFileAge", "36500d")
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     return _data_lines(_scan(reader, pattern))
 
 
-def _scan(reader, pattern: str) -> DataFrame:
+def _scan_listed(spark: SparkSession, pattern: str, files: Sequence[Entry]) -> DataFrame:
+    hidden = [file for file in files if file.is_hidden and file.size]
+    visible = _scan(spark.read, pattern)
+    return visible.union(_scan_hidden(spark, hidden)) if hidden else visible
+
+
+def _scan(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
     """All lines in file order. ``opens_file`` is true throughout the split that begins at a file's first byte."""
     return reader.text(pattern, lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
@@ -64,6 +81,22 @@ def _scan(reader, pattern: str) -> DataFrame:
     )
 
 
+def _scan_hidden(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
+    """Spark silently skips names that begin with ``_`` or ``.``, so each such file is streamed by a task of its own."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (files[number] for batch in batches for number in batch["id"].to_pylist()):
+            system, folder = pyarrow.fs.FileSystem.from_uri(file.path.removesuffix(file.name).removeprefix("file:"))
+            origin = {"path": quote(file.path), "file_name": quote(file.name), "opens_file": True}
+            with io.BufferedReader(system.open_input_stream(f"{folder}/{file.name}")) as stream:
+                while lines := stream.readlines(_BYTES_PER_BATCH):
+                    texts = [line.removesuffix(b"\n").decode(errors="replace") for line in lines]
+                    columns = {name: pa.repeat(value, len(texts)) for name, value in origin.items()}
+                    yield pa.record_batch({**columns, "line": texts})
+
+    return spark.range(0, len(files), 1, len(files)).mapInArrow(read, _SCAN_SCHEMA)
+
+
 def _data_lines(scanned: DataFrame) -> DataFrame:
     tagged = scanned.select("file_name", "line", F.when(F.col("opens_file"), F.xxhash64("path")).alias("opened"))
     lines = tagged.mapInArrow(_drop_first_lines, "file_name string, line string")

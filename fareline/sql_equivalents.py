@@ -23,6 +23,10 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _ABBREVIATION = re.compile(r"@(\w+)\((\w*)\)")
 
 
+def stored_names() -> set[str]:
+    return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}
+
+
 def sql_for(name: str) -> str:
     """The self-contained statement stored under ``name``."""
     found = list(_PACKAGE.glob(f"*/sql/{name}.sql"))

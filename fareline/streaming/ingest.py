@@ -1,5 +1,6 @@
 """Load trips as they arrive."""
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from fareline.schema import TRIP_COLUMNS, TRIP_DDL
 from fareline.sinks import datasets
 from fareline.sinks.summary_table import SummaryTable
 from fareline.sources.landing import Landing
-from fareline.sources.text_files import stream_data_lines
+from fareline.sources.text_files import read_hidden_data_lines, stream_data_lines
 from fareline.streaming import runner
 
 
@@ -38,7 +39,7 @@ class IngestOutput:
         """The output of :func:`clean_line_stream`."""
         return cls(spark, folder, "file_id bigint, line_no bigint")
 
-    def write(self, lines: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    def write(self, lines: DataFrame, batch_id: int | str) -> tuple[DataFrame, DataFrame]:
         """Store one batch, and return its records and its rejects read back."""
         return (
             datasets.write_parquet(cleaning.clean_trips(lines), f"{self.folder}/trips/batch_id={batch_id}"),
@@ -68,8 +69,21 @@ def ingest_new_files(
     every: str | None = None,
 ) -> StreamingQuery:
     """Load the files in ``folder`` that ``checkpoint`` has not seen. Files are told apart by name."""
-    lines = stream_data_lines(spark, f"{folder}/{names}", max_bytes_per_batch)
-    return runner.start(lines.writeStream.foreachBatch(IngestOutput.of_files(spark, output).write), checkpoint, every)
+    pattern, outputs = f"{folder}/{names}", IngestOutput.of_files(spark, output)
+    _ingest_hidden_files(pattern, outputs)
+    lines = stream_data_lines(spark, pattern, max_bytes_per_batch)
+    return runner.start(lines.writeStream.foreachBatch(outputs.write), checkpoint, every)
+
+
+def _ingest_hidden_files(pattern: str, outputs: IngestOutput) -> None:
+    """A stream never sees names that begin with ``_`` or ``.``, so each becomes a batch of its own when it starts."""
+    files = FileSystem(outputs.spark)
+    for file in files.glob(pattern):
+        batch_id = f"hidden_{hashlib.sha256(file.name.encode()).hexdigest()}"
+        marker = f"{outputs.folder}/_ingested/{batch_id}"
+        if file.is_file and file.is_hidden and not files.exists(marker):
+            outputs.write(read_hidden_data_lines(outputs.spark, file), batch_id)
+            files.touch(marker)
 
 
 def line_counters(spark: SparkSession, output: str) -> SummaryTable:
