@@ -1,5 +1,6 @@
 """Listings, markers and renames on whichever file system a path names (local, HDFS or an object store)."""
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -17,10 +18,16 @@ class Entry(NamedTuple):
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
-    @property
-    def is_hidden(self) -> bool:
-        """Whether Spark's file sources pass over this name."""
-        return self.name.startswith(".") or (self.name.startswith("_") and "=" not in self.name)
+
+def is_hidden(path: str) -> bool:
+    """Whether Spark's file sources pass over a file or folder because of its name."""
+    name = path.rsplit("/", 1)[-1]
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
+def escape_glob(path: str) -> str:
+    """A glob that matches just ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 class FileSystem:

@@ -1,7 +1,7 @@
 """The fewest cab shifts that could serve each day's trips if cabs wait where they drop off.
 
-A trip needs a new shift exactly when no cab is waiting in its cell, and always taking the cab that has waited longest is
-optimal. So the answer is the number of pickups that find their cell's queue empty, and no two trips are ever paired.
+A trip needs a new shift exactly when no cab is waiting in its cell, and always taking the cab that has waited longest
+is optimal. So the answer is the number of pickups that find their cell's queue empty, and no two trips are ever paired.
 
 Replaying a busy cell's queue would be one long sequential task. Time is cut instead into slots as long as the longest
 wait. The cabs freed in one slot all give up during the next, so running sums within a slot say how it turns out for any
@@ -65,8 +65,8 @@ def _slot_summaries(events: DataFrame, wait: int) -> DataFrame:
     """What :func:`_play_slot` needs to know of each slot.
 
     ``shortfall`` is the furthest that pickups get ahead of the cabs freed in the slot itself. If every cab freed in the
-    slot before were left over, ``old_usable`` of those would find a pickup in time, and ``least_unserved`` pickups would
-    still find no cab.
+    slot before were left over, ``old_usable`` of those would find a pickup in time, and ``least_unserved`` pickups
+    would still find no cab.
     """
     so_far = Window.partitionBy(*_QUEUE, "slot").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hailed, freed, last_chance = F.col("hailed"), F.col("freed"), F.col("last_chance")

@@ -53,10 +53,10 @@ def surge_periods(trips: DataFrame, factor: int = 3, min_pickups: int = 3) -> Da
 def dense_regions(trips: DataFrame, factor: float = 2) -> DataFrame:
     """Every block with over ``factor`` times the mean pickups, and the region of touching dense blocks it lies in."""
     point = pickup_point()
-    blocks = (
-        trips.where(point.is_valid()).groupBy(*point.cell("block", BLOCKS_PER_DEGREE)).agg(F.count("*").alias("pickups"))
-    )
+    block = point.cell("block", BLOCKS_PER_DEGREE)
+    blocks = trips.where(point.is_valid()).groupBy(*block).agg(F.count("*").alias("pickups"))
     dense = checkpoint(blocks.where(F.col("pickups") > factor * blocks.agg(F.avg("pickups")).scalar()))
     labelled, region = label_regions(dense, "block_x", "block_y"), ["region_x", "region_y"]
-    totals = labelled.groupBy(*region).agg(F.count("*").alias("region_blocks"), F.sum("pickups").alias("region_pickups"))
+    sizes = F.count("*").alias("region_blocks"), F.sum("pickups").alias("region_pickups")
+    totals = labelled.groupBy(*region).agg(*sizes)
     return labelled.join(totals, region).select(*labelled.columns, "region_blocks", "region_pickups")

@@ -13,5 +13,6 @@ WITH RECURSIVE dense AS (
     SELECT origin, neighbour FROM reached JOIN touches USING (block) WHERE neighbour > origin
 )
 SELECT block_x, block_y, pickups, region[1] AS region_x, region[2] AS region_y,
-    count(*) OVER (PARTITION BY region) AS region_blocks, (sum(pickups) OVER (PARTITION BY region))::BIGINT AS region_pickups
+    count(*) OVER (PARTITION BY region) AS region_blocks,
+    (sum(pickups) OVER (PARTITION BY region))::BIGINT AS region_pickups
 FROM dense JOIN (SELECT block, min(origin) AS region FROM reached GROUP BY block) ON block = [block_x, block_y]

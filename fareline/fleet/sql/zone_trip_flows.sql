@@ -1,7 +1,8 @@
 WITH zones AS (
     SELECT zone_id, [c.longitude FOR c IN outline] AS xs, [c.latitude FOR c IN outline] AS ys
     FROM city_zones
-    WHERE len(outline) >= 3 AND len([c FOR c IN outline IF isfinite(c.longitude) AND isfinite(c.latitude)]) = len(outline)
+    WHERE len(outline) >= 3
+        AND len([c FOR c IN outline IF isfinite(c.longitude) AND isfinite(c.latitude)]) = len(outline)
 ), edges AS (
     SELECT zone_id, unnest(xs) AS x1, unnest(ys) AS y1, unnest(xs[2:] || xs[:1]) AS x2, unnest(ys[2:] || ys[:1]) AS y2
     FROM zones

@@ -16,7 +16,8 @@ def trip_ends(trips: DataFrame) -> DataFrame:
     """One row for each end of a trip whose own time and point are valid: its cell, ``time`` and ``is_pickup``."""
 
     def end(point: Point, time: Column, is_pickup: bool) -> Column:
-        return F.when(point.is_valid(), F.struct(*point.cell(), time.alias("time"), F.lit(is_pickup).alias("is_pickup")))
+        details = F.struct(*point.cell(), time.alias("time"), F.lit(is_pickup).alias("is_pickup"))
+        return F.when(point.is_valid(), details)
 
     ends = F.array(end(pickup_point(), pickup_time(), True), end(dropoff_point(), dropoff_time(), False))
     return trips.select(F.inline(ends)).where(F.col("time").isNotNull())
@@ -36,7 +37,8 @@ def supply_gap(trips: DataFrame) -> DataFrame:
 def cab_surpluses(trips: DataFrame, max_steps: int = MAX_TRIP_STEPS) -> DataFrame:
     """Per pickup hour, the cells whose dropoffs and pickups differ, with the difference as ``surplus``."""
     (from_x, from_y), (to_x, to_y) = pickup_point().cell(), dropoff_point().cell()
-    rides = timed_pickups(trips).where(F.when(has_valid_route(), F.abs(from_x - to_x) + F.abs(from_y - to_y) <= max_steps))
+    steps = F.when(has_valid_route(), F.abs(from_x - to_x) + F.abs(from_y - to_y))
+    rides = timed_pickups(trips).where(steps <= max_steps)
     ends = F.stack(F.lit(2), from_x, from_y, F.lit(-1), to_x, to_y, F.lit(1)).alias(*CELL, "change")
     balances = rides.select("pickup_hour", ends).groupBy("pickup_hour", *CELL).agg(F.sum("change").alias("surplus"))
     return balances.where(F.col("surplus") != 0)

@@ -15,7 +15,6 @@ SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
-WEEK = 7 * DAY
 
 # The one accepted spelling. The cast then refuses days that a month does not have.
 _WALL_CLOCK = r"\A(?!0000)\d\d\d\d-[01]\d-[0-3]\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?\z"

@@ -6,87 +6,64 @@ The fitted model is returned as a column expression, which scores trips inside g
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.session import checkpoint
+from fareline.functions.literals import array_literal
+from fareline.session import cached, checkpoint
 
-# The most frequent levels of each factor get their own effect. All others, and null, share one.
+# The most frequent levels of each factor get their own effect. All others, and null, have none.
 MAX_LEVELS = 128
 
-# Effects are shrunk as if each level had this many more trips that show no effect.
-PRIOR_TRIPS = 30
+# The ridge penalty. It is fixed while the trips grow, so it mostly holds back the effects of rare levels.
+PENALTY = 7.5
 
 
 def fit_mean(rows: DataFrame, factors: Sequence[Column], target: Column, default: float) -> Column:
-    """A ridge regression of ``target``. Without any rows the prediction is ``default``."""
-    levels = _named(factors)
-    cells = checkpoint(rows.groupBy(*levels).agg(F.count("*").alias("weight"), F.avg(target).alias("label")))
-    weight, lowest, highest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        return F.lit(default if lowest is None else lowest)
-    return _fit(LinearRegression(solver="normal", regParam=PRIOR_TRIPS / weight / 4), cells, factors)
+    """A linear regression of ``target``. Without any rows the prediction is ``default``."""
+    return _fit(rows, factors, target, "gaussian", default)
 
 
 def fit_probability(rows: DataFrame, factors: Sequence[Column], outcome: Column) -> Column:
-    """A penalised logistic regression of a boolean ``outcome``. Without any rows the probability is one half."""
-    levels = _named(factors)
-    cells = checkpoint(rows.groupBy(*levels, outcome.cast("double").alias("label")).agg(F.count("*").alias("weight")))
+    """A logistic regression of a boolean ``outcome``. Without any rows the probability is one half."""
+    return _fit(rows, factors, outcome.cast("double"), "binomial", 0.5)
+
+
+def _fit(rows: DataFrame, factors: Sequence[Column], target: Column, family: str, default: float) -> Column:
+    levels = {f"factor_{number}": factor.cast("long") for number, factor in enumerate(factors)}
+    combinations = rows.withColumns(levels).groupBy(*levels)
+    cells = checkpoint(combinations.agg(F.count("*").alias("weight"), F.avg(target).alias("label")))
     weight, lowest, highest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
     if lowest == highest:
-        return F.lit(0.5 if lowest is None else lowest)
-    log_odds = _fit(LogisticRegression(regParam=PRIOR_TRIPS / weight / 4, maxIter=50, tol=1e-4), cells, factors)
-    return 1 / (1 + F.exp(-log_odds))
-
-
-def _fit(estimator: LinearRegression | LogisticRegression, cells: DataFrame, factors: Sequence[Column]) -> Column:
-    names = cells.columns[: len(factors)]
-    known = _frequent_levels(cells, names)
-    indexed = cells.select(
-        "weight",
-        "label",
-        *(
-            _index(F.col(name), levels).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}})
-            for name, levels in zip(names, known)
-        ),
-    )
-    vectors = [f"{name}_vector" for name in names]
-    encoded = OneHotEncoder(inputCols=names, outputCols=vectors, dropLast=False).fit(indexed).transform(indexed)
-    training = VectorAssembler(inputCols=vectors, outputCol="features").transform(encoded)
-    model = estimator.setWeightCol("weight").setStandardization(False).fit(training)
+        return F.lit(default if lowest is None else lowest)
 
-    prediction, effects = F.lit(model.intercept), model.coefficients.toArray().tolist()
-    for factor, levels in zip(factors, known):
-        own, effects = effects[: len(levels) + 1], effects[len(levels) + 1 :]
-        prediction += F.get(_array(own, "double"), _index(factor.cast("long"), levels))
-    return prediction
+    known = _frequent_levels(cells, list(levels))
+    vocabulary = [f"{name}={level}" for name in levels for level in known[name]]
+    terms = F.array(*(F.concat_ws("=", F.lit(name), name) for name in levels)).alias("terms")
+    encoded = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(cells.select("*", terms))
+    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=PENALTY / weight, tol=1e-2)
+    with cached(encoded.select("features", "label", "weight")) as training:
+        model = regression.fit(training)
 
+    total, coefficients = F.lit(model.intercept), iter(model.coefficients.toArray().tolist())
+    for name, level in levels.items():
+        effects = array_literal([next(coefficients) for _ in known[name]], "double")
+        place = F.array_position(array_literal(known[name], "bigint"), level).cast("int")
+        total += F.coalesce(F.get(effects, place - 1), F.lit(0.0))
+    return 1 / (1 + F.exp(-total)) if family == "binomial" else total
 
-def _frequent_levels(cells: DataFrame, names: Sequence[str]) -> list[list[int]]:
+
+def _frequent_levels(cells: DataFrame, names: list[str]) -> dict[str, list[int]]:
     """For each factor its levels, most frequent first."""
     by_weight = Window.partitionBy("factor").orderBy(F.desc("weight"), "level")
     ranked = (
-        cells.select("weight", F.posexplode(F.array(*names)).alias("factor", "level"))
+        cells.unpivot("weight", names, "factor", "level")
         .where(F.col("level").isNotNull())
         .groupBy("factor", "level")
         .agg(F.sum("weight").alias("weight"))
         .select("factor", F.row_number().over(by_weight).alias("place"), "level")
     )
     frequent = sorted(ranked.where(F.col("place") <= MAX_LEVELS).collect())
-    return [[row.level for row in frequent if row.factor == factor] for factor in range(len(names))]
-
-
-def _named(factors: Sequence[Column]) -> list[Column]:
-    return [factor.cast("long").alias(f"factor_{number}") for number, factor in enumerate(factors)]
-
-
-def _index(level: Column, known: Sequence[int]) -> Column:
-    """The place of ``level`` among the ``known`` ones, counted from 1, or 0."""
-    return F.coalesce(F.array_position(_array(known, "bigint"), level), F.lit(0)).cast("int")
-
-
-def _array(values: Sequence[float], element_type: str) -> Column:
-    return F.from_json(F.lit(str(list(values))), f"array<{element_type}>")
+    return {name: [row.level for row in frequent if row.factor == name] for name in names}

@@ -6,14 +6,13 @@ that cloud in standard deviations, raised if its route is rare or a figure is un
 """
 
 import itertools
-from collections.abc import Iterable
-from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.geo import dropoff_point, pickup_point
+from fareline.functions.literals import array_literal
 from fareline.functions.numbers import is_finite
 from fareline.models import features
 from fareline.operators.columns import compute_once
@@ -29,96 +28,90 @@ FIGURES = ("route_length", "distance", "duration", "fare")
 # Codes 1 to 6 have a cloud of their own, if they have enough trips. All others are judged by the cloud of all trips.
 _RATE_CODES, _MIN_TRIPS = 6, 200
 
+# The clouds are fitted to a histogram of the logarithms, so that refitting does not read the trips again.
 _BANDS_PER_UNIT = 16
-_LEAST_SPREAD = 0.08
-_TRIM_SCORES = (3.0, 4.0, 4.0)
 
+# The scores beyond which trips are left out of each refit.
+_TRIM_SCORES = (3.0, 4.0, 4.0)
 
-class _Cloud(NamedTuple):
-    """The mean of the figures, and the lower Cholesky factor of their covariance."""
+# Without a least spread, a flat fare would make a cent of difference infinitely odd.
+_LEAST_SPREAD = 0.08
 
-    centre: np.ndarray
-    spread: np.ndarray
+_ROUTE = ["from_area", "to_area"]
 
 
 def score_trips(trips: DataFrame) -> DataFrame:
-    """Every trip with its ``anomaly_score``, the ``main_reason`` for it, and whether it ``is_suspect``."""
-    measured = _with_figures(trips)
-    usable = measured.dropna(subset=list(FIGURES))
+    """Every trip with its ``anomaly_score``, whether it ``is_suspect`` and, if so, the ``main_reason``."""
     banded = [(F.rint(F.col(name) * _BANDS_PER_UNIT) / _BANDS_PER_UNIT).alias(name) for name in FIGURES]
-    clouds = _fit_robustly(checkpoint(usable.groupBy("rate", *banded).agg(F.count("*").alias("weight"))))
-
-    routes = measured.groupBy("from_area", "to_area").agg(F.count("*").alias("route_trips"))
-    busiest = routes.agg(F.max("route_trips")).scalar()
-    rarities = routes.select("from_area", "to_area", F.log10(busiest / F.col("route_trips")).alias("rare_route"))
-
-    scored = _with_deviations(measured, clouds).join(broadcast_if_small(rarities), ["from_area", "to_area"], "left")
-    evidence = [(F.coalesce("rare_route", F.lit(0.0)), F.lit("rare_route"))]
-    for name in FIGURES:
-        unusable = F.col(name).isNull()
-        size = F.when(unusable, SUSPECT_SCORE).otherwise(F.abs(F.col(f"{name}_deviation")))
-        evidence.append((size, F.when(unusable, f"unusable_{name}").otherwise(f"odd_{name}")))
-    score = F.round(F.sqrt(sum(size * size for size, _ in evidence)), 3)
-    strongest = F.greatest(*(F.struct(size.alias("size"), reason.alias("reason")) for size, reason in evidence))
-    return scored.select(
-        *trips.columns, score.alias("anomaly_score"), strongest["reason"].alias("main_reason")
-    ).withColumn("is_suspect", F.col("anomaly_score") >= SUSPECT_SCORE)
+    histogram = checkpoint(_with_figures(trips).groupBy("rate", *banded).agg(F.count("*").alias("weight"))).dropna()
+    rated = _with_deviations(_with_figures(_with_route_rarity(trips)), _fit_robustly(histogram))
+
+    sizes = [F.when(F.isnull(name), SUSPECT_SCORE).otherwise(F.abs(f"{name}_deviation")) for name in FIGURES]
+    reasons = [F.when(F.isnull(name), f"unusable_{name}").otherwise(f"odd_{name}") for name in FIGURES]
+    evidence = F.col("evidence")
+    score = F.rint(1000 * F.sqrt(F.aggregate(evidence, F.lit(0.0), lambda total, size: total + size * size))) / 1000
+    strongest = F.elt(F.array_position(evidence, F.array_max(evidence)).cast("int"), *reasons, F.lit("rare_route"))
+    scored = rated.withColumn("evidence", F.array(*sizes, "rarity")).select(
+        *trips.columns, score.alias("anomaly_score"), strongest.alias("main_reason")
+    )
+    suspect = F.col("anomaly_score") >= SUSPECT_SCORE
+    return scored.withColumns({"main_reason": F.when(suspect, F.col("main_reason")), "is_suspect": suspect})
 
 
 def _with_figures(trips: DataFrame) -> DataFrame:
-    def logarithm(value: Column) -> Column:
-        return F.when(is_finite(value) & (value >= 0), F.log1p(value))
-
-    code = F.col("ratecodeid")
+    """Add the logarithm of each figure, null if it is unusable, and the ``rate`` whose cloud applies."""
     # A refund mirrors a real ride, so its fare is judged without the sign.
     raw = (features.straight_miles(), F.col("trip_distance"), duration_minutes(), F.abs("fare_amount"))
-    return compute_once(with_trip_times(trips), **dict(zip(FIGURES, raw))).withColumns(
-        {
-            **{name: logarithm(F.col(name)) for name in FIGURES},
-            "rate": F.when(code.between(1, _RATE_CODES), code).otherwise(0).cast("int"),
-            "from_area": F.coalesce(features.area(pickup_point()), F.lit(0)),
-            "to_area": F.coalesce(features.area(dropoff_point()), F.lit(0)),
-        }
-    )
+    logarithms = {name: F.when(is_finite(F.col(name)) & (F.col(name) >= 0), F.log1p(name)) for name in FIGURES}
+    code = F.col("ratecodeid")
+    rate = F.when(code.between(1, _RATE_CODES), code).otherwise(0).cast("int")
+    return compute_once(with_trip_times(trips), **dict(zip(FIGURES, raw))).withColumns({**logarithms, "rate": rate})
+
 
+def _with_route_rarity(trips: DataFrame) -> DataFrame:
+    """Add ``rarity``: by how many powers of ten the busiest route between two areas outdoes the trip's own."""
+    ends = zip(_ROUTE, (pickup_point(), dropoff_point()))
+    routed = trips.withColumns({name: F.coalesce(features.area(point), F.lit(0)) for name, point in ends})
+    routes = routed.groupBy(*_ROUTE).count()
+    rarity = F.log10(routes.agg(F.max("count")).scalar() / F.col("count")).alias("rarity")
+    return routed.join(broadcast_if_small(routes.select(*_ROUTE, rarity)), _ROUTE, "left")
 
-def _fit_robustly(histogram: DataFrame) -> list[_Cloud]:
+
+def _fit_robustly(histogram: DataFrame) -> np.ndarray:
     """Refit a few times without the outliers of the fit before, so that they cannot stretch the cloud around them."""
     clouds = _fit(histogram)
     squared_score = sum(F.col(f"{name}_deviation") ** 2 for name in FIGURES)
     for limit in _TRIM_SCORES:
-        clouds = _fit(_with_deviations(histogram, clouds).where(squared_score <= limit**2))
+        weight = F.when(squared_score <= limit**2, F.col("weight")).otherwise(0)
+        clouds = _fit(_with_deviations(histogram, clouds).withColumn("weight", weight))
     return clouds
 
 
-def _fit(histogram: DataFrame) -> list[_Cloud]:
-    """The cloud for each value of ``rate``, from its weighted moments."""
+def _fit(histogram: DataFrame) -> np.ndarray:
+    """The cloud of each ``rate``: for each figure its mean, then its row of the covariance's Cholesky factor."""
     terms = ("1", *FIGURES)
     products = ", ".join(f"sum(weight * {one} * {other})" for one, other in itertools.product(terms, repeat=2))
     moments = np.zeros((_RATE_CODES + 1, len(terms), len(terms)))
     for rate, sums in histogram.groupBy("rate").agg(F.expr(f"array({products})")).collect():
         moments[rate].flat = sums
 
-    def cloud(sums: np.ndarray) -> _Cloud:
+    def cloud(sums: np.ndarray) -> np.ndarray:
         means = sums / max(sums[0, 0], 1)
         centre = means[0, 1:]
         covariance = means[1:, 1:] - np.outer(centre, centre) + _LEAST_SPREAD**2 * np.eye(len(FIGURES))
-        return _Cloud(centre, np.linalg.cholesky(covariance))
+        return np.column_stack([centre, np.linalg.cholesky(covariance)])
 
     overall = moments.sum(axis=0)
-    return [cloud(sums if rate and sums[0, 0] >= _MIN_TRIPS else overall) for rate, sums in enumerate(moments)]
+    moments[0] = moments[moments[:, 0, 0] < _MIN_TRIPS] = overall
+    return np.array([cloud(sums) for sums in moments])
 
 
-def _with_deviations(rows: DataFrame, clouds: list[_Cloud]) -> DataFrame:
+def _with_deviations(rows: DataFrame, clouds: np.ndarray) -> DataFrame:
     """Add ``<figure>_deviation``. An unusable figure counts as being just what the figures before it suggest."""
-
-    def by_rate(values: Iterable[float]) -> Column:
-        return F.expr(f"get(array({', '.join(f'{value:.12e}D' for value in values)}), rate)")
-
-    for row, name in enumerate(FIGURES):
-        expected = by_rate(cloud.centre[row] for cloud in clouds)
-        for column, earlier in enumerate(FIGURES[:row]):
-            expected += by_rate(cloud.spread[row, column] for cloud in clouds) * F.col(f"{earlier}_deviation")
-        deviation = (F.col(name) - expected) / by_rate(cloud.spread[row, row] for cloud in clouds)
-        rows = rows.withColumn(f"{name}_deviation", F.coalesce(deviation, F.lit(0.0)))
+    for place, name in enumerate(FIGURES):
+        mean, *slopes, spread = (
+            F.get(array_literal(by_rate, "double"), "rate") for by_rate in clouds[:, place, : place + 2].T.tolist()
+        )
+        expected = sum((slope * F.col(f"{earlier}_deviation") for slope, earlier in zip(slopes, FIGURES)), mean)
+        rows = rows.withColumn(f"{name}_deviation", F.coalesce((F.col(name) - expected) / spread, F.lit(0.0)))
     return rows

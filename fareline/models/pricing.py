@@ -31,10 +31,11 @@ class PricePolicy:
 def plan_prices(
     trips: DataFrame, events: DataFrame, start: date | None = None, days: int = 7, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:
-    """A fare multiplier for every cell and hour of ``days`` days from ``start``, by default the day after the last pickup.
+    """A fare multiplier for every cell and hour from ``start``, by default the day after the last pickup.
 
-    Demand is the forecast of pickups, times what events of the same kind did before. Supply is the forecast of dropoffs,
-    since each frees a cab. Both get the hour's mean demand per cell added, which keeps quiet cells at the standard fare.
+    Demand is the forecast of pickups, times what events of the same kind did before. Supply is the forecast of
+    dropoffs, since each frees a cab. Both get the hour's mean demand per cell added, which keeps quiet cells at the
+    standard fare.
     """
     time = F.col("time")
     keys = ["is_pickup", *CELL, time.cast("date").alias("day"), F.hour(time).alias("hour")]
@@ -52,13 +53,13 @@ def plan_prices(
             F.sum(F.when(~is_pickup, forecast).otherwise(0.0)).alias("free_cabs"),
         )
     )
-    factors = checkpoint(_event_factors(trips, events, start, days))
+    factors = broadcast_if_small(_event_factors(trips, events, start, days))
     local = factors.where(F.col("cell_x").isNotNull())
     citywide = factors.where(F.col("cell_x").isNull()).select("hour_start", F.col("factor").alias("city_factor"))
     event_factor = F.coalesce("factor", F.lit(1.0)) * F.coalesce("city_factor", F.lit(1.0))
     expected = (
-        market.join(broadcast_if_small(local), [*CELL, "hour_start"], "left")
-        .join(F.broadcast(citywide), "hour_start", "left")
+        market.join(local, [*CELL, "hour_start"], "left")
+        .join(citywide, "hour_start", "left")
         .select(
             *CELL,
             "hour_start",
@@ -106,5 +107,6 @@ def _priced(market: DataFrame, policy: PricePolicy) -> DataFrame:
     pressure = F.coalesce(F.try_divide(F.col("demand") + damping, F.col("free_cabs") + damping), F.lit(1.0))
     # Cutting towards the standard fare means that a price moves only for a full step's worth of imbalance.
     steps = ((pressure**policy.sensitivity - 1) / policy.step).cast("long")
-    priced = market.withColumn("price_multiplier", clamp(F.round(1 + steps * policy.step, 4), policy.lowest, policy.highest))
-    return priced.withColumn("action", F.when(multiplier > 1, "surge").when(multiplier < 1, "promotion").otherwise("standard"))
+    action = F.when(multiplier > 1, "surge").when(multiplier < 1, "promotion").otherwise("standard")
+    limited = clamp(F.round(1 + steps * policy.step, 4), policy.lowest, policy.highest)
+    return market.withColumn("price_multiplier", limited).withColumn("action", action)

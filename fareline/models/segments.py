@@ -7,7 +7,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.functions.geo import CELLS_PER_DEGREE, METRES_PER_MILE, Point, dropoff_point, has_valid_route, pickup_point
+from fareline.functions.geo import (
+    CELLS_PER_DEGREE,
+    METRES_PER_MILE,
+    Point,
+    dropoff_point,
+    has_valid_route,
+    pickup_point,
+)
 from fareline.functions.money import revenue_cents, to_amount
 from fareline.functions.times import is_weekend
 from fareline.models.features import log_band

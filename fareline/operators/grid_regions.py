@@ -1,12 +1,12 @@
 """Connected regions of grid squares.
 
 Label propagation would need as many shuffles as the longest chain has squares. Regions are merged tile by tile instead:
-first inside tiles of 256 by 256 squares, then along the seams inside tiles sixteen times as wide, and so on. A task only
-ever sees the links of one tile, and a grid of a million squares across takes four passes at most.
+first inside tiles of 256 by 256 squares, then along the seams inside tiles sixteen times as wide, and so on. A task
+only ever sees the links of one tile, and a grid of a million squares across takes four passes at most.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,12 +36,12 @@ def label_regions(squares: DataFrame, x: str, y: str) -> DataFrame:
     for bits in (TILE_BITS[0], *seam_passes):
         tile = [F.shiftright(axis, bits).alias(name) for axis, name in zip(_axes("square"), ("column", "row"))]
         inside = links.where(F.col("bits") <= bits).select(*tile, "one", "other")
-        merged = checkpoint(inside.groupBy("column", "row").applyInPandas(_merge, "label long, lowest long"))
+        merged = checkpoint(inside.groupBy("column", "row").applyInArrow(_merge, "label long, lowest long"))
         labelled = _relabel(labelled, "region", merged)
         links = _relabel(_relabel(links.where(F.col("bits") > bits), "one", merged), "other", merged)
 
-    region_x, region_y = _axes("region")
-    return labelled.select(*squares.columns, (region_x - _ORIGIN).alias("region_x"), (region_y - _ORIGIN).alias("region_y"))
+    region_x, region_y = (axis - _ORIGIN for axis in _axes("region"))
+    return labelled.select(*squares.columns, region_x.alias("region_x"), region_y.alias("region_y"))
 
 
 def _square_id(x: Column, y: Column) -> Column:
@@ -73,7 +73,7 @@ def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("lowest", column)).drop("lowest")
 
 
-def _merge(links: pd.DataFrame) -> pd.DataFrame:
+def _merge(links: pa.Table) -> pa.Table:
     """Union-find over the links of one tile: the lowest label that each label is linked with."""
     labels, ends = np.unique(np.concatenate([links["one"], links["other"]]), return_inverse=True)
     one, other = ends.reshape(2, -1)
@@ -82,4 +82,4 @@ def _merge(links: pd.DataFrame) -> pd.DataFrame:
         np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
         while (root[root] != root).any():
             root = root[root]
-    return pd.DataFrame({"label": labels, "lowest": labels[root]})
+    return pa.table({"label": labels, "lowest": labels[root]})

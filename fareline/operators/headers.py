@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.csv_fields import split_fields
 from fareline.operators import cleaning
+from fareline.operators.columns import compute_once
 from fareline.schema import TRIP_COLUMNS
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
@@ -55,8 +56,9 @@ def clean_by_header(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     split = cleaning.split_lines(_with_layout(lines, layouts)).where(F.col("n_fields") >= F.col("header_width"))
     fields, positions = F.col("fields"), F.col("positions")
     carried = [name for name in lines.columns if name != "line"]
-    in_trip_order = F.array(*(F.get(fields, F.get(positions, index)) for index in range(len(TRIP_COLUMNS))))
-    return cleaning.project_records(split.select(*carried, F.explode(F.array(in_trip_order)).alias("fields")))
+    texts = {name: F.get(fields, F.get(positions, index)) for index, name in enumerate(TRIP_COLUMNS)}
+    values = [cleaning.convert_field(name, F.col(name)).alias(name) for name in TRIP_COLUMNS]
+    return compute_once(split, **texts).select(*carried, *values)
 
 
 def rejected_by_header(lines: DataFrame, layouts: DataFrame) -> DataFrame:

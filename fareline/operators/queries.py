@@ -23,7 +23,7 @@ def filter_short_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed trip record for every complete data line, with the file and line it came from."""
-    return cleaning.clean_trips(Landing.read(spark, data_dir).data_lines())
+    return Landing.read(spark, data_dir).records()
 
 
 def project_trip_record(spark: SparkSession, data_dir: str) -> DataFrame:

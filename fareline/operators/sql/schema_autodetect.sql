@@ -7,7 +7,8 @@ WITH columns AS (
     ] AS names
 ), texts AS (
     SELECT column_name, bool_and(@wall_clock(content) IS NOT NULL) AS all_times
-    FROM trip_records UNPIVOT (content FOR column_name IN (tpep_pickup_datetime, tpep_dropoff_datetime, store_and_fwd_flag))
+    FROM trip_records
+    UNPIVOT (content FOR column_name IN (tpep_pickup_datetime, tpep_dropoff_datetime, store_and_fwd_flag))
     WHERE content <> ''
     GROUP BY column_name
 )

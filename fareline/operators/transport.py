@@ -52,8 +52,8 @@ def _streets(cells: Sequence[Cell]) -> list[tuple[Cell, Cell]]:
 class _FlowTree:
     """A spanning tree of the streets, which fixes one way to even out the surpluses.
 
-    ``flow`` is what each node sends to its parent, negative if it receives. ``height`` falls along the flow by the length
-    of each street. The plan is optimal once no street is shorter than the difference in height between its ends.
+    ``flow`` is what each node sends to its parent, negative if it receives. ``height`` falls along the flow by the
+    length of each street. The plan is optimal once no street is shorter than the difference in height between its ends.
     """
 
     def __init__(self, surplus: Mapping[Cell, int]):
@@ -119,7 +119,7 @@ class _FlowTree:
         while high_side and low_side and high_side[-1] == low_side[-1]:
             del high_side[-1], low_side[-1]
 
-        # Of the streets that run empty together, the last along the cycle leaves the tree. That rules out endless loops.
+        # Of the streets that run empty together, the last along the cycle leaves the tree, or the search could loop.
         shrinking = [node for node in reversed(low_side) if flow[node] < 0] + [n for n in high_side if flow[n] >= 0]
         emptied = min(shrinking, key=lambda node: abs(flow[node]))
         amount, on_high_side = abs(flow[emptied]), flow[emptied] >= 0

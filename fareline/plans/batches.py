@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.filesystem import FileSystem
-from fareline.operators import cleaning
 from fareline.schema import TRIP_COLUMNS, TRIP_DDL
 from fareline.session import checkpoint
 from fareline.sinks import datasets
@@ -24,7 +23,7 @@ def upsert_batches(landing: Landing, path: str) -> None:
     FileSystem(spark).make_folder(path)
     receipts = datasets.read_parquet(spark, path, _STORED_SCHEMA).where(F.col("line_no").isNull())
     winners = checkpoint(_new_winners(landing.files, receipts))
-    records = cleaning.clean_trips(Landing(winners, landing.lines).data_lines("batch_key", "arrived_at", "batch"))
+    records = Landing(winners, landing.lines).records("batch_key", "arrived_at", "batch")
     datasets.replace_partitions(records.unionByName(winners, allowMissingColumns=True), path, ["batch"])
 
 

@@ -1,7 +1,7 @@
 """The data behind the three dashboard charts: revenue by payment type, trips per day and pickups per hour.
 
-All three are roll-ups of one summary by day, hour and payment type. It keeps revenue in exact cents, so new loads can be
-added to a stored copy without reading earlier trips again.
+All three are roll-ups of one summary by day, hour and payment type. It keeps revenue in exact cents, so new loads can
+be added to a stored copy without reading earlier trips again.
 """
 
 import functools
@@ -24,7 +24,8 @@ SUMMARY_SCHEMA = "pickup_date date, pickup_hour bigint, payment_type bigint, tri
 
 def summarize(trips: DataFrame) -> DataFrame:
     """``trips`` and revenue ``cents`` by day, hour and payment type. An invalid pickup has null day and hour."""
-    return with_trip_times(trips).groupBy(*SUMMARY_KEYS).agg(F.count("*").alias("trips"), revenue_cents().alias("cents"))
+    groups = with_trip_times(trips).groupBy(*SUMMARY_KEYS)
+    return groups.agg(F.count("*").alias("trips"), revenue_cents().alias("cents"))
 
 
 def stored_summary(spark: SparkSession, path: str) -> SummaryTable:

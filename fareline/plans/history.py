@@ -14,7 +14,7 @@ from fareline.sources.landing import Landing
 
 def dated_records(landing: Landing) -> DataFrame:
     """The clean records of landed files, with the day on which their file arrived as ``load_date``."""
-    records = cleaning.clean_trips(landing.data_lines("arrived_at"))
+    records = landing.records("arrived_at")
     return records.select(*TRIP_COLUMNS, F.col("arrived_at").cast("date").alias("load_date"))
 
 

@@ -1,4 +1,4 @@
-"""Loads that judge each file before they take it."""
+"""Loads that examine each file before they take it."""
 
 from typing import NamedTuple
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators import cleaning, column_types, headers
+from fareline.session import broadcast_if_small
 from fareline.sinks.catalog_table import CatalogTable
 from fareline.sinks.datasets import write_parquet
 from fareline.sources.landing import Landing
@@ -23,10 +24,10 @@ class HeaderLoad(NamedTuple):
 
 def load_by_headers(landing: Landing, output: str) -> HeaderLoad:
     """Load files of any column order into one dataset, and report those whose header names no trip column."""
-    layouts, lines = headers.read_layouts(landing.first_lines()), landing.data_lines()
+    layouts, lines = broadcast_if_small(headers.read_layouts(landing.first_lines())), landing.data_lines()
     unusable = layouts.where(~headers.is_usable()).select("file_id", "file_name")
     return HeaderLoad(
-        write_parquet(headers.clean_by_header(lines, layouts), f"{output}/trips"),
+        write_parquet(headers.clean_by_header(landing.on_all_cores(lines), layouts), f"{output}/trips"),
         write_parquet(headers.rejected_by_header(lines, layouts), f"{output}/rejects"),
         write_parquet(unusable, f"{output}/unusable_files"),
     )
@@ -45,7 +46,7 @@ def load_through_gate(landing: Landing, output: str, max_bad_percent: float = MA
     )
     verdicts = write_parquet(judged, f"{output}/verdicts")
     passing = Landing(verdicts.where("passed"), landing.lines)
-    loaded = write_parquet(cleaning.clean_trips(passing.data_lines()), f"{output}/trips")
+    loaded = write_parquet(passing.records(), f"{output}/trips")
     loaded_rows = loaded.groupBy("file_id").agg(F.count("*").alias("loaded_rows"))
     return verdicts.join(loaded_rows, "file_id", "left").fillna(0, ["loaded_rows"]).drop("file_id")
 
@@ -62,14 +63,15 @@ def append_fitting_files(table: CatalogTable, landing: Landing, verdicts_path: s
     """Append the files whose records all fit the table's types, and return every file's verdict."""
     schema = table.read().schema
     counts = (
-        cleaning.clean_trips(landing.data_lines())
+        landing.records()
         .groupBy("file_id")
         .agg(F.count("*").alias("records"), F.count_if(column_types.is_misfit(schema)).alias("misfits"))
     )
     verdicts = write_parquet(_per_file(landing, counts).withColumn("accepted", F.col("misfits") == 0), verdicts_path)
     accepted = Landing(verdicts.where("accepted"), landing.lines)
-    table.append(column_types.conform(cleaning.clean_trips(accepted.data_lines()), schema))
-    return verdicts.withColumn("appended_rows", F.when(F.col("accepted"), F.col("records")).otherwise(0)).drop("file_id")
+    table.append(column_types.conform(accepted.records(), schema))
+    appended_rows = F.when(F.col("accepted"), F.col("records")).otherwise(0)
+    return verdicts.withColumn("appended_rows", appended_rows).drop("file_id")
 
 
 def _per_file(landing: Landing, counts: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 import re
-import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fareline.filesystem import FileSystem
 from fareline.operators import cleaning, column_types
 from fareline.schema import TRIP_COLUMNS, TRIP_SCHEMA
+from fareline.session import unique_name
 from fareline.sinks import datasets
 from fareline.sinks.catalog_table import CatalogTable
-from fareline.sources.text_files import list_raw_files, read_data_lines
+from fareline.sources.text_files import list_raw_files, read_files
 
 log = logging.getLogger(__name__)
 
@@ -34,9 +35,9 @@ class LoadReport(NamedTuple):
 class TripLoad:
     """Loads every file that matches ``pattern``.
 
-    Each run replaces ``trips``, ``rejects`` and ``dump`` inside the ``output`` folder and adds its records to the table,
-    so a second run over the same files doubles the table and nothing else. The table is partitioned by run, and lives
-    in ``<output>/tables/<table_name>`` unless ``table_location`` says otherwise.
+    Each run replaces ``trips``, ``rejects`` and ``dump`` inside the ``output`` folder and adds its records to the
+    table, so a second run over the same files doubles the table and nothing else. The table is partitioned by run, and
+    lives in ``<output>/tables/<table_name>`` unless ``table_location`` says otherwise.
 
     Lines are converted once: the table and the dump are fed from the Parquet dataset, which is far smaller than a cache
     of the raw text and survives the loss of executors.
@@ -57,11 +58,11 @@ class TripLoad:
 
     def run(self, run_id: str | None = None) -> LoadReport:
         """Load the files. The ``run_id`` of a run that stopped resumes that run, and nothing is written twice."""
-        run_id = run_id or f"run_{uuid.uuid4().hex}"
+        run_id = run_id or unique_name("run")
         if not re.fullmatch(r"[\w-]+", run_id, re.ASCII):
             raise ValueError(f"A run id consists of letters, digits, '_' and '-', unlike {run_id!r}")
-        raw_files = list_raw_files(self.spark, self.pattern)
-        steps = {"trips": self.write_dataset_and_rejects, "table": lambda: self.append_to_table(run_id)}
+        paths = [file.path for file in list_raw_files(self.spark, self.pattern)]
+        steps = {"trips": lambda: self.write_dataset_and_rejects(paths), "table": lambda: self.append_to_table(run_id)}
         if self.debug_dump:
             steps["dump"] = self.write_dump
 
@@ -73,13 +74,13 @@ class TripLoad:
                 step()
                 files.touch(marker)
 
-        report = LoadReport(run_id, len(raw_files), self.dataset().count(), self.rejects().count())
+        report = LoadReport(run_id, len(paths), self.dataset().count(), self.rejects().count())
         log.log(logging.WARNING if report.bad_rows else logging.INFO, "%s; rejects are in %s", report, self.output)
         return report
 
-    def write_dataset_and_rejects(self) -> None:
+    def write_dataset_and_rejects(self, paths: Sequence[str]) -> None:
         """Write both from one listing, so that together they account for every line."""
-        lines = read_data_lines(self.spark, self.pattern)
+        lines = read_files(self.spark, paths)
         datasets.write_parquet(cleaning.clean_trips(lines).select(*TRIP_COLUMNS), f"{self.output}/trips")
         datasets.write_parquet(cleaning.rejected_lines(lines), f"{self.output}/rejects")
 

@@ -121,12 +121,12 @@ def incremental_dashboard_update(
     summary = dashboard.stored_summary(spark, work_folder(spark, "summary"))
     dashboard.fold_load(summary, "history", tables.trip_records(spark, data_dir))
     for number, load in enumerate(Landing.read(spark, data_dir).split_at(second_load_from), start=1):
-        dashboard.fold_load(summary, f"load_{number}", cleaning.clean_trips(load.data_lines()))
+        dashboard.fold_load(summary, f"load_{number}", load.records())
     return dashboard.with_revenue(summary.read())
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_trips(Landing.read(spark, data_dir).data_lines()).select(*TRIP_COLUMNS)
+    return Landing.read(spark, data_dir).records().select(*TRIP_COLUMNS)
 
 
 def _new_table(spark: SparkSession) -> CatalogTable:

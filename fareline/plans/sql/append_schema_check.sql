@@ -1,7 +1,8 @@
 -- uses: clean_trips, csv_files, schema_autodetect
 WITH misfit_lines AS (
     SELECT DISTINCT file_id, line_no
-    FROM clean_trips UNPIVOT (content FOR column_name IN (tpep_pickup_datetime, tpep_dropoff_datetime, store_and_fwd_flag))
+    FROM clean_trips
+    UNPIVOT (content FOR column_name IN (tpep_pickup_datetime, tpep_dropoff_datetime, store_and_fwd_flag))
     JOIN schema_autodetect USING (column_name)
     WHERE data_type = 'timestamp_ntz' AND content <> '' AND @wall_clock(content) IS NULL
 ), counts AS (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.functions.money import to_cents
+from fareline.functions.money import revenue, to_amount, to_cents
 from fareline.functions.times import pickup_time
 from fareline.operators.columns import compute_once
 from fareline.plans.history import distinct_trips
@@ -37,6 +37,18 @@ def arrival_lags(history: DataFrame) -> DataFrame:
     return lags.withColumn("loaded_share", so_far / F.sum("trips").over(vendor))
 
 
+def rerun_inflation(history: DataFrame) -> DataFrame:
+    """Each pickup day's rows and revenue as the dashboard shows them, next to the same with each trip counted once."""
+    all_cents = F.sum(F.col("copies").cast("decimal(18,0)") * to_cents(F.col("total_amount")))
+    days = distinct_trips(history).groupBy(pickup_time().cast("date").alias("pickup_date"))
+    return days.agg(
+        F.sum("copies").alias("n_rows"),
+        F.count("*").alias("distinct_trips"),
+        to_amount(all_cents).alias("revenue"),
+        revenue().alias("distinct_revenue"),
+    )
+
+
 def net_of_refunds(trips: DataFrame) -> DataFrame:
     """Per vendor and payment type, the trips that are left when refunds and the trips they cancel are taken out.
 

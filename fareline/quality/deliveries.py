@@ -67,7 +67,7 @@ def code_drift(landing: Landing, history: DataFrame, columns: Sequence[str] = CO
     Only the values that a file holds are joined. All other values contribute their share of the history, which is what
     the joined ones leave of it.
     """
-    records = cleaning.clean_trips(landing.data_lines())
+    records = landing.records()
     in_files = checkpoint(_value_counts(records, columns, "file_id").withColumnRenamed("count", "in_file"))
     in_history = _value_counts(history, columns).withColumnRenamed("count", "in_history")
     file_sizes = in_files.groupBy("file_id").agg(F.expr(f"sum(in_file) div {len(columns)}").alias("records"))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareline.operators import cleaning, headers
-from fareline.quality import audits, deliveries, validation
+from fareline.operators import headers
+from fareline.quality import audits, completeness, deliveries, validation
 from fareline.quality.profile import profile_columns
 from fareline.quality.sampling import sample_each_group
 from fareline.schema import TRIP_COLUMNS
@@ -34,10 +34,26 @@ def delivery_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_landing_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup day, the records that only the landed files or only the trip history hold."""
-    records = cleaning.clean_trips(Landing.read(spark, data_dir).data_lines())
+    records = Landing.read(spark, data_dir).records()
     return deliveries.reconcile(records, trip_records(spark, data_dir))
 
 
+def missing_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days for which a vendor has far too few trips, in the history and the landed files together."""
+    landed = Landing.read(spark, data_dir).records().select(*TRIP_COLUMNS)
+    return completeness.thin_vendor_days(landed.union(trip_records(spark, data_dir).select(*TRIP_COLUMNS)))
+
+
+def skipped_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files that the load passes over because of their names, and the records in them."""
+    return completeness.skipped_files(Landing.read_all(spark, data_dir))
+
+
+def batch_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records and revenue that each redelivery of a batch adds and removes."""
+    return completeness.batch_revisions(Landing.read(spark, data_dir))
+
+
 def validate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the plausible trips, quarantine the others, and return every trip with its faults."""
     trips = trip_records(spark, data_dir)
@@ -60,6 +76,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.arrival_lags(trip_records(spark, data_dir))
 
 
+def rerun_inflation_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated rows inflate each day's trips and revenue."""
+    return audits.rerun_inflation(trip_records(spark, data_dir))
+
+
 def match_refunded_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip counts without refunds and the trips that they cancel."""
     return audits.net_of_refunds(trip_records(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.identity import record_hash
+from fareline.session import broadcast_if_small
 
 _ROW_KEY = ["first_hash", "second_hash"]
 
@@ -28,7 +29,7 @@ def sample_each_group(rows: DataFrame, by: Sequence[str], size: int = 100, seed:
     group = F.struct(*by).alias("group")
     sizes = rows.groupBy(*by).agg(F.count("*").alias("group_rows")).select(group, "group_rows")
     wanted = drawn.groupBy(*by, *_ROW_KEY).count().select(group, *_ROW_KEY, "count").join(sizes, "group")
-    found = keyed.join(wanted, _ROW_KEY).select(*rows.columns, "group_rows", "count").distinct()
+    found = keyed.join(broadcast_if_small(wanted), _ROW_KEY).select(*rows.columns, "group_rows", "count").distinct()
     return found.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))).drop("count", "copy")
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from fareline.functions.geo import Point, pickup_point
 from fareline.operators.trips import timed_pickups
 from fareline.reports.demand import trips_per_calendar_day
+from fareline.session import broadcast_if_small
 
 
 def unusual_days(trips: DataFrame, events: DataFrame, weeks: int = 4, tolerance: float = 0.25) -> DataFrame:
-    """Judge each day against the median of the same weekday in the ``weeks`` before and after it."""
+    """Compare each day with the median of the same weekday in the ``weeks`` before and after it."""
     same_weekday = Window.partitionBy(F.weekday("pickup_date")).orderBy("pickup_date")
     others = [F.lag("trips", shift).over(same_weekday) for shift in range(-weeks, weeks + 1) if shift]
     days = trips_per_calendar_day(trips).withColumn("others", F.array(*others))
@@ -44,6 +45,7 @@ def event_uplift(trips: DataFrame, events: DataFrame, radius_metres: float = 500
         held.withColumn("weeks", F.explode(F.lit([-1, 0, 1])))
         .withColumns({"opens": F.col("starts_at") + shift, "closes": F.expr("ends_at + INTERVAL 1 HOUR") + shift})
         .withColumn("pickup_date", F.explode(F.sequence(F.col("opens").cast("date"), F.col("closes").cast("date"))))
+        .select("pickup_date", "event_id", "weeks", "opens", "closes", "longitude", "latitude")
     )
 
     venue, pickup, time = Point(F.col("longitude"), F.col("latitude")), pickup_point(), F.col("pickup_ts")
@@ -51,7 +53,7 @@ def event_uplift(trips: DataFrame, events: DataFrame, radius_metres: float = 500
     covered = (time >= F.col("opens")) & (time < F.col("closes")) & F.when(venue.is_valid(), nearby).otherwise(True)
     counts = (
         timed_pickups(trips)
-        .join(windows, "pickup_date")
+        .join(broadcast_if_small(windows), "pickup_date")
         .where(covered)
         .groupBy("event_id")
         .agg(F.count_if(F.col("weeks") == 0).alias("trips"), (F.count_if(F.col("weeks") != 0) / 2).alias("usual_trips"))

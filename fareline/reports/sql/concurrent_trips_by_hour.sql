@@ -1,6 +1,7 @@
 -- uses: parsed_trips
 WITH pieces AS (
-    SELECT hour_start, greatest(pickup_ts, hour_start) AS begins, least(dropoff_ts, hour_start + INTERVAL 1 HOUR) AS ends
+    SELECT hour_start, greatest(pickup_ts, hour_start) AS begins,
+        least(dropoff_ts, hour_start + INTERVAL 1 HOUR) AS ends
     FROM (
         SELECT *, unnest(range(date_trunc('hour', pickup_ts), dropoff_ts, INTERVAL 1 HOUR)) AS hour_start
         FROM parsed_trips WHERE completed

@@ -8,7 +8,8 @@ WITH windows AS (
     WHERE CASE WHEN @valid_point() IS NOT TRUE THEN true WHEN cell_x IS NOT NULL THEN
         2 * 6371000 * asin(least(1, sqrt(
             sin(radians(pickup_latitude - latitude) / 2) ** 2
-            + cos(radians(latitude)) * cos(radians(pickup_latitude)) * sin(radians(pickup_longitude - longitude) / 2) ** 2
+            + cos(radians(latitude)) * cos(radians(pickup_latitude))
+                * sin(radians(pickup_longitude - longitude) / 2) ** 2
         ))) <= 500 END
 )
 SELECT event_id, count(*) FILTER (shift = 0) AS trips, count(*) FILTER (shift <> 0) / 2 AS usual_trips,

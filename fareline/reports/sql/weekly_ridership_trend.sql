@@ -1,6 +1,7 @@
 -- uses: calendar_days, parsed_trips
 WITH weeks AS (
-    SELECT vendorid, unnest((SELECT list(DISTINCT date_trunc('week', pickup_date)::DATE) FROM calendar_days)) AS week_start
+    SELECT vendorid,
+        unnest((SELECT list(DISTINCT date_trunc('week', pickup_date)::DATE) FROM calendar_days)) AS week_start
     FROM (SELECT DISTINCT vendorid FROM parsed_trips WHERE pickup_ts IS NOT NULL)
 ), totals AS (
     SELECT weeks.vendorid, week_start, count(pickup_ts) AS trips,

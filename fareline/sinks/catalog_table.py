@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fareline.filesystem import FileSystem
+from fareline.filesystem import FileSystem, is_hidden
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ class CatalogTable:
         """
         if self.spark.catalog.tableExists(self.name):
             return True
-        stored = [entry for entry in FileSystem(self.spark).glob(f"{self.location}/*") if not entry.is_hidden]
+        stored = [entry for entry in FileSystem(self.spark).glob(f"{self.location}/*") if not is_hidden(entry.path)]
         if not stored or not self.spark.read.schema("probe int").parquet(self.location).inputFiles():
             return False
         partition_by = sorted({entry.name.split("=")[0] for entry in stored if not entry.is_file})

@@ -2,12 +2,18 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.operators.cleaning import clean_trips
 from fareline.sources import tables
 
 
+def is_trip_file() -> Column:
+    """Whether a load takes the file of this name."""
+    return F.col("file_name").endswith(".csv")
+
+
 @dataclass(frozen=True)
 class Landing:
     """The ``files`` that a load takes, and a batch or stream of ``lines`` that may cover other files too."""
@@ -18,8 +24,13 @@ class Landing:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Landing":
         """The ``*.csv`` files of a data folder."""
-        files = tables.landing_files(spark, data_dir).where(F.col("file_name").endswith(".csv"))
-        return cls(files, tables.landing_lines(spark, data_dir))
+        everything = cls.read_all(spark, data_dir)
+        return cls(everything.files.where(is_trip_file()), everything.lines)
+
+    @classmethod
+    def read_all(cls, spark: SparkSession, data_dir: str) -> "Landing":
+        """All files of a data folder, whatever their names."""
+        return cls(tables.landing_files(spark, data_dir), tables.landing_lines(spark, data_dir))
 
     def split_at(self, moment: str) -> tuple["Landing", "Landing"]:
         """The files that arrived before ``moment``, and the others."""
@@ -33,6 +44,16 @@ class Landing:
         """
         return self.lines.where(F.col("line_no") > 1).join(self.files.select("file_id", *file_columns), "file_id")
 
+    def records(self, *file_columns: str) -> DataFrame:
+        """The clean records of the :meth:`data_lines`."""
+        return clean_trips(self.on_all_cores(self.data_lines(*file_columns)))
+
+    def on_all_cores(self, lines: DataFrame) -> DataFrame:
+        """Spread ``lines`` if their table is read in so few splits that converting them would leave most cores idle."""
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        too_few_splits = 2 * self.lines.rdd.getNumPartitions() < cores
+        return lines.repartition(cores, "file_id", "line_no") if too_few_splits else lines
+
     def first_lines(self) -> DataFrame:
         """Every file with its first ``line``, which is null for a file without lines."""
         return self.files.join(self.lines.where(F.col("line_no") == 1).drop("line_no"), "file_id", "left")

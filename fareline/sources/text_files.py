@@ -11,13 +11,13 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from fareline.filesystem import Entry, FileSystem
+from fareline.filesystem import Entry, FileSystem, escape_glob, is_hidden
 
 _SCAN_SCHEMA = "path string, file_name string, opens_file boolean, line string"
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTES_PER_BATCH = 1 << 22
 
 
@@ -33,13 +33,22 @@ def list_raw_files(spark: SparkSession, pattern: str) -> list[Entry]:
     return files
 
 
+def stream_new_paths(spark: SparkSession, pattern: str, max_files_per_batch: int) -> DataFrame:
+    """A stream of the ``path`` of each matching file, however old the file is, unless its name is hidden.
+
+    Only the listing is streamed, and consumers must drop repeats within a batch: if one name holds a glob character,
+    such as a bracket, Spark's file stream delivers the other files of that batch twice.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return reader.load(pattern, maxFileAge="36500d", maxFilesPerTrigger=max_files_per_batch).select("path")
+
+
 def measure_raw_files(spark: SparkSession, pattern: str) -> DataFrame:
     """``file_name``, ``n_bytes`` and ``n_lines`` of every matching file, empty ones included."""
     files = list_raw_files(spark, pattern)
-    listing = spark.createDataFrame(
-        pa.table({"path": [file.path for file in files], "n_bytes": [file.size for file in files]})
-    )
-    counts = _scan_listed(spark, pattern, files).groupBy("path").agg(F.count("*").alias("n_lines"))
+    paths = [file.path for file in files]
+    listing = spark.createDataFrame(pa.table({"path": paths, "n_bytes": [file.size for file in files]}))
+    counts = _scan(spark, paths).groupBy("path").agg(F.count("*").alias("n_lines"))
     return listing.join(counts.withColumn("path", _unescape(F.col("path"))), "path", "left").select(
         F.substring_index("path", "/", -1).alias("file_name"),
         "n_bytes",
@@ -48,70 +57,54 @@ def measure_raw_files(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def read_data_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """``file_name`` and ``line`` for every line of the matching files but the first of each, whatever that holds."""
-    return _data_lines(_scan_listed(spark, pattern, list_raw_files(spark, pattern)))
+    """:func:`read_files` for the files that match a glob."""
+    return read_files(spark, [file.path for file in list_raw_files(spark, pattern)])
 
 
-def read_hidden_data_lines(spark: SparkSession, file: Entry) -> DataFrame:
-    """:func:`read_data_lines` for one file that :func:`stream_data_lines` passes over."""
-    return _data_lines(_scan_hidden(spark, [file]))
-
-
-def stream_data_lines(spark: SparkSession, pattern: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """:func:`read_data_lines` as a stream that takes each file once, however old it is, unless its name is hidden."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return _data_lines(_scan(reader, pattern))
-
-
-def _scan_listed(spark: SparkSession, pattern: str, files: Sequence[Entry]) -> DataFrame:
-    hidden = [file for file in files if file.is_hidden and file.size]
-    visible = _scan(spark.read, pattern)
-    return visible.union(_scan_hidden(spark, hidden)) if hidden else visible
+def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``file_name`` and ``line`` for every line of the files but the first of each, whatever that holds."""
+    line, opened = F.col("line"), F.when(F.col("opens_file"), F.xxhash64("path")).alias("opened")
+    tagged = _scan(spark, paths).select("file_name", line, opened)
+    return tagged.mapInArrow(_drop_first_lines, "file_name string, line string").select(
+        _unescape(F.col("file_name")).alias("file_name"),
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
+    )
 
 
-def _scan(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
+def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """All lines in file order. ``opens_file`` is true throughout the split that begins at a file's first byte."""
-    return reader.text(pattern, lineSep="\n").select(
+    hidden = [path for path in paths if is_hidden(path)]
+    visible = spark.read.text([escape_glob(path) for path in paths if not is_hidden(path)], lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_name").alias("file_name"),
         (F.col("_metadata.file_block_start") == 0).alias("opens_file"),
         F.col("value").alias("line"),
     )
+    return visible.union(_scan_hidden(spark, hidden)) if hidden else visible
 
 
-def _scan_hidden(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
+def _scan_hidden(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Spark silently skips names that begin with ``_`` or ``.``, so each such file is streamed by a task of its own."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (files[number] for batch in batches for number in batch["id"].to_pylist()):
-            system, folder = pyarrow.fs.FileSystem.from_uri(file.path.removesuffix(file.name).removeprefix("file:"))
-            origin = {"path": quote(file.path), "file_name": quote(file.name), "opens_file": True}
-            with io.BufferedReader(system.open_input_stream(f"{folder}/{file.name}")) as stream:
+        for path in (paths[number] for batch in batches for number in batch["id"].to_pylist()):
+            folder_uri, name = path.removeprefix("file:").rsplit("/", 1)
+            system, folder = pyarrow.fs.FileSystem.from_uri(folder_uri)
+            origin = {"path": quote(path), "file_name": quote(name), "opens_file": True}
+            with io.BufferedReader(system.open_input_stream(f"{folder}/{name}")) as stream:
                 while lines := stream.readlines(_BYTES_PER_BATCH):
                     texts = [line.removesuffix(b"\n").decode(errors="replace") for line in lines]
-                    columns = {name: pa.repeat(value, len(texts)) for name, value in origin.items()}
+                    columns = {column: pa.repeat(value, len(texts)) for column, value in origin.items()}
                     yield pa.record_batch({**columns, "line": texts})
 
-    return spark.range(0, len(files), 1, len(files)).mapInArrow(read, _SCAN_SCHEMA)
-
-
-def _data_lines(scanned: DataFrame) -> DataFrame:
-    tagged = scanned.select("file_name", "line", F.when(F.col("opens_file"), F.xxhash64("path")).alias("opened"))
-    lines = tagged.mapInArrow(_drop_first_lines, "file_name string, line string")
-    line = F.col("line")
-    return lines.select(
-        _unescape(F.col("file_name")).alias("file_name"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
-    )
+    return spark.range(0, len(paths), 1, len(paths)).mapInArrow(read, _SCAN_SCHEMA)
 
 
 def _drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop each row at which a task enters the opening split of another file.
 
     Spark's text source has no line number, and its CSV source swallows blank lines. Comparing neighbours within the
-    scan task is the one way to skip a physical line that needs neither a shuffle nor a second read.
+    scan task skips a physical line without a shuffle or a second read.
     """
     previous = 0
     for batch in batches:

@@ -41,10 +41,8 @@ def daily_chart(spark: SparkSession, path: str) -> SummaryTable:
 def track_daily_trips(trips: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep :func:`daily_chart` at the trips of each day so far. Late trips correct the days they belong to."""
     chart = daily_chart(trips.sparkSession, path)
-    late = F.datediff("load_date", "pickup_date") > USUAL_LAG_DAYS
-    days = (
-        timed_pickups(trips).groupBy("pickup_date").agg(F.count("*").alias("trips"), F.count_if(late).alias("late_trips"))
-    )
+    late_trips = F.count_if(F.datediff("load_date", "pickup_date") > USUAL_LAG_DAYS).alias("late_trips")
+    days = timed_pickups(trips).groupBy("pickup_date").agg(F.count("*").alias("trips"), late_trips)
 
     def store(changed_days: DataFrame, batch_id: int) -> None:
         chart.upsert(changed_days, ["pickup_date"])

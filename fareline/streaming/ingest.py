@@ -1,20 +1,23 @@
 """Load trips as they arrive."""
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fareline.filesystem import FileSystem
+from fareline.filesystem import FileSystem, is_hidden
 from fareline.functions.identity import record_digest
 from fareline.operators import cleaning
 from fareline.schema import TRIP_COLUMNS, TRIP_DDL
 from fareline.sinks import datasets
 from fareline.sinks.summary_table import SummaryTable
 from fareline.sources.landing import Landing
-from fareline.sources.text_files import read_hidden_data_lines, stream_data_lines
+from fareline.sources.text_files import read_files, stream_new_paths
 from fareline.streaming import runner
 
 
@@ -65,14 +68,18 @@ def ingest_new_files(
     output: str,
     checkpoint: str,
     names: str = "*.csv",
-    max_bytes_per_batch: int | None = None,
+    max_files_per_batch: int = 10_000,
     every: str | None = None,
 ) -> StreamingQuery:
     """Load the files in ``folder`` that ``checkpoint`` has not seen. Files are told apart by name."""
     pattern, outputs = f"{folder}/{names}", IngestOutput.of_files(spark, output)
+
+    def store(files: DataFrame, batch_id: int) -> None:
+        outputs.write(read_files(spark, sorted({file.path for file in files.collect()})), batch_id)
+
     _ingest_hidden_files(pattern, outputs)
-    lines = stream_data_lines(spark, pattern, max_bytes_per_batch)
-    return runner.start(lines.writeStream.foreachBatch(outputs.write), checkpoint, every)
+    new_paths = stream_new_paths(spark, pattern, max_files_per_batch)
+    return runner.start(new_paths.writeStream.foreachBatch(store), checkpoint, every)
 
 
 def _ingest_hidden_files(pattern: str, outputs: IngestOutput) -> None:
@@ -81,8 +88,8 @@ def _ingest_hidden_files(pattern: str, outputs: IngestOutput) -> None:
     for file in files.glob(pattern):
         batch_id = f"hidden_{hashlib.sha256(file.name.encode()).hexdigest()}"
         marker = f"{outputs.folder}/_ingested/{batch_id}"
-        if file.is_file and file.is_hidden and not files.exists(marker):
-            outputs.write(read_hidden_data_lines(outputs.spark, file), batch_id)
+        if file.is_file and is_hidden(file.path) and not files.exists(marker):
+            outputs.write(read_files(outputs.spark, [file.path]), batch_id)
             files.touch(marker)
 
 
@@ -113,6 +120,13 @@ def drop_repeated_trips(trips: DataFrame, output: str, checkpoint: str, every: s
     A rerun may resend a trip at any time, so there is no watermark and nothing is forgotten. The state is a 32-byte
     digest per trip, kept on disk and spread evenly over the shuffle partitions.
     """
-    first_seen = trips.select(*TRIP_COLUMNS, record_digest().alias("digest")).dropDuplicates(["digest"]).drop("digest")
+    keyed = trips.select(*TRIP_COLUMNS, record_digest().alias("digest"))
+    first_seen = keyed.mapInArrow(_drop_nearby_repeats, keyed.schema).dropDuplicates(["digest"]).drop("digest")
     with runner.state_on_disk(trips.sparkSession):
         return runner.start(first_seen.writeStream.format("parquet").option("path", output), checkpoint, every)
+
+
+def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming deduplication has no partial step, so without this all copies of a trip would meet in one task."""
+    for batch in batches:
+        yield batch.take(pc.index_in(pc.unique(batch["digest"]), batch["digest"]))

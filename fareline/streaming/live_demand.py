@@ -1,8 +1,8 @@
 """Demand at each place, kept current while trips stream in.
 
-Trips come days or weeks late and must still count, so no window can ever be closed, and Spark's own streaming state would
-grow without end. The stored table is the state instead: each batch is reduced on its own and merged into the months that
-it touches.
+Trips come days or weeks late and must still count, so no window can ever be closed, and Spark's own streaming state
+would grow without end. The stored table is the state instead: each batch is reduced on its own and merged into the
+months that it touches.
 """
 
 from datetime import timedelta
@@ -43,8 +43,8 @@ def track_sliding_demand(trips: DataFrame, path: str, checkpoint: str, every: st
 def track_busy_spells(trips: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep the spells of unbroken demand in each cell current; :func:`busy_spells` reads them.
 
-    Pickups within one stretch of :data:`SPELL_GAP` always share a spell, so they are merged by a partial aggregate. Even
-    the busiest cell then has only a few thousand rows a month to sort.
+    Pickups within one stretch of :data:`SPELL_GAP` always share a spell, so they are merged by a partial aggregate.
+    Even the busiest cell then has only a few thousand rows a month to sort.
     """
     table = _monthly_spells(trips.sparkSession, path)
 
@@ -54,7 +54,9 @@ def track_busy_spells(trips: DataFrame, path: str, checkpoint: str, every: str |
 
     def store(pickups: DataFrame, batch_id: int) -> None:
         stretches = pickups.groupBy(*CELL, F.window("pickup_ts", f"{SPELL_GAP.seconds} seconds")).agg(
-            F.min("pickup_ts").alias("first_pickup"), F.max("pickup_ts").alias("last_pickup"), F.count("*").alias("trips")
+            F.min("pickup_ts").alias("first_pickup"),
+            F.max("pickup_ts").alias("last_pickup"),
+            F.count("*").alias("trips"),
         )
         table.apply(f"batch_{batch_id}", stretches.drop("window"), merge)
 

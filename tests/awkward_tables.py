@@ -13,11 +13,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from fareline.schema import FLOAT_COLUMNS, HISTORY_SCHEMA, INTEGER_COLUMNS, TRIP_COLUMNS
 from tests.builders import HEADER, line, trip
 
-ODD_FLOATS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1e16, -1e18, 1e300, 0.125, -0.125, 17.299999999999997, 2, 5]
+ODD_FLOATS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1e16, -1e18, 1e300, 0.125, -0.125, 17.3 - 4e-15, 2, 5]
 ODD_INTEGERS = [None, 0, -1, 99, 2**63 - 1, -(2**63)]
-ODD_TIMES = ["", " ", "2024", "2024-02-30 00:00:00", "0000-01-01 00:00:00", "2024-03-01 24:00:00", "2024-03-01 10:00:60"]
+ODD_TIMES = ["", " ", "2024", "2024-02-30 00:00:00", "0000-01-01 00:00:00", "2024-03-01 24:00:00"]
+ODD_TIMES += ["2024-03-01 10:00:60", "2024-03-01 10:00:00Z"]
 ODD_FLAGS = ["", " N", "n", "Y,N", 'a"b', "null", "Ｎ", "😀", "\\", "\x00\t\r"]
-ODD_FIELDS = ["", " 7 ", "1.0", ".50", "1_000", "1__0", "1d", "-nan", "$4.50", '"1,5"', '"2"', '"a""b"', '"open', "x\ry"]
+ODD_FIELDS = ["", " 7 ", "1.0", ".50", "1_000", "1__0", "1d", "-nan", "$4.50"]
+ODD_FIELDS += ['"1,5"', '"2"', '"a""b"', '"open', "x\ry"]
 
 # Busy moments around a skipped hour, midnight and the turn of a month.
 MOMENTS = [datetime(2024, 3, 10, 1, 30), datetime(2024, 2, 29, 23), datetime(2024, 3, 31, 23), datetime(2024, 4, 25, 8)]
@@ -49,7 +51,9 @@ def _history(generator: random.Random) -> list[dict]:
             minutes=5 * generator.randrange(30),
             microseconds=generator.choice([0, 0, 0, 1, -1]),
         )
-        length = timedelta(minutes=generator.choice([0, -5, 5, 10, 30, 60, 180]), microseconds=generator.choice([0, 0, 1]))
+        length = timedelta(
+            minutes=generator.choice([0, -5, 5, 10, 30, 60, 180]), microseconds=generator.choice([0, 0, 1])
+        )
         row = trip(
             start.isoformat(generator.choice(" T")),
             start + length,
@@ -81,7 +85,7 @@ def _odd_values(column: str) -> list:
 
 def _landing(generator: random.Random, history: list[dict]) -> tuple[list[dict], list[dict]]:
     dirty = [line(**{generator.choice(TRIP_COLUMNS): generator.choice(ODD_FIELDS)}) for _ in range(200)]
-    dirty += ["", "   ", "," * 18, HEADER, line() + ",more", line().rsplit(",", 1)[0], "﻿" + line()]
+    dirty += ["", "   ", "," * 18, HEADER, line() + ",more", line().rsplit(",", 1)[0], "\ufeff" + line()]
     known = [line(**row) for row in history[:200] + history[-720:-690] if row["store_and_fwd_flag"] == "N"]
     reversed_header = ",".join(f'" {name.upper()} "' for name in reversed(TRIP_COLUMNS))
     deliveries = [
@@ -91,7 +95,7 @@ def _landing(generator: random.Random, history: list[dict]) -> tuple[list[dict],
         ("known_again.csv", "A", 3, [HEADER, *known, known[0]]),
         ("_early.csv", "", 4, [line(), line(vendorid=1), "short"]),
         (".spät.csv", "", 21, [HEADER]),
-        ("reversed.csv", None, 5, ["﻿" + reversed_header, ",".join(reversed(line().split(","))), "1,2"]),
+        ("reversed.csv", None, 5, ["\ufeff" + reversed_header, ",".join(reversed(line().split(","))), "1,2"]),
         ("narrow.csv", None, 22, ["total_amount,vendorid,VendorID,note", "9.5,1,2,x", "9.5,1,2", line()]),
         ("semicolons.csv", "x/y=z", 6, [HEADER.replace(",", ";"), line().replace(",", ";")]),
         ("at_the_limit.csv", "b", 15, [HEADER, *[line()] * 19, "torn"]),
@@ -102,8 +106,8 @@ def _landing(generator: random.Random, history: list[dict]) -> tuple[list[dict],
     ]
     files, lines = [], []
     for file_id, (name, key, day, texts) in enumerate(deliveries):
-        arrival = datetime(2024, 5, day)
-        files.append({"file_id": file_id, "file_name": name, "batch_key": key, "arrived_at": arrival, "crlf": day % 2 == 0})
+        arrival, crlf = datetime(2024, 5, day), day % 2 == 0
+        files.append({"file_id": file_id, "file_name": name, "batch_key": key, "arrived_at": arrival, "crlf": crlf})
         lines += [{"file_id": file_id, "line_no": 1 + 100 * n, "line": text} for n, text in enumerate(texts)]
     generator.shuffle(lines)
     return files, lines

@@ -40,6 +40,7 @@ def test_a_cluster_must_name_its_shared_folder():
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert session.work_folder(cluster({"spark.checkpoint.dir": "hdfs:///work/"}), "job").startswith("hdfs:///work/job_")
+    configured = cluster({"spark.checkpoint.dir": "hdfs:///work/"})
+    assert session.work_folder(configured, "job").startswith("hdfs:///work/job_")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(cluster({}))

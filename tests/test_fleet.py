@@ -61,7 +61,7 @@ def test_fleet_size_equals_a_maximum_matching(spark):
             [
                 later
                 for later, (start, _, origin, _) in enumerate(rides)
-                if origin == target and timedelta(0) <= start - began - timedelta(minutes=minutes) <= timedelta(minutes=30)
+                if origin == target and timedelta(minutes=minutes) <= start - began <= timedelta(minutes=minutes + 30)
             ]
             for began, minutes, _, target in rides
         ]

@@ -58,7 +58,8 @@ def test_very_long_lines_split(spark):
 @pytest.mark.parametrize(("kind", "function"), [(int, to_integer), (float, to_float)])
 def test_numbers_convert_like_python(spark, kind, function):
     texts = every_text("10_.e-+ ", 5) + every_text(["nan", "INF", "inity", "-", "+", "\t", "\x0b", "1", "d", "f"], 3)
-    texts += ["0x10", "0x1p3", "1e999", "-1e-999", "$4.50", "12,50", "\r7\x0c", "7\x00", "0" * 40 + "7", "0.1" + "3" * 400]
+    texts += ["0x10", "0x1p3", "1e999", "-1e-999", "$4.50", "12,50", "\r7\x0c", "7\x00"]
+    texts += ["0" * 40 + "7", "0.1" + "3" * 400]
     assert list(map(repr, apply(spark, function, texts))) == [repr(python_number(kind, text)) for text in texts]
 
 
@@ -110,7 +111,8 @@ def test_points(spark):
     point = Point(F.col("x"), F.col("y"))
     assert [row[0] for row in frame.select(point.is_valid()).collect()] == [False, True, True, False, False]
     one_degree = Point(F.lit(0.0), F.lit(0.0)).metres_to(Point(F.lit(0.0), F.lit(1.0)))
-    assert frame.select(one_degree, *Point(F.lit(-0.001), F.lit(0.019)).cell()).first() == (pytest.approx(111194.9), -1, 1)
+    assert frame.select(one_degree).first()[0] == pytest.approx(111194.9)
+    assert frame.select(*Point(F.lit(-0.001), F.lit(0.019)).cell()).first() == (-1, 1)
 
 
 @pytest.mark.parametrize("key", [record_hash, record_digest])

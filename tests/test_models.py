@@ -63,14 +63,17 @@ def test_revenue_forecast_against_the_mean(spark, request, folder, against_mean)
         ), means AS (SELECT code, sum(actual) / 107 AS mean FROM days WHERE pickup_date < '2024-04-17' GROUP BY ALL)
         SELECT bool_and(revenue = coalesce(actual, 0)) AND count(forecast) = 14 * (SELECT count(*) FROM means),
             sum(abs(revenue - forecast)), sum(abs(revenue - mean))
-        FROM (SELECT *, [payment_type] AS code FROM result) JOIN means USING (code) LEFT JOIN days USING (code, pickup_date)
+        FROM (SELECT *, [payment_type] AS code FROM result)
+        JOIN means USING (code) LEFT JOIN days USING (code, pickup_date)
         """,
     )
     assert complete
     assert error <= against_mean * mean_error
 
 
-@pytest.mark.parametrize(("forecast", "actual"), [(forecasts.hourly_demand, "trips"), (forecasts.daily_revenue, "revenue")])
+@pytest.mark.parametrize(
+    ("forecast", "actual"), [(forecasts.hourly_demand, "trips"), (forecasts.daily_revenue, "revenue")]
+)
 def test_later_pickups_never_change_a_forecast(spark, tiny_dir, forecast, actual):
     trips, start = trip_records(spark, tiny_dir), date(2024, 4, 1)
     earlier = trips.where(F.col(PICKUP_TEXT) < "2024-04")
@@ -91,7 +94,8 @@ def test_card_probabilities_beat_the_overall_share(spark, request, folder):
         queries.payment_choice_model(spark, data_dir),
         """
         SELECT count(*) FILTER (card_probability BETWEEN 0 AND 1) = (
-                SELECT count(*) FROM parsed_trips WHERE pickup_ts >= '2024-04-01' AND coalesce(payment_type, 1) IN (1, 2)
+                SELECT count(*) FROM parsed_trips
+                WHERE pickup_ts >= '2024-04-01' AND coalesce(payment_type, 1) IN (1, 2)
             ),
             avg((2 - payment_type - card_probability) ** 2),
             avg((payment_type - (

@@ -16,15 +16,21 @@ def final_plan(frame, capsys) -> str:
     return capsys.readouterr().out.split("\n+- == Initial Plan ==")[0]
 
 
-def test_cleaning_splits_once_and_neither_shuffles_nor_leaves_the_jvm(spark, tiny_dir, capsys):
+def test_cleaning_splits_once_and_neither_shuffles_nor_leaves_the_jvm(spark, tiny_dir, capsys, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 1000)
     plan = final_plan(all_queries()["clean_trips"](spark, tiny_dir), capsys)
     assert plan.count("split(line") == 1
     assert "GreaterThan(line_no,1)" in plan
     assert not re.search("hashpartitioning|Python|Arrow", plan)
 
 
+def test_lines_from_a_single_split_are_converted_on_all_cores(spark, tiny_dir):
+    records = all_queries()["clean_trips"](spark, tiny_dir)
+    assert 2 * records.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize(
-    "name", ["clean_trips", "reconcile_landing_with_table", "fare_total_check", "fare_component_breakdown"]
+    "name", ["clean_trips", "reconcile_landing_with_table", "trip_anomaly_scores", "fare_component_breakdown"]
 )
 def test_wide_rows_stay_within_compiled_code(spark, tiny_dir, capsys, set_conf, name):
     set_conf("spark.sql.adaptive.enabled", False)

@@ -61,7 +61,8 @@ def test_exact_quantiles_equal_numpy_however_groups_are_cut(spark, set_conf, coa
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
     set_conf("spark.sql.shuffle.partitions", 40)
     generator = random.Random(1)
-    groups = {None: [5.0] * 100 + [1.0, 9.0], 0: [-2.5], **{n: [generator.gauss() for _ in range(n)] for n in range(2, 12)}}
+    groups = {None: [5.0] * 100 + [1.0, 9.0], 0: [-2.5]}
+    groups |= {size: [generator.gauss() for _ in range(size)] for size in range(2, 12)}
     frame = spark.createDataFrame([(g, x) for g, xs in groups.items() for x in [*xs, None]], "g int, x double")
     fractions = [0, 0.1, 0.5, 0.9, 1]
     result = exact_quantiles(frame, ["g"], {f"q{n}": ("x", fraction) for n, fraction in enumerate(fractions)})

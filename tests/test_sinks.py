@@ -84,7 +84,8 @@ def test_a_summary_takes_each_change_once_even_after_a_stop(spark, tmp_path, mon
 
 
 def test_a_summary_rewrites_only_touched_months_and_clears_only_its_own_leftovers(spark, tmp_path):
-    SummaryTable(spark, str(tmp_path), COUNTS, "day").replace(spark.createDataFrame([(JANUARY, 1), (FEBRUARY, 1)], COUNTS))
+    earlier_writer = SummaryTable(spark, str(tmp_path), COUNTS, "day")
+    earlier_writer.replace(spark.createDataFrame([(JANUARY, 1), (FEBRUARY, 1)], COUNTS))
     inherited = parquet_files(tmp_path)
 
     table = SummaryTable(spark, str(tmp_path), COUNTS, "day", grace=1)

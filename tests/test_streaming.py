@@ -48,11 +48,14 @@ def test_each_file_is_ingested_once(spark, tmp_path):
 
     write_csv(tmp_path / "in/_b.csv", [line()])
     write_csv(tmp_path / "in/a (1).csv", [line()])
+    write_csv(tmp_path / "in/b[1]{x}*.csv", [line()])
     os.utime(tmp_path / "in/a (1).csv", (1, 1))
-    everything = ["_b.csv", "a (1).csv", "a.csv", "a.csv"]
+    everything = ["_b.csv", "a (1).csv", "a.csv", "a.csv", "b[1]{x}*.csv"]
     assert run() == everything
     forget_last_commit(tmp_path / "checkpoint")
     assert run() == everything
+    write_csv(tmp_path / "in/empty.csv", [], header=None)
+    assert run() == everything
     assert rows(output.rejects()) == [("a.csv", "torn", 1, "too_few_fields")]
 
 
@@ -100,9 +103,9 @@ def test_each_pickup_counts_in_four_windows(spark, tmp_path):
 
 
 def test_spells_equal_a_walk_through_the_sorted_pickups(spark, tmp_path):
-    generator = random.Random(3)
+    generator, evening = random.Random(3), datetime(2024, 1, 31, 22)
     pickups = [
-        (cell, datetime(2024, 1, 31, 22) + timedelta(minutes=5 * generator.randrange(48), microseconds=generator.randrange(2)))
+        (cell, evening + timedelta(minutes=5 * generator.randrange(48), microseconds=generator.randrange(2)))
         for cell in range(1, 9)
         for _ in range(10 * cell)
     ]
@@ -114,5 +117,6 @@ def test_spells_equal_a_walk_through_the_sorted_pickups(spark, tmp_path):
             spells.append([cell, 0, time, time, 1])
 
     trips = [ride(time, 5, (cell, 0), (0, 0)) for cell, time in pickups]
-    path = feed(spark, tmp_path, [trips_frame(spark, trips[part::3]) for part in range(3)], live_demand.track_busy_spells)
+    deliveries = [trips_frame(spark, trips[part::3]) for part in range(3)]
+    path = feed(spark, tmp_path, deliveries, live_demand.track_busy_spells)
     assert rows(live_demand.busy_spells(spark, path)) == [tuple(spell) for spell in spells if spell[4] >= 2]
