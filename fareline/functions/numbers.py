@@ -1,7 +1,7 @@
 """Lenient conversion of text to numbers, and exact arithmetic on 64-bit integers.
 
-Numbers are written as in Python. Spark's casts differ (they take ``1d`` and ``0x1p3`` but not ``1_000``), so a
-pattern decides what is a number. That also spares the cast a costly exception for every bad value.
+Numbers are written as in Python. Spark's casts differ (they take ``1d`` and ``0x1p3`` but not ``1_000``), so patterns
+decide what is a number.
 """
 
 import math
@@ -9,12 +9,14 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BLANKS = r"[ \t\x0B\f\r]*+"
 _DIGITS = r"\d++(?:_\d++)*+"
 _DECIMAL = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:e[+-]?{_DIGITS})?"
+_INTEGER = rf"\A(?:\d+|{_BLANKS}[+-]?{_DIGITS}{_BLANKS})\z"
+_FLOAT = rf"{_BLANKS}[+-]?(?i:{_DECIMAL}|inf(?:inity)?|nan){_BLANKS}"
 
-# Each pattern tries the plain spelling first, which settles almost every value in a few steps.
-_INTEGER = rf"\A(?:\d++|\s*+[+-]?{_DIGITS}\s*+)\z"
-_FLOAT = rf"\A(?:-?+\d++\.?+\d*+|\s*+[+-]?(?i:{_DECIMAL}|inf(?:inity)?|nan)\s*+)\z"
+# The characters of ordinary trip lines. In text made of these alone, the cast to double needs no help.
+_ORDINARY_LINE = r'\A[-0123456789.,: "NTY]*\z'
 
 _LIMB_BITS = 21
 
@@ -24,11 +26,20 @@ def to_integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), F.replace(text, F.lit("_")).try_cast("long"))
 
 
-def to_float(text: Column) -> Column:
-    """The nearest double, or null. ``.50``, ``1e3``, ``inf`` and ``-nan`` are numbers."""
-    value = F.replace(text, F.lit("_")).try_cast("double")
-    # A signed NaN is the one spelling that passes the pattern and fails the cast.
-    return F.when(text.rlike(_FLOAT), F.coalesce(value, F.lit(math.nan)))
+def screen_floats(line: Column, fields: Column) -> Column:
+    """The ``fields`` of ``line``, made ready for :func:`to_float`.
+
+    One glance clears an ordinary line, which is far cheaper than a pattern per field. In any other line, fields that
+    are no number are emptied, and the others lose what the cast cannot read: underscores and the sign of a NaN.
+    """
+    numbers_only = F.regexp_replace(F.array_join(fields, "\n"), rf"(?md)^(?!{_FLOAT}$).+", "")
+    screened = F.split(F.regexp_replace(numbers_only, "_|[+-](?=[nN])", ""), "\n")
+    return F.when(line.rlike(_ORDINARY_LINE), fields).otherwise(screened)
+
+
+def to_float(screened: Column) -> Column:
+    """The nearest double, or null, for a field from :func:`screen_floats`. ``.50``, ``1e3`` and ``-nan`` count."""
+    return F.when(screened != "", screened.try_cast("double"))
 
 
 def is_finite(value: Column) -> Column:

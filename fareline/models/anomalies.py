@@ -22,10 +22,10 @@ from fareline.session import broadcast_if_small, checkpoint
 # Trips from this score on are worth a look.
 SUSPECT_SCORE = 6.0
 
-# Each figure is judged given those before it, so that the largest deviation names the likely culprit.
+# Each figure is measured given those before it, so that the largest deviation names the likely culprit.
 FIGURES = ("route_length", "distance", "duration", "fare")
 
-# Codes 1 to 6 have a cloud of their own, if they have enough trips. All others are judged by the cloud of all trips.
+# Codes 1 to 6 have a cloud of their own, if they have enough trips. All others are scored by the cloud of all trips.
 _RATE_CODES, _MIN_TRIPS = 6, 200
 
 # The clouds are fitted to a histogram of the logarithms, so that refitting does not read the trips again.

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.csv_fields import count_fields, split_fields
-from fareline.functions.numbers import to_float, to_integer
+from fareline.functions.numbers import screen_floats, to_float, to_integer
 from fareline.operators.columns import compute_once
 from fareline.schema import FLOAT_COLUMNS, INTEGER_COLUMNS, TRIP_COLUMNS
 
@@ -35,25 +35,28 @@ def is_complete() -> Column:
     return F.col("n_fields") >= RECORD_WIDTH
 
 
-def convert_field(name: str, text: Column) -> Column:
-    """The value of trip column ``name`` for the text of its field."""
-    if name in INTEGER_COLUMNS:
-        return to_integer(text)
+def with_float_fields(split: DataFrame) -> DataFrame:
+    """Add ``float_fields``, which :func:`convert_field` reads doubles from."""
+    return split.withColumn("float_fields", screen_floats(F.col("line"), F.col("fields")))
+
+
+def convert_field(name: str, index: Column | int) -> Column:
+    """The value of trip column ``name``, read from the field at ``index``; null if there is no such field."""
     if name in FLOAT_COLUMNS:
-        return to_float(text)
-    return text
+        return to_float(F.get("float_fields", index)).alias(name)
+    text = F.get("fields", index)
+    return (to_integer(text) if name in INTEGER_COLUMNS else text).alias(name)
 
 
-def project_records(split: DataFrame, layout: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
-    """Replace split lines by the trip columns. ``layout`` names the fields in the order in which they come."""
-    fields = F.col("fields")
-    values = [convert_field(name, F.get(fields, layout.index(name))).alias(name) for name in TRIP_COLUMNS]
-    return split.select("*", *values).drop("line", "fields", "n_fields")
+def project_records(split: DataFrame, indexes: Sequence[Column | int]) -> DataFrame:
+    """Replace split lines by the trip columns, each read from the field at its entry in ``indexes``."""
+    values = map(convert_field, TRIP_COLUMNS, indexes)
+    return with_float_fields(split).select("*", *values).drop("line", "fields", "float_fields", "n_fields")
 
 
 def clean_trips(lines: DataFrame, layout: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
-    """One record per complete line. Columns other than ``line`` are carried along."""
-    return project_records(split_lines(lines).where(is_complete()), layout)
+    """One record per complete line, whose fields come in the order of ``layout``. Other columns are carried along."""
+    return project_records(split_lines(lines).where(is_complete()), [layout.index(name) for name in TRIP_COLUMNS])
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

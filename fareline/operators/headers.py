@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from fareline.functions.csv_fields import split_fields
 from fareline.operators import cleaning
-from fareline.operators.columns import compute_once
 from fareline.schema import TRIP_COLUMNS
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_INDEX_COLUMNS = [f"{name}_index" for name in TRIP_COLUMNS]
 
 
 def read_layouts(first_lines: DataFrame) -> DataFrame:
@@ -54,11 +54,8 @@ def compare_with_trip_order(layouts: DataFrame) -> DataFrame:
 def clean_by_header(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """One record per line that is as wide as its file's usable header. Columns that the header lacks are null."""
     split = cleaning.split_lines(_with_layout(lines, layouts)).where(F.col("n_fields") >= F.col("header_width"))
-    fields, positions = F.col("fields"), F.col("positions")
-    carried = [name for name in lines.columns if name != "line"]
-    texts = {name: F.get(fields, F.get(positions, index)) for index, name in enumerate(TRIP_COLUMNS)}
-    values = [cleaning.convert_field(name, F.col(name)).alias(name) for name in TRIP_COLUMNS]
-    return compute_once(split, **texts).select(*carried, *values)
+    records = cleaning.project_records(split, [F.col(name) for name in _INDEX_COLUMNS])
+    return records.drop("header_width", *_INDEX_COLUMNS)
 
 
 def rejected_by_header(lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -68,9 +65,9 @@ def rejected_by_header(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def _with_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Lines of usable files, with ``positions`` as array indexes, where -1 selects nothing."""
-    indexes = F.transform("positions", lambda position: (position - 1).cast("int")).alias("positions")
-    return lines.join(layouts.where(is_usable()).select("file_id", "header_width", indexes), "file_id")
+    """Lines of usable files, with the index of each trip column's field, where -1 selects nothing."""
+    indexes = [(F.col("positions")[place] - 1).cast("int").alias(name) for place, name in enumerate(_INDEX_COLUMNS)]
+    return lines.join(layouts.where(is_usable()).select("file_id", "header_width", *indexes), "file_id")
 
 
 def _trip_columns() -> Column:

@@ -15,7 +15,7 @@ from fareline.operators.labels import label_payments
 from fareline.operators.trips import with_trip_times
 from fareline.plans.load import TripLoad
 from fareline.session import checkpoint
-from fareline.sinks.datasets import write_parquet
+from fareline.sinks.datasets import replace_parquet
 from fareline.sinks.summary_table import SummaryTable
 
 SUMMARY_KEYS = ("pickup_date", "pickup_hour", "payment_type")
@@ -50,7 +50,7 @@ def publish_charts(summary: DataFrame, labels: DataFrame, folder: str) -> dict[s
         "day": _roll_up(timed, "pickup_date"),
         "hour": _roll_up(timed, "pickup_hour"),
     }
-    return {name: write_parquet(with_revenue(chart), f"{folder}/{name}") for name, chart in charts.items()}
+    return {name: replace_parquet(with_revenue(chart), folder, name) for name, chart in charts.items()}
 
 
 def refresh_dashboard(trips: DataFrame, labels: DataFrame, folder: str) -> dict[str, DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fareline.functions.times import pickup_time
 from fareline.operators import cleaning
 from fareline.schema import HISTORY_SCHEMA, TRIP_COLUMNS
-from fareline.session import cached
+from fareline.session import broadcast_if_small
 from fareline.sinks import datasets
 from fareline.sinks.catalog_table import CatalogTable
 from fareline.sources.landing import Landing
@@ -24,12 +24,14 @@ def append_load(table: CatalogTable, landing: Landing) -> None:
     table.append(dated_records(landing))
 
 
-def merge_load(table: CatalogTable, landing: Landing, rejects_path: str) -> None:
-    """Append each distinct record that the table lacks, so that resent files and reruns add nothing."""
-    datasets.write_parquet(cleaning.rejected_lines(landing.data_lines()), rejects_path)
+def merge_load(table: CatalogTable, landing: Landing, output: str) -> None:
+    """Append each distinct record that the table lacks, so that resent files and reruns add nothing.
+
+    The rejected lines go to ``<output>/rejects``.
+    """
+    datasets.replace_parquet(cleaning.rejected_lines(landing.data_lines()), output, "rejects")
     table.create_if_missing(HISTORY_SCHEMA)
-    with cached(dated_records(landing)) as records:
-        table.append(missing_trips(records, table.read()))
+    table.append(missing_trips(dated_records(landing), table.read()))
 
 
 def missing_trips(records: DataFrame, history: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def missing_trips(records: DataFrame, history: DataFrame) -> DataFrame:
     anti-join, because partial aggregation collapses the copies of a much repeated record before they reach one task.
     """
     day = pickup_time().cast("date")
-    days = records.select(day.alias("new_day")).distinct()
+    days = broadcast_if_small(records.select(day.alias("new_day")).distinct())
     rivals = history.join(days, day.eqNullSafe(F.col("new_day")), "left_semi")
     both = records.withColumn("stored", F.lit(False)).unionByName(rivals.withColumn("stored", F.lit(True)))
     grouped = both.groupBy(*TRIP_COLUMNS).agg(F.min("load_date").alias("load_date"), F.max("stored").alias("stored"))

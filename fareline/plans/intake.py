@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareline.operators import cleaning, column_types, headers
 from fareline.session import broadcast_if_small
 from fareline.sinks.catalog_table import CatalogTable
-from fareline.sinks.datasets import write_parquet
+from fareline.sinks.datasets import replace_parquet
 from fareline.sources.landing import Landing
 
 MAX_BAD_PERCENT = 5
@@ -27,26 +27,26 @@ def load_by_headers(landing: Landing, output: str) -> HeaderLoad:
     layouts, lines = broadcast_if_small(headers.read_layouts(landing.first_lines())), landing.data_lines()
     unusable = layouts.where(~headers.is_usable()).select("file_id", "file_name")
     return HeaderLoad(
-        write_parquet(headers.clean_by_header(landing.on_all_cores(lines), layouts), f"{output}/trips"),
-        write_parquet(headers.rejected_by_header(lines, layouts), f"{output}/rejects"),
-        write_parquet(unusable, f"{output}/unusable_files"),
+        replace_parquet(headers.clean_by_header(landing.on_all_cores(lines), layouts), output, "trips"),
+        replace_parquet(headers.rejected_by_header(lines, layouts), output, "rejects"),
+        replace_parquet(unusable, output, "unusable_files"),
     )
 
 
 def load_through_gate(landing: Landing, output: str, max_bad_percent: float = MAX_BAD_PERCENT) -> DataFrame:
     """Load the files with few enough rejected lines, and return every file's verdict with its ``loaded_rows``.
 
-    ``<output>/verdicts`` records which files passed and which were held back. Judging only counts fields, so the lines
+    ``<output>/verdicts`` records which files passed and which were held back. The gate only counts fields, so the lines
     of a file that is held back are never converted.
     """
     counts = cleaning.count_good_and_bad(landing.data_lines(), "file_id")
     bad, lines = F.col("bad_rows"), F.col("good_rows") + F.col("bad_rows")
-    judged = _per_file(landing, counts).withColumns(
+    examined = _per_file(landing, counts).withColumns(
         {"bad_share": F.try_divide(bad, lines), "passed": (lines > 0) & (bad * 100 <= lines * max_bad_percent)}
     )
-    verdicts = write_parquet(judged, f"{output}/verdicts")
+    verdicts = replace_parquet(examined, output, "verdicts")
     passing = Landing(verdicts.where("passed"), landing.lines)
-    loaded = write_parquet(passing.records(), f"{output}/trips")
+    loaded = replace_parquet(passing.records(), output, "trips")
     loaded_rows = loaded.groupBy("file_id").agg(F.count("*").alias("loaded_rows"))
     return verdicts.join(loaded_rows, "file_id", "left").fillna(0, ["loaded_rows"]).drop("file_id")
 
@@ -59,15 +59,16 @@ def create_typed_table(table: CatalogTable, records: DataFrame) -> None:
     table.append(column_types.conform(records, schema))
 
 
-def append_fitting_files(table: CatalogTable, landing: Landing, verdicts_path: str) -> DataFrame:
-    """Append the files whose records all fit the table's types, and return every file's verdict."""
+def append_fitting_files(table: CatalogTable, landing: Landing, output: str) -> DataFrame:
+    """Append the files whose records all fit the table's types, and keep all verdicts in ``<output>/verdicts``."""
     schema = table.read().schema
     counts = (
         landing.records()
         .groupBy("file_id")
         .agg(F.count("*").alias("records"), F.count_if(column_types.is_misfit(schema)).alias("misfits"))
     )
-    verdicts = write_parquet(_per_file(landing, counts).withColumn("accepted", F.col("misfits") == 0), verdicts_path)
+    examined = _per_file(landing, counts).withColumn("accepted", F.col("misfits") == 0)
+    verdicts = replace_parquet(examined, output, "verdicts")
     accepted = Landing(verdicts.where("accepted"), landing.lines)
     table.append(column_types.conform(accepted.records(), schema))
     appended_rows = F.when(F.col("accepted"), F.col("records")).otherwise(0)

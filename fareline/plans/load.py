@@ -54,7 +54,7 @@ class TripLoad:
     @property
     def table(self) -> CatalogTable:
         location = self.table_location or f"{self.output}/tables/{self.table_name}"
-        return CatalogTable(self.spark, self.table_name, location)
+        return CatalogTable(self.spark, self.table_name, location, RUN_ID)
 
     def run(self, run_id: str | None = None) -> LoadReport:
         """Load the files. The ``run_id`` of a run that stopped resumes that run, and nothing is written twice."""
@@ -81,8 +81,8 @@ class TripLoad:
     def write_dataset_and_rejects(self, paths: Sequence[str]) -> None:
         """Write both from one listing, so that together they account for every line."""
         lines = read_files(self.spark, paths)
-        datasets.write_parquet(cleaning.clean_trips(lines).select(*TRIP_COLUMNS), f"{self.output}/trips")
-        datasets.write_parquet(cleaning.rejected_lines(lines), f"{self.output}/rejects")
+        datasets.replace_parquet(cleaning.clean_trips(lines).select(*TRIP_COLUMNS), self.output, "trips")
+        datasets.replace_parquet(cleaning.rejected_lines(lines), self.output, "rejects")
 
     def append_to_table(self, run_id: str) -> None:
         """Create the table if it is missing, and refuse records that do not fit one that exists."""
@@ -90,16 +90,11 @@ class TripLoad:
         if table.attach():
             column_types.require_fit(records, table.read().schema)
         else:
-            table.create_if_missing(column_types.detect_schema(records) if self.detect_types else TRIP_SCHEMA, RUN_ID)
-        schema = table.read().schema
-        rows = column_types.conform(records, schema)
-        if RUN_ID in schema.names:
-            table.put_partition(rows, RUN_ID, run_id)
-        else:
-            table.append(rows)
+            table.create_if_missing(column_types.detect_schema(records) if self.detect_types else TRIP_SCHEMA)
+        table.append_load(column_types.conform(records, table.read().schema), run_id)
 
     def write_dump(self) -> None:
-        datasets.write_json_lines(self.dataset(), f"{self.output}/dump")
+        datasets.replace_json_lines(self.dataset(), self.output, "dump")
 
     def dataset(self) -> DataFrame:
         """The records of the latest run."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fareline.functions.money import revenue
 from fareline.operators import cleaning
 from fareline.plans import batches, dashboard, history, intake
-from fareline.schema import TRIP_COLUMNS, TRIP_SCHEMA
+from fareline.schema import TRIP_COLUMNS
 from fareline.session import unique_name, work_folder
 from fareline.sinks import datasets
 from fareline.sinks.catalog_table import CatalogTable
@@ -28,9 +28,7 @@ def sink_parquet_snappy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def debug_record_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the clean records as JSON lines that lose nothing."""
-    path = work_folder(spark, "dump")
-    datasets.write_json_lines(_records(spark, data_dir), path)
-    return datasets.read_json_lines(spark, path, TRIP_SCHEMA)
+    return datasets.replace_json_lines(_records(spark, data_dir), work_folder(spark, "debug"), "dump")
 
 
 def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +54,7 @@ def sink_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to the trip history only those landed trips that it lacks."""
     table = _history_copy(spark, data_dir)
-    history.merge_load(table, Landing.read(spark, data_dir), work_folder(spark, "rejects"))
+    history.merge_load(table, Landing.read(spark, data_dir), work_folder(spark, "merge"))
     return table.read()
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from fareline.functions.numbers import exact_sum, is_finite, to_float, to_integer
 from fareline.functions.times import pickup_time
 from fareline.operators import cleaning
-from fareline.operators.columns import compute_once
-from fareline.schema import INTEGER_COLUMNS, TEXT_COLUMNS, TRIP_COLUMNS
+from fareline.schema import FLOAT_COLUMNS, INTEGER_COLUMNS, TRIP_COLUMNS
 from fareline.session import checkpoint
 from fareline.sources.landing import Landing
 
@@ -19,20 +18,20 @@ CODE_COLUMNS = ("passenger_count", "ratecodeid", "store_and_fwd_flag", "payment_
 
 def coercion_losses(landing: Landing) -> DataFrame:
     """Per file and numeric column, the fields that are empty, that turn into null, and that are NaN or infinite."""
-    kept = cleaning.split_lines(landing.data_lines()).where(cleaning.is_complete())
-    position, text, value = F.col("position"), F.col("text"), F.col("value")
-    fields = kept.select("file_id", F.posexplode("fields").alias("position", "text")).where(
-        (position < cleaning.RECORD_WIDTH) & ~position.isin(*map(TRIP_COLUMNS.index, TEXT_COLUMNS))
-    )
-    is_integer = position.isin(*map(TRIP_COLUMNS.index, INTEGER_COLUMNS))
-    converted = compute_once(fields, value=F.when(is_integer, to_integer(text)).otherwise(to_float(text)))
-    counts = converted.groupBy("file_id", "position").agg(
+    lines = landing.on_all_cores(landing.data_lines())
+    kept = cleaning.with_float_fields(cleaning.split_lines(lines).where(cleaning.is_complete()))
+    index, value = F.col("index"), F.col("value")
+    integers, floats = ([TRIP_COLUMNS.index(name) for name in names] for names in (INTEGER_COLUMNS, FLOAT_COLUMNS))
+    text = F.get("fields", index)
+    number = F.when(index.isin(integers), to_integer(text)).otherwise(to_float(F.get("float_fields", index)))
+    converted = kept.withColumn("index", F.explode(F.lit(integers + floats))).withColumn("value", number)
+    counts = converted.groupBy("file_id", index).agg(
         F.count("*").alias("records"),
         F.count_if(text == "").alias("empty_values"),
         F.count_if((text != "") & value.isNull()).alias("lost_values"),
         F.count_if(~is_finite(value)).alias("non_finite"),
     )
-    column_name = F.get(F.lit(list(TRIP_COLUMNS)), position).alias("column_name")
+    column_name = F.get(F.lit(list(TRIP_COLUMNS)), index).alias("column_name")
     return counts.join(landing.files, "file_id").select(
         "file_name", column_name, "records", "empty_values", "lost_values", "non_finite"
     )

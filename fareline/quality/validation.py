@@ -9,7 +9,7 @@ from fareline.functions.times import dropoff_time, pickup_time
 from fareline.operators.columns import compute_once
 from fareline.operators.trips import has_plausible_duration
 from fareline.schema import DROPOFF_TEXT, PICKUP_TEXT
-from fareline.sinks.datasets import write_parquet
+from fareline.sinks.datasets import replace_parquet
 
 
 def find_faults(trips: DataFrame) -> DataFrame:
@@ -19,11 +19,11 @@ def find_faults(trips: DataFrame) -> DataFrame:
 
 def publish_valid_trips(trips: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Write plausible trips, with real timestamps, to ``<output>/trips`` and the others to ``<output>/quarantine``."""
-    judged, plausible = _with_faults(trips), F.size("faults") == 0
-    published = judged.where(plausible).withColumns({PICKUP_TEXT: "pickup_ts", DROPOFF_TEXT: "dropoff_ts"})
+    checked, plausible = _with_faults(trips), F.size("faults") == 0
+    published = checked.where(plausible).withColumns({PICKUP_TEXT: "pickup_ts", DROPOFF_TEXT: "dropoff_ts"})
     return (
-        write_parquet(published.select(*trips.columns), f"{output}/trips"),
-        write_parquet(judged.where(~plausible).select(*trips.columns, "faults"), f"{output}/quarantine"),
+        replace_parquet(published.select(*trips.columns), output, "trips"),
+        replace_parquet(checked.where(~plausible).select(*trips.columns, "faults"), output, "quarantine"),
     )
 
 

@@ -3,19 +3,24 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fareline.filesystem import FileSystem, is_hidden
+from fareline.filesystem import FileSystem
 
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """The table ``name``, stored at ``location`` unless the catalog already knows it elsewhere."""
+    """The table ``name``, stored at ``location`` unless the catalog already knows it elsewhere.
+
+    With a ``load_column``, a table that is created here gets that text column and one partition per load.
+    """
 
     spark: SparkSession
     name: str
     location: str
+    load_column: str | None = None
 
     def attach(self) -> bool:
         """Whether the table exists.
@@ -25,25 +30,21 @@ class CatalogTable:
         """
         if self.spark.catalog.tableExists(self.name):
             return True
-        stored = [entry for entry in FileSystem(self.spark).glob(f"{self.location}/*") if not is_hidden(entry.path)]
-        if not stored or not self.spark.read.schema("probe int").parquet(self.location).inputFiles():
+        stored = self._stored_rows()
+        if stored is None:
             return False
-        partition_by = sorted({entry.name.split("=")[0] for entry in stored if not entry.is_file})
-        fields = self.spark.read.parquet(self.location).schema
-        self._register(
-            StructType([StructField(f.name, StringType()) if f.name in partition_by else f for f in fields]),
-            partition_by,
-        )
+        some_file = stored.inputFiles()[0]
+        partition_by = [column for column in stored.columns if f"/{column}=" in some_file]
+        self._register(stored.schema, partition_by)
         if partition_by:
             self.spark.catalog.recoverPartitions(self.name)
         return True
 
-    def create_if_missing(self, schema: StructType, partition_column: str | None = None) -> bool:
-        """Create the table, optionally partitioned by an extra text column. An existing table is left alone."""
+    def create_if_missing(self, schema: StructType) -> bool:
+        """Create the table and return True, or leave an existing one alone."""
         if self.attach():
             return False
-        partition_by = [partition_column] if partition_column else []
-        self._register(StructType([*schema, *(StructField(name, StringType()) for name in partition_by)]), partition_by)
+        self._register(schema, [self.load_column] if self.load_column else [])
         return True
 
     def read(self) -> DataFrame:
@@ -53,16 +54,34 @@ class CatalogTable:
         """Add ``rows``, matching columns by name."""
         rows.select(*self.read().columns).write.insertInto(self.name)
 
-    def put_partition(self, rows: DataFrame, column: str, value: str) -> None:
-        """Make ``rows`` the content of one partition. Unlike an append, this can be repeated safely."""
+    def append_load(self, rows: DataFrame, load_id: str) -> None:
+        """Add the ``rows`` of one load. If the table has the load column, doing so again does not double them."""
+        table = self.read()
+        if self.load_column not in table.columns:
+            self.append(rows)
+            return
         self.spark.sql(
-            f"INSERT OVERWRITE IDENTIFIER({{name}}) PARTITION (`{column}` = {{value}}) SELECT * FROM {{rows}}",
+            f"INSERT OVERWRITE IDENTIFIER({{name}}) PARTITION ({self.load_column} = {{load}}) SELECT * FROM {{rows}}",
             name=self.name,
-            value=value,
-            rows=rows.select(*self.read().drop(column).columns),
+            load=load_id,
+            rows=rows.select(*table.drop(self.load_column).columns),
         )
 
+    def _stored_rows(self) -> DataFrame | None:
+        if not FileSystem(self.spark).exists(self.location):
+            return None
+        try:
+            return self.spark.read.parquet(self.location)
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return None
+            raise
+
     def _register(self, schema: StructType, partition_by: Sequence[str]) -> None:
+        if self.load_column in partition_by:
+            # Load ids stay text, even if their folder names look like numbers or dates.
+            others = [field for field in schema if field.name != self.load_column]
+            schema = StructType([*others, StructField(self.load_column, StringType())])
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER({{name}}) ({schema.toNullable().toDDL()}) "

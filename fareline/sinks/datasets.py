@@ -1,11 +1,15 @@
-"""Folders of Snappy Parquet or JSON lines."""
+"""Folders of Snappy Parquet or JSON lines.
+
+A path that a caller names is never overwritten. A job that rebuilds its outputs replaces only its own datasets inside
+the folder that it is given, and refuses if anything else has been put into one of them.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from fareline.filesystem import FileSystem
+from fareline.filesystem import FileSystem, escape_glob, is_hidden
 from fareline.session import unique_name
 
 
@@ -14,8 +18,15 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``rows`` the content of the dataset at ``path``, and return it read back."""
+def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Create the dataset ``path``, and return it read back."""
+    _parquet_writer(rows, ()).save(path)
+    return read_parquet(rows.sparkSession, path, rows.schema)
+
+
+def replace_parquet(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make ``rows`` the content of the dataset ``name`` inside ``folder``, and return it read back."""
+    path = _own_dataset(rows.sparkSession, folder, name)
     _parquet_writer(rows, partition_by).mode("overwrite").save(path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
@@ -45,9 +56,11 @@ def publish_parquet(rows: DataFrame, path: str) -> DataFrame:
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
-def write_json_lines(rows: DataFrame, path: str) -> None:
-    """Write one JSON object per row, with nulls spelled out."""
+def replace_json_lines(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """:func:`replace_parquet` for a dump of one JSON object per row, with nulls spelled out."""
+    path = _own_dataset(rows.sparkSession, folder, name)
     rows.write.json(path, mode="overwrite", ignoreNullFields=False)
+    return read_json_lines(rows.sparkSession, path, rows.schema)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -55,6 +68,20 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.json(path, schema=schema, mode="FAILFAST")
 
 
+def _own_dataset(spark: SparkSession, folder: str, name: str) -> str:
+    path = f"{folder}/{name}"
+    files = FileSystem(spark)
+    in_the_way = [entry for entry in files.glob(escape_glob(path)) if entry.is_file]
+    in_the_way += [entry for entry in files.glob(f"{escape_glob(path)}/*") if not _written_by_spark(entry.name)]
+    if in_the_way:
+        raise FileExistsError(f"Will not replace {path}: {in_the_way[0].path} is no part of a dataset")
+    return path
+
+
+def _written_by_spark(name: str) -> bool:
+    return name.startswith("part-") or "=" in name or is_hidden(name)
+
+
 def _parquet_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     if partition_by:
         # Rebalancing gives each partition few, large files, and spreads a hot partition over many tasks.

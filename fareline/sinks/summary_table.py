@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from fareline.filesystem import FileSystem
 from fareline.session import cached
-from fareline.sinks.datasets import write_parquet
+from fareline.sinks.datasets import replace_parquet
 
 _MONTH = "month"
 
@@ -86,9 +86,9 @@ class SummaryTable:
         version = f"{number:010d}-{label}"
         rows = rows.select(*self._schema.names)
         if self._month_of is None:
-            write_parquet(rows, f"{self._path}/{version}")
+            replace_parquet(rows, self._path, version)
         else:
-            write_parquet(rows.withColumn(_MONTH, self._month()), f"{self._path}/{version}", [_MONTH])
+            replace_parquet(rows.withColumn(_MONTH, self._month()), self._path, version, [_MONTH])
         self._files.touch(f"{self._path}/_committed/{version}")
         self._clear_own_superseded(version, number)
 

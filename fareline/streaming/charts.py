@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fareline.operators.labels import label_payments
 from fareline.operators.trips import timed_pickups
 from fareline.reports.payments import totals_by_payment_type
+from fareline.session import changed_settings
 from fareline.sinks.summary_table import SummaryTable
 from fareline.streaming import runner
 
@@ -31,7 +32,8 @@ def track_revenue(
         chart.replace(label_payments(totals, labels))
 
     writer = totals_by_payment_type(trips).writeStream.outputMode("complete").foreachBatch(store)
-    return runner.start(writer, checkpoint, every)
+    with changed_settings(trips.sparkSession, runner.SMALL_STATE):
+        return runner.start(writer, checkpoint, every)
 
 
 def daily_chart(spark: SparkSession, path: str) -> SummaryTable:
@@ -47,4 +49,5 @@ def track_daily_trips(trips: DataFrame, path: str, checkpoint: str, every: str |
     def store(changed_days: DataFrame, batch_id: int) -> None:
         chart.upsert(changed_days, ["pickup_date"])
 
-    return runner.start(days.writeStream.outputMode("update").foreachBatch(store), checkpoint, every)
+    with changed_settings(trips.sparkSession, runner.SMALL_STATE):
+        return runner.start(days.writeStream.outputMode("update").foreachBatch(store), checkpoint, every)

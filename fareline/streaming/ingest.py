@@ -14,6 +14,7 @@ from fareline.filesystem import FileSystem, is_hidden
 from fareline.functions.identity import record_digest
 from fareline.operators import cleaning
 from fareline.schema import TRIP_COLUMNS, TRIP_DDL
+from fareline.session import changed_settings
 from fareline.sinks import datasets
 from fareline.sinks.summary_table import SummaryTable
 from fareline.sources.landing import Landing
@@ -45,8 +46,8 @@ class IngestOutput:
     def write(self, lines: DataFrame, batch_id: int | str) -> tuple[DataFrame, DataFrame]:
         """Store one batch, and return its records and its rejects read back."""
         return (
-            datasets.write_parquet(cleaning.clean_trips(lines), f"{self.folder}/trips/batch_id={batch_id}"),
-            datasets.write_parquet(cleaning.rejected_lines(lines), f"{self.folder}/rejects/batch_id={batch_id}"),
+            datasets.replace_parquet(cleaning.clean_trips(lines), self.folder, f"trips/batch_id={batch_id}"),
+            datasets.replace_parquet(cleaning.rejected_lines(lines), self.folder, f"rejects/batch_id={batch_id}"),
         )
 
     def trips(self) -> DataFrame:
@@ -122,7 +123,7 @@ def drop_repeated_trips(trips: DataFrame, output: str, checkpoint: str, every: s
     """
     keyed = trips.select(*TRIP_COLUMNS, record_digest().alias("digest"))
     first_seen = keyed.mapInArrow(_drop_nearby_repeats, keyed.schema).dropDuplicates(["digest"]).drop("digest")
-    with runner.state_on_disk(trips.sparkSession):
+    with changed_settings(trips.sparkSession, runner.LARGE_STATE):
         return runner.start(first_seen.writeStream.format("parquet").option("path", output), checkpoint, every)
 
 

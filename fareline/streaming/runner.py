@@ -1,12 +1,13 @@
 """Starting streams."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_ON_DISK_STATE = {
+# A stream takes over the session's settings as it starts, and these two sets suit the two sizes of state.
+# Every partition of the state commits a file in every batch, however few rows it holds.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+
+# RocksDB keeps state on disk rather than on the executors' heaps.
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -22,19 +23,3 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -
     """
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return timed.option("checkpointLocation", checkpoint).start()
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside the block keep their state in RocksDB rather than on the executors' heaps."""
-    before = {name: spark.conf.get(name, None) for name in _ON_DISK_STATE}
-    for name, value in _ON_DISK_STATE.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

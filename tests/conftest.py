@@ -1,10 +1,11 @@
 import os
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from fareline.session import build_session
+from fareline.session import build_session, changed_settings
 from tests import awkward_tables
 
 
@@ -26,18 +27,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture
 def set_conf(spark) -> Iterator:
     """Change session settings for one test."""
-    before = {}
-
-    def change(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(changed_settings(spark, {name: value}))
 
 
 @pytest.fixture(scope="session")

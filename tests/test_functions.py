@@ -15,7 +15,7 @@ from fareline.functions.csv_fields import count_fields, split_fields
 from fareline.functions.geo import Point
 from fareline.functions.identity import record_digest, record_hash
 from fareline.functions.money import revenue, to_cents
-from fareline.functions.numbers import exact_sum, to_float, to_integer
+from fareline.functions.numbers import exact_sum, screen_floats, to_float, to_integer
 from fareline.functions.times import from_micros, to_micros, wall_clock
 from tests.builders import texts_frame, trip, trips_frame
 
@@ -28,6 +28,12 @@ def apply(spark, function, texts: list[str]) -> list:
     return texts_frame(spark, texts).select(function(F.col("text"))).toArrow()[0].to_pylist()
 
 
+def float_between_others(text):
+    """Convert ``text`` as the middle field of a line."""
+    fields = F.array(F.lit("N"), text, F.lit("1"))
+    return to_float(screen_floats(F.array_join(fields, ","), fields)[1])
+
+
 def python_number(kind, text: str):
     try:
         return kind(text)
@@ -55,18 +61,18 @@ def test_very_long_lines_split(spark):
     assert apply(spark, count_fields, lines) == [2, 50_001, 1]
 
 
-@pytest.mark.parametrize(("kind", "function"), [(int, to_integer), (float, to_float)])
+@pytest.mark.parametrize(("kind", "function"), [(int, to_integer), (float, float_between_others)])
 def test_numbers_convert_like_python(spark, kind, function):
     texts = every_text("10_.e-+ ", 5) + every_text(["nan", "INF", "inity", "-", "+", "\t", "\x0b", "1", "d", "f"], 3)
     texts += ["0x10", "0x1p3", "1e999", "-1e-999", "$4.50", "12,50", "\r7\x0c", "7\x00"]
-    texts += ["0" * 40 + "7", "0.1" + "3" * 400]
+    texts += every_text('-1.,: "NTY', 4) + ["0" * 40 + "7", "0.1" + "3" * 400]
     assert list(map(repr, apply(spark, function, texts))) == [repr(python_number(kind, text)) for text in texts]
 
 
 def test_only_ascii_numbers_within_64_bits_count(spark):
     texts = [str(2**63 - 1), str(2**63), str(-(2**63)), str(-(2**63) - 1), "７", "\xa07"]
     assert apply(spark, to_integer, texts) == [2**63 - 1, None, -(2**63), None, None, None]
-    assert apply(spark, to_float, ["７", "\xa07", "ınf"]) == [None] * 3
+    assert apply(spark, float_between_others, ["７", "\xa07", "ınf"]) == [None] * 3
 
 
 def test_exact_sum_does_not_overflow(spark):

@@ -10,6 +10,7 @@ from fareline.plans import daily, dashboard
 from fareline.plans.load import TripLoad
 from fareline.schema import DROPOFF_TEXT, PICKUP_TEXT, TRIP_COLUMNS, TRIP_SCHEMA
 from fareline.session import unique_name
+from fareline.sinks.catalog_table import CatalogTable
 from fareline.sources.text_files import NoRawFilesError
 from tests.builders import line, rows, values, write_csv
 
@@ -48,8 +49,8 @@ def test_a_second_run_doubles_only_the_table_even_after_a_restart(spark, load):
     assert counts(load) == [3, 6, 3, 2]
 
 
-def test_a_table_made_by_others_keeps_its_definition(load):
-    load.table.create_if_missing(TRIP_SCHEMA)
+def test_a_table_made_by_others_keeps_its_definition(spark, load):
+    CatalogTable(spark, load.table_name, load.table.location).create_if_missing(TRIP_SCHEMA)
     load.run()
     assert load.table.read().schema == TRIP_SCHEMA
     assert rows(load.table.read()) == rows(load.dataset())

@@ -9,7 +9,7 @@ from fareline.schema import HISTORY_SCHEMA
 from fareline.sinks import datasets
 from fareline.sinks.catalog_table import CatalogTable
 from fareline.sinks.summary_table import SummaryTable
-from tests.builders import parquet_files, rows, trip, trips_frame, values
+from tests.builders import parquet_files, rows, trip, trips_frame, values, write_csv
 
 COUNTS = "day date, trips bigint"
 JANUARY, FEBRUARY = date(2024, 1, 5), date(2024, 2, 5)
@@ -23,13 +23,20 @@ def test_the_dump_loses_nothing(spark, tmp_path):
     amounts = [None, math.nan, math.inf, -math.inf, -0.0, 0.1 + 0.2, 5e-324]
     flags = [None, "", "null", 'a"\\', "\r\x00\t", "😀", "NaN"]
     trips = trips_frame(spark, [trip(extra=amount, store_and_fwd_flag=flag) for amount, flag in zip(amounts, flags)])
-    datasets.write_json_lines(trips, f"{tmp_path}/dump")
-    back = datasets.read_json_lines(spark, f"{tmp_path}/dump", HISTORY_SCHEMA)
+    back = datasets.replace_json_lines(trips, str(tmp_path), "dump")
     assert sorted(map(repr, back.collect())) == sorted(map(repr, trips.collect()))
     objects = [json.loads(text) for part in tmp_path.glob("dump/*.json") for text in part.read_bytes().splitlines()]
     assert [list(found) for found in objects] == [HISTORY_SCHEMA.names] * len(amounts)
 
 
+def test_files_that_belong_to_no_dataset_are_never_replaced(spark, tmp_path):
+    write_csv(tmp_path / "trips/raw.csv", [])
+    for name in ("trips", "trips/raw.csv"):
+        with pytest.raises(FileExistsError):
+            datasets.replace_parquet(spark.range(1), str(tmp_path), name)
+    assert (tmp_path / "trips/raw.csv").is_file()
+
+
 def test_a_published_dataset_appears_whole_or_not_at_all(spark, tmp_path):
     path = tmp_path / "table"
     with pytest.raises(Exception, match="stop"):
@@ -52,18 +59,27 @@ def test_a_forgotten_table_keeps_its_rows_and_its_definition(spark, tmp_path):
     assert rows(table.read()) == [(1, "a"), (2, "b")]
 
 
-def test_putting_a_partition_again_replaces_only_that_one(spark, tmp_path):
-    table = CatalogTable(spark, "by_run", str(tmp_path))
-    table.create_if_missing(spark.range(1).schema, "run")
-    table.put_partition(spark.range(2), "run", "007")
-    table.put_partition(spark.range(5), "run", "008")
+def test_appending_a_load_again_replaces_only_that_load(spark, tmp_path):
+    table = CatalogTable(spark, "by_run", str(tmp_path), load_column="run")
+    table.create_if_missing(spark.range(1).schema)
+    table.append_load(spark.range(2), "007")
+    table.append_load(spark.range(5), "008")
     spark.sql("DROP TABLE by_run")
 
     assert table.attach()
-    table.put_partition(spark.range(1), "run", "008")
+    table.append_load(spark.range(1), "008")
     assert rows(table.read()) == [(0, "007"), (0, "008"), (1, "007")]
 
 
+def test_a_partitioned_dataset_of_others_is_attached_as_it_is(spark, tmp_path):
+    stored = spark.createDataFrame([(9.5, JANUARY, 1)], "total double, day date, vendor int")
+    stored.write.partitionBy("day", "vendor").parquet(f"{tmp_path}/table")
+    table = CatalogTable(spark, "partitioned_by_others", f"{tmp_path}/table")
+    assert table.attach()
+    table.append(stored)
+    assert rows(table.read()) == [(9.5, JANUARY, 1)] * 2
+
+
 @pytest.mark.parametrize("month_of", [None, "day"])
 def test_a_summary_takes_each_change_once_even_after_a_stop(spark, tmp_path, month_of):
     def table() -> SummaryTable:

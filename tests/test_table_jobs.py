@@ -24,7 +24,7 @@ def test_merging_adds_each_missing_trip_once_and_again_adds_nothing(spark, tmp_p
     held, new = line(pickup="bad", vendorid="", extra="-nan", mta_tax="-0"), line(vendorid=9)
     landing = landing_of(spark, {1: (None, 9, [HEADER, held, new, new]), 2: (None, 4, [HEADER, new, "torn"])})
     for _ in range(2):
-        history.merge_load(table, landing, f"{tmp_path}/rejects")
+        history.merge_load(table, landing, str(tmp_path))
         assert rows(table.read(), "vendorid", "load_date") == [(9, date(2024, 5, 4)), *[(None, date(2024, 1, 6))] * 2]
     assert values(spark.read.parquet(f"{tmp_path}/rejects"), "line") == ["torn"]
 
@@ -64,7 +64,7 @@ def test_a_file_with_one_misfit_is_refused_whole(spark, tmp_path):
         2: (None, 1, [HEADER, line(), line(pickup="01/15/2024 19:05")]),
         3: (None, 1, []),
     }
-    verdicts = intake.append_fitting_files(table, landing_of(spark, files), f"{tmp_path}/verdicts")
+    verdicts = intake.append_fitting_files(table, landing_of(spark, files), str(tmp_path))
     assert rows(verdicts) == [("1.csv", 2, 0, True, 2), ("2.csv", 2, 1, False, 0), ("3.csv", 0, 0, True, 0)]
     assert values(table.read(), PICKUP_TEXT) == [datetime(2024, 1, 5, 18, 5)] * 2 + [None]
 
