@@ -35,18 +35,17 @@ def supply_gap(trips: DataFrame) -> DataFrame:
 
 
 def cab_surpluses(trips: DataFrame, max_steps: int = MAX_TRIP_STEPS) -> DataFrame:
-    """Per pickup hour, the cells whose dropoffs and pickups differ, with the difference as ``surplus``."""
+    """Per pickup hour and cell, the ``surplus`` of dropoffs over pickups."""
     (from_x, from_y), (to_x, to_y) = pickup_point().cell(), dropoff_point().cell()
     steps = F.when(has_valid_route(), F.abs(from_x - to_x) + F.abs(from_y - to_y))
     rides = timed_pickups(trips).where(steps <= max_steps)
     ends = F.stack(F.lit(2), from_x, from_y, F.lit(-1), to_x, to_y, F.lit(1)).alias(*CELL, "change")
-    balances = rides.select("pickup_hour", ends).groupBy("pickup_hour", *CELL).agg(F.sum("change").alias("surplus"))
-    return balances.where(F.col("surplus") != 0)
+    return rides.select("pickup_hour", ends).groupBy("pickup_hour", *CELL).agg(F.sum("change").alias("surplus"))
 
 
 def rebalancing_moves(trips: DataFrame, max_steps: int = MAX_TRIP_STEPS) -> DataFrame:
     """For each hour of the day, the empty moves of least total length that leave no cell with a surplus or a shortage.
 
-    Each hour is solved exactly, from one number per cell, so the work depends on the area served and not on the trips.
+    Each hour is solved from one number per cell, so the work depends on the area served and not on the trips.
     """
     return cheapest_moves(cab_surpluses(trips, max_steps), ["pickup_hour"]).withColumnRenamed("amount", "cabs")

@@ -1,26 +1,14 @@
-"""Compact stand-ins for a whole record.
-
-Records are equal when all their columns are: null equals null, NaN equals NaN, 0 equals -0 and texts compare exactly.
-That is how Spark groups rows; these functions keep the same rule where a grouping is not at hand.
-"""
+"""A compact stand-in for a whole record."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fareline.schema import FLOAT_COLUMNS, TRIP_COLUMNS
+from fareline.schema import TRIP_COLUMNS
 
 
 def record_hash(columns: Sequence[str] = TRIP_COLUMNS, seed: int = 0) -> Column:
-    """A fast 64-bit hash for sketches and sampling."""
+    """A 64-bit hash for sketches and sampling. Records that Spark would group together get the same one."""
     # Spark's hash passes over nulls, so (1, null) and (null, 1) would collide without the flags.
     return F.xxhash64(F.lit(seed), *columns, *(F.isnull(name) for name in columns))
-
-
-def record_digest() -> Column:
-    """The 32-byte SHA-256 of the trip columns, which is safe to use in place of the record itself."""
-    # Adding zero turns -0.0 into 0.0.
-    values = [(F.col(name) + 0.0).alias(name) if name in FLOAT_COLUMNS else name for name in TRIP_COLUMNS]
-    text = F.to_json(F.struct(*values), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    return F.unhex(F.sha2(text, 256))

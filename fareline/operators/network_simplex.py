@@ -1,0 +1,139 @@
+"""The exact solver that :mod:`fareline.operators.transport` runs inside tasks, on a bounded number of cells.
+
+A cost matrix would grow with the square of the number of cells. The cells are linked instead by a sparse street grid
+that contains a shortest way between any two of them, and the network simplex method finds the optimal flow on it.
+"""
+
+import itertools
+from collections.abc import Iterator, Mapping, Sequence
+
+Cell = tuple[int, int]
+Move = tuple[int, int, int, int, int]
+
+
+def optimal_moves(surplus: Mapping[Cell, int]) -> list[Move]:
+    """Moves (from x, from y, to x, to y, amount) of the least total length, for surpluses that add up to zero."""
+    tree = _FlowTree(surplus)
+    tree.optimise()
+    return list(tree.moves())
+
+
+def _streets(cells: Sequence[Cell]) -> list[tuple[Cell, Cell]]:
+    """Link every cell to the median column, repeat on both sides, and join neighbours along rows and columns."""
+    corners, pending = set(cells), [sorted(cells)]
+    while pending:
+        group = pending.pop()
+        if len(group) > 1:
+            median = group[len(group) // 2][0]
+            corners.update((median, y) for _, y in group)
+            pending += [cell for cell in group if cell[0] < median], [cell for cell in group if cell[0] > median]
+    return [
+        (one, other)
+        for axis in (0, 1)
+        for one, other in itertools.pairwise(sorted(corners, key=lambda corner: (corner[axis], corner)))
+        if one[axis] == other[axis]
+    ]
+
+
+class _FlowTree:
+    """A spanning tree of the streets, which fixes one way to even out the surpluses.
+
+    ``flow`` is what each node sends to its parent, negative if it receives. ``height`` falls along the flow by the
+    length of each street. The plan is optimal once no street is shorter than the difference in height between its ends.
+    """
+
+    def __init__(self, surplus: Mapping[Cell, int]):
+        streets = _streets(list(surplus))
+        self.cells = sorted({cell for street in streets for cell in street})
+        number = {cell: node for node, cell in enumerate(self.cells)}
+        self.streets = [(number[a], number[b], abs(a[0] - b[0]) + abs(a[1] - b[1])) for a, b in streets]
+        self.surplus = [surplus.get(cell, 0) for cell in self.cells]
+        self.root = number[max(surplus, key=lambda cell: abs(surplus[cell]))]
+
+        neighbours = [[] for _ in self.cells]
+        for one, other, length in self.streets:
+            neighbours[one].append((other, length))
+            neighbours[other].append((one, length))
+        self.parent = [None] * len(self.cells)
+        self.children = [set() for _ in self.cells]
+        reached = [(self.root, 0)]
+        for node, _ in reached:
+            for child, length in neighbours[node]:
+                if child != self.root and self.parent[child] is None:
+                    self.parent[child] = node
+                    self.children[node].add(child)
+                    reached.append((child, length))
+
+        self.flow, self.height = list(self.surplus), [0] * len(self.cells)
+        for node, _ in reversed(reached[1:]):
+            self.flow[self.parent[node]] += self.flow[node]
+        for node, length in reached[1:]:
+            self.height[node] = self.height[self.parent[node]] + (length if self.flow[node] >= 0 else -length)
+
+    def optimise(self) -> None:
+        improved = True
+        while improved:
+            improved = False
+            for one, other, length in self.streets:
+                drop = self.height[one] - self.height[other]
+                if abs(drop) > length:
+                    self._take_shortcut(*((one, other) if drop > 0 else (other, one)), abs(drop) - length)
+                    improved = True
+
+    def moves(self) -> Iterator[Move]:
+        """Follow surpluses and shortages towards the root, and pair them off where they meet."""
+        spare = [[[cell, amount]] if amount > 0 else [] for cell, amount in zip(self.cells, self.surplus)]
+        short = [[[cell, -amount]] if amount < 0 else [] for cell, amount in zip(self.cells, self.surplus)]
+        for node in reversed(self._subtree(self.root)):
+            while spare[node] and short[node]:
+                (source, offered), (target, wanted) = spare[node][-1], short[node][-1]
+                yield *source, *target, min(offered, wanted)
+                for waiting in (spare[node], short[node]):
+                    waiting[-1][1] -= min(offered, wanted)
+                    if waiting[-1][1] == 0:
+                        waiting.pop()
+            if node != self.root:
+                for waiting in (spare, short):
+                    waiting[self.parent[node]] += waiting[node]
+                    waiting[node] = []
+
+    def _take_shortcut(self, high: int, low: int, saving: int) -> None:
+        """Send flow straight from ``high`` to ``low`` until a street on their path through the tree runs empty."""
+        flow, parent = self.flow, self.parent
+        high_side, low_side = self._path_to_root(high), self._path_to_root(low)
+        while high_side and low_side and high_side[-1] == low_side[-1]:
+            del high_side[-1], low_side[-1]
+
+        # Of the streets that run empty together, the last along the cycle leaves the tree, or the search could loop.
+        shrinking = [node for node in reversed(low_side) if flow[node] < 0] + [n for n in high_side if flow[n] >= 0]
+        emptied = min(shrinking, key=lambda node: abs(flow[node]))
+        amount, on_high_side = abs(flow[emptied]), flow[emptied] >= 0
+        for node in high_side:
+            flow[node] -= amount
+        for node in low_side:
+            flow[node] += amount
+
+        # The part of the tree below the emptied street now hangs from the shortcut.
+        side, above, sign = (high_side, low, 1) if on_high_side else (low_side, high, -1)
+        sent = sign * amount
+        for node in side[: side.index(emptied) + 1]:
+            self.children[parent[node]].remove(node)
+            self.children[above].add(node)
+            parent[node], above = above, node
+            flow[node], sent = sent, -flow[node]
+        for node in self._subtree(side[0]):
+            self.height[node] -= sign * saving
+
+    def _path_to_root(self, node: int) -> list[int]:
+        path = []
+        while node is not None:
+            path.append(node)
+            node = self.parent[node]
+        return path
+
+    def _subtree(self, top: int) -> list[int]:
+        """``top`` and all nodes below it, parents before their children."""
+        nodes = [top]
+        for node in nodes:
+            nodes.extend(self.children[node])
+        return nodes

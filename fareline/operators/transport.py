@@ -1,154 +1,91 @@
 """The cheapest way to even out surpluses between grid cells, where a move costs its steps east-west plus north-south.
 
-A cost matrix would grow with the square of the number of cells. The cells are linked instead by a sparse street grid
-that contains a shortest way between any two of them, and the network simplex method finds the optimal flow on it.
+A group that fits one task, as a metropolitan area does, is solved exactly. A larger one is first solved on a coarser
+grid. That plan is handed down to the cells and then improved tile by tile, so no task ever gets more than the limit.
 """
 
-import itertools
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-Cell = tuple[int, int]
+from fareline.functions.geo import CELL
+from fareline.operators.network_simplex import optimal_moves
+from fareline.session import checkpoint
 
-_MOVE_COLUMNS = ["from_x", "from_y", "to_x", "to_y", "amount"]
+MAX_CELLS_PER_TASK = 4096
 
+_ENDS = ("from_x", "from_y", "to_x", "to_y")
+_TILES = tuple(f"{name}_tile" for name in _ENDS)
+_COARSENING = 4
+_TILINGS = 3
 
-def cheapest_moves(surpluses: DataFrame, by: Sequence[str]) -> DataFrame:
-    """For each group, moves of the least total length that bring every cell's ``surplus`` to zero.
 
-    A group has one row per ``cell_x`` and ``cell_y``, and its surpluses add up to zero.
-    """
-
-    def plan(cells: pd.DataFrame) -> pd.DataFrame:
-        surplus = {(x, y): amount for x, y, amount in cells[["cell_x", "cell_y", "surplus"]].to_numpy().tolist()}
-        moves = pd.DataFrame(_FlowTree(surplus).optimise().moves(), columns=_MOVE_COLUMNS)
-        return moves.assign(**{key: cells[key].iloc[0] for key in by})
+def cheapest_moves(surpluses: DataFrame, by: Sequence[str], max_cells: int = MAX_CELLS_PER_TASK) -> DataFrame:
+    """For each group, moves of an ``amount`` from cells with a ``surplus`` to cells with a shortage, leaving neither.
 
-    schema = ", ".join([surpluses.select(*by).schema.toDDL(), *(f"{name} bigint" for name in _MOVE_COLUMNS)])
+    A group has one row per ``cell_x`` and ``cell_y``, and its surpluses add up to zero. The total length is the least
+    possible for groups of up to ``max_cells`` cells, and close to it for larger ones.
+    """
+    uneven = checkpoint(surpluses.where(F.col("surplus") != 0))
+    if uneven.groupBy(*by).count().where(F.col("count") > max_cells).isEmpty():
+        return _solve_each(uneven, by)
+
+    coarse = uneven.groupBy(*by, *(F.floor(F.col(axis) / _COARSENING).alias(axis) for axis in CELL))
+    moves = _hand_down(cheapest_moves(coarse.agg(F.sum("surplus").alias("surplus")), by, max_cells), uneven, by)
+    side = math.isqrt(max_cells // 2)
+    for tiling in range(_TILINGS):
+        moves = _improve(moves, by, side, offset=tiling * side // _TILINGS)
+    return moves
+
+
+def _solve_each(surpluses: DataFrame, by: Sequence[str]) -> DataFrame:
+    def solve(cells: pa.Table) -> pa.Table:
+        x, y, surplus = (cells[name].to_pylist() for name in (*CELL, "surplus"))
+        moves = optimal_moves(dict(sorted(zip(zip(x, y), surplus))))
+        keys = [pa.repeat(cells[key][0], len(moves)) for key in by]
+        return pa.table([*keys, *zip(*moves)], [*by, *_ENDS, "amount"])
+
+    schema = ", ".join([surpluses.select(*by).schema.toDDL(), *(f"{name} bigint" for name in (*_ENDS, "amount"))])
     # Few bytes mean much work here, so the groups are spread explicitly rather than coalesced by size.
     spread = surpluses.repartition(2 * surpluses.sparkSession.sparkContext.defaultParallelism, *by)
-    return spread.groupBy(*by).applyInPandas(plan, schema)
-
-
-def _streets(cells: Sequence[Cell]) -> list[tuple[Cell, Cell]]:
-    """Link every cell to the median column, repeat on both sides, and join neighbours along rows and columns."""
-    corners, pending = set(cells), [sorted(cells)]
-    while pending:
-        group = pending.pop()
-        if len(group) > 1:
-            median = group[len(group) // 2][0]
-            corners.update((median, y) for _, y in group)
-            pending += [cell for cell in group if cell[0] < median], [cell for cell in group if cell[0] > median]
-    return [
-        (one, other)
-        for axis in (0, 1)
-        for one, other in itertools.pairwise(sorted(corners, key=lambda corner: (corner[axis], corner)))
-        if one[axis] == other[axis]
-    ]
-
-
-class _FlowTree:
-    """A spanning tree of the streets, which fixes one way to even out the surpluses.
-
-    ``flow`` is what each node sends to its parent, negative if it receives. ``height`` falls along the flow by the
-    length of each street. The plan is optimal once no street is shorter than the difference in height between its ends.
-    """
+    return spread.groupBy(*by).applyInArrow(solve, schema)
+
+
+def _hand_down(coarse_moves: DataFrame, surpluses: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Share out moves between coarse cells among the cells inside them."""
+    surplus = F.col("surplus")
+    coarse = [F.floor(F.col(axis) / _COARSENING) for axis in CELL] * 2
+    cells = surpluses.withColumns(dict(zip(_TILES, coarse)))
+    evened_inside = F.least(F.sum(F.greatest(surplus, F.lit(0))), F.sum(F.greatest(-surplus, F.lit(0))))
+    inner_moves = cells.groupBy(*by, *_TILES).agg(evened_inside.alias("amount"))
+    routes = checkpoint(inner_moves.union(coarse_moves))
+
+    def side(sign: int, tiles: Sequence[str], ends: Sequence[str]) -> DataFrame:
+        own = cells.where(sign * surplus > 0).select(*by, *tiles, *CELL, F.abs(surplus).alias("amount"))
+        return _pair_off(own.withColumnsRenamed(dict(zip(CELL, ends))), routes, [*by, *tiles])
+
+    paired = _pair_off(side(1, _TILES[:2], _ENDS[:2]), side(-1, _TILES[2:], _ENDS[2:]), [*by, *_TILES])
+    return paired.select(*by, *_ENDS, "amount")
+
+
+def _pair_off(one: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """Lay the ``amount``s of both sides, whose totals per key are equal, along a line, and pair what overlaps."""
+
+    def laid_out(rows: DataFrame, side: str) -> DataFrame:
+        end = F.sum("amount").over(Window.partitionBy(*keys).orderBy(*rows.columns))
+        return rows.withColumns({f"{side}_start": end - F.col("amount"), f"{side}_end": end}).drop("amount")
+
+    overlap = F.least("one_end", "other_end") - F.greatest("one_start", "other_start")
+    pairs = laid_out(one, "one").join(laid_out(other, "other"), keys).where(overlap > 0)
+    return pairs.withColumn("amount", overlap).drop("one_start", "one_end", "other_start", "other_end")
+
 
-    def __init__(self, surplus: Mapping[Cell, int]):
-        streets = _streets(list(surplus))
-        self.cells = sorted({cell for street in streets for cell in street})
-        number = {cell: node for node, cell in enumerate(self.cells)}
-        self.streets = [(number[a], number[b], abs(a[0] - b[0]) + abs(a[1] - b[1])) for a, b in streets]
-        self.surplus = [surplus.get(cell, 0) for cell in self.cells]
-        self.root = number[max(surplus, key=lambda cell: abs(surplus[cell]))]
-
-        neighbours = [[] for _ in self.cells]
-        for one, other, length in self.streets:
-            neighbours[one].append((other, length))
-            neighbours[other].append((one, length))
-        self.parent = [None] * len(self.cells)
-        self.children = [set() for _ in self.cells]
-        reached = [(self.root, 0)]
-        for node, _ in reached:
-            for child, length in neighbours[node]:
-                if child != self.root and self.parent[child] is None:
-                    self.parent[child] = node
-                    self.children[node].add(child)
-                    reached.append((child, length))
-
-        self.flow, self.height = list(self.surplus), [0] * len(self.cells)
-        for node, _ in reversed(reached[1:]):
-            self.flow[self.parent[node]] += self.flow[node]
-        for node, length in reached[1:]:
-            self.height[node] = self.height[self.parent[node]] + (length if self.flow[node] >= 0 else -length)
-
-    def optimise(self) -> "_FlowTree":
-        improved = True
-        while improved:
-            improved = False
-            for one, other, length in self.streets:
-                drop = self.height[one] - self.height[other]
-                if abs(drop) > length:
-                    self._take_shortcut(*((one, other) if drop > 0 else (other, one)), abs(drop) - length)
-                    improved = True
-        return self
-
-    def moves(self) -> Iterator[tuple[int, int, int, int, int]]:
-        """Follow surpluses and shortages towards the root, and pair them off where they meet."""
-        spare = [[[cell, amount]] if amount > 0 else [] for cell, amount in zip(self.cells, self.surplus)]
-        short = [[[cell, -amount]] if amount < 0 else [] for cell, amount in zip(self.cells, self.surplus)]
-        for node in reversed(self._subtree(self.root)):
-            while spare[node] and short[node]:
-                (source, offered), (target, wanted) = spare[node][-1], short[node][-1]
-                yield *source, *target, min(offered, wanted)
-                for waiting in (spare[node], short[node]):
-                    waiting[-1][1] -= min(offered, wanted)
-                    if waiting[-1][1] == 0:
-                        waiting.pop()
-            if node != self.root:
-                for waiting in (spare, short):
-                    waiting[self.parent[node]] += waiting[node]
-                    waiting[node] = []
-
-    def _take_shortcut(self, high: int, low: int, saving: int) -> None:
-        """Send flow straight from ``high`` to ``low`` until a street on their path through the tree runs empty."""
-        flow, parent = self.flow, self.parent
-        high_side, low_side = self._path_to_root(high), self._path_to_root(low)
-        while high_side and low_side and high_side[-1] == low_side[-1]:
-            del high_side[-1], low_side[-1]
-
-        # Of the streets that run empty together, the last along the cycle leaves the tree, or the search could loop.
-        shrinking = [node for node in reversed(low_side) if flow[node] < 0] + [n for n in high_side if flow[n] >= 0]
-        emptied = min(shrinking, key=lambda node: abs(flow[node]))
-        amount, on_high_side = abs(flow[emptied]), flow[emptied] >= 0
-        for node in high_side:
-            flow[node] -= amount
-        for node in low_side:
-            flow[node] += amount
-
-        # The part of the tree below the emptied street now hangs from the shortcut.
-        side, above, sign = (high_side, low, 1) if on_high_side else (low_side, high, -1)
-        sent = sign * amount
-        for node in side[: side.index(emptied) + 1]:
-            self.children[parent[node]].remove(node)
-            self.children[above].add(node)
-            parent[node], above = above, node
-            flow[node], sent = sent, -flow[node]
-        for node in self._subtree(side[0]):
-            self.height[node] -= sign * saving
-
-    def _path_to_root(self, node: int) -> list[int]:
-        path = []
-        while node is not None:
-            path.append(node)
-            node = self.parent[node]
-        return path
-
-    def _subtree(self, top: int) -> list[int]:
-        """``top`` and all nodes below it, parents before their children."""
-        nodes = [top]
-        for node in nodes:
-            nodes.extend(self.children[node])
-        return nodes
+def _improve(moves: DataFrame, by: Sequence[str], side: int, offset: int) -> DataFrame:
+    """Replace the moves from each tile to each tile by the best ones that have the same effect."""
+    tiled = moves.withColumns({tile: F.floor((F.col(end) + offset) / side) for tile, end in zip(_TILES, _ENDS)})
+    effects = F.stack(F.lit(2), *_ENDS[:2], "amount", *_ENDS[2:], -F.col("amount")).alias(*CELL, "surplus")
+    cells = tiled.select(*by, *_TILES, effects).groupBy(*by, *_TILES, *CELL).agg(F.sum("surplus").alias("surplus"))
+    return _solve_each(cells, [*by, *_TILES]).drop(*_TILES)

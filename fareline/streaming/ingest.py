@@ -1,19 +1,18 @@
 """Load trips as they arrive."""
 
 import hashlib
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareline.filesystem import FileSystem, is_hidden
-from fareline.functions.identity import record_digest
 from fareline.operators import cleaning
-from fareline.schema import TRIP_COLUMNS, TRIP_DDL
+from fareline.schema import FLOAT_COLUMNS, TRIP_COLUMNS, TRIP_DDL
 from fareline.session import changed_settings
 from fareline.sinks import datasets
 from fareline.sinks.summary_table import SummaryTable
@@ -118,11 +117,13 @@ def clean_line_stream(landing: Landing, output: str, checkpoint: str, every: str
 def drop_repeated_trips(trips: DataFrame, output: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append each distinct trip of a stream to the Parquet dataset ``output`` when it is first seen.
 
-    A rerun may resend a trip at any time, so there is no watermark and nothing is forgotten. The state is a 32-byte
-    digest per trip, kept on disk and spread evenly over the shuffle partitions.
+    A rerun may resend a trip at any time, so there is no watermark and nothing is forgotten. The trips seen are kept on
+    disk, spread evenly over the shuffle partitions, and a batch costs one lookup per trip however long the history is.
     """
-    keyed = trips.select(*TRIP_COLUMNS, record_digest().alias("digest"))
-    first_seen = keyed.mapInArrow(_drop_nearby_repeats, keyed.schema).dropDuplicates(["digest"]).drop("digest")
+    # The state compares bytes, so -0.0 and every NaN are given one spelling first.
+    one_spelling = {name: F.nanvl(F.col(name) + 0.0, F.lit(math.nan)) for name in FLOAT_COLUMNS}
+    records = trips.select(*TRIP_COLUMNS).withColumns(one_spelling)
+    first_seen = records.mapInArrow(_drop_nearby_repeats, records.schema).dropDuplicates()
     with changed_settings(trips.sparkSession, runner.LARGE_STATE):
         return runner.start(first_seen.writeStream.format("parquet").option("path", output), checkpoint, every)
 
@@ -130,4 +131,4 @@ def drop_repeated_trips(trips: DataFrame, output: str, checkpoint: str, every: s
 def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Streaming deduplication has no partial step, so without this all copies of a trip would meet in one task."""
     for batch in batches:
-        yield batch.take(pc.index_in(pc.unique(batch["digest"]), batch["digest"]))
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()

@@ -14,6 +14,8 @@ from fareline.fleet.stands import place_stands
 from fareline.fleet.supply import rebalancing_moves
 from fareline.functions.geo import Point
 from fareline.operators import grid_regions
+from fareline.operators.network_simplex import optimal_moves
+from fareline.operators.transport import cheapest_moves
 from fareline.operators.zone_lookup import ZoneIndex
 from fareline.sources.tables import CITY_ZONES_SCHEMA
 from tests.builders import ride, rows, trip, trips_frame
@@ -105,6 +107,25 @@ def test_rebalancing_evens_out_every_cell_at_the_least_cost(spark):
     assert all(len(set(planned)) == len(planned) and not can_be_shortened(planned) for planned in moves.values())
 
 
+def test_an_area_too_large_for_one_task_is_evened_out_at_close_to_the_least_cost(spark):
+    generator, surplus = random.Random(11), Counter()
+    for _ in range(4000):
+        town = generator.choice([0, 150, -333])
+        for spread, change in ((5, -1), (8, 1)):
+            surplus[town + int(generator.gauss(0, spread)), int(generator.gauss(0, spread)) - town] += change
+    least = sum(move[4] * steps(move[:2], move[2:]) for move in optimal_moves(surplus))
+
+    cells = spark.createDataFrame([(0, *cell, n) for cell, n in surplus.items()], ["g", "cell_x", "cell_y", "surplus"])
+    moves = [row[1:] for row in cheapest_moves(cells, ["g"], max_cells=512).collect()]
+    assert len({move[:4] for move in moves}) == len(moves)
+    assert sum(move[4] * steps(move[:2], move[2:]) for move in moves) <= 1.05 * least
+    for move in moves:
+        assert 1 <= move[4] <= min(surplus[move[:2]], -surplus[move[2:4]])
+        surplus[move[:2]] -= move[4]
+        surplus[move[2:4]] += move[4]
+    assert not any(surplus.values())
+
+
 @pytest.mark.parametrize("links_in_one_pass", [0, 1_000_000])
 def test_regions_equal_a_flood_fill(spark, monkeypatch, links_in_one_pass):
     monkeypatch.setattr(grid_regions, "MAX_LINKS_IN_ONE_PASS", links_in_one_pass)

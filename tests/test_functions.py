@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.csv_fields import count_fields, split_fields
 from fareline.functions.geo import Point
-from fareline.functions.identity import record_digest, record_hash
+from fareline.functions.identity import record_hash
 from fareline.functions.money import revenue, to_cents
 from fareline.functions.numbers import exact_sum, screen_floats, to_float, to_integer
 from fareline.functions.times import from_micros, to_micros, wall_clock
@@ -121,13 +121,12 @@ def test_points(spark):
     assert frame.select(*Point(F.lit(-0.001), F.lit(0.019)).cell()).first() == (-1, 1)
 
 
-@pytest.mark.parametrize("key", [record_hash, record_digest])
-def test_record_keys_follow_record_equality(spark, key):
+def test_record_hashes_follow_record_equality(spark):
     equal = [(trip(extra=0.0), trip(extra=-0.0)), (trip(extra=math.nan), trip(extra=-math.nan))]
     different = [
         (trip(extra=None, mta_tax=1.0), trip(extra=1.0, mta_tax=None)),
         (trip("a", "bc"), trip("ab", "c")),
         (trip(store_and_fwd_flag="N"), trip(store_and_fwd_flag="N ")),
     ]
-    keys = [row[0] for row in trips_frame(spark, itertools.chain(*equal, *different)).select(key()).collect()]
+    keys = [row[0] for row in trips_frame(spark, itertools.chain(*equal, *different)).select(record_hash()).collect()]
     assert [one == other for one, other in zip(keys[::2], keys[1::2])] == [True, True, False, False, False]
