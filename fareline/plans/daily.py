@@ -1,6 +1,7 @@
 """What makes the load safe to start from a timer: one run at a time, and one retry."""
 
 import logging
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, timedelta
@@ -8,14 +9,14 @@ from time import sleep
 
 from pyspark.sql import SparkSession
 
-from fareline.filesystem import FileSystem
+from fareline.filesystem import FileSystem, escape_glob
 from fareline.plans.load import LoadReport, TripLoad
 from fareline.session import unique_name
 
 log = logging.getLogger(__name__)
 
 RETRY_DELAY = timedelta(minutes=5)
-LOCK_LEASE = timedelta(hours=48)
+LOCK_LEASE = timedelta(minutes=4)
 
 
 class RunInProgressError(RuntimeError):
@@ -44,16 +45,26 @@ def exclusive_run(spark: SparkSession, folder: str, lease: timedelta = LOCK_LEAS
     """Raise :class:`RunInProgressError` if another run is inside this block for the same ``folder``.
 
     A run announces itself first and looks for others second, so two can never both go on, even on stores without an
-    atomic create. The marker of a run that was killed stops counting after ``lease``.
+    atomic create. It renews its marker while it works; that of a run that was killed stops counting after ``lease``.
     """
-    files, own_name = FileSystem(spark), unique_name("run")
-    files.touch(f"{folder}/{own_name}")
+    files, own_name, finished = FileSystem(spark), unique_name("run"), threading.Event()
+    marker = f"{folder}/{own_name}"
+
+    def renew() -> None:
+        while not finished.wait(lease.total_seconds() / 8):
+            files.touch(marker)
+
+    files.touch(marker)
+    renewal = threading.Thread(target=renew, daemon=True)
+    renewal.start()
     try:
-        markers = {entry.name: entry for entry in files.glob(f"{folder}/*")}
+        markers = {entry.name: entry for entry in files.glob(f"{escape_glob(folder)}/*")}
         oldest_live = markers.pop(own_name).modified_ms - lease / timedelta(milliseconds=1)
         rivals = [entry.path for entry in markers.values() if entry.modified_ms > oldest_live]
         if rivals:
             raise RunInProgressError(f"Another run holds {rivals[0]}")
         yield
     finally:
-        files.remove(f"{folder}/{own_name}")
+        finished.set()
+        renewal.join()
+        files.remove(marker)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fareline.filesystem import FileSystem
+from fareline.sinks.datasets import own_work_area
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,8 @@ class CatalogTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, matching columns by name."""
-        rows.select(*self.read().columns).write.insertInto(self.name)
+        with own_work_area(rows.sparkSession):
+            rows.select(*self.read().columns).write.insertInto(self.name)
 
     def append_load(self, rows: DataFrame, load_id: str) -> None:
         """Add the ``rows`` of one load. If the table has the load column, doing so again does not double them."""
@@ -60,12 +62,14 @@ class CatalogTable:
         if self.load_column not in table.columns:
             self.append(rows)
             return
-        self.spark.sql(
-            f"INSERT OVERWRITE IDENTIFIER({{name}}) PARTITION ({self.load_column} = {{load}}) SELECT * FROM {{rows}}",
-            name=self.name,
-            load=load_id,
-            rows=rows.select(*table.drop(self.load_column).columns),
-        )
+        target = f"IDENTIFIER({{name}}) PARTITION ({self.load_column} = {{load_id}})"
+        with own_work_area(self.spark):
+            self.spark.sql(
+                f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}",
+                name=self.name,
+                load_id=load_id,
+                rows=rows.select(*table.drop(self.load_column).columns),
+            )
 
     def _stored_rows(self) -> DataFrame | None:
         if not FileSystem(self.spark).exists(self.location):

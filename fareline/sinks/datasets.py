@@ -4,13 +4,15 @@ A path that a caller names is never overwritten. A job that rebuilds its outputs
 the folder that it is given, and refuses if anything else has been put into one of them.
 """
 
+import secrets
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from fareline.filesystem import FileSystem, escape_glob, is_hidden
-from fareline.session import unique_name
+from fareline.session import changed_settings, unique_name
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -33,7 +35,17 @@ def replace_parquet(rows: DataFrame, folder: str, name: str, partition_by: Seque
 
 def append_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add new files to a dataset and touch none of the old ones."""
-    _parquet_writer(rows, partition_by).mode("append").save(path)
+    with own_work_area(rows.sparkSession):
+        _parquet_writer(rows, partition_by).mode("append").save(path)
+
+
+def own_work_area(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep the unfinished files of the writes inside the block apart from those of all other jobs.
+
+    By default every job that writes to a folder uses the same work area in it and commits whatever it finds there, so
+    the rows that a killed job had written would be added by its retry a second time.
+    """
+    return changed_settings(spark, {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)})
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:

@@ -1,4 +1,5 @@
 import os
+import time
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
@@ -121,6 +122,14 @@ def test_only_one_run_at_a_time_but_a_dead_run_does_not_block_forever(spark, tmp
         assert abandoned.exists()
 
 
+def test_a_run_that_outlasts_the_lease_keeps_others_out(spark, tmp_path):
+    lease = timedelta(seconds=2)
+    with daily.exclusive_run(spark, str(tmp_path), lease):
+        time.sleep(1.5 * lease.total_seconds())
+        with pytest.raises(daily.RunInProgressError), daily.exclusive_run(spark, str(tmp_path), lease):
+            pass
+
+
 def test_charts_are_built_from_a_table_with_detected_types(spark, load, tmp_path):
     charts = dashboard.load_and_refresh(load, standard_labels(spark), f"{tmp_path}/charts")
     assert rows(dashboard.as_one_table(charts)) == [

@@ -2,6 +2,8 @@ import json
 import math
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +73,21 @@ def test_appending_a_load_again_replaces_only_that_load(spark, tmp_path):
     assert rows(table.read()) == [(0, "007"), (0, "008"), (1, "007")]
 
 
+@pytest.mark.parametrize("way", ["load", "table", "dataset"])
+def test_an_append_does_not_adopt_the_files_of_a_killed_job(spark, tmp_path, way):
+    table = CatalogTable(spark, f"after_kill_{way}", str(tmp_path), "run" if way == "load" else None)
+    finished_task = tmp_path / "_temporary/0/task_202401010000_0001_m_000000" / ("run=a" if way == "load" else "")
+    finished_task.mkdir(parents=True)
+    pq.write_table(pa.table({"id": [0, 1]}), finished_task / "part-00000-killed.parquet")
+
+    table.create_if_missing(spark.range(1).schema)
+    if way == "dataset":
+        datasets.append_parquet(spark.range(3), str(tmp_path))
+    else:
+        table.append_load(spark.range(3), "a")
+    assert values(table.read(), "id") == [0, 1, 2]
+
+
 def test_a_partitioned_dataset_of_others_is_attached_as_it_is(spark, tmp_path):
     stored = spark.createDataFrame([(9.5, JANUARY, 1)], "total double, day date, vendor int")
     stored.write.partitionBy("day", "vendor").parquet(f"{tmp_path}/table")

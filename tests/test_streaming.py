@@ -59,6 +59,22 @@ def test_each_file_is_ingested_once(spark, tmp_path):
     assert rows(output.rejects()) == [("a.csv", "torn", 1, "too_few_fields")]
 
 
+def test_a_running_ingest_picks_up_new_files(spark, tmp_path):
+    write_csv(tmp_path / "in/a.csv", [line()])
+    write_csv(tmp_path / "upload.tmp", [line()])
+    paths = (f"{tmp_path}/{name}" for name in ("in", "out", "checkpoint"))
+    stream = ingest.ingest_new_files(spark, *paths, every="100 milliseconds")
+    try:
+        stream.processAllAvailable()
+        (tmp_path / "upload.tmp").rename(tmp_path / "in/b.csv")
+        # The first wait may end on a listing that began before the rename.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert values(ingest.IngestOutput.of_files(spark, f"{tmp_path}/out").trips(), "file_name") == ["a.csv", "b.csv"]
+
+
 def test_line_counters_equal_the_outputs(spark, tmp_path):
     landing = landing_of(spark, {1: (None, 1, [HEADER, line(), "", line()]), 2: (None, 1, [line(), "torn"])})
 
