@@ -7,21 +7,25 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
+from fareline.operators.column_types import MisfitError
 from fareline.operators.labels import standard_labels
-from fareline.plans.daily import RETRY_DELAY, run_daily_load
+from fareline.plans.daily import RETRY_DELAY, RunInProgressError, run_daily_load
 from fareline.plans.dashboard import refresh_dashboard
 from fareline.plans.load import TripLoad
 from fareline.registry import all_queries
 from fareline.session import build_session
 from fareline.sinks.datasets import publish_parquet
-from fareline.sources.text_files import measure_raw_files
+from fareline.sources.text_files import NoRawFilesError, measure_raw_files
 from fareline.streaming.ingest import ingest_new_files
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     options = _parser().parse_args(arguments)
-    options.command(options)
+    try:
+        options.command(options)
+    except (NoRawFilesError, RunInProgressError, MisfitError, FileExistsError) as error:
+        raise SystemExit(f"fareline: {error}") from error
 
 
 def _check(options: argparse.Namespace) -> None:

@@ -35,6 +35,10 @@ def pickup_time() -> Column:
     return wall_clock(F.col(PICKUP_TEXT))
 
 
+def pickup_day() -> Column:
+    return pickup_time().cast("date")
+
+
 def dropoff_time() -> Column:
     return wall_clock(F.col(DROPOFF_TEXT))
 

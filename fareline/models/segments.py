@@ -18,13 +18,15 @@ from fareline.functions.geo import (
 from fareline.functions.money import revenue_cents, to_amount
 from fareline.functions.times import is_weekend
 from fareline.models.features import log_band
-from fareline.models.tariffs import HIGHEST_FARE
 from fareline.operators.labels import CARD, CASH
-from fareline.operators.trips import LONGEST_TRIP_MILES, completed_trips, has_plausible_distance
+from fareline.operators.trips import LONGEST_TRIP_MILES, completed_trips, has_plausible_distance, has_plausible_fare
 from fareline.session import checkpoint
 
 _TRAITS = ("pickup_hour", "weekend", "length", "spend", "pickup_ring", "dropoff_ring")
 
+# The limits behind the words that describe a segment.
+_SHORT_MILES, _LONG_MILES, _OUTSKIRTS_MILES = 2, 8, 3
+
 
 def ride_segments(trips: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
     """One row per segment of the plausible trips, largest first, with a description, its averages and its payment mix.
@@ -43,7 +45,7 @@ def ride_segments(trips: DataFrame, segments: int = 8, seed: int = 0) -> DataFra
 
 def _profiles(trips: DataFrame) -> DataFrame:
     fare, payment = F.col("fare_amount"), F.col("payment_type")
-    plausible = trips.where(has_valid_route() & has_plausible_distance() & (fare > 0) & (fare < HIGHEST_FARE))
+    plausible = trips.where(has_valid_route() & has_plausible_distance() & has_plausible_fare())
     medians = plausible.agg(*((F.median(axis) + 0.5) / CELLS_PER_DEGREE for axis in pickup_point().cell())).first()
     centre = Point(*(F.lit(median).cast("double") for median in medians))
     rides = completed_trips(plausible).withColumns(
@@ -69,9 +71,10 @@ def _profiles(trips: DataFrame) -> DataFrame:
 
 
 def _position() -> Column:
-    """A profile as a point. One unit is about four hours, the weekend, or a threefold length, fare or remoteness."""
+    """A profile as a point. One unit is about four hours or a threefold length, fare or remoteness."""
     bands = [F.col("length") / 3, F.col("spend") / 3, F.col("pickup_ring") / 2, F.col("dropoff_ring") / 2]
-    return array_to_vector(F.array(F.sin(_clock_angle()), F.cos(_clock_angle()), F.col("weekend"), *bands))
+    weekend = 2 * F.col("weekend")
+    return array_to_vector(F.array(F.sin(_clock_angle()), F.cos(_clock_angle()), weekend, *bands))
 
 
 def _clock_angle() -> Column:
@@ -101,22 +104,39 @@ def _describe(profiles: DataFrame) -> DataFrame:
     )
     return segments.select(
         F.row_number().over(Window.orderBy(F.desc("trips"), "cluster")).cast("long").alias("segment_no"),
+        _kind().alias("kind"),
         _description().alias("description"),
         (trips / F.sum(trips).over(Window.partitionBy())).alias("trip_share"),
         *segments.drop("cluster").columns,
     )
 
 
+def _kind() -> Column:
+    """The likely purpose of a segment's rides."""
+    hour = F.col("typical_hour")
+    return (
+        F.when(F.col("avg_miles") >= _LONG_MILES, "airport or out-of-town run")
+        .when(~hour.between(5, 20), "night out")
+        .when(F.col("weekend_share") > 0.5, "weekend outing")
+        .when(hour.between(6, 9) | hour.between(16, 19), "commute")
+        .otherwise("errand")
+    )
+
+
 def _description() -> Column:
     """A few words for a dashboard, such as ``long morning rides inbound``."""
     miles, hour = F.col("avg_miles"), F.col("typical_hour")
     start, end = F.col("pickup_miles_from_centre"), F.col("dropoff_miles_from_centre")
-    length = F.when(miles < 2, "short").when(miles < 8, "medium").otherwise("long")
+    length = F.when(miles < _SHORT_MILES, "short").when(miles < _LONG_MILES, "medium").otherwise("long")
     time = (
         F.when(hour.between(5, 10), "morning")
         .when(hour.between(11, 15), "midday")
         .when(hour.between(16, 20), "evening")
         .otherwise("night")
     )
-    direction = F.when(start > 1.5 * end, "inbound").when(end > 1.5 * start, "outbound")
+    direction = (
+        F.when(start > 1.5 * end, "inbound")
+        .when(end > 1.5 * start, "outbound")
+        .when(start > F.greatest(miles, F.lit(_OUTSKIRTS_MILES)), "in the outskirts")
+    )
     return F.concat_ws(" ", length, F.when(F.col("weekend_share") > 0.5, "weekend"), time, F.lit("rides"), direction)

@@ -5,9 +5,8 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.operators.trips import completed_trips, has_plausible_distance
+from fareline.operators.trips import completed_trips, has_plausible_distance, has_plausible_fare
 
-HIGHEST_FARE = 500
 MIN_TRIPS = 30
 
 # Relative spreads below this are rounding noise.
@@ -20,9 +19,8 @@ def fit_tariffs(trips: DataFrame, min_trips: int = MIN_TRIPS) -> DataFrame:
     One pass gives the centred moments of all codes at once, and the normal equations are solved in closed form. The
     figures are null for a code with too few trips, or whose distances and durations cannot be told apart.
     """
-    fare = F.col("fare_amount")
-    rides = completed_trips(trips.where(has_plausible_distance() & (fare > 0) & (fare < HIGHEST_FARE)))
-    variables = {"d": F.col("trip_distance"), "t": F.col("minutes"), "f": fare}
+    rides = completed_trips(trips.where(has_plausible_distance() & has_plausible_fare()))
+    variables = {"d": F.col("trip_distance"), "t": F.col("minutes"), "f": F.col("fare_amount")}
     moments = rides.groupBy("ratecodeid").agg(
         F.count("*").alias("trips"),
         *(F.avg(value).alias(name) for name, value in variables.items()),
@@ -32,6 +30,7 @@ def fit_tariffs(trips: DataFrame, min_trips: int = MIN_TRIPS) -> DataFrame:
         ),
     )
 
+    # Single letters are the means of distance, time and fare, and pairs of letters their covariances.
     d, t, f, dd, dt, df, tt, tf, ff = map(F.col, moments.columns[2:])
     determinant = dd * tt - dt * dt
     unique = (F.sqrt(dd) > _NOISE * d) & (F.sqrt(tt) > _NOISE * t) & (determinant > _NOISE * dd * tt)

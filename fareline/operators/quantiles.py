@@ -10,6 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareline.session import broadcast_if_small, checkpoint
+
 
 def exact_quantiles(rows: DataFrame, by: Sequence[str], quantiles: Mapping[str, tuple[str, float]]) -> DataFrame:
     """One row per group with a column for each entry ``name: (measure column, fraction)`` of ``quantiles``.
@@ -21,12 +23,11 @@ def exact_quantiles(rows: DataFrame, by: Sequence[str], quantiles: Mapping[str,
     stacked = F.posexplode(F.array(*(F.col(name).cast("double") for name in measures))).alias("measure", "value")
     values = rows.select(*by, stacked).where(F.col("value").isNotNull())
     weights = values.groupBy(*by, "measure", "value").agg(F.count("*").alias("weight"))
-    counted = weights.select(F.struct(*by, "measure").alias("series"), "value", "weight")
+    counted = checkpoint(weights.select(F.struct(*by, "measure").alias("series"), "value", "weight"))
 
     wanted = [(name, measures.index(measure), fraction) for name, (measure, fraction) in quantiles.items()]
-    inside = counted.join(_ranges_holding(counted, wanted), "series").where(
-        F.col("value").between(F.col("low"), F.col("high"))
-    )
+    ranges = broadcast_if_small(_ranges_holding(counted, wanted))
+    inside = counted.join(ranges, "series").where(F.col("value").between(F.col("low"), F.col("high")))
     in_order = Window.partitionBy("series", "quantile", "low").orderBy("value")
     ranked = inside.withColumn("through", F.col("before") + F.sum("weight").over(in_order))
 

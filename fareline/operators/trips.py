@@ -7,8 +7,10 @@ from fareline.functions.geo import pickup_point
 from fareline.functions.times import dropoff_time, hour_of, pickup_time
 from fareline.operators.columns import compute_once
 
+# Beyond these limits a figure is taken for a meter fault.
 LONGEST_TRIP_HOURS = 3
 LONGEST_TRIP_MILES = 100
+HIGHEST_FARE = 500
 
 
 def with_trip_times(trips: DataFrame) -> DataFrame:
@@ -43,6 +45,10 @@ def has_plausible_distance() -> Column:
     return (F.col("trip_distance") > 0) & (F.col("trip_distance") < LONGEST_TRIP_MILES)
 
 
+def has_plausible_fare() -> Column:
+    return (F.col("fare_amount") > 0) & (F.col("fare_amount") < HIGHEST_FARE)
+
+
 def duration_minutes() -> Column:
     """The time from ``pickup_ts`` to ``dropoff_ts``, fractions of a second included."""
     return (F.col("dropoff_ts") - F.col("pickup_ts")).cast("decimal(18,6)").cast("double") / 60

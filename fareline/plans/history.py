@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions.times import pickup_time
+from fareline.functions.times import pickup_day
 from fareline.operators import cleaning
+from fareline.operators.duplicates import distinct_trips, missing_trips
 from fareline.schema import HISTORY_SCHEMA, TRIP_COLUMNS
-from fareline.session import broadcast_if_small
 from fareline.sinks import datasets
 from fareline.sinks.catalog_table import CatalogTable
 from fareline.sources.landing import Landing
@@ -34,39 +34,16 @@ def merge_load(table: CatalogTable, landing: Landing, output: str) -> None:
     table.append(missing_trips(dated_records(landing), table.read()))
 
 
-def missing_trips(records: DataFrame, history: DataFrame) -> DataFrame:
-    """The distinct ``records`` that are not in ``history``, each with its earliest ``load_date``.
-
-    Only history from the days on which a new record falls is shuffled. The two sides meet in a grouping rather than an
-    anti-join, because partial aggregation collapses the copies of a much repeated record before they reach one task.
-    """
-    day = pickup_time().cast("date")
-    days = broadcast_if_small(records.select(day.alias("new_day")).distinct())
-    rivals = history.join(days, day.eqNullSafe(F.col("new_day")), "left_semi")
-    both = records.withColumn("stored", F.lit(False)).unionByName(rivals.withColumn("stored", F.lit(True)))
-    grouped = both.groupBy(*TRIP_COLUMNS).agg(F.min("load_date").alias("load_date"), F.max("stored").alias("stored"))
-    return grouped.where(~F.col("stored")).drop("stored")
-
-
-def distinct_trips(history: DataFrame) -> DataFrame:
-    """Each trip once, with its earliest ``load_date`` and its number of ``copies``."""
-    return history.groupBy(*TRIP_COLUMNS).agg(F.min("load_date").alias("load_date"), F.count("*").alias("copies"))
-
-
 def repair_duplicates(history: DataFrame, path: str) -> DataFrame:
     """Publish :func:`distinct_trips` as a new dataset, which appears only once it is complete."""
     return datasets.publish_parquet(distinct_trips(history), path)
 
 
-def with_pickup_date(records: DataFrame) -> DataFrame:
-    return records.select(*TRIP_COLUMNS, pickup_time().cast("date").alias("pickup_date"))
-
-
 def append_by_day(records: DataFrame, path: str) -> DataFrame:
     """Add records to a dataset with one folder per pickup date, and return the dataset as it is then.
 
     Late trips become new files in the folders of their own days. Records without a valid pickup share a folder.
     """
-    dated = with_pickup_date(records)
+    dated = records.select(*TRIP_COLUMNS, pickup_day().alias("pickup_date"))
     datasets.append_parquet(dated, path, ["pickup_date"])
     return datasets.read_parquet(records.sparkSession, path, dated.schema)

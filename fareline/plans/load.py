@@ -79,7 +79,10 @@ class TripLoad:
         return report
 
     def write_dataset_and_rejects(self, paths: Sequence[str]) -> None:
-        """Write both from one listing, so that together they account for every line."""
+        """Write both from one listing, so that together they account for every line.
+
+        The second scan only counts fields, which costs less than caching the text would.
+        """
         lines = read_files(self.spark, paths)
         datasets.replace_parquet(cleaning.clean_trips(lines).select(*TRIP_COLUMNS), self.output, "trips")
         datasets.replace_parquet(cleaning.rejected_lines(lines), self.output, "rejects")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.money import revenue, to_amount, to_cents
-from fareline.functions.times import pickup_time
+from fareline.functions.times import pickup_day
 from fareline.operators.columns import compute_once
-from fareline.plans.history import distinct_trips
+from fareline.operators.duplicates import distinct_trips
 from fareline.schema import DROPOFF_TEXT, FARE_COMPONENTS, PICKUP_TEXT, TRIP_COLUMNS
 
 # What a refund has in common with the trip that it cancels: everything but the amounts.
@@ -25,7 +25,7 @@ def mismatched_totals(trips: DataFrame) -> DataFrame:
 
 def arrival_lags(history: DataFrame) -> DataFrame:
     """Per vendor, the distinct trips first loaded ``lag_days`` after their pickup, and the share loaded by then."""
-    lag = F.datediff("load_date", pickup_time().cast("date")).cast("long")
+    lag = F.datediff("load_date", pickup_day()).cast("long")
     lags = (
         compute_once(distinct_trips(history), lag_days=lag)
         .where(F.col("lag_days").isNotNull())
@@ -40,7 +40,7 @@ def arrival_lags(history: DataFrame) -> DataFrame:
 def rerun_inflation(history: DataFrame) -> DataFrame:
     """Each pickup day's rows and revenue as the dashboard shows them, next to the same with each trip counted once."""
     all_cents = F.sum(F.col("copies").cast("decimal(18,0)") * to_cents(F.col("total_amount")))
-    days = distinct_trips(history).groupBy(pickup_time().cast("date").alias("pickup_date"))
+    days = distinct_trips(history).groupBy(pickup_day().alias("pickup_date"))
     return days.agg(
         F.sum("copies").alias("n_rows"),
         F.count("*").alias("distinct_trips"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.numbers import exact_sum, is_finite, to_float, to_integer
-from fareline.functions.times import pickup_time
+from fareline.functions.times import pickup_day
 from fareline.operators import cleaning
 from fareline.schema import FLOAT_COLUMNS, INTEGER_COLUMNS, TRIP_COLUMNS
 from fareline.session import checkpoint
@@ -94,7 +94,7 @@ def reconcile(records: DataFrame, history: DataFrame) -> DataFrame:
     copies = sides.groupBy(*TRIP_COLUMNS).agg(
         F.count_if("landed").alias("in_landing"), F.count_if(~F.col("landed")).alias("in_table")
     )
-    days = copies.groupBy(pickup_time().cast("date").alias("pickup_date")).agg(
+    days = copies.groupBy(pickup_day().alias("pickup_date")).agg(
         F.sum("in_landing").alias("landing_rows"),
         F.sum("in_table").alias("table_rows"),
         F.sum(F.least("in_landing", "in_table")).alias("matched_rows"),

@@ -60,7 +60,7 @@ def publish_parquet(rows: DataFrame, path: str) -> DataFrame:
     """
     files = FileSystem(rows.sparkSession)
     if files.exists(path):
-        raise FileExistsError(path)
+        raise FileExistsError(f"{path} exists already")
     parent = files.qualify(path).rsplit("/", 1)[0]
     draft = f"{parent}/{unique_name('_draft')}"
     _parquet_writer(rows, ()).save(draft)

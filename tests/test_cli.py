@@ -26,6 +26,11 @@ def test_from_raw_files_to_charts(spark, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/new/trips").count() == 1
 
 
+def test_missing_input_ends_with_a_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="No file matches"):
+        main(["check", f"--input={tmp_path}/*.csv"])
+
+
 def test_queries_are_listed_printed_and_stored(spark, tiny_dir, tmp_path, capsys):
     main(["list"])
     assert "peak_pickup_hours" in capsys.readouterr().out
