@@ -4,8 +4,15 @@ A trip needs a new shift exactly when no cab is waiting in its cell, and always
 is optimal. So the answer is the number of pickups that find their cell's queue empty, and no two trips are ever paired.
 
 Replaying a busy cell's queue would be one long sequential task. Time is cut instead into slots as long as the longest
-wait. The cabs freed in one slot all give up during the next, so running sums within a slot say how it turns out for any
-number of cabs left over, and only a day's few dozen slot summaries are then chained in order.
+wait, so that the cabs freed in one slot, the old cabs, all give up during the next. A few figures then say how a
+stretch of a slot turns out for any number of old cabs left over:
+
+- ``hailed``, ``freed`` and ``last_chance`` count pickups, dropoffs and the old cabs whose wait ends in it;
+- ``shortfall`` is the furthest that pickups get ahead of dropoffs;
+- ``lost`` is the number of old cabs that would give up unused if all were left over;
+- ``worst`` is the highest that the lead of pickups and the old cabs lost so far reach together.
+
+These figures chain from instants to minutes to slots, and only a day's few dozen slots are played in order.
 """
 
 from datetime import timedelta
@@ -15,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.geo import CELL, Point, dropoff_point, has_valid_route, pickup_point
 from fareline.functions.numbers import floor_to
-from fareline.functions.times import to_micros
+from fareline.functions.times import MINUTE, to_micros
 from fareline.operators.trips import completed_trips
 
 LONGEST_WAIT = timedelta(minutes=30)
@@ -27,7 +34,11 @@ _HAILED, _FREED, _GIVES_UP = range(3)
 def minimum_fleet(trips: DataFrame, longest_wait: timedelta = LONGEST_WAIT) -> DataFrame:
     """``trips`` and the exact least number of ``cabs`` for each pickup date."""
     wait = longest_wait // timedelta(microseconds=1)
-    slots = _slot_summaries(_queue_events(completed_trips(trips.where(has_valid_route())), wait), wait)
+    instants = _queue_events(completed_trips(trips.where(has_valid_route())), wait)
+    in_slots = instants.withColumns({"slot": floor_to(F.col("at"), wait), "minute": floor_to(F.col("at"), MINUTE)})
+    minutes = _chain(in_slots, [*_QUEUE, "slot", "minute"], "at")
+    slots = _chain(minutes.repartition(*_QUEUE), [*_QUEUE, "slot"], "minute")
+
     in_order = F.sort_array(F.collect_list(F.struct(*slots.drop(*_QUEUE).columns)))
     nothing = F.lit(0).cast("long")
     queues = slots.groupBy(*_QUEUE).agg(
@@ -38,7 +49,7 @@ def minimum_fleet(trips: DataFrame, longest_wait: timedelta = LONGEST_WAIT) -> D
 
 
 def _queue_events(trips: DataFrame, wait: int) -> DataFrame:
-    """Per queue and instant: the cabs ``hailed``, those ``freed``, and those for which it is the ``last_chance``."""
+    """The figures of each instant at which something happens in a queue."""
 
     def event(point: Point, at: Column, kind: int) -> Column:
         return F.struct(*point.cell(), at.alias("at"), F.lit(kind).alias("kind"))
@@ -58,39 +69,39 @@ def _queue_events(trips: DataFrame, wait: int) -> DataFrame:
             F.count_if(kind == _FREED).alias("freed"),
             F.count_if(kind == _GIVES_UP).alias("last_chance"),
         )
+        .withColumn("shortfall", F.col("hailed") - F.col("freed"))
+        .withColumn("lost", F.greatest(F.col("last_chance") - F.col("hailed"), F.lit(0)))
+        .withColumn("worst", F.col("shortfall") + F.col("lost"))
     )
 
 
-def _slot_summaries(events: DataFrame, wait: int) -> DataFrame:
-    """What :func:`_play_slot` needs to know of each slot.
-
-    ``shortfall`` is the furthest that pickups get ahead of the cabs freed in the slot itself. If every cab freed in the
-    slot before were left over, ``old_usable`` of those would find a pickup in time, and ``least_unserved`` pickups
-    would still find no cab.
-    """
-    so_far = Window.partitionBy(*_QUEUE, "slot").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _chain(stretches: DataFrame, by: list[str], order: str) -> DataFrame:
+    """The figures of each group of consecutive stretches."""
+    earlier = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     hailed, freed, last_chance = F.col("hailed"), F.col("freed"), F.col("last_chance")
-    running = events.withColumn("slot", floor_to(F.col("at"), wait)).withColumns(
-        {"ahead": F.sum(hailed - freed).over(so_far), "unclaimed": F.sum(last_chance - hailed).over(so_far)}
+    lead, unclaimed, shortfall = F.col("lead"), F.col("unclaimed"), F.col("shortfall")
+    placed = stretches.withColumns(
+        {
+            "lead": F.coalesce(F.sum(hailed - freed).over(earlier), F.lit(0)),
+            "unclaimed": F.coalesce(F.sum(last_chance - hailed).over(earlier), F.lit(0)),
+        }
     )
-    lost = F.greatest(F.max("unclaimed").over(so_far), F.lit(0))
     return (
-        running.withColumn("lost", lost)
-        .groupBy(*_QUEUE, "slot")
+        placed.withColumn("lost_earlier", F.max(unclaimed + F.col("lost")).over(earlier))
+        .groupBy(*by)
         .agg(
-            F.sum(hailed).alias("hailed"),
-            F.sum(freed).alias("freed"),
-            F.max("ahead").alias("shortfall"),
-            (F.sum(last_chance) - F.max("lost")).alias("old_usable"),
-            (F.max(F.col("ahead") + F.col("lost")) - F.sum(last_chance)).alias("least_unserved"),
+            *(F.sum(name).alias(name) for name in ("hailed", "freed", "last_chance")),
+            F.max(lead + shortfall).alias("shortfall"),
+            F.max(unclaimed + F.col("lost")).alias("lost"),
+            F.max(lead + F.greatest(shortfall + F.col("lost_earlier"), unclaimed + F.col("worst"))).alias("worst"),
         )
     )
 
 
 def _play_slot(state: Column, slot: Column) -> Column:
     """Advance a queue by one slot. The cabs left over are always the most recently freed, so their number is enough."""
-    unserved = F.greatest(slot["shortfall"] - state["waiting"], slot["least_unserved"], F.lit(0))
-    old_taken = F.least(state["waiting"], slot["old_usable"], slot["hailed"])
+    unserved = F.greatest(slot["shortfall"] - state["waiting"], slot["worst"] - slot["last_chance"], F.lit(0))
+    old_taken = F.least(state["waiting"], slot["last_chance"] - slot["lost"], slot["hailed"])
     new_taken = slot["hailed"] - unserved - old_taken
     return _state(slot["freed"] - new_taken, state["unserved"] + unserved)
 

@@ -1,12 +1,12 @@
 """Ways to add records to the trip history, and to repair it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.functions.times import pickup_day
 from fareline.operators import cleaning
 from fareline.operators.duplicates import distinct_trips, missing_trips
-from fareline.schema import HISTORY_SCHEMA, TRIP_COLUMNS
+from fareline.schema import HISTORY_SCHEMA, TRIP_COLUMNS, TRIP_DDL
 from fareline.sinks import datasets
 from fareline.sinks.catalog_table import CatalogTable
 from fareline.sources.landing import Landing
@@ -44,6 +44,10 @@ def append_by_day(records: DataFrame, path: str) -> DataFrame:
 
     Late trips become new files in the folders of their own days. Records without a valid pickup share a folder.
     """
-    dated = records.select(*TRIP_COLUMNS, pickup_day().alias("pickup_date"))
-    datasets.append_parquet(dated, path, ["pickup_date"])
-    return datasets.read_parquet(records.sparkSession, path, dated.schema)
+    datasets.append_parquet(records.select(*TRIP_COLUMNS, pickup_day().alias("pickup_date")), path, ["pickup_date"])
+    return read_by_day(records.sparkSession, path)
+
+
+def read_by_day(spark: SparkSession, path: str) -> DataFrame:
+    """The dataset of :func:`append_by_day`. A filter on ``pickup_date`` reads only the folders of those days."""
+    return datasets.read_parquet(spark, path, f"{TRIP_DDL}, pickup_date date")

@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from fareline.filesystem import FileSystem, escape_glob, is_hidden
 from fareline.session import changed_settings, unique_name
 
+# Any name that does not begin with "part-", so that a dataset's many data files need not be fetched to rule them out.
+_NOT_A_PART_FILE = "{[^p]*,p[^a]*,pa[^r]*,par[^t]*,part[^-]*,p,pa,par,part}"
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read with a declared schema, which also works for a dataset without rows."""
@@ -84,16 +87,13 @@ def _own_dataset(spark: SparkSession, folder: str, name: str) -> str:
     path = f"{folder}/{name}"
     files = FileSystem(spark)
     in_the_way = [entry for entry in files.glob(escape_glob(path)) if entry.is_file]
-    in_the_way += [entry for entry in files.glob(f"{escape_glob(path)}/*") if not _written_by_spark(entry.name)]
+    others = files.glob(f"{escape_glob(path)}/{_NOT_A_PART_FILE}")
+    in_the_way += [entry for entry in others if "=" not in entry.name and not is_hidden(entry.path)]
     if in_the_way:
         raise FileExistsError(f"Will not replace {path}: {in_the_way[0].path} is no part of a dataset")
     return path
 
 
-def _written_by_spark(name: str) -> bool:
-    return name.startswith("part-") or "=" in name or is_hidden(name)
-
-
 def _parquet_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     if partition_by:
         # Rebalancing gives each partition few, large files, and spreads a hot partition over many tasks.

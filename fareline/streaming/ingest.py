@@ -77,7 +77,8 @@ def ingest_new_files(
     def store(files: DataFrame, batch_id: int) -> None:
         outputs.write(read_files(spark, sorted({file.path for file in files.collect()})), batch_id)
 
-    _ingest_hidden_files(pattern, outputs)
+    if any(entry.is_file and entry.size for entry in FileSystem(spark).glob(f"{folder}/[._]*")):
+        _ingest_hidden_files(pattern, outputs)
     new_paths = stream_new_paths(spark, pattern, max_files_per_batch)
     return runner.start(new_paths.writeStream.foreachBatch(store), checkpoint, every)
 

@@ -49,9 +49,10 @@ def test_fleet_size_equals_a_maximum_matching(spark):
     for number in range(120):
         midnight = datetime(2024, 3, 2) + timedelta(number)
         cells, span = generator.randint(1, 3), generator.choice([8, 20, 60])
+        jitter = generator.choice([[0, 0, 1e-6], [0, 10, 20, 30]])
         rides = [
             (
-                midnight - timedelta(minutes=5 * generator.randint(1, span), microseconds=generator.choice([0, 0, 1])),
+                midnight - timedelta(minutes=5 * generator.randint(1, span), seconds=generator.choice(jitter)),
                 generator.choice([5, 5, 10, 25, 60]),
                 (generator.randrange(cells), 7),
                 (generator.randrange(cells), 7),

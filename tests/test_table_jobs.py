@@ -39,6 +39,13 @@ def test_late_trips_join_their_day_and_leave_other_files_alone(spark, tmp_path):
     assert values(stored, "pickup_date") == [date(2024, 1, 5), date(2024, 1, 5), date(2024, 1, 6), None]
 
 
+def test_a_range_of_days_opens_no_other_folder(spark, tmp_path):
+    history.append_by_day(trips_frame(spark, [trip(), trip("2024-02-01 10:00:00")]), str(tmp_path))
+    # The other day's file is made unreadable on purpose.
+    next(tmp_path.glob("pickup_date=2024-02-01/*.parquet")).write_bytes(b"not parquet")
+    assert len(history.read_by_day(spark, str(tmp_path)).where("pickup_date < '2024-02-01'").collect()) == 1
+
+
 def test_the_newest_delivery_wins_in_any_order_of_loads(spark, tmp_path):
     one_trip = [HEADER, line()]
     loads = [
