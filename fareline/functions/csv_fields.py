@@ -37,5 +37,10 @@ def count_fields(line: Column) -> Column:
     )
 
 
+def semicolons_to_commas(line: Column) -> Column:
+    """Put commas in the place of the semicolons that separate fields. Those inside quotes are text and stay."""
+    return F.regexp_replace(line, _FIELD_AND_COMMA.replace(",", ";"), "$1,")
+
+
 def _mark_separators(line: Column) -> Column:
     return F.regexp_replace(line, _FIELD_AND_COMMA, "$1\n")

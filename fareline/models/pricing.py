@@ -31,7 +31,7 @@ class PricePolicy:
 def plan_prices(
     trips: DataFrame, events: DataFrame, start: date | None = None, days: int = 7, policy: PricePolicy = PricePolicy()
 ) -> DataFrame:
-    """A fare multiplier for every cell and hour from ``start``, by default the day after the last pickup.
+    """A fare multiplier for every cell and hour from ``start``, by default the day after the history ends.
 
     Demand is the forecast of pickups, times what events of the same kind did before. Supply is the forecast of
     dropoffs, since each frees a cab. Both get the hour's mean demand per cell added, which keeps quiet cells at the
@@ -40,9 +40,7 @@ def plan_prices(
     time = F.col("time")
     keys = ["is_pickup", *CELL, time.cast("date").alias("day"), F.hour(time).alias("hour")]
     hourly = checkpoint(trip_ends(trips).groupBy(*keys).count())
-    if start is None:
-        last_day = hourly.where(F.col("is_pickup") & (F.col("day") <= F.current_date())).agg(F.max("day")).first()[0]
-        start = (last_day or date.today()) + timedelta(1)
+    start = start or _last_ordinary_day(hourly.where("is_pickup")) + timedelta(1)
 
     forecast, is_pickup = F.col("forecast"), F.col("is_pickup")
     market = (
@@ -71,6 +69,14 @@ def plan_prices(
     return _priced(expected, policy)
 
 
+def _last_ordinary_day(hourly: DataFrame) -> date:
+    """The last day with a tenth of the median day's trips, which passes over meters whose clock is wrong."""
+    days = hourly.groupBy("day").agg(F.sum("count").alias("trips"))
+    ordinary = days.where(F.col("trips") * 10 >= days.agg(F.median("trips")).scalar())
+    # Without any trips the plan is empty, whatever its dates.
+    return ordinary.agg(F.max("day")).first()[0] or date.today()
+
+
 def _event_factors(trips: DataFrame, events: DataFrame, start: date, days: int) -> DataFrame:
     """The demand ``factor`` by planned hour and venue cell. The cell is null for events of the whole city."""
     venue = Point(F.col("longitude"), F.col("latitude"))

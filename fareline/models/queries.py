@@ -44,5 +44,5 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surge_price_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Surge prices and promotions for every place and hour of the week after the last pickup."""
+    """Surge prices and promotions for every place and hour of the week after the history ends."""
     return pricing.plan_prices(trip_records(spark, data_dir), city_events(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareline.operators import cleaning, column_types
 from fareline.operators.labels import label_payments
+from fareline.operators.recovery import recover_trips
 from fareline.operators.trips import with_trip_times
 from fareline.schema import DROPOFF_TEXT, FLOAT_COLUMNS, INTEGER_COLUMNS, PICKUP_TEXT, TEXT_COLUMNS, TRIP_COLUMNS
 from fareline.sources import tables
@@ -51,6 +52,11 @@ def row_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.count_good_and_bad(Landing.read(spark, data_dir).data_lines())
 
 
+def recover_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips in rejected lines that only use semicolons or are wrapped in quotes."""
+    return recover_trips(cleaning.rejected_lines(Landing.read(spark, data_dir).data_lines()))
+
+
 def parse_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both times of every trip as text and as timestamps, with the pickup day and hour."""
     return with_trip_times(tables.trip_records(spark, data_dir).select(PICKUP_TEXT, DROPOFF_TEXT))

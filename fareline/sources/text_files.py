@@ -33,14 +33,24 @@ def list_raw_files(spark: SparkSession, pattern: str) -> list[Entry]:
     return files
 
 
-def stream_new_paths(spark: SparkSession, pattern: str, max_files_per_batch: int) -> DataFrame:
-    """A stream of the ``path`` of each matching file, however old the file is, unless its name is hidden.
+def stream_new_paths(spark: SparkSession, folder: str, names: str, max_files_per_batch: int) -> DataFrame:
+    """A stream of the ``path`` of each file in ``folder`` that matches ``names``, however old, unless it is hidden.
 
     Only the listing is streamed, and consumers must drop repeats within a batch: if one name holds a glob character,
     such as a bracket, Spark's file stream delivers the other files of that batch twice.
     """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return reader.load(pattern, maxFileAge="36500d", maxFilesPerTrigger=max_files_per_batch).select("path")
+    root = FileSystem(spark).qualify(folder).rstrip("/")
+    # A recursive lookup keeps Spark from taking subfolders for partitions. Their files are filtered out below.
+    files = spark.readStream.load(
+        escape_glob(root),
+        "binaryFile",
+        _BINARY_FILE_SCHEMA,
+        pathGlobFilter=names,
+        recursiveFileLookup=True,
+        maxFileAge="36500d",
+        maxFilesPerTrigger=max_files_per_batch,
+    )
+    return files.select("path").where(F.regexp_count("path", F.lit("/")) == root.count("/") + 1)
 
 
 def measure_raw_files(spark: SparkSession, pattern: str) -> DataFrame:

@@ -26,6 +26,7 @@ def track_revenue(
     trips: DataFrame, labels: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep :func:`revenue_chart` at the revenue and trips of each payment method so far."""
+    runner.claim_output(trips.sparkSession, path, checkpoint)
     chart = revenue_chart(trips.sparkSession, path)
 
     def store(totals: DataFrame, batch_id: int) -> None:
@@ -42,6 +43,7 @@ def daily_chart(spark: SparkSession, path: str) -> SummaryTable:
 
 def track_daily_trips(trips: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep :func:`daily_chart` at the trips of each day so far. Late trips correct the days they belong to."""
+    runner.claim_output(trips.sparkSession, path, checkpoint)
     chart = daily_chart(trips.sparkSession, path)
     late_trips = F.count_if(F.datediff("load_date", "pickup_date") > USUAL_LAG_DAYS).alias("late_trips")
     days = timed_pickups(trips).groupBy("pickup_date").agg(F.count("*").alias("trips"), late_trips)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fareline.filesystem import FileSystem, is_hidden
+from fareline.filesystem import FileSystem, escape_glob, is_hidden
 from fareline.operators import cleaning
 from fareline.schema import FLOAT_COLUMNS, TRIP_COLUMNS, TRIP_DDL
 from fareline.session import changed_settings
@@ -72,21 +72,23 @@ def ingest_new_files(
     every: str | None = None,
 ) -> StreamingQuery:
     """Load the files in ``folder`` that ``checkpoint`` has not seen. Files are told apart by name."""
-    pattern, outputs = f"{folder}/{names}", IngestOutput.of_files(spark, output)
+    runner.claim_output(spark, output, checkpoint)
+    outputs = IngestOutput.of_files(spark, output)
 
     def store(files: DataFrame, batch_id: int) -> None:
         outputs.write(read_files(spark, sorted({file.path for file in files.collect()})), batch_id)
 
-    if any(entry.is_file and entry.size for entry in FileSystem(spark).glob(f"{folder}/[._]*")):
-        _ingest_hidden_files(pattern, outputs)
-    new_paths = stream_new_paths(spark, pattern, max_files_per_batch)
+    _ingest_hidden_files(folder, names, outputs)
+    new_paths = stream_new_paths(spark, folder, names, max_files_per_batch)
     return runner.start(new_paths.writeStream.foreachBatch(store), checkpoint, every)
 
 
-def _ingest_hidden_files(pattern: str, outputs: IngestOutput) -> None:
+def _ingest_hidden_files(folder: str, names: str, outputs: IngestOutput) -> None:
     """A stream never sees names that begin with ``_`` or ``.``, so each becomes a batch of its own when it starts."""
     files = FileSystem(outputs.spark)
-    for file in files.glob(pattern):
+    if not any(file.is_file and file.size for file in files.glob(f"{escape_glob(folder)}/[._]*")):
+        return
+    for file in files.glob(f"{escape_glob(folder)}/{names}"):
         batch_id = f"hidden_{hashlib.sha256(file.name.encode()).hexdigest()}"
         marker = f"{outputs.folder}/_ingested/{batch_id}"
         if file.is_file and is_hidden(file.path) and not files.exists(marker):
@@ -102,6 +104,7 @@ def line_counters(spark: SparkSession, output: str) -> SummaryTable:
 def clean_line_stream(landing: Landing, output: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Clean a stream of landed lines into records and rejects, and keep :func:`line_counters` current."""
     spark = landing.lines.sparkSession
+    runner.claim_output(spark, output, checkpoint)
     outputs, counters = IngestOutput.of_lines(spark, output), line_counters(spark, output)
 
     def store(lines: DataFrame, batch_id: int) -> None:
@@ -121,6 +124,7 @@ def drop_repeated_trips(trips: DataFrame, output: str, checkpoint: str, every: s
     A rerun may resend a trip at any time, so there is no watermark and nothing is forgotten. The trips seen are kept on
     disk, spread evenly over the shuffle partitions, and a batch costs one lookup per trip however long the history is.
     """
+    runner.claim_output(trips.sparkSession, output, checkpoint)
     # The state compares bytes, so -0.0 and every NaN are given one spelling first.
     one_spelling = {name: F.nanvl(F.col(name) + 0.0, F.lit(math.nan)) for name in FLOAT_COLUMNS}
     records = trips.select(*TRIP_COLUMNS).withColumns(one_spelling)

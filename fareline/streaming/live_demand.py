@@ -30,11 +30,14 @@ def window_counts(spark: SparkSession, path: str) -> SummaryTable:
 
 def track_sliding_demand(trips: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep :func:`window_counts` at each cell's pickups in the hour from every quarter of an hour."""
+    runner.claim_output(trips.sparkSession, path, checkpoint)
     table = window_counts(trips.sparkSession, path)
 
     def store(pickups: DataFrame, batch_id: int) -> None:
-        window_start = F.window("pickup_ts", WINDOW_LENGTH, WINDOW_STEP)["start"].alias("window_start")
-        counts = pickups.groupBy(*CELL, window_start).agg(F.count("*").alias("trips"))
+        # Pickups are counted once per step, and only those counts are copied into the overlapping windows.
+        steps = pickups.groupBy(*CELL, F.window("pickup_ts", WINDOW_STEP)["start"].alias("step")).count()
+        window_start = F.window("step", WINDOW_LENGTH, WINDOW_STEP)["start"].alias("window_start")
+        counts = steps.select(*CELL, window_start, F.col("count").alias("trips"))
         table.add(f"batch_{batch_id}", counts, [*CELL, "window_start"])
 
     return runner.start(_pickups(trips).writeStream.foreachBatch(store), checkpoint, every)
@@ -46,6 +49,7 @@ def track_busy_spells(trips: DataFrame, path: str, checkpoint: str, every: str |
     Pickups within one stretch of :data:`SPELL_GAP` always share a spell, so they are merged by a partial aggregate.
     Even the busiest cell then has only a few thousand rows a month to sort.
     """
+    runner.claim_output(trips.sparkSession, path, checkpoint)
     table = _monthly_spells(trips.sparkSession, path)
 
     def merge(stored: DataFrame, new: DataFrame) -> DataFrame:

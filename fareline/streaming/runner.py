@@ -1,7 +1,10 @@
 """Starting streams."""
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fareline.filesystem import FileSystem, escape_glob
+
 # A stream takes over the session's settings as it starts, and these two sets suit the two sizes of state.
 # Every partition of the state commits a file in every batch, however few rows it holds.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
@@ -16,10 +19,19 @@ LARGE_STATE = {
 }
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Start a stream that takes what is there and stops or, with an interval such as ``"1 minute"``, keeps running.
+def claim_output(spark: SparkSession, output: str, checkpoint: str) -> None:
+    """Refuse to fill an existing output from a new checkpoint.
 
-    Outputs recognise a replay by its batch number, so an output must stay with the checkpoint that it began with.
+    Outputs recognise a replay by its batch number. A new checkpoint counts from zero again, so its batches would be
+    skipped or would replace older ones.
     """
+    files = FileSystem(spark)
+    if not files.exists(checkpoint) and files.glob(f"{escape_glob(output)}/[^._]*"):
+        raise FileExistsError(f"{output} holds data that was not written with the checkpoint {checkpoint}")
+    files.make_folder(checkpoint)
+
+
+def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start a stream that takes what is there and stops or, with an interval such as ``"1 minute"``, keeps running."""
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return timed.option("checkpointLocation", checkpoint).start()

@@ -86,6 +86,7 @@ def _odd_values(column: str) -> list:
 def _landing(generator: random.Random, history: list[dict]) -> tuple[list[dict], list[dict]]:
     dirty = [line(**{generator.choice(TRIP_COLUMNS): generator.choice(ODD_FIELDS)}) for _ in range(200)]
     dirty += ["", "   ", "," * 18, HEADER, line() + ",more", line().rsplit(",", 1)[0], "\ufeff" + line()]
+    dirty.append(f'"{line()}"')
     known = [line(**row) for row in history[:200] + history[-720:-690] if row["store_and_fwd_flag"] == "N"]
     reversed_header = ",".join(f'" {name.upper()} "' for name in reversed(TRIP_COLUMNS))
     deliveries = [

@@ -226,6 +226,7 @@ def test_prices_rise_where_cabs_are_short_and_for_events(spark):
     trips = [ride(MONDAY + timedelta(day, hours=8), 20, home, office) for day in range(42) for _ in range(10)]
     trips += [ride(MONDAY + timedelta(day, hours=20), 20, arena, arena) for day in range(42) for _ in range(5)]
     trips += [ride(MONDAY + timedelta(16, hours=20), 20, arena, arena)] * 30 + [trip("bad", "bad")]
+    trips.append(ride(datetime(2026, 6, 3), 20, home, office))
     shows = [
         (day, "Show", "concert", MONDAY + timedelta(day, hours=19), MONDAY + timedelta(day, hours=20), 0.055, 0.055)
         for day in (16, 44)

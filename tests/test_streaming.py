@@ -4,6 +4,8 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pytest
+
 from fareline.operators.labels import standard_labels
 from fareline.reports.payments import revenue_by_payment_type
 from fareline.schema import TRIP_COLUMNS
@@ -42,6 +44,7 @@ def test_each_file_is_ingested_once(spark, tmp_path):
 
     output = ingest.IngestOutput.of_files(spark, f"{tmp_path}/out")
     write_csv(tmp_path / "in/notes.txt", [line()])
+    write_csv(tmp_path / "in/year=2023/archived.csv", [line()])
     assert run() == []
     write_csv(tmp_path / "in/a.csv", [line(), line(), "torn"])
     assert run() == run() == ["a.csv"] * 2
@@ -59,6 +62,13 @@ def test_each_file_is_ingested_once(spark, tmp_path):
     assert rows(output.rejects()) == [("a.csv", "torn", 1, "too_few_fields")]
 
 
+def test_a_new_checkpoint_cannot_replace_earlier_batches(spark, tmp_path):
+    write_csv(tmp_path / "in/a.csv", [line()])
+    ingest.ingest_new_files(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/first").awaitTermination()
+    with pytest.raises(FileExistsError):
+        ingest.ingest_new_files(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/second")
+
+
 def test_a_running_ingest_picks_up_new_files(spark, tmp_path):
     write_csv(tmp_path / "in/a.csv", [line()])
     write_csv(tmp_path / "upload.tmp", [line()])
