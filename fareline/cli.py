@@ -11,12 +11,23 @@ from fareline.operators.column_types import MisfitError
 from fareline.operators.labels import standard_labels
 from fareline.plans.daily import RETRY_DELAY, RunInProgressError, run_daily_load
 from fareline.plans.dashboard import refresh_dashboard
+from fareline.plans.history import repair_duplicates
 from fareline.plans.load import TripLoad
 from fareline.registry import all_queries
 from fareline.session import build_session
 from fareline.sinks.datasets import publish_parquet
+from fareline.sources.tables import stream_trips
 from fareline.sources.text_files import NoRawFilesError, measure_raw_files
-from fareline.streaming.ingest import ingest_new_files
+from fareline.streaming import charts, live_demand
+from fareline.streaming.ingest import drop_repeated_trips, ingest_new_files
+
+_STREAMS = {
+    "revenue": lambda trips, *rest: charts.track_revenue(trips, standard_labels(trips.sparkSession), *rest),
+    "daily-trips": charts.track_daily_trips,
+    "distinct-trips": drop_repeated_trips,
+    "sliding-demand": live_demand.track_sliding_demand,
+    "busy-spells": live_demand.track_busy_spells,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -51,6 +62,17 @@ def _ingest(options: argparse.Namespace) -> None:
     stream.awaitTermination()
 
 
+def _stream(options: argparse.Namespace) -> None:
+    """Keep a chart or table current from the new files of a trip history."""
+    trips = stream_trips(build_session(), options.trips)
+    _STREAMS[options.job](trips, options.output, options.checkpoint, options.every).awaitTermination()
+
+
+def _repair(options: argparse.Namespace) -> None:
+    """Write a copy of a trip history that has each trip once."""
+    repair_duplicates(build_session().read.parquet(options.trips), options.output)
+
+
 def _dashboard(options: argparse.Namespace) -> None:
     """Rebuild the three chart tables from stored trips."""
     spark = build_session()
@@ -94,7 +116,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    check, load, daily, ingest, dashboard, query = map(add, (_check, _load, _daily, _ingest, _dashboard, _query))
+    check, load, daily, ingest = map(add, (_check, _load, _daily, _ingest))
+    stream, repair, dashboard, query = map(add, (_stream, _repair, _dashboard, _query))
     add(_list)
 
     for subparser in (check, load, daily):
@@ -111,8 +134,13 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest.add_argument("--folder", required=True, help="folder in which the *.csv files land")
     ingest.add_argument("--output", required=True, help="folder for the records and the rejects")
-    ingest.add_argument("--checkpoint", required=True, help="folder that remembers the files seen")
-    ingest.add_argument("--every", help="keep running and look for files at this interval, such as '5 minutes'")
+    stream.add_argument("job", choices=_STREAMS)
+    for subparser in (stream, repair):
+        subparser.add_argument("--trips", required=True, help="Parquet folder of trips with their load_date")
+        subparser.add_argument("--output", required=True, help="folder for the result")
+    for subparser in (ingest, stream):
+        subparser.add_argument("--checkpoint", required=True, help="folder that remembers the files seen")
+        subparser.add_argument("--every", help="keep running and look for files at this interval, such as '5 minutes'")
 
     dashboard.add_argument("--trips", required=True, help="Parquet dataset of trips")
     dashboard.add_argument("--labels", help="Parquet table of payment labels, by default the standard three")

@@ -14,7 +14,7 @@ from fareline.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from fareline.session import unique_name
 from fareline.sinks import datasets
 from fareline.sinks.catalog_table import CatalogTable
-from fareline.sources.text_files import list_raw_files, read_files
+from fareline.sources.text_files import list_raw_files, read_files_evenly
 
 log = logging.getLogger(__name__)
 
@@ -83,7 +83,7 @@ class TripLoad:
 
         The second scan only counts fields, which costs less than caching the text would.
         """
-        lines = read_files(self.spark, paths)
+        lines = read_files_evenly(self.spark, paths)
         datasets.replace_parquet(cleaning.clean_trips(lines).select(*TRIP_COLUMNS), self.output, "trips")
         datasets.replace_parquet(cleaning.rejected_lines(lines), self.output, "rejects")
 

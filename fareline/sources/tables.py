@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 
 from fareline.schema import HISTORY_SCHEMA
 
+# By default a file stream ignores files that were modified over a week before the newest one.
+ANY_FILE_AGE = "36500d"
+
 LANDING_FILES_SCHEMA = "file_id bigint, file_name string, batch_key string, arrived_at timestamp_ntz, crlf boolean"
 LANDING_LINES_SCHEMA = "file_id bigint, line_no bigint, line string"
 PAYMENT_LABELS_SCHEMA = "payment_type bigint, payment_label string"
@@ -23,6 +26,11 @@ def trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "trip_records", HISTORY_SCHEMA)
 
 
+def stream_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the trip history in ``folder``, to which loads keep adding Parquet files."""
+    return spark.readStream.schema(HISTORY_SCHEMA).option("maxFileAge", ANY_FILE_AGE).parquet(folder)
+
+
 def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing of the folder where vendors drop trip files."""
     return _read(spark, data_dir, "landing_files", LANDING_FILES_SCHEMA)

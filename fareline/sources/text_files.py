@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.filesystem import Entry, FileSystem, escape_glob, is_hidden
+from fareline.sources.tables import ANY_FILE_AGE
 
 _SCAN_SCHEMA = "path string, file_name string, opens_file boolean, line string"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_UNSPLITTABLE = (".gz", ".deflate", ".zst", ".snappy", ".lz4")
 _BYTES_PER_BATCH = 1 << 22
 
 
@@ -47,7 +49,7 @@ def stream_new_paths(spark: SparkSession, folder: str, names: str, max_files_per
         _BINARY_FILE_SCHEMA,
         pathGlobFilter=names,
         recursiveFileLookup=True,
-        maxFileAge="36500d",
+        maxFileAge=ANY_FILE_AGE,
         maxFilesPerTrigger=max_files_per_batch,
     )
     return files.select("path").where(F.regexp_count("path", F.lit("/")) == root.count("/") + 1)
@@ -81,6 +83,13 @@ def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
+def read_files_evenly(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """:func:`read_files` ahead of costly work. Files that one task must read alone have their lines spread out."""
+    unsplittable = {path for path in paths if path.endswith(_UNSPLITTABLE) or is_hidden(path)}
+    lines = read_files(spark, [path for path in paths if path not in unsplittable])
+    return lines.union(read_files(spark, sorted(unsplittable)).hint("rebalance")) if unsplittable else lines
+
+
 def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """All lines in file order. ``opens_file`` is true throughout the split that begins at a file's first byte."""
     hidden = [path for path in paths if is_hidden(path)]

@@ -17,7 +17,7 @@ from fareline.session import changed_settings
 from fareline.sinks import datasets
 from fareline.sinks.summary_table import SummaryTable
 from fareline.sources.landing import Landing
-from fareline.sources.text_files import read_files, stream_new_paths
+from fareline.sources.text_files import read_files_evenly, stream_new_paths
 from fareline.streaming import runner
 
 
@@ -76,7 +76,7 @@ def ingest_new_files(
     outputs = IngestOutput.of_files(spark, output)
 
     def store(files: DataFrame, batch_id: int) -> None:
-        outputs.write(read_files(spark, sorted({file.path for file in files.collect()})), batch_id)
+        outputs.write(read_files_evenly(spark, sorted({file.path for file in files.collect()})), batch_id)
 
     _ingest_hidden_files(folder, names, outputs)
     new_paths = stream_new_paths(spark, folder, names, max_files_per_batch)
@@ -92,7 +92,7 @@ def _ingest_hidden_files(folder: str, names: str, outputs: IngestOutput) -> None
         batch_id = f"hidden_{hashlib.sha256(file.name.encode()).hexdigest()}"
         marker = f"{outputs.folder}/_ingested/{batch_id}"
         if file.is_file and is_hidden(file.path) and not files.exists(marker):
-            outputs.write(read_files(outputs.spark, [file.path]), batch_id)
+            outputs.write(read_files_evenly(outputs.spark, [file.path]), batch_id)
             files.touch(marker)
 
 

@@ -5,7 +5,8 @@ import pytest
 
 from fareline import session
 from fareline.cli import main
-from tests.builders import line, rows, write_csv
+from fareline.streaming.charts import revenue_chart
+from tests.builders import line, rows, trip, trips_frame, write_csv
 
 
 def test_from_raw_files_to_charts(spark, tmp_path, capsys):
@@ -26,6 +27,15 @@ def test_from_raw_files_to_charts(spark, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/new/trips").count() == 1
 
 
+def test_a_history_is_streamed_and_repaired(spark, tmp_path):
+    trips_frame(spark, [trip(), trip()]).write.parquet(f"{tmp_path}/history")
+    history = f"--trips={tmp_path}/history"
+    main(["stream", "revenue", history, f"--output={tmp_path}/chart", f"--checkpoint={tmp_path}/seen"])
+    assert rows(revenue_chart(spark, f"{tmp_path}/chart").read()) == [(1, "Credit Card", 40.0, 2)]
+    main(["repair", history, f"--output={tmp_path}/repaired"])
+    assert rows(spark.read.parquet(f"{tmp_path}/repaired"), "copies") == [(2,)]
+
+
 def test_missing_input_ends_with_a_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="No file matches"):
         main(["check", f"--input={tmp_path}/*.csv"])

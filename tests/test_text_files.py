@@ -2,7 +2,7 @@ import gzip
 
 import pytest
 
-from fareline.sources.text_files import NoRawFilesError, measure_raw_files, read_data_lines
+from fareline.sources.text_files import NoRawFilesError, measure_raw_files, read_data_lines, read_files_evenly
 from tests.builders import rows, values, write_csv
 
 
@@ -38,6 +38,16 @@ def test_splits_batches_and_compression_change_nothing(spark, tmp_path, set_conf
     assert values(lines, "line") == sorted(texts * 3 + ["small"] * 12)
 
 
+def test_the_lines_of_a_large_gzip_file_are_spread_over_tasks(spark, tmp_path, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    texts = [f"line {number}" for number in range(2000)]
+    (tmp_path / "big.csv.gz").write_bytes(gzip.compress("\n".join(["head", *texts]).encode()))
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", 4000)
+    lines = read_files_evenly(spark, [f"{tmp_path}/big.csv.gz"])
+    assert lines.rdd.getNumPartitions() > 1
+    assert values(lines, "line") == sorted(texts)
+
+
 def test_bytes_that_are_not_utf8_do_not_stop_the_read(spark, tmp_path):
     # The broken bytes are made up for the test.
     (tmp_path / "broken.csv").write_bytes(b"head\n\xff\xfe,a\nb\n")
