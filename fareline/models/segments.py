@@ -35,11 +35,12 @@ def ride_segments(trips: DataFrame, segments: int = 8, seed: int = 0) -> DataFra
     those, so only the first pass grows with the data.
     """
     profiles = checkpoint(_profiles(trips))
-    if profiles.count() < 2:
-        return _describe(profiles.withColumn("cluster", F.lit(0)))
+    if profiles.count() <= segments:
+        return _describe(profiles.withColumn("cluster", F.struct(*_TRAITS)))
     # A fixed order makes the seeded fit repeatable.
     points = profiles.repartition(8, *_TRAITS).sortWithinPartitions(*_TRAITS).withColumn("features", _position())
-    k_means = KMeans(k=segments, weightCol="trips", predictionCol="cluster", seed=seed, maxIter=20, tol=0.02)
+    # The block solver fails if seeding finds fewer centres than were asked for.
+    k_means = KMeans(k=segments, weightCol="trips", predictionCol="cluster", solver="row", seed=seed, tol=0.02)
     return _describe(k_means.fit(points).transform(points))
 
 

@@ -15,11 +15,11 @@ from fareline.functions.numbers import clamp, is_finite
 from fareline.session import checkpoint
 
 # Tiles are sized so that the index holds at most 2 * TILES_PER_EDGE + 4 entries per edge, whatever the zones' shapes.
-TILES_PER_EDGE = 16
+TILES_PER_EDGE = 32
 
-# Up to this many edges the index, of 100 MB at the very most, is broadcast. Beyond it points are shuffled by tile, and
+# Up to this many edges, and so 1.4 million entries, the index is broadcast. Beyond it points are shuffled by tile, and
 # adaptive execution splits the busy tiles.
-MAX_BROADCAST_EDGES = 50_000
+MAX_BROADCAST_EDGES = 20_000
 
 _SMALLEST_TILE_DEGREES = 1e-6
 

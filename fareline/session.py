@@ -14,6 +14,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark removes each of its checkpoints once no DataFrame uses it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

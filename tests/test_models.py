@@ -198,6 +198,13 @@ def test_segments_recover_planted_kinds_of_ride(spark):
     ]
 
 
+@pytest.mark.parametrize("kinds", [1, 2, 9])
+def test_segments_of_very_few_trips(spark, kinds):
+    trips = trips_frame(spark, [ride(MONDAY + timedelta(hours=hour), 9, (1, 1), (2, 2)) for hour in range(kinds)])
+    sizes = values(segments.ride_segments(trips), "trips")
+    assert sum(sizes) == kinds and len(sizes) <= 8
+
+
 def test_anomaly_scores_find_figures_that_are_plausible_alone_but_not_together(spark, small_dir):
     trips = trip_records(spark, small_dir)
     short = trips.where("ratecodeid = 1 AND trip_distance BETWEEN 1 AND 2 AND fare_amount BETWEEN 5 AND 12")

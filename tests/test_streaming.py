@@ -62,6 +62,15 @@ def test_each_file_is_ingested_once(spark, tmp_path):
     assert rows(output.rejects()) == [("a.csv", "torn", 1, "too_few_fields")]
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
+    for number in range(5):
+        write_csv(tmp_path / f"in/{number}.csv", [line(vendorid=number)])
+    paths = (f"{tmp_path}/{name}" for name in ("in", "out", "checkpoint"))
+    ingest.ingest_new_files(spark, *paths, max_files_per_batch=2).awaitTermination()
+    assert len(list(tmp_path.glob("out/trips/batch_id=*"))) == 3
+    assert values(ingest.IngestOutput.of_files(spark, f"{tmp_path}/out").trips(), "vendorid") == list(range(5))
+
+
 def test_a_new_checkpoint_cannot_replace_earlier_batches(spark, tmp_path):
     write_csv(tmp_path / "in/a.csv", [line()])
     ingest.ingest_new_files(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/first").awaitTermination()
