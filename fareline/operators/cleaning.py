@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.csv_fields import count_fields, split_fields
 from fareline.functions.numbers import screen_floats, to_float, to_integer
-from fareline.operators.columns import compute_once
+from fareline.operators.columns import compiled_apart, compute_once
 from fareline.schema import FLOAT_COLUMNS, INTEGER_COLUMNS, TRIP_COLUMNS
 
 RECORD_WIDTH = len(TRIP_COLUMNS)
@@ -43,9 +43,10 @@ def with_float_fields(split: DataFrame) -> DataFrame:
 def convert_field(name: str, index: Column | int) -> Column:
     """The value of trip column ``name``, read from the field at ``index``; null if there is no such field."""
     if name in FLOAT_COLUMNS:
-        return to_float(F.get("float_fields", index)).alias(name)
-    text = F.get("fields", index)
-    return (to_integer(text) if name in INTEGER_COLUMNS else text).alias(name)
+        return compiled_apart(to_float(F.get("float_fields", index))).alias(name)
+    if name in INTEGER_COLUMNS:
+        return compiled_apart(to_integer(F.get("fields", index))).alias(name)
+    return F.get("fields", index).alias(name)
 
 
 def project_records(split: DataFrame, indexes: Sequence[Column | int]) -> DataFrame:

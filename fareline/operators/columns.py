@@ -1,4 +1,4 @@
-"""Control over how often a costly expression is evaluated."""
+"""Control over how costly expressions are evaluated."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,3 +13,12 @@ def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """
     row = F.struct(*(value.alias(name) for name, value in columns.items()))
     return frame.select("*", F.inline(F.array(row)))
+
+
+def compiled_apart(value: Column) -> Column:
+    """``value``, in a form for which Spark generates a separate method: a projection that mentions it twice.
+
+    Many conversions side by side otherwise become one huge method, which the JVM takes seconds to compile, and compiles
+    anew whenever a dirty value takes a branch for the first time.
+    """
+    return F.greatest(value, value)
