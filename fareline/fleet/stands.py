@@ -59,16 +59,16 @@ def _weighted_squares(points: DataFrame, side: float, at_least: int) -> pd.DataF
 
     If distinct points crowd into fewer than ``at_least`` squares, the squares are made smaller.
     """
-    point = F.struct("x", "y")
+    arbitrary_order = F.xxhash64("x", "y")
     for _ in range(_MAX_ZOOMS):
         grouped = points.groupBy(F.rint(F.col("x") / side), F.rint(F.col("y") / side)).agg(
             F.count("*").alias("weight"),
             F.avg("x").alias("mean_x"),
             F.avg("y").alias("mean_y"),
-            F.min(point).alias("point"),
+            *(F.min_by(axis, arbitrary_order).alias(axis) for axis in ("x", "y")),
             ((F.min("x") != F.max("x")) | (F.min("y") != F.max("y"))).alias("divisible"),
         )
-        squares = grouped.select("weight", "mean_x", "mean_y", "point.*", "divisible").toArrow().to_pandas()
+        squares = grouped.select("weight", "mean_x", "mean_y", "x", "y", "divisible").toArrow().to_pandas()
         if len(squares) >= at_least or not squares["divisible"].any():
             break
         side /= _ZOOM

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fareline.functions.times import day_type
 from fareline.operators.calendars import fill_days
 from fareline.operators.trips import timed_pickups
+from fareline.session import checkpoint
 
 
 def trips_per_day(trips: DataFrame) -> DataFrame:
@@ -67,17 +68,18 @@ def hours_of_the_week(trips: DataFrame) -> DataFrame:
 def weekly_ridership(trips: DataFrame) -> DataFrame:
     """Each vendor's trips, passengers and growth in every week from the overall first to the last."""
     day, riders = F.col("pickup_date"), F.col("passenger_count")
-    weekly = (
+    weekly = checkpoint(
         timed_pickups(trips)
         .groupBy("vendorid", F.date_sub(day, F.weekday(day)).alias("week"))
         .agg(F.count("*").alias("trips"), F.sum(F.when(riders.between(1, 9), riders).otherwise(0)).alias("passengers"))
     )
     # Every known week also stands in for the empty weeks after it, and a vendor's first for those before it.
-    week, overall, vendor = F.col("week"), Window.partitionBy(), Window.partitionBy("vendorid").orderBy("week")
+    week, vendor = F.col("week"), Window.partitionBy("vendorid").orderBy("week")
+    first_week, last_week = weekly.agg(F.min(week)).scalar(), weekly.agg(F.max(week)).scalar()
     spans = weekly.withColumns(
         {
-            "since": F.when(F.lag(week).over(vendor).isNull(), F.min(week).over(overall)).otherwise(week),
-            "until": F.coalesce(F.date_sub(F.lead(week).over(vendor), 7), F.max(week).over(overall)),
+            "since": F.when(F.lag(week).over(vendor).isNull(), first_week).otherwise(week),
+            "until": F.coalesce(F.date_sub(F.lead(week).over(vendor), 7), last_week),
         }
     )
     day_numbers = F.sequence(F.unix_date("since"), F.unix_date("until"), F.lit(7))
