@@ -34,7 +34,8 @@ class FileSystem:
     """Hadoop's file API with the session's own settings and credentials. It handles metadata, never trip data."""
 
     def __init__(self, spark: SparkSession):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path_class = self._hadoop.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _resolve(self, path: str):
@@ -52,10 +53,18 @@ class FileSystem:
 
     def glob(self, pattern: str) -> list[Entry]:
         """Everything that matches a Hadoop glob, sorted by path."""
+        folder, _, names = pattern.rpartition("/")
         system, location = self._resolve(pattern)
+        if folder and "*" in names and names.count("{") == names.count("}"):
+            # Hadoop's own matching fails if any name in the folder has a colon, as names with a time of day do.
+            parents = [found for found in system.globStatus(location.getParent()) or () if found.isDirectory()]
+            name_filter = self._hadoop.GlobFilter(names)
+            matches = [status for parent in parents for status in system.listStatus(parent.getPath(), name_filter)]
+        else:
+            matches = system.globStatus(location) or ()
         return sorted(
             Entry(status.getPath().toString(), status.getLen(), status.isFile(), status.getModificationTime())
-            for status in system.globStatus(location) or ()
+            for status in matches
         )
 
     def make_folder(self, path: str) -> None:

@@ -13,6 +13,8 @@ Move = tuple[int, int, int, int, int]
 
 def optimal_moves(surplus: Mapping[Cell, int]) -> list[Move]:
     """Moves (from x, from y, to x, to y, amount) of the least total length, for surpluses that add up to zero."""
+    if not any(surplus.values()):
+        return []
     tree = _FlowTree(surplus)
     tree.optimise()
     return list(tree.moves())

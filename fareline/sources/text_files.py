@@ -85,25 +85,30 @@ def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def read_files_evenly(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """:func:`read_files` ahead of costly work. Files that one task must read alone have their lines spread out."""
-    unsplittable = {path for path in paths if path.endswith(_UNSPLITTABLE) or is_hidden(path)}
+    unsplittable = {path for path in paths if path.endswith(_UNSPLITTABLE) or _has_odd_name(path)}
     lines = read_files(spark, [path for path in paths if path not in unsplittable])
     return lines.union(read_files(spark, sorted(unsplittable)).hint("rebalance")) if unsplittable else lines
 
 
 def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """All lines in file order. ``opens_file`` is true throughout the split that begins at a file's first byte."""
-    hidden = [path for path in paths if is_hidden(path)]
-    visible = spark.read.text([escape_glob(path) for path in paths if not is_hidden(path)], lineSep="\n").select(
+    odd = [path for path in paths if _has_odd_name(path)]
+    lines = spark.read.text([escape_glob(path) for path in paths if not _has_odd_name(path)], lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_name").alias("file_name"),
         (F.col("_metadata.file_block_start") == 0).alias("opens_file"),
         F.col("value").alias("line"),
     )
-    return visible.union(_scan_hidden(spark, hidden)) if hidden else visible
+    return lines.union(_scan_oddly_named(spark, odd)) if odd else lines
 
 
-def _scan_hidden(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Spark silently skips names that begin with ``_`` or ``.``, so each such file is streamed by a task of its own."""
+def _has_odd_name(path: str) -> bool:
+    """Spark silently skips names that begin with ``_`` or ``.``, and cannot open those with a colon."""
+    return is_hidden(path) or ":" in path.rsplit("/", 1)[-1]
+
+
+def _scan_oddly_named(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Stream each file through a task of its own."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (paths[number] for batch in batches for number in batch["id"].to_pylist()):

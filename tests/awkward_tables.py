@@ -92,7 +92,7 @@ def _landing(generator: random.Random, history: list[dict]) -> tuple[list[dict],
     deliveries = [
         ("dirty.csv", "a", 2, [HEADER, *dirty]),
         ("dirty (1) 100%+[x].csv", "a", 20, ["", *reversed(dirty)]),
-        ("known.csv", "A", 3, [HEADER, *known]),
+        ("known_10:30.csv", "A", 3, [HEADER, *known]),
         ("known_again.csv", "A", 3, [HEADER, *known, known[0]]),
         ("_early.csv", "", 4, [line(), line(vendorid=1), "short"]),
         (".spät.csv", "", 21, [HEADER]),

@@ -108,6 +108,17 @@ def test_rebalancing_evens_out_every_cell_at_the_least_cost(spark):
     assert all(len(set(planned)) == len(planned) and not can_be_shortened(planned) for planned in moves.values())
 
 
+def test_the_solver_ends_at_the_optimum_however_many_ties_there_are():
+    generator = random.Random(13)
+    for _ in range(1500):
+        width, surplus = generator.randint(1, 7), Counter()
+        for change in [1, -1] * generator.randint(1, 20):
+            surplus[generator.randrange(width), generator.randrange(width)] += change
+        moves = optimal_moves(surplus)
+        assert sum(move[4] for move in moves) == (+surplus).total()
+        assert not can_be_shortened([(move[:2], move[2:4]) for move in moves])
+
+
 def test_an_area_too_large_for_one_task_is_evened_out_at_close_to_the_least_cost(spark):
     generator, surplus = random.Random(11), Counter()
     for _ in range(4000):

@@ -11,6 +11,7 @@ def test_only_the_first_physical_line_of_each_file_is_dropped(spark, tmp_path):
     write_csv(tmp_path / "crlf (1) 5%+.csv", ["b", ""], header="head", end="\r\n")
     write_csv(tmp_path / "blank_first.csv", ["head"], header="")
     write_csv(tmp_path / "_hidden é.csv", ["c"], end="\r\n")
+    write_csv(tmp_path / "z_10:30.csv", ["e"])
     write_csv(tmp_path / "header_only.csv", [])
     write_csv(tmp_path / "empty.csv", [], header=None)
     write_csv(tmp_path / "other.CSV", ["no"])
@@ -21,6 +22,7 @@ def test_only_the_first_physical_line_of_each_file_is_dropped(spark, tmp_path):
         *[("crlf (1) 5%+.csv", text) for text in ("", "b")],
         *[("plain.csv", text) for text in ("", "a", "a", "head", "x\ry")],
         ("unfinished.csv", "d"),
+        ("z_10:30.csv", "e"),
     ]
 
 
