@@ -28,7 +28,6 @@ from fareline.operators.trips import completed_trips
 LONGEST_WAIT = timedelta(minutes=30)
 
 _QUEUE = ("pickup_date", *CELL)
-_HAILED, _FREED, _GIVES_UP = range(3)
 
 
 def minimum_fleet(trips: DataFrame, longest_wait: timedelta = LONGEST_WAIT) -> DataFrame:
@@ -36,7 +35,8 @@ def minimum_fleet(trips: DataFrame, longest_wait: timedelta = LONGEST_WAIT) -> D
     wait = longest_wait // timedelta(microseconds=1)
     instants = _queue_events(completed_trips(trips.where(has_valid_route())), wait)
     in_slots = instants.withColumns({"slot": floor_to(F.col("at"), wait), "minute": floor_to(F.col("at"), MINUTE)})
-    minutes = _chain(in_slots, [*_QUEUE, "slot", "minute"], "at")
+    # A cab still takes a pickup at the very instant at which its wait ends, so that comes last.
+    minutes = _chain(in_slots, [*_QUEUE, "slot", "minute"], "at", "last_chance")
     slots = _chain(minutes.repartition(*_QUEUE), [*_QUEUE, "slot"], "minute")
 
     in_order = F.sort_array(F.collect_list(F.struct(*slots.drop(*_QUEUE).columns)))
@@ -51,33 +51,30 @@ def minimum_fleet(trips: DataFrame, longest_wait: timedelta = LONGEST_WAIT) -> D
 def _queue_events(trips: DataFrame, wait: int) -> DataFrame:
     """The figures of each instant at which something happens in a queue."""
 
-    def event(point: Point, at: Column, kind: int) -> Column:
-        return F.struct(*point.cell(), at.alias("at"), F.lit(kind).alias("kind"))
+    def end(point: Point, time: str, is_pickup: bool) -> Column:
+        return F.struct(*point.cell(), F.col(time).alias("time"), F.lit(is_pickup).alias("is_pickup"))
 
-    events = F.array(
-        event(pickup_point(), to_micros(F.col("pickup_ts")), _HAILED),
-        event(dropoff_point(), F.col("ends"), _FREED),
-        event(dropoff_point(), F.col("ends") + wait, _GIVES_UP),
+    ends = F.array(end(pickup_point(), "pickup_ts", True), end(dropoff_point(), "dropoff_ts", False))
+    counts = (
+        trips.select("pickup_date", F.inline(ends))
+        .groupBy(*_QUEUE, "time")
+        .agg(F.count_if("is_pickup").alias("hailed"), F.count_if(~F.col("is_pickup")).alias("freed"))
+        .withColumn("at", to_micros(F.col("time")))
     )
-    kind = F.col("kind")
+
+    at, hailed, freed, last_chance = map(F.col, ("at", "hailed", "freed", "last_chance"))
+    none = F.lit(0).cast("long")
+    now_and_after_the_wait = F.stack(F.lit(2), at, hailed, freed, none, at + wait, none, none, freed)
     return (
-        trips.withColumn("ends", to_micros(F.col("dropoff_ts")))
-        .select("pickup_date", F.inline(events))
-        .groupBy(*_QUEUE, "at")
-        .agg(
-            F.count_if(kind == _HAILED).alias("hailed"),
-            F.count_if(kind == _FREED).alias("freed"),
-            F.count_if(kind == _GIVES_UP).alias("last_chance"),
-        )
-        .withColumn("shortfall", F.col("hailed") - F.col("freed"))
-        .withColumn("lost", F.greatest(F.col("last_chance") - F.col("hailed"), F.lit(0)))
-        .withColumn("worst", F.col("shortfall") + F.col("lost"))
+        counts.select(*_QUEUE, now_and_after_the_wait.alias("at", "hailed", "freed", "last_chance"))
+        .where(hailed + freed + last_chance > 0)
+        .withColumns({"shortfall": hailed - freed, "lost": last_chance, "worst": hailed - freed + last_chance})
     )
 
 
-def _chain(stretches: DataFrame, by: list[str], order: str) -> DataFrame:
+def _chain(stretches: DataFrame, by: list[str], *order: str) -> DataFrame:
     """The figures of each group of consecutive stretches."""
-    earlier = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     hailed, freed, last_chance = F.col("hailed"), F.col("freed"), F.col("last_chance")
     lead, unclaimed, shortfall = F.col("lead"), F.col("unclaimed"), F.col("shortfall")
     placed = stretches.withColumns(
