@@ -1,0 +1,46 @@
+"""Joins that hold when one key has a large share of all rows."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fareline.session import MAX_BROADCAST_ROWS, broadcast_if_small, checkpoint
+
+ROWS_PER_SALT = 100_000
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: list[str]) -> DataFrame:
+    """Left join ``rows`` with a checkpointed ``table`` of narrow rows, which has each ``key`` at most once.
+
+    A table of few rows is broadcast. Otherwise a key gets one salt for every ``ROWS_PER_SALT`` of its rows, these are
+    dealt to the salts by the columns ``spread_by``, and the key's table row is repeated for each salt.
+    """
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, "left")
+    salts = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
+    hot = broadcast_if_small(salts.where(F.col("salts") > 1))
+    ways = F.coalesce("salts", F.lit(1))
+    dealt = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(*spread_by), ways))
+    repeated = table.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return dealt.drop("salts").join(repeated.drop("salts").hint("merge"), [key, "salt"], "left").drop("salt")
+
+
+def with_group_totals(rows: DataFrame, key: str, spread_by: list[str], **totals: Column) -> DataFrame:
+    """``rows`` with aggregates over all rows of their ``key``, or nulls where a row is alone.
+
+    This does the work of a window over ``key`` without bringing the rows of a key into one task.
+    """
+    named = (value.alias(name) for name, value in totals.items())
+    groups = rows.groupBy(key).agg(F.count("*").alias("members"), *named)
+    return look_up(rows, checkpoint(groups.where(F.col("members") > 1).drop("members")), key, spread_by)
+
+
+def document_key() -> Column:
+    """A join key that is never null and tells documents apart even if their ids are null or repeated.
+
+    Keys sort by id, with null ids last. Rows with the same id and the same text are one document.
+    """
+    return F.struct(
+        F.isnull("doc_id").alias("unnamed"),
+        F.coalesce("doc_id", F.lit(0)).alias("id"),
+        F.xxhash64("text").alias("text_hash"),
+    )
