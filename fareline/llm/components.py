@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.joins import look_up
+from fareline.operators.joins import look_up
 from fareline.session import checkpoint
 
 

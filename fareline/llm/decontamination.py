@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.benchmark_index import BenchmarkIndex
-from fareline.llm.joins import document_key
+from fareline.llm.identity import document_key
 from fareline.llm.tasks import over_texts, share, valid_text
 from fareline.session import checkpoint
 

@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.joins import look_up
+from fareline.operators.joins import look_up
 from fareline.session import broadcast_if_small, checkpoint
 
 Keep = Literal["smallest", "largest"]

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.joins import document_key, with_group_totals
+from fareline.llm.identity import document_key
 from fareline.operators.columns import compute_once
+from fareline.operators.joins import with_group_totals
 from fareline.session import checkpoint
 
 WINDOW_LINES = 3

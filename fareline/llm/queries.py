@@ -92,7 +92,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the three-line passages that have occurred before."""
     cleaned = drop_repeated_lines(tables.documents(spark, data_dir).select("doc_id", "text"))
-    return cleaned.select("doc_id", "text", "n_lines", "n_removed", "removed")
+    return cleaned.select("doc_id", "text", "n_lines", "n_removed")
 
 
 def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.components import component_roots, connected_components
-from fareline.llm.joins import document_key, look_up, with_group_totals
+from fareline.llm.identity import document_key
 from fareline.llm.tasks import over_texts
+from fareline.operators.joins import look_up, with_group_totals
 from fareline.session import broadcast_if_small, checkpoint
 
 BITS = 64
