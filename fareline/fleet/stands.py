@@ -1,23 +1,21 @@
-"""Place cab stands so that pickups lie near one.
+"""Place cab stands so that pickups lie near one, by k-means over all distinct pickup points and their counts."""
 
-K-means would read every pickup once per iteration. The pickups are reduced instead, in one pass, to weighted squares of
-about two hundred metres, of which the service area has a fixed number. Stands are fitted to those, and a last pass
-assigns and measures every pickup exactly.
-"""
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.geo import pickup_point
+from fareline.functions.literals import array_literal
 from fareline.operators.quantiles import exact_quantiles
+from fareline.session import checkpoint
 
 STANDS_SCHEMA = "stand_no bigint, longitude double, latitude double, pickups bigint, squared_distance double"
 
-SQUARES_PER_SIDE = 256
-_ZOOM, _MAX_ZOOMS = 64, 12
-_RESTARTS, _MAX_ITERATIONS, _TOLERANCE = 4, 50, 1e-3
+# The fit ends once no centre moves further than this, which is about twenty metres.
+_SETTLED_DEGREES = 2e-4
+
+Position = tuple[float, float]
 
 
 def place_stands(trips: DataFrame, stands: int = 20, reach_degrees: float = 0.25, seed: int = 0) -> DataFrame:
@@ -26,27 +24,30 @@ def place_stands(trips: DataFrame, stands: int = 20, reach_degrees: float = 0.25
     The service area reaches ``reach_degrees`` from the median pickup on both axes. Every stand lies on a real pickup
     point, so it is on a street and has at least one pickup.
     """
-    point, x, y = pickup_point(), F.col("x"), F.col("y")
+    point = pickup_point()
     points = trips.where(point.is_valid()).select(point.longitude.alias("x"), point.latitude.alias("y"))
     median = exact_quantiles(points, [], {"x": ("x", 0.5), "y": ("y", 0.5)}).first()
-    served = points.where((F.abs(x - F.lit(median.x)) <= reach_degrees) & (F.abs(y - F.lit(median.y)) <= reach_degrees))
-
-    squares = _weighted_squares(served, 2 * reach_degrees / SQUARES_PER_SIDE, stands)
-    if squares.empty:
+    east, north = F.col("x") - F.lit(median.x), F.col("y") - F.lit(median.y)
+    in_reach = points.where((F.abs(east) <= reach_degrees) & (F.abs(north) <= reach_degrees))
+    # A fixed order makes the seeded fit repeatable.
+    served = checkpoint(in_reach.groupBy("x", "y").agg(F.count("*").alias("pickups")).sortWithinPartitions("x", "y"))
+    if served.isEmpty():
         return trips.sparkSession.createDataFrame([], STANDS_SCHEMA)
-    positions = _choose_positions(squares, min(stands, len(squares)), np.random.default_rng(seed))
+
+    positions = _central_points(served.withColumn("offset", F.array(east, north)), stands, seed)
+    if len(positions) < stands:
+        positions += _worst_served(served, positions, stands - len(positions))
     return assign_to_stands(served, sorted(positions))
 
 
-def assign_to_stands(points: DataFrame, positions: list[tuple[float, float]]) -> DataFrame:
-    """Total the points (``x``, ``y``) by their nearest stand, the earlier one on ties."""
-    distances = ", ".join(f"(x - {x!r}D) * (x - {x!r}D) + (y - {y!r}D) * (y - {y!r}D)" for x, y in positions)
+def assign_to_stands(points: DataFrame, positions: list[Position]) -> DataFrame:
+    """Total the ``pickups`` of the points (``x``, ``y``) by their nearest stand, the earlier one on ties."""
     nearest = F.array_min("distances")
     totals = (
-        points.select(F.expr(f"array({distances})").alias("distances"))
-        .select(F.array_position("distances", nearest).alias("stand_no"), nearest.alias("nearest"))
+        points.select("pickups", _squared_distances(positions).alias("distances"))
+        .select("pickups", F.array_position("distances", nearest).alias("stand_no"), nearest.alias("nearest"))
         .groupBy("stand_no")
-        .agg(F.count("*").alias("pickups"), F.sum("nearest").alias("squared_distance"))
+        .agg(F.sum("pickups").alias("pickups"), F.sum(F.col("pickups") * F.col("nearest")).alias("squared_distance"))
     )
     longitude, latitude = (F.element_at(F.lit(list(axis)), F.col("stand_no").cast("int")) for axis in zip(*positions))
     return totals.select(
@@ -54,59 +55,29 @@ def assign_to_stands(points: DataFrame, positions: list[tuple[float, float]]) ->
     )
 
 
-def _weighted_squares(points: DataFrame, side: float, at_least: int) -> pd.DataFrame:
-    """The ``weight``, centre of mass and one real point of each occupied square.
-
-    If distinct points crowd into fewer than ``at_least`` squares, the squares are made smaller.
-    """
-    arbitrary_order = F.xxhash64("x", "y")
-    for _ in range(_MAX_ZOOMS):
-        grouped = points.groupBy(F.rint(F.col("x") / side), F.rint(F.col("y") / side)).agg(
-            F.count("*").alias("weight"),
-            F.avg("x").alias("mean_x"),
-            F.avg("y").alias("mean_y"),
-            *(F.min_by(axis, arbitrary_order).alias(axis) for axis in ("x", "y")),
-            ((F.min("x") != F.max("x")) | (F.min("y") != F.max("y"))).alias("divisible"),
-        )
-        squares = grouped.select("weight", "mean_x", "mean_y", "x", "y", "divisible").toArrow().to_pandas()
-        if len(squares) >= at_least or not squares["divisible"].any():
-            break
-        side /= _ZOOM
-    return squares.sort_values(["x", "y"])
-
-
-def _choose_positions(squares: pd.DataFrame, count: int, random: np.random.Generator) -> list[tuple[float, float]]:
-    """The best of a few k-means fits, with each centre moved to the nearest real point that is still free."""
-    masses, weights = squares[["mean_x", "mean_y"]].to_numpy(), squares["weight"].to_numpy(float)
-    _, centres = min((_k_means(masses, weights, count, random) for _ in range(_RESTARTS)), key=lambda fit: fit[0])
-    real, taken = squares[["x", "y"]].to_numpy(), []
-    for distances in _squared_distances(real, centres):
-        distances[taken] = np.inf
-        taken.append(distances.argmin())
-    return [(x, y) for x, y in real[taken].tolist()]
-
-
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Weighted k-means from a k-means++ start: the cost and the centres."""
-    chosen, gaps = [], np.ones(len(points))
-    for _ in range(count):
-        chosen.append((weights * gaps / random.exponential(size=len(points))).argmax())
-        gaps = _squared_distances(points, points[chosen]).min(axis=0)
-
-    centres, cost = points[chosen], np.inf
-    for _ in range(_MAX_ITERATIONS):
-        distances = _squared_distances(points, centres)
-        owner, previous_cost, cost = distances.argmin(axis=0), cost, (weights * distances.min(axis=0)).sum()
-        if cost >= previous_cost * (1 - _TOLERANCE):
-            break
-        mass = np.bincount(owner, weights, count)
-        moments = np.column_stack([np.bincount(owner, weights * axis, count) for axis in points.T])
-        centres[mass > 0] = moments[mass > 0] / mass[mass > 0, None]
-    return cost, centres
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """One row per centre."""
-    return (points[:, 0] - centres[:, :1]) ** 2 + (points[:, 1] - centres[:, 1:]) ** 2
+def _central_points(points: DataFrame, clusters: int, seed: int) -> list[Position]:
+    """Of each cluster of the points' ``offset``s, the point nearest to its centre of mass."""
+    if clusters > 1:
+        # The block solver fails if seeding finds fewer centres than were asked for.
+        k_means = KMeans(k=clusters, weightCol="pickups", solver="row", seed=seed, tol=_SETTLED_DEGREES)
+        vectors = points.withColumn("features", array_to_vector("offset"))
+        model = k_means.fit(vectors)
+        clustered, centres = model.transform(vectors), [centre.tolist() for centre in model.clusterCenters()]
+    else:
+        means = (F.sum(F.col("pickups") * F.col("offset")[axis]) / F.sum("pickups") for axis in range(2))
+        clustered, centres = points.withColumn("prediction", F.lit(0)), [list(points.agg(*means).first())]
+    offset, centre = F.col("offset"), F.get(array_literal(centres, "array<double>"), "prediction")
+    gap = F.hypot(offset[0] - centre[0], offset[1] - centre[1])
+    nearest = clustered.groupBy("prediction").agg(F.min(F.struct(gap, "x", "y")).alias("point"))
+    return [(point.x, point.y) for _, point in nearest.collect()]
+
+
+def _worst_served(points: DataFrame, positions: list[Position], count: int) -> list[Position]:
+    """The points that would gain most from a stand of their own, to make up for clusters that came out empty."""
+    gains = points.withColumn("gain", F.col("pickups") * F.array_min(_squared_distances(positions)))
+    return [(row.x, row.y) for row in gains.where("gain > 0").orderBy(F.desc("gain"), "x", "y").take(count)]
+
+
+def _squared_distances(positions: list[Position]) -> Column:
+    terms = (f"(x - {x!r}D) * (x - {x!r}D) + (y - {y!r}D) * (y - {y!r}D)" for x, y in positions)
+    return F.expr(f"array({', '.join(terms)})")

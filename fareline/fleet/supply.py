@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.geo import CELL, Point, dropoff_point, has_valid_route, pickup_point
 from fareline.functions.times import dropoff_time, hour_of, pickup_time
-from fareline.operators.transport import cheapest_moves
+from fareline.operators.transport import TOLERANCE, shorten_moves
 from fareline.operators.trips import timed_pickups
 
 # A trip across more cells than this is taken for a position error.
@@ -34,18 +34,14 @@ def supply_gap(trips: DataFrame) -> DataFrame:
     return counts.withColumn("gap_so_far", F.sum("gap").over(Window.partitionBy(*CELL).orderBy("hour_of_day")))
 
 
-def cab_surpluses(trips: DataFrame, max_steps: int = MAX_TRIP_STEPS) -> DataFrame:
-    """Per pickup hour and cell, the ``surplus`` of dropoffs over pickups."""
-    (from_x, from_y), (to_x, to_y) = pickup_point().cell(), dropoff_point().cell()
-    steps = F.when(has_valid_route(), F.abs(from_x - to_x) + F.abs(from_y - to_y))
-    rides = timed_pickups(trips).where(steps <= max_steps)
-    ends = F.stack(F.lit(2), from_x, from_y, F.lit(-1), to_x, to_y, F.lit(1)).alias(*CELL, "change")
-    return rides.select("pickup_hour", ends).groupBy("pickup_hour", *CELL).agg(F.sum("change").alias("surplus"))
-
+def rebalancing_moves(trips: DataFrame, max_steps: int = MAX_TRIP_STEPS, tolerance: float = TOLERANCE) -> DataFrame:
+    """For each hour of the day, empty moves that leave no cell with a surplus or a shortage of cabs.
 
-def rebalancing_moves(trips: DataFrame, max_steps: int = MAX_TRIP_STEPS) -> DataFrame:
-    """For each hour of the day, the empty moves of least total length that leave no cell with a surplus or a shortage.
-
-    Each hour is solved from one number per cell, so the work depends on the area served and not on the trips.
+    Sending every cab back to where its trip began would do that. This plan is shortened until its total length is
+    proven to be at most ``tolerance`` above the least possible. That work depends on the area and not on the trips.
     """
-    return cheapest_moves(cab_surpluses(trips, max_steps), ["pickup_hour"]).withColumnRenamed("amount", "cabs")
+    (from_x, from_y), (to_x, to_y) = dropoff_point().cell("from"), pickup_point().cell("to")
+    steps = F.when(has_valid_route(), F.abs(from_x - to_x) + F.abs(from_y - to_y))
+    rides = timed_pickups(trips).where(steps <= max_steps)
+    ways_back = rides.select("pickup_hour", from_x, from_y, to_x, to_y, F.lit(1).alias("amount"))
+    return shorten_moves(ways_back, "pickup_hour", tolerance).withColumnRenamed("amount", "cabs")

@@ -1,91 +1,133 @@
-"""The cheapest way to even out surpluses between grid cells, where a move costs its steps east-west plus north-south.
+"""Short ways to move amounts between grid cells, where a move costs its steps east-west plus north-south.
 
-A group that fits one task, as a metropolitan area does, is solved exactly. A larger one is first solved on a coarser
-grid. That plan is handed down to the cells and then improved tile by tile, so no task ever gets more than the limit.
+Moves are laid on the grid as a flow between neighbouring cells. In each pass, tiles get the cells around them, shorten
+their part of the flow and improve a price for each cell. If prices fall by at most 1 from cell to cell, no plan can be
+shorter than the sum of surplus times price, and a group is finished once its flow is close enough to that bound.
+
+A task holds one tile, whatever the size of the area or the amounts. A wider area only takes more passes.
 """
 
-import math
-from collections.abc import Sequence
+import functools
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions.geo import CELL
-from fareline.operators.network_simplex import optimal_moves
-from fareline.session import checkpoint
+from fareline.operators import flow_stencil
+from fareline.operators.legs import ENDS, join_legs
+from fareline.session import broadcast_if_small, checkpoint
+
+TOLERANCE = 0.1
+TILE_CELLS = 256
 
-MAX_CELLS_PER_TASK = 4096
+# A tile sees this far beyond its borders, and so can take almost as many steps before it needs news from there.
+_MARGIN = 64
+_STEPS = _MARGIN - 2
 
-_ENDS = ("from_x", "from_y", "to_x", "to_y")
-_TILES = tuple(f"{name}_tile" for name in _ENDS)
-_COARSENING = 4
-_TILINGS = 3
+_STATE = ("base_east", "base_north", "pull_east", "pull_north", "offer_east", "offer_north", "swirl", "price")
+_FINDINGS = ("east", "north", "surplus", "level_price", "steepness")
 
 
-def cheapest_moves(surpluses: DataFrame, by: Sequence[str], max_cells: int = MAX_CELLS_PER_TASK) -> DataFrame:
-    """For each group, moves of an ``amount`` from cells with a ``surplus`` to cells with a shortage, leaving neither.
+def shorten_moves(moves: DataFrame, by: str, tolerance: float = TOLERANCE, tile_cells: int = TILE_CELLS) -> DataFrame:
+    """For each value of the integer column ``by``, moves that have the same effect on every cell as ``moves``.
 
-    A group has one row per ``cell_x`` and ``cell_y``, and its surpluses add up to zero. The total length is the least
-    possible for groups of up to ``max_cells`` cells, and close to it for larger ones.
+    A move takes a whole ``amount`` from ``from_x``, ``from_y`` to ``to_x``, ``to_y``. The total length of the result is
+    proven to be at most ``tolerance`` above the least possible, and no cell both sends and receives in it.
     """
-    uneven = checkpoint(surpluses.where(F.col("surplus") != 0))
-    if uneven.groupBy(*by).count().where(F.col("count") > max_cells).isEmpty():
-        return _solve_each(uneven, by)
-
-    coarse = uneven.groupBy(*by, *(F.floor(F.col(axis) / _COARSENING).alias(axis) for axis in CELL))
-    moves = _hand_down(cheapest_moves(coarse.agg(F.sum("surplus").alias("surplus")), by, max_cells), uneven, by)
-    side = math.isqrt(max_cells // 2)
-    for tiling in range(_TILINGS):
-        moves = _improve(moves, by, side, offset=tiling * side // _TILINGS)
-    return moves
-
-
-def _solve_each(surpluses: DataFrame, by: Sequence[str]) -> DataFrame:
-    def solve(cells: pa.Table) -> pa.Table:
-        x, y, surplus = (cells[name].to_pylist() for name in (*CELL, "surplus"))
-        moves = optimal_moves(dict(sorted(zip(zip(x, y), surplus))))
-        keys = [pa.repeat(cells[key][0], len(moves)) for key in by]
-        return pa.table([*keys, *zip(*moves)], [*by, *_ENDS, "amount"])
-
-    schema = ", ".join([surpluses.select(*by).schema.toDDL(), *(f"{name} bigint" for name in (*_ENDS, "amount"))])
-    # Few bytes mean much work here, so the groups are spread explicitly rather than coalesced by size.
-    spread = surpluses.repartition(2 * surpluses.sparkSession.sparkContext.defaultParallelism, *by)
-    return spread.groupBy(*by).applyInArrow(solve, schema)
-
-
-def _hand_down(coarse_moves: DataFrame, surpluses: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Share out moves between coarse cells among the cells inside them."""
-    surplus = F.col("surplus")
-    coarse = [F.floor(F.col(axis) / _COARSENING) for axis in CELL] * 2
-    cells = surpluses.withColumns(dict(zip(_TILES, coarse)))
-    evened_inside = F.least(F.sum(F.greatest(surplus, F.lit(0))), F.sum(F.greatest(-surplus, F.lit(0))))
-    inner_moves = cells.groupBy(*by, *_TILES).agg(evened_inside.alias("amount"))
-    routes = checkpoint(inner_moves.union(coarse_moves))
-
-    def side(sign: int, tiles: Sequence[str], ends: Sequence[str]) -> DataFrame:
-        own = cells.where(sign * surplus > 0).select(*by, *tiles, *CELL, F.abs(surplus).alias("amount"))
-        return _pair_off(own.withColumnsRenamed(dict(zip(CELL, ends))), routes, [*by, *tiles])
-
-    paired = _pair_off(side(1, _TILES[:2], _ENDS[:2]), side(-1, _TILES[2:], _ENDS[2:]), [*by, *_TILES])
-    return paired.select(*by, *_ENDS, "amount")
-
-
-def _pair_off(one: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
-    """Lay the ``amount``s of both sides, whose totals per key are equal, along a line, and pair what overlaps."""
-
-    def laid_out(rows: DataFrame, side: str) -> DataFrame:
-        end = F.sum("amount").over(Window.partitionBy(*keys).orderBy(*rows.columns))
-        return rows.withColumns({f"{side}_start": end - F.col("amount"), f"{side}_end": end}).drop("amount")
-
-    overlap = F.least("one_end", "other_end") - F.greatest("one_start", "other_start")
-    pairs = laid_out(one, "one").join(laid_out(other, "other"), keys).where(overlap > 0)
-    return pairs.withColumn("amount", overlap).drop("one_start", "one_end", "other_start", "other_end")
-
-
-def _improve(moves: DataFrame, by: Sequence[str], side: int, offset: int) -> DataFrame:
-    """Replace the moves from each tile to each tile by the best ones that have the same effect."""
-    tiled = moves.withColumns({tile: F.floor((F.col(end) + offset) / side) for tile, end in zip(_TILES, _ENDS)})
-    effects = F.stack(F.lit(2), *_ENDS[:2], "amount", *_ENDS[2:], -F.col("amount")).alias(*CELL, "surplus")
-    cells = tiled.select(*by, *_TILES, effects).groupBy(*by, *_TILES, *CELL).agg(F.sum("surplus").alias("surplus"))
-    return _solve_each(cells, [*by, *_TILES]).drop(*_TILES)
+    if tolerance < 0:
+        raise ValueError("The tolerance must not be negative")
+    cells, steps, flows = _on_grid(moves.withColumnRenamed(by, "group")), 0, []
+    while True:
+        cells = checkpoint(_pass_over_tiles(cells, tile_cells, steps))
+        progress = broadcast_if_small(_progress(cells, tolerance))
+        cells = cells.drop("flow_scale").join(progress, "group")
+        flows.append(cells.where("finished").select("group", "x", "y", "east", "north"))
+        if progress.where(~F.col("finished")).isEmpty():
+            break
+        cells, steps = cells.where(~F.col("finished")), _STEPS
+    return join_legs(_as_legs(functools.reduce(DataFrame.union, flows)), tile_cells).withColumnRenamed("group", by)
+
+
+def _on_grid(moves: DataFrame) -> DataFrame:
+    """The net flow from each cell to the east and to the north, if every move goes east or west first."""
+    from_x, from_y, to_x, to_y = ENDS
+    halves = F.stack(F.lit(2), F.lit(True), from_y, from_x, to_x, F.lit(False), to_x, from_y, to_y)
+    runs = moves.select("group", "amount", halves.alias("along_x", "line", "start", "end"))
+    along_x, start, end = F.col("along_x"), F.col("start"), F.col("end")
+    net = (
+        runs.where(start != end)
+        .groupBy("group", along_x, "line", F.least(start, end).alias("low"), F.greatest(start, end).alias("high"))
+        .agg(F.sum(F.signum(end - start) * F.col("amount")).alias("flow"))
+        .withColumn("at", F.explode(F.sequence("low", F.col("high") - 1)))
+    )
+    x, y = (F.when(along_x, F.col(one)).otherwise(F.col(other)) for one, other in (("at", "line"), ("line", "at")))
+    return net.groupBy("group", x.alias("x"), y.alias("y")).agg(
+        F.sum(F.col("flow") * along_x.cast("int")).alias("base_east"),
+        F.sum(F.col("flow") * (~along_x).cast("int")).alias("base_north"),
+        *(F.lit(0.0).alias(name) for name in _STATE[2:]),
+        *(F.lit(np.inf).alias(name) for name in ("flow_scale", "surplus_scale")),
+    )
+
+
+def _pass_over_tiles(cells: DataFrame, side: int, steps: int) -> DataFrame:
+    def work_on_tile(key: tuple[pa.Scalar, ...], near: pa.Table) -> pa.Table:
+        group, *tile = (part.as_py() for part in key)
+        places, first = np.stack([near["x"], near["y"]], axis=1), np.array(tile) * side
+        low = np.maximum(places.min(axis=0), first) - _MARGIN
+        shape = np.minimum(places.max(axis=0) + 1, first + side) + _MARGIN - low
+        state = np.zeros((len(_STATE), *shape))
+        base, pull, offer, (swirl, price) = np.split(state, 4)
+        swirl[:] = np.nan
+        state[:, *(places - low).T] = [near[name] for name in _STATE]
+
+        flow_scale, surplus = near["flow_scale"][0].as_py(), flow_stencil.outflow(base)
+        level_price = flow_stencil.levelled(price, steps)
+        flow_stencil.bid(surplus, price, offer, near["surplus_scale"][0].as_py(), steps)
+        flow = flow_stencil.straighten(base, swirl, pull, flow_scale, steps)
+        fields = np.stack([*state, *flow, surplus, level_price, np.abs(flow_stencil.falls(level_price)).max(axis=0)])
+
+        # The cells between the flow's paths stay in play, so that it can cut across them.
+        kept = np.argwhere(fields.any(axis=0) | _bounding_box(flow.any(axis=0)))
+        kept = kept[((kept + low) // side == tile).all(axis=1)]
+        columns = [np.full(len(kept), group), *(kept + low).T, np.full(len(kept), flow_scale), *fields[:, *kept.T]]
+        return pa.table(columns, ["group", "x", "y", "flow_scale", *_STATE, *_FINDINGS])
+
+    for axis in ("x", "y"):
+        reach = (F.floor((F.col(axis) + shift) / side) for shift in (-_MARGIN, _MARGIN))
+        cells = cells.withColumn(f"tile_{axis}", F.explode(F.sequence(*reach)))
+    keys = ["group", "tile_x", "tile_y"]
+    cells = cells.select(*keys, "x", "y", "flow_scale", "surplus_scale", *_STATE)
+    numbers = ", ".join(f"{name} double" for name in ("flow_scale", *_STATE, *_FINDINGS))
+    # Few bytes mean much work here, so the tiles are spread explicitly rather than coalesced by size.
+    spread = cells.repartition(cells.sparkSession.sparkContext.defaultParallelism, *keys)
+    return spread.groupBy(*keys).applyInArrow(work_on_tile, f"group bigint, x bigint, y bigint, {numbers}")
+
+
+def _bounding_box(marked: np.ndarray) -> np.ndarray:
+    rows, columns = (np.cumsum(line) * np.cumsum(line[::-1])[::-1] > 0 for line in (marked.any(1), marked.any(0)))
+    return rows[:, None] & columns
+
+
+def _progress(cells: DataFrame, tolerance: float) -> DataFrame:
+    """Whether each group is ``finished``, and the scales for its next steps. These never grow, so they settle."""
+
+    def typical(sizes: Column) -> Column:
+        return F.coalesce(F.try_divide(F.sum(sizes * sizes), F.sum(sizes)), F.lit(1.0))
+
+    length = F.abs("east") + F.abs("north")
+    bound = F.sum(F.col("surplus") * F.col("level_price")) / F.greatest(F.max("steepness"), F.lit(1.0))
+    # The least length is a whole number, and every unit of surplus takes at least one step.
+    least = F.greatest(F.ceil(bound * (1 - 1e-9)), F.sum(F.abs("surplus")) / 2)
+    return cells.groupBy("group").agg(
+        ((F.sum(length) <= (1 + tolerance) * least) | (least == 0)).alias("finished"),
+        F.least(F.min("flow_scale"), typical(F.greatest(F.abs("east"), F.abs("north")))).alias("flow_scale"),
+        typical(F.abs("surplus")).alias("surplus_scale"),
+    )
+
+
+def _as_legs(flows: DataFrame) -> DataFrame:
+    x, y, east, north = map(F.col, ("x", "y", "east", "north"))
+    ways = (x, y, x + 1, y, east), (x + 1, y, x, y, -east), (x, y, x, y + 1, north), (x, y + 1, x, y, -north)
+    legs = flows.select("group", F.stack(F.lit(4), *sum(ways, ())).alias(*ENDS, "amount"))
+    return legs.where(F.col("amount") > 0).withColumn("amount", F.col("amount").cast("long"))

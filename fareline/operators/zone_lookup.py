@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.geo import Point
 from fareline.functions.numbers import clamp, is_finite
+from fareline.operators.joins import salted_join
 from fareline.session import checkpoint
 
 # Tiles are sized so that the index holds at most 2 * TILES_PER_EDGE + 4 entries per edge, whatever the zones' shapes.
@@ -26,10 +27,11 @@ _SMALLEST_TILE_DEGREES = 1e-6
 
 @dataclass(frozen=True)
 class ZoneIndex:
-    """Zones cut into square ``tiles`` of ``degrees`` a side."""
+    """Zones cut into square ``tiles`` of ``degrees`` a side, and whether these are small enough to broadcast."""
 
     tiles: DataFrame
     degrees: float
+    is_small: bool
 
     @classmethod
     def build(cls, zones: DataFrame, max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> "ZoneIndex":
@@ -38,22 +40,23 @@ class ZoneIndex:
         height, width = _on_globe(F.col("edge.y2")) - _on_globe(F.col("edge.y1")), F.col("zone_width")
         count, area, length = edges.agg(F.count("*"), F.avg(height * width), F.avg(height + width)).fillna(0).first()
         degrees = max(math.sqrt(area / TILES_PER_EDGE), 2 * length / TILES_PER_EDGE, _SMALLEST_TILE_DEGREES)
-        tiles = checkpoint(_tiles(edges, degrees))
-        return cls(tiles.hint("broadcast" if count <= max_broadcast_edges else "merge"), degrees)
+        tiles = _tiles(edges, degrees).select(_tile_key(F.col("tile_x"), F.col("tile_y")).alias("tile"), "zones")
+        return cls(checkpoint(tiles), degrees, count <= max_broadcast_edges)
 
     def locate(self, rows: DataFrame, point: Point, name: str) -> DataFrame:
         """Add column ``name``: the lowest zone that contains ``point``, its border included; null if there is none."""
-        valid = point.is_valid()
-        tiled = rows.withColumns(
-            {
-                "tile_x": F.when(valid, _tile(point.longitude, self.degrees)),
-                "tile_y": F.when(valid, _tile(point.latitude, self.degrees)),
-            }
-        )
+        tiled = rows.withColumn("tile", _tile_key(*(F.when(point.is_valid(), _tile(at, self.degrees)) for at in point)))
+        if self.is_small:
+            joined = tiled.join(F.broadcast(self.tiles), "tile", "left")
+        else:
+            joined = salted_join(tiled, self.tiles, "tile", rows.columns)
         holding = F.filter("zones", lambda zone: zone["edges"].isNull() | _contains(zone["edges"], point))
-        return tiled.join(self.tiles, ["tile_x", "tile_y"], "left").select(
-            *rows.columns, F.array_min(holding["zone_id"]).alias(name)
-        )
+        return joined.select(*rows.columns, F.array_min(holding["zone_id"]).alias(name))
+
+
+def _tile_key(x: Column, y: Column) -> Column:
+    """One number for a tile, and one that no tile has in place of null."""
+    return F.coalesce(x * 2**32 + y, F.lit(2**62))
 
 
 def _edges(zones: DataFrame) -> DataFrame:

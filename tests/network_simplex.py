@@ -1,4 +1,4 @@
-"""The exact solver that :mod:`fareline.operators.transport` runs inside tasks, on a bounded number of cells.
+"""An exact solver for small areas, which tells the tests the least possible length of a rebalancing plan.
 
 A cost matrix would grow with the square of the number of cells. The cells are linked instead by a sparse street grid
 that contains a shortest way between any two of them, and the network simplex method finds the optimal flow on it.

@@ -14,12 +14,12 @@ from fareline.fleet.stands import place_stands
 from fareline.fleet.supply import rebalancing_moves
 from fareline.functions.geo import Point
 from fareline.operators import grid_regions
-from fareline.operators.network_simplex import optimal_moves
-from fareline.operators.transport import cheapest_moves
+from fareline.operators.transport import shorten_moves
 from fareline.operators.zone_lookup import ZoneIndex
 from fareline.sources.tables import CITY_ZONES_SCHEMA
 from tests.builders import ride, rows, trip, trips_frame
 from tests.comparison import connect
+from tests.network_simplex import optimal_moves
 
 # None of these may count.
 ODD_TRIPS = [trip("bad"), trip(pickup_longitude=math.nan), trip(dropoff_longitude=0.0, dropoff_latitude=0.0)]
@@ -84,8 +84,37 @@ def can_be_shortened(moves: list[tuple]) -> bool:
     return False
 
 
-def test_rebalancing_evens_out_every_cell_at_the_least_cost(spark):
-    generator, trips, surplus = random.Random(9), [], Counter()
+def assert_evens_out(moves: list[tuple], surplus: Counter, limit: float) -> None:
+    """``moves`` go straight from surpluses to shortages, leave neither, and are at most ``limit`` long in all."""
+    left = Counter(surplus)
+    for *ends, amount in moves:
+        source, target = tuple(ends[:2]), tuple(ends[2:])
+        assert amount >= 1 and surplus[source] > 0 > surplus[target]
+        left.update({source: -amount, target: amount})
+    assert not any(left.values())
+    assert len({move[:4] for move in moves}) == len(moves)
+    assert length(moves) <= limit
+
+
+def length(moves: list[tuple]) -> int:
+    return sum(move[4] * steps(move[:2], move[2:]) for move in moves)
+
+
+def shortened(spark, groups: list[list[tuple]], **options) -> list[tuple[list[tuple], Counter]]:
+    """For each group of moves, the shortened ones and the surpluses that they have to even out."""
+    given = [(number, *move) for number, moves in enumerate(groups) for move in moves]
+    frame = spark.createDataFrame(given, ["g", "from_x", "from_y", "to_x", "to_y", "amount"])
+    results = [([], Counter()) for _ in groups]
+    for number, *ends, amount in given:
+        results[number][1][tuple(ends[:2])] += amount
+        results[number][1][tuple(ends[2:])] -= amount
+    for number, *move in shorten_moves(frame, "g", **options).collect():
+        results[number][0].append(tuple(move))
+    return results
+
+
+def test_rebalancing_evens_out_every_cell_within_a_tenth_of_the_least_cost(spark):
+    generator, trips, surplus = random.Random(9), [], defaultdict(Counter)
     for hour in range(24):
         width = generator.choice([2, 6, 25, 60])
         for _ in range(generator.choice([1, 10, 300])):
@@ -94,21 +123,31 @@ def test_rebalancing_evens_out_every_cell_at_the_least_cost(spark):
             copies = generator.choice([1, 1, 20])
             trips += [ride(datetime(2024, 1, 1, hour), 5, origin, target)] * copies
             if steps(origin, target) <= 50:
-                surplus[hour, origin] -= copies
-                surplus[hour, target] += copies
+                surplus[hour][origin] -= copies
+                surplus[hour][target] += copies
 
-    moves, left = defaultdict(list), Counter(surplus)
-    for hour, *ends, cabs in rebalancing_moves(trips_frame(spark, trips + ODD_TRIPS)).collect():
-        source, target = tuple(ends[:2]), tuple(ends[2:])
-        assert cabs >= 1 and surplus[hour, source] > 0 > surplus[hour, target]
-        left[hour, source] -= cabs
-        left[hour, target] += cabs
-        moves[hour].append((source, target))
-    assert not any(left.values())
-    assert all(len(set(planned)) == len(planned) and not can_be_shortened(planned) for planned in moves.values())
+    moves = rebalancing_moves(trips_frame(spark, trips + ODD_TRIPS)).collect()
+    for hour in range(24):
+        planned = [move[1:] for move in moves if move.pickup_hour == hour]
+        assert_evens_out(planned, surplus[hour], 1.1 * length(optimal_moves(surplus[hour])))
+
+
+def test_rebalancing_keeps_its_bound_on_a_wide_lattice_of_short_trips(spark):
+    origins = [(1003 + 4 * i, 1000 + 8 * j) for i in range(100) for j in range(21)]
+    trips = [ride(datetime(2024, 1, 1, 8), 5, (x, y), (x + 1, y)) for x, y in origins]
+    surplus = Counter({(x + east, y): change for x, y in origins for east, change in ((0, -1), (1, 1))})
+    assert_evens_out([move[1:] for move in rebalancing_moves(trips_frame(spark, trips)).collect()], surplus, 2310)
+
+
+def test_without_tolerance_no_move_can_be_shortened(spark):
+    generator = random.Random(12)
+    groups = [[(*(generator.randrange(-3, 4) for _ in range(4)), 1) for _ in range(count)] for count in (2, 10, 40)]
+    for moves, surplus in shortened(spark, groups, tolerance=0):
+        assert_evens_out(moves, surplus, length(optimal_moves(surplus)))
+        assert not can_be_shortened([(move[:2], move[2:4]) for move in moves])
 
 
-def test_the_solver_ends_at_the_optimum_however_many_ties_there_are():
+def test_the_exact_solver_ends_at_the_optimum_however_many_ties_there_are():
     generator = random.Random(13)
     for _ in range(1500):
         width, surplus = generator.randint(1, 7), Counter()
@@ -119,23 +158,17 @@ def test_the_solver_ends_at_the_optimum_however_many_ties_there_are():
         assert not can_be_shortened([(move[:2], move[2:4]) for move in moves])
 
 
-def test_an_area_too_large_for_one_task_is_evened_out_at_close_to_the_least_cost(spark):
-    generator, surplus = random.Random(11), Counter()
+def test_an_area_of_many_tiles_is_evened_out_at_close_to_the_least_cost(spark):
+    generator, towns = random.Random(11), []
     for _ in range(4000):
         town = generator.choice([0, 150, -333])
-        for spread, change in ((5, -1), (8, 1)):
-            surplus[town + int(generator.gauss(0, spread)), int(generator.gauss(0, spread)) - town] += change
-    least = sum(move[4] * steps(move[:2], move[2:]) for move in optimal_moves(surplus))
-
-    cells = spark.createDataFrame([(0, *cell, n) for cell, n in surplus.items()], ["g", "cell_x", "cell_y", "surplus"])
-    moves = [row[1:] for row in cheapest_moves(cells, ["g"], max_cells=512).collect()]
-    assert len({move[:4] for move in moves}) == len(moves)
-    assert sum(move[4] * steps(move[:2], move[2:]) for move in moves) <= 1.05 * least
-    for move in moves:
-        assert 1 <= move[4] <= min(surplus[move[:2]], -surplus[move[2:4]])
-        surplus[move[:2]] -= move[4]
-        surplus[move[2:4]] += move[4]
-    assert not any(surplus.values())
+        target, source = ((town + int(generator.gauss(0, n)), int(generator.gauss(0, n)) - town) for n in (5, 8))
+        towns.append((*source, *target, 1))
+    corners = [(-9, -9), (9, -9), (9, 9), (-9, 9)]
+    ring = [(*corner, *corners[(number + 1) % 4], 1000) for number, corner in enumerate(corners)]
+    groups = [towns, ring, ring[:3], [*ring, (0, 0, 2, 1, 1)]]
+    for moves, surplus in shortened(spark, groups, tolerance=0.05, tile_cells=128):
+        assert_evens_out(moves, surplus, 1.05 * length(optimal_moves(surplus)))
 
 
 @pytest.mark.parametrize("links_in_one_pass", [0, 1_000_000])
@@ -212,3 +245,8 @@ def test_points_millimetres_apart_still_get_their_own_stands(spark, distinct_poi
     stands = place_stands(trips_frame(spark, [*trips, trip(pickup_longitude=math.nan), trip(pickup_longitude=11.0)]))
     pickups = [stand.pickups for stand in stands.collect()]
     assert (len(pickups), sum(pickups)) == (min(distinct_points, 20), len(trips))
+
+
+def test_a_single_stand_lies_nearest_to_the_centre_of_all_pickups(spark):
+    trips = [trip(pickup_longitude=longitude) for longitude in (10.0, 10.01, 10.05, 10.06, 10.06, 10.06)]
+    assert rows(place_stands(trips_frame(spark, trips), stands=1), "longitude", "pickups") == [(10.05, 6)]
