@@ -14,7 +14,7 @@ from fareline.llm.secrets import SHAPES, scan_secrets
 from fareline.llm.simhash import near_duplicate_groups
 from fareline.llm.token_matrices import pack_token_ids, read_matrices, write_matrices
 from fareline.llm.tokenizer import Tokenizer
-from fareline.llm.url_filter import Rule, filter_urls, fit_url_model, labelled_by_rules
+from fareline.llm.url_filter import Rule, filter_urls, fit_url_model, label_by_terms
 from fareline.session import work_folder
 
 # The crawl's standing decisions on hosts and paths.
@@ -26,11 +26,14 @@ URL_RULES = (
     Rule("block", "net", "/fr/"),
 )
 
+# Words that mark a URL as gambling, adult content, piracy, spam or advertising.
+UNWANTED_TERMS = tuple("bet bets casino poker slots adult escort porn xxx torrent warez pills viagra spam ads".split())
+
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on every page: a rule's, or that of a model which has learned from the URLs that the rules decide."""
-    pages = tables.pages(spark, data_dir)
-    judged = filter_urls(pages, fit_url_model(labelled_by_rules(pages, URL_RULES)), URL_RULES)
+    """A verdict on every page: a rule's, or that of a model which has learned what unwanted URLs look like."""
+    pages = tables.pages(spark, data_dir).select("page_id", "url")
+    judged = filter_urls(pages, fit_url_model(label_by_terms(pages, UNWANTED_TERMS)), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 

@@ -97,10 +97,13 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return parsed.withColumns({"rule": first_fitting(names), "verdict": first_fitting(verdicts)})
 
 
-def labelled_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The URLs that ``rules`` decide, as a table from which a model can learn to judge similar ones alike."""
-    decided = apply_rules(pages, rules).where(F.isnotnull("rule"))
-    return decided.select("url", (F.col("verdict") == "block").alias("blocked"))
+def label_by_terms(pages: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """``pages`` with ``blocked``: whether one of ``terms`` is a whole word of the URL, or null for a null URL.
+
+    This makes a labelled table where none is kept by hand. A model then also catches the terms glued or misspelt.
+    """
+    words = F.split(F.lower("url"), "[^a-z]+")
+    return pages.withColumn("blocked", F.arrays_overlap(words, array_literal(terms, "string")))
 
 
 def fit_url_model(
@@ -110,12 +113,14 @@ def fit_url_model(
     penalty: float = 1e-3,
     max_passes: int = 20,
 ) -> UrlModel:
-    """Learn from ``url`` and the boolean ``blocked`` of at most ``max_examples`` distinct rows, chosen by hash.
+    """Learn from ``url`` and the boolean ``blocked`` of at most ``max_examples`` rows, up to half of each kind.
 
-    Rows with a null label are passed over. Without examples, every URL gets the probability one half.
+    They are chosen by a hash of all columns. Repeats count once and rows with a null label are passed over. Without
+    examples, every URL gets the probability one half.
     """
-    known = labelled.where(F.isnotnull("blocked")).select("url", "blocked").distinct()
-    chosen = known.orderBy(F.xxhash64("url"), "url", "blocked").limit(max_examples)
+    drawn = labelled.select("url", "blocked", F.xxhash64("*").alias("luck"))
+    blocked, allowed = (drawn.where(kind).orderBy("luck").limit(max_examples // 2) for kind in ("blocked", "!blocked"))
+    chosen = blocked.union(allowed).drop("luck").distinct()
     grams = hashed_grams(host_of(F.col("url")), path_of(F.col("url")), buckets)
     examples = checkpoint(chosen.select(grams.alias("buckets"), F.col("blocked").cast("double").alias("label")))
     n_examples = max(examples.count(), 1)
