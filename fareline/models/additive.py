@@ -1,69 +1,81 @@
 """Models that add up one learned effect per factor, where a factor is any column of whole numbers.
 
 Trips are first reduced to one weighted row per combination of levels, so the iterations of the fit never touch a trip.
-The fitted model is returned as a column expression, which scores trips inside generated code.
+Every level that occurs has an effect, and trips are scored by joining the table of effects.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions.literals import array_literal
-from fareline.session import cached, checkpoint
+from fareline.operators.joins import look_up
+from fareline.session import checkpoint
 
-# The most frequent levels of each factor get their own effect. All others, and null, have none.
-MAX_LEVELS = 128
-
-# The ridge penalty. It is fixed while the trips grow, so it mostly holds back the effects of rare levels.
+# The ridge penalty, in trips. It is fixed while the trips grow, so it mostly holds back the effects of rare levels.
 PENALTY = 7.5
 
 
-def fit_mean(rows: DataFrame, factors: Sequence[Column], target: Column, default: float) -> Column:
+@dataclass(frozen=True)
+class AdditiveModel:
+    """The ``effects`` (``term``, ``effect``) of the levels of ``factors``. Null and unseen levels have none."""
+
+    intercept: float
+    factors: Sequence[Column] = ()
+    effects: DataFrame | None = None
+    logistic: bool = False
+
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` with the prediction in the column ``name``."""
+        scored, total = rows.withColumn(name, F.lit(self.intercept)), F.col(name)
+        for term in _terms(self.factors):
+            joined = look_up(scored.withColumn("term", term), self.effects, "term", rows.columns)
+            scored = joined.withColumn(name, total + F.coalesce("effect", F.lit(0.0))).drop("term", "effect")
+        return scored.withColumn(name, 1 / (1 + F.exp(-total))) if self.logistic else scored
+
+
+def fit_mean(rows: DataFrame, factors: Sequence[Column], target: Column, default: float) -> AdditiveModel:
     """A linear regression of ``target``. Without any rows the prediction is ``default``."""
-    return _fit(rows, factors, target, "gaussian", default)
+    return _fit(rows, factors, target, default, logistic=False)
 
 
-def fit_probability(rows: DataFrame, factors: Sequence[Column], outcome: Column) -> Column:
+def fit_probability(rows: DataFrame, factors: Sequence[Column], outcome: Column) -> AdditiveModel:
     """A logistic regression of a boolean ``outcome``. Without any rows the probability is one half."""
-    return _fit(rows, factors, outcome.cast("double"), "binomial", 0.5)
+    return _fit(rows, factors, outcome.cast("double"), 0.5, logistic=True)
 
 
-def _fit(rows: DataFrame, factors: Sequence[Column], target: Column, family: str, default: float) -> Column:
+def _fit(rows: DataFrame, factors: Sequence[Column], target: Column, default: float, logistic: bool) -> AdditiveModel:
     levels = {f"factor_{number}": factor.cast("long") for number, factor in enumerate(factors)}
-    combinations = rows.withColumns(levels).groupBy(*levels)
-    cells = checkpoint(combinations.agg(F.count("*").alias("weight"), F.avg(target).alias("label")))
-    weight, lowest, highest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
+    totals = rows.withColumns(levels).groupBy(*levels).agg(F.count("*").alias("weight"), F.avg(target).alias("label"))
+    terms = F.array(*_terms([F.col(name) for name in levels])).alias("terms")
+    cells = checkpoint(totals.select(terms, "label", "weight"))
+    weight, label = F.col("weight"), F.col("label")
+    mean, mean_square = (F.sum(weight * label**power) / F.sum(weight) for power in (1, 2))
+    deviation = F.sqrt(F.abs(mean_square - mean**2))
+    trips, lowest, highest, spread = cells.agg(F.sum(weight), F.min(label), F.max(label), deviation).first()
     if lowest == highest:
-        return F.lit(default if lowest is None else lowest)
-
-    known = _frequent_levels(cells, list(levels))
-    vocabulary = [f"{name}={level}" for name in levels for level in known[name]]
-    terms = F.array(*(F.concat_ws("=", F.lit(name), name) for name in levels)).alias("terms")
-    encoded = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(cells.select("*", terms))
-    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=PENALTY / weight, tol=1e-2)
-    with cached(encoded.select("features", "label", "weight")) as training:
-        model = regression.fit(training)
-
-    total, coefficients = F.lit(model.intercept), iter(model.coefficients.toArray().tolist())
-    for name, level in levels.items():
-        effects = array_literal([next(coefficients) for _ in known[name]], "double")
-        place = F.array_position(array_literal(known[name], "bigint"), level).cast("int")
-        total += F.coalesce(F.get(effects, place - 1), F.lit(0.0))
-    return 1 / (1 + F.exp(-total)) if family == "binomial" else total
-
-
-def _frequent_levels(cells: DataFrame, names: list[str]) -> dict[str, list[int]]:
-    """For each factor its levels, most frequent first."""
-    by_weight = Window.partitionBy("factor").orderBy(F.desc("weight"), "level")
-    ranked = (
-        cells.unpivot("weight", names, "factor", "level")
-        .where(F.col("level").isNotNull())
-        .groupBy("factor", "level")
-        .agg(F.sum("weight").alias("weight"))
-        .select("factor", F.row_number().over(by_weight).alias("place"), "level")
-    )
-    frequent = sorted(ranked.where(F.col("place") <= MAX_LEVELS).collect())
-    return {name: [row.level for row in frequent if row.factor == name] for name in names}
+        return AdditiveModel(default if lowest is None else lowest)
+
+    known = cells.select(F.explode("terms").alias("term")).where(F.col("term").contains("=")).distinct()
+    vocabulary = sorted(known.toArrow()["term"].to_pylist())
+    training = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(cells)
+    if logistic:
+        outcomes = F.stack(F.lit(2), F.lit(1.0), weight * label, F.lit(0.0), weight * (1 - label))
+        training = training.select("features", outcomes.alias("label", "weight")).where(weight > 0)
+        regression = LogisticRegression(regParam=PENALTY / trips, tol=1e-4)
+    else:
+        # Spark's linear regression divides its penalty by the spread of the labels.
+        regression = LinearRegression(regParam=spread * PENALTY / trips)
+    model = regression.setWeightCol("weight").setStandardization(False).fit(training)
+    effects = rows.sparkSession.createDataFrame(pa.table({"term": vocabulary, "effect": model.coefficients.toArray()}))
+    return AdditiveModel(model.intercept, factors, effects, logistic)
+
+
+def _terms(factors: Sequence[Column]) -> list[Column]:
+    """``<number of the factor>=<level>``, or the number alone for a null level."""
+    return [F.concat_ws("=", F.lit(number), factor.cast("long")) for number, factor in enumerate(factors)]

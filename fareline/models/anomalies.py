@@ -5,17 +5,14 @@ duration and straight-line distance are modelled as one Gaussian per rate code,
 that cloud in standard deviations, raised if its route is rare or a figure is unusable.
 """
 
-import itertools
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.geo import dropoff_point, pickup_point
-from fareline.functions.literals import array_literal
 from fareline.functions.numbers import is_finite
 from fareline.models import features
 from fareline.operators.columns import compute_once
+from fareline.operators.joins import look_up
 from fareline.operators.trips import duration_minutes, with_trip_times
 from fareline.session import broadcast_if_small, checkpoint
 
@@ -25,8 +22,8 @@ SUSPECT_SCORE = 6.0
 # Each figure is measured given those before it, so that the largest deviation names the likely culprit.
 FIGURES = ("route_length", "distance", "duration", "fare")
 
-# Codes 1 to 6 have a cloud of their own, if they have enough trips. All others are scored by the cloud of all trips.
-_RATE_CODES, _MIN_TRIPS = 6, 200
+# Each code's trips are joined by this many from the cloud of all trips, which so stands in for a rare code's own.
+_BORROWED_TRIPS = 20
 
 # The clouds are fitted to a histogram of the logarithms, so that refitting does not read the trips again.
 _BANDS_PER_UNIT = 16
@@ -43,7 +40,9 @@ _ROUTE = ["from_area", "to_area"]
 def score_trips(trips: DataFrame) -> DataFrame:
     """Every trip with its ``anomaly_score``, whether it ``is_suspect`` and, if so, the ``main_reason``."""
     banded = [(F.rint(F.col(name) * _BANDS_PER_UNIT) / _BANDS_PER_UNIT).alias(name) for name in FIGURES]
-    histogram = checkpoint(_with_figures(trips).groupBy("rate", *banded).agg(F.count("*").alias("weight"))).dropna()
+    counts = _with_figures(trips).groupBy("rate", *banded).count()
+    usable = sum(map(F.col, FIGURES)).isNotNull()
+    histogram = checkpoint(counts.withColumn("weight", F.when(usable, F.col("count")).otherwise(0)).fillna(0.0))
     rated = _with_deviations(_with_figures(_with_route_rarity(trips)), _fit_robustly(histogram))
 
     sizes = [F.when(F.isnull(name), SUSPECT_SCORE).otherwise(F.abs(f"{name}_deviation")) for name in FIGURES]
@@ -63,8 +62,8 @@ def _with_figures(trips: DataFrame) -> DataFrame:
     # A refund mirrors a real ride, so its fare is judged without the sign.
     raw = (features.straight_miles(), F.col("trip_distance"), duration_minutes(), F.abs("fare_amount"))
     logarithms = {name: F.when(is_finite(F.col(name)) & (F.col(name) >= 0), F.log1p(name)) for name in FIGURES}
-    code = F.col("ratecodeid")
-    rate = F.when(code.between(1, _RATE_CODES), code).otherwise(0).cast("int")
+    # Wrapped in a struct, a null code joins like any other.
+    rate = F.struct("ratecodeid")
     return compute_once(with_trip_times(trips), **dict(zip(FIGURES, raw))).withColumns({**logarithms, "rate": rate})
 
 
@@ -77,7 +76,7 @@ def _with_route_rarity(trips: DataFrame) -> DataFrame:
     return routed.join(broadcast_if_small(routes.select(*_ROUTE, rarity)), _ROUTE, "left")
 
 
-def _fit_robustly(histogram: DataFrame) -> np.ndarray:
+def _fit_robustly(histogram: DataFrame) -> DataFrame:
     """Refit a few times without the outliers of the fit before, so that they cannot stretch the cloud around them."""
     clouds = _fit(histogram)
     squared_score = sum(F.col(f"{name}_deviation") ** 2 for name in FIGURES)
@@ -87,31 +86,31 @@ def _fit_robustly(histogram: DataFrame) -> np.ndarray:
     return clouds
 
 
-def _fit(histogram: DataFrame) -> np.ndarray:
-    """The cloud of each ``rate``: for each figure its mean, then its row of the covariance's Cholesky factor."""
-    terms = ("1", *FIGURES)
-    products = ", ".join(f"sum(weight * {one} * {other})" for one, other in itertools.product(terms, repeat=2))
-    moments = np.zeros((_RATE_CODES + 1, len(terms), len(terms)))
-    for rate, sums in histogram.groupBy("rate").agg(F.expr(f"array({products})")).collect():
-        moments[rate].flat = sums
-
-    def cloud(sums: np.ndarray) -> np.ndarray:
-        means = sums / max(sums[0, 0], 1)
-        centre = means[0, 1:]
-        covariance = means[1:, 1:] - np.outer(centre, centre) + _LEAST_SPREAD**2 * np.eye(len(FIGURES))
-        return np.column_stack([centre, np.linalg.cholesky(covariance)])
-
-    overall = moments.sum(axis=0)
-    moments[0] = moments[moments[:, 0, 0] < _MIN_TRIPS] = overall
-    return np.array([cloud(sums) for sums in moments])
+def _fit(histogram: DataFrame) -> DataFrame:
+    """The cloud of each ``rate``: for figure i its ``mean_i`` and its row ``root_i_j`` of the Cholesky factor."""
+    pairs = [(i, j) for i in range(len(FIGURES)) for j in range(i + 1)]
+    terms = {f"mean_{i}": F.col(name) for i, name in enumerate(FIGURES)}
+    terms |= {f"product_{i}_{j}": F.col(FIGURES[i]) * F.col(FIGURES[j]) for i, j in pairs}
+    weight = F.col("weight")
+    weighted = (F.sum(weight * term).alias(name) for name, term in terms.items())
+    sums = checkpoint(histogram.groupBy("rate").agg(F.sum(weight).alias("weight"), *weighted))
+    pooled = sums.agg(*((F.sum(name) / F.greatest(F.sum(weight), F.lit(1))).alias(name) for name in terms)).first()
+    clouds = sums.withColumns(
+        {name: (F.col(name) + _BORROWED_TRIPS * F.lit(pooled[name])) / (weight + _BORROWED_TRIPS) for name in terms}
+    )
+    for i, j in pairs:
+        covariance = F.col(f"product_{i}_{j}") - F.col(f"mean_{i}") * F.col(f"mean_{j}")
+        rest = covariance - sum(F.col(f"root_{i}_{k}") * F.col(f"root_{j}_{k}") for k in range(j))
+        root = F.sqrt(rest + _LEAST_SPREAD**2) if i == j else rest / F.col(f"root_{j}_{j}")
+        clouds = clouds.withColumn(f"root_{i}_{j}", root)
+    return checkpoint(clouds.drop("weight", *(f"product_{i}_{j}" for i, j in pairs)))
 
 
-def _with_deviations(rows: DataFrame, clouds: np.ndarray) -> DataFrame:
+def _with_deviations(rows: DataFrame, clouds: DataFrame) -> DataFrame:
     """Add ``<figure>_deviation``. An unusable figure counts as being just what the figures before it suggest."""
-    for place, name in enumerate(FIGURES):
-        mean, *slopes, spread = (
-            F.get(array_literal(by_rate, "double"), "rate") for by_rate in clouds[:, place, : place + 2].T.tolist()
-        )
-        expected = sum((slope * F.col(f"{earlier}_deviation") for slope, earlier in zip(slopes, FIGURES)), mean)
-        rows = rows.withColumn(f"{name}_deviation", F.coalesce((F.col(name) - expected) / spread, F.lit(0.0)))
+    rows = look_up(rows, clouds, "rate", FIGURES)
+    for i, name in enumerate(FIGURES):
+        explained = sum(F.col(f"root_{i}_{j}") * F.col(f"{FIGURES[j]}_deviation") for j in range(i))
+        deviation = (F.col(name) - F.col(f"mean_{i}") - explained) / F.col(f"root_{i}_{i}")
+        rows = rows.withColumn(f"{name}_deviation", F.coalesce(deviation, F.lit(0.0)))
     return rows

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fareline.functions.geo import CELL
@@ -12,38 +12,40 @@ from fareline.functions.times import DAY, HOUR, from_micros, is_weekend
 from fareline.operators.trips import placed_pickups, timed_pickups
 from fareline.session import checkpoint
 
-# The level is taken from the last four weeks, and the trend from their change against the twelve before.
-RECENT_DAYS, TREND_DAYS = 28, 112
+# The ages at which a day counts half: for the present level, and for the trend and the weekday pattern.
+RECENT_DAYS, SEASON_DAYS = 28, 112
 
 
 def forecast_days(daily: DataFrame, by: Sequence[str], start: date, days: int) -> DataFrame:
     """Continue series of ``value`` by ``day`` for ``days`` days from ``start``, as ``day`` and ``forecast``.
 
-    All series share one weekday pattern, and each has its own level and trend. Everything is a median, because storms
-    and doubled loads would drag a mean. Days without a row count as 0, and days from ``start`` on are ignored.
+    All series share one weekday pattern, and each has its own level and trend. Every day before ``start`` counts, less
+    the older it is. Days without a row count as 0, but a stretch in which no series has one weighs at most as much as
+    a week, since it more likely means missing records than no demand.
     """
     age, value = F.col("age"), F.col("value")
     past = daily.select(*by, F.datediff(F.lit(start), "day").alias("age"), value).where(age > 0)
-    span = F.least(F.max(age).over(Window.partitionBy()), F.lit(TREND_DAYS))
-    series = past.groupBy(*by).agg(F.max(age).alias("age")).withColumn("span", span)
-    zeros = series.select(*by, F.explode(F.sequence(F.lit(1), "span")).alias("age"), F.lit(0).alias("value"))
-    filled = past.where(age <= TREND_DAYS).unionByName(zeros).groupBy(*by, "age").agg(F.sum(value).alias("value"))
-    patterned = filled.withColumn("total", F.sum(value).over(Window.partitionBy("age"))).withColumn(
-        "usual", F.median("total").over(Window.partitionBy(age % 7))
-    )
-
-    relative, recent = F.try_divide(value.cast("double"), "usual"), age <= RECENT_DAYS
-    fitted = patterned.groupBy(*by).agg(
-        F.median(F.when(recent, relative)).alias("level"),
-        F.median(F.when(~recent, relative)).alias("earlier_level"),
-        F.max(age).alias("span"),
+    calendar = checkpoint(_weighted_calendar(past))
+    ages = past.groupBy(*by).count().withColumn("span", calendar.agg(F.max(age)).scalar())
+    zeros = ages.select(*by, F.explode(F.sequence(F.lit(1), "span")).alias("age"), F.lit(0).alias("value"))
+    filled = past.unionByName(zeros).groupBy(*by, "age").agg(F.sum(value).alias("value")).join(calendar, "age")
+
+    relative = F.try_divide(value.cast("double"), "usual")
+    weight, recency = F.when(relative.isNotNull(), F.col("weight")), _fading(RECENT_DAYS)
+    weights = {"recent": weight * recency, "earlier": weight * (1 - recency)}
+    central = filled.withColumns({era: _central_weight(relative, weights[era], by) for era in weights})
+    fitted = central.groupBy(*by).agg(
+        *(_mean(relative, F.col(era)).alias(f"{era}_level") for era in weights),
+        *(_mean(age, weights[era]).alias(f"{era}_age") for era in weights),
+        F.least(F.try_divide(F.sum(weights["earlier"]), F.sum(weights["recent"])), F.lit(1.0)).alias("evidence"),
         F.avg("usual").alias("usual"),
         F.map_from_entries(F.collect_set(F.struct(age % 7, "usual"))).alias("pattern"),
     )
-    ahead, level, span = F.col("ahead"), F.col("level"), F.col("span")
-    trend = F.when(span >= 2 * RECENT_DAYS, (level - F.col("earlier_level")) / (span / 2)).otherwise(0.0)
+    ahead, level, level_age = F.col("ahead"), F.col("recent_level"), F.col("recent_age")
+    apart = F.greatest(F.col("earlier_age") - level_age, F.lit(RECENT_DAYS))
+    trend = F.col("evidence") * (level - F.col("earlier_level")) / apart
     usual = F.coalesce(F.try_element_at("pattern", F.pmod(-ahead, F.lit(7))), "usual")
-    forecast = F.greatest(usual * (level + trend * (ahead + (RECENT_DAYS + 1) / 2)), F.lit(0.0))
+    forecast = F.greatest(F.round(usual * (level + trend * (ahead + level_age)), 6), F.lit(0.0))
     return fitted.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).select(
         *by, F.date_add(F.lit(start), ahead).alias("day"), forecast.alias("forecast")
     )
@@ -100,6 +102,47 @@ def hour_start() -> Column:
     return from_micros(F.unix_date("day") * DAY + F.col("hour") * HOUR).alias("hour_start")
 
 
+def _weighted_calendar(past: DataFrame) -> DataFrame:
+    """Every ``age`` up to the oldest, with its ``weight`` and the ``usual`` total of all series on its weekday."""
+    age, known = F.col("age"), F.col("known")
+    totals = past.groupBy(age.alias("known")).agg(F.sum("value").cast("double").alias("total")).fillna(0.0)
+    gaps = totals.withColumn("gap", known - F.lag(known, 1, 0).over(Window.orderBy(known)) - 1)
+    trust = F.when(age == known, 1.0).otherwise(7 / F.greatest("gap", F.lit(7)))
+    days = gaps.withColumn("age", F.explode(F.sequence(known - F.col("gap"), known))).select(
+        age,
+        F.when(age == known, F.col("total")).otherwise(0.0).alias("total"),
+        (trust * _fading(SEASON_DAYS)).alias("weight"),
+    )
+    central, weekday = F.col("central"), _whole(Window.partitionBy(age % 7).orderBy("total", age))
+    usual = F.sum(central * F.col("total")).over(weekday) / F.sum(central).over(weekday)
+    weighed = days.withColumn("central", _central_weight(F.col("total"), F.col("weight"), [age % 7]))
+    return weighed.select(age, "weight", usual.alias("usual"))
+
+
+def _fading(half_age: int) -> Column:
+    return 1 / (1 + (F.col("age") / half_age) ** 4)
+
+
+def _central_weight(value: Column, weight: Column, by: Sequence[Column | str]) -> Column:
+    """The part of a day's ``weight`` that lies in the middle fifth of its group's, in the order of ``value``.
+
+    A mean by these weights is a smooth median: storms and doubled loads cannot drag it, yet every day moves it.
+    """
+    in_order = Window.partitionBy(*by).orderBy(value, "age")
+    through, total = F.sum(weight).over(in_order), F.sum(weight).over(_whole(in_order))
+    overlap = F.least(through, 0.6 * total) - F.greatest(through - weight, 0.4 * total)
+    return F.when(weight.isNotNull() & (overlap > 0), overlap)
+
+
+def _mean(value: Column, weight: Column) -> Column:
+    return F.try_divide(F.sum(weight * value), F.sum(weight))
+
+
+def _whole(in_order: WindowSpec) -> WindowSpec:
+    """All rows of a group. A fixed order makes their sum repeatable to the last digit."""
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _cell_shares(past: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each cell's ``share`` of each slot.
 
@@ -117,9 +160,7 @@ def _cell_shares(past: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
     def total(value: Column) -> Column:
-        # A fixed order makes the sum repeatable to the last digit.
-        everywhere = Window.partitionBy(*by, slot).orderBy(*CELL)
-        return F.sum(value).over(everywhere.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        return F.sum(value).over(_whole(Window.partitionBy(*by, slot).orderBy(*CELL)))
 
     observed, expected, spread = F.col("observed"), F.col("expected"), F.col("spread")
     scatter = F.try_divide(total((observed - expected) ** 2 - observed), total(expected**2))

@@ -37,10 +37,9 @@ def card_probabilities(trips: DataFrame, learn_before: date) -> DataFrame:
         F.col("passenger_count"),
         F.col("ratecodeid"),
     ]
-    probability = fit_probability(rides.where(earlier & payment.isNotNull()), factors, payment == CARD)
-    return rides.where(~earlier).select(
-        "vendorid", PICKUP_TEXT, DROPOFF_TEXT, "payment_type", probability.alias("card_probability")
-    )
+    model = fit_probability(rides.where(earlier & payment.isNotNull()), factors, payment == CARD)
+    scored = model.predict(rides.where(~earlier), "card_probability")
+    return scored.select("vendorid", PICKUP_TEXT, DROPOFF_TEXT, "payment_type", "card_probability")
 
 
 def predicted_durations(trips: DataFrame, learn_before: date) -> DataFrame:
@@ -61,11 +60,11 @@ def predicted_durations(trips: DataFrame, learn_before: date) -> DataFrame:
         features.area(pickup),
         F.pmod(F.rint(heading * 8 / math.pi), F.lit(8)),
     ]
-    rest = fit_mean(rides.where(earlier), factors, F.log("minutes") - from_distance, math.log(_MINUTES_FOR_A_MILE))
-    return rides.where(~earlier).select(
+    model = fit_mean(rides.where(earlier), factors, F.log("minutes") - from_distance, math.log(_MINUTES_FOR_A_MILE))
+    return model.predict(rides.where(~earlier), "rest").select(
         "vendorid",
         PICKUP_TEXT,
         DROPOFF_TEXT,
         F.col("minutes").alias("trip_minutes"),
-        clamp(F.exp(from_distance + rest), 0.1, 60.0 * LONGEST_TRIP_HOURS).alias("predicted_minutes"),
+        clamp(F.exp(from_distance + F.col("rest")), 0.1, 60.0 * LONGEST_TRIP_HOURS).alias("predicted_minutes"),
     )

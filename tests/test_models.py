@@ -6,9 +6,10 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.models import anomalies, forecasts, pricing, queries, segments, tariffs, trip_models
+from fareline.models import additive, anomalies, forecasts, pricing, queries, segments, tariffs, trip_models
 from fareline.schema import PICKUP_TEXT
 from fareline.sources.tables import CITY_EVENTS_SCHEMA, trip_records
 from fareline.sql_equivalents import sql_for
@@ -249,3 +250,40 @@ def test_prices_rise_where_cabs_are_short_and_for_events(spark):
         **{(office, morning): "promotion" for morning in mornings},
         (arena, MONDAY + timedelta(44, hours=20)): "surge",
     }
+
+
+def test_the_rarest_of_hundreds_of_levels_has_an_effect_of_its_own(spark):
+    level = F.when(F.col("id") < 90, 200).otherwise(F.col("id") % 200)
+    examples = spark.range(30_090).select(level.alias("area"), F.when(level == 200, 5.0).otherwise(1.0).alias("target"))
+    model = additive.fit_mean(examples, [F.col("area")], F.col("target"), default=0.0)
+    areas = spark.createDataFrame([(3,), (200,), (999,), (None,)], "area long")
+    assert [guess for _, guess in rows(model.predict(areas, "guess"))] == pytest.approx([1, 5, 1, 1], abs=0.4)
+
+
+def test_a_day_two_hundred_days_ago_counts_but_less_than_a_recent_one(spark):
+    def forecast(busy_age: int | None) -> DataFrame:
+        days = [(MONDAY.date() - timedelta(n), 900 if n == busy_age else 100 + n % 5 * 9) for n in range(1, 260)]
+        return forecasts.forecast_days(spark.createDataFrame(days, "day date, value long"), [], MONDAY.date(), 7)
+
+    usual, *changed = (np.array(rows(forecast(age)))[:, 1] for age in (None, 200, 25))
+    old_effect, recent_effect = (abs(other - usual).sum() for other in changed)
+    assert 0 < old_effect < recent_effect
+
+
+def test_one_stray_day_long_ago_does_not_drown_the_history_in_zeros(spark):
+    days = [(MONDAY.date() - timedelta(age), 100) for age in range(1, 60)] + [(date(2001, 1, 1), 1)]
+    forecast = forecasts.forecast_days(spark.createDataFrame(days, "day date, value long"), [], MONDAY.date(), 7)
+    assert values(forecast, "forecast") == [100] * 7
+
+
+def test_any_frequent_rate_code_is_judged_by_its_own_tariff(spark):
+    generator = random.Random(5)
+
+    def rides(count: int, code: int | None, per_mile: float) -> list[dict]:
+        lengths = [generator.randint(2, 12) for _ in range(count)]
+        fares = [{"ratecodeid": code, "trip_distance": 0.8 * n, "fare_amount": per_mile * n} for n in lengths]
+        return [ride(MONDAY, 3 * n, (1, 1), (1 + n, 1), **fare) for n, fare in zip(lengths, fares)]
+
+    trips = rides(6000, 1, 2.0) + rides(150, 99, 9.0) + rides(150, None, 0.3) + rides(1, 1, 9.0)
+    suspects = anomalies.score_trips(trips_frame(spark, trips)).where("is_suspect")
+    assert values(suspects, "ratecodeid") == [1]
