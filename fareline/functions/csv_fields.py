@@ -27,12 +27,12 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def count_fields(line: Column) -> Column:
+def count_fields(line: Column, separator: str = ",") -> Column:
     """The number of fields that :func:`split_fields` would give, without building them."""
     return (
         F.when(line == "", 0)
-        .when(line.contains('"'), F.regexp_count(line, F.lit(_FIELD_AND_COMMA)) + 1)
-        .otherwise(F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1)
+        .when(line.contains('"'), F.regexp_count(line, F.lit(_FIELD_AND_COMMA.replace(",", separator))) + 1)
+        .otherwise(F.octet_length(line) - F.octet_length(F.replace(line, F.lit(separator))) + 1)
         .cast("long")
     )
 

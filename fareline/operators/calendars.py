@@ -1,6 +1,6 @@
 """Fill the gaps in counts by date."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -14,3 +14,8 @@ def fill_days(daily: DataFrame, day: str = "pickup_date") -> DataFrame:
     spread = daily.withColumn("until", until).withColumn("calendar_day", F.explode(F.sequence(known, "until")))
     values = [F.when(F.col("calendar_day") == known, F.col(name)).alias(name) for name in daily.columns if name != day]
     return spread.select(F.col("calendar_day").alias(day), *values)
+
+
+def days_among(rows: DataFrame, day: str = "pickup_date") -> Column:
+    """The days that occur in ``rows`` as one array, for use in any plan. Its length is bounded by the calendar."""
+    return rows.select(day).distinct().agg(F.sort_array(F.collect_list(day))).scalar()

@@ -15,11 +15,13 @@ def recover_trips(rejects: DataFrame) -> DataFrame:
     repair counts only if it gives exactly the trip columns, so a line that was cut off stays rejected.
     """
     line = F.col("line")
-    attempts = {"semicolons": semicolons_to_commas(line), "wrapped": F.get(split_fields(line), 0)}
+    attempts = {
+        "semicolons": F.when(count_fields(line, ";") == RECORD_WIDTH, semicolons_to_commas(line)),
+        "wrapped": F.when(F.col("n_fields") == 1, F.get(split_fields(line), 0)),
+    }
     successes = [
         F.when(count_fields(text) == RECORD_WIDTH, F.struct(F.lit(name).alias("repair"), text.alias("line")))
         for name, text in attempts.items()
     ]
-    unsplit = rejects.where(F.col("n_fields") == 1)
-    repaired = compute_once(unsplit, success=F.coalesce(*successes)).where(F.col("success").isNotNull())
+    repaired = compute_once(rejects, success=F.coalesce(*successes)).where(F.col("success").isNotNull())
     return clean_trips(repaired.select(*rejects.drop("line", "n_fields", "reason").columns, "success.*"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.money import to_amount, to_cents
 from fareline.operators import cleaning
+from fareline.operators.calendars import days_among
 from fareline.operators.trips import timed_pickups
 from fareline.schema import TRIP_COLUMNS
 from fareline.session import broadcast_if_small, checkpoint
@@ -14,34 +15,23 @@ from fareline.sources.landing import Landing, is_trip_file
 MIN_EXPECTED_TRIPS = 10
 
 
-def thin_vendor_days(trips: DataFrame, min_share: float = 0.25, lookback_days: int = 7) -> DataFrame:
+def thin_vendor_days(trips: DataFrame, min_share: float = 0.25) -> DataFrame:
     """The days on which a vendor has under ``min_share`` of the trips to be expected, which points to a lost delivery.
 
-    The expectation scales the other vendors' trips of that day by the vendor's size against them in the days before.
-    A storm or a holiday hits all vendors alike and so raises no alarm.
+    A vendor's usual day is its median over the days on which it delivered. That is scaled by how busy the day was for
+    the other vendors that delivered on it. So neither a storm nor an outage of any length distorts the expectation.
     """
-    day, own = F.col("pickup_date"), F.col("trips")
-    counts = checkpoint(timed_pickups(trips).where(F.col("vendorid").isNotNull()).groupBy("vendorid", day).count())
+    own, usual = F.col("trips"), F.col("usual")
+    known = timed_pickups(trips).where(F.col("vendorid").isNotNull())
+    counts = checkpoint(known.groupBy("vendorid", "pickup_date").agg(F.count("*").alias("trips")))
+    vendors = counts.groupBy("vendorid").agg(F.median(own).alias("usual"))
+    day_totals = F.sum(own).alias("all_trips"), F.sum(usual).alias("all_usual")
+    days = counts.join(vendors, "vendorid").groupBy("pickup_date").agg(*day_totals)
 
-    # Each day with trips also stands in for the silent days after it, as far as the lookback can reach.
-    next_day = F.lead(day).over(Window.partitionBy("vendorid").orderBy(day))
-    filled = (
-        counts.withColumn("until", F.least(F.date_sub(next_day, 1), F.date_add(day, lookback_days)))
-        .withColumn("day", F.explode(F.sequence(day, "until")))
-        .select("vendorid", "day", F.when(F.col("day") == day, F.col("count")).otherwise(0).alias("trips"))
-    )
-    all_trips, before = F.col("all_trips"), Window.orderBy(F.unix_date("day")).rangeBetween(-lookback_days, -1)
-    days = (
-        counts.groupBy(day.alias("day"))
-        .agg(F.sum("count").alias("all_trips"))
-        .withColumn("all_before", F.sum(all_trips).over(before))
-    )
-
-    own_before = F.sum(own).over(before.partitionBy("vendorid"))
-    expected = F.try_divide((all_trips - own).cast("double") * own_before, F.col("all_before") - own_before)
-    compared = filled.join(days, "day").select(
-        "vendorid", F.col("day").alias("pickup_date"), own, expected.alias("expected_trips")
-    )
+    every_day = vendors.withColumn("days", days_among(counts)).withColumn("pickup_date", F.explode("days"))
+    filled = every_day.join(counts, ["vendorid", "pickup_date"], "left").fillna(0, ["trips"]).join(days, "pickup_date")
+    expected = F.try_divide(usual * (F.col("all_trips") - own), F.col("all_usual") - F.signum(own) * usual)
+    compared = filled.select("vendorid", "pickup_date", own, expected.alias("expected_trips"))
     return compared.where((F.col("expected_trips") >= MIN_EXPECTED_TRIPS) & (own < min_share * F.col("expected_trips")))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.geo import Point, pickup_point
+from fareline.operators.calendars import days_among
 from fareline.operators.trips import timed_pickups
 from fareline.reports.demand import trips_per_calendar_day
 from fareline.session import broadcast_if_small
@@ -36,15 +37,17 @@ def unusual_days(trips: DataFrame, events: DataFrame, weeks: int = 4, tolerance:
 def event_uplift(trips: DataFrame, events: DataFrame, radius_metres: float = 500) -> DataFrame:
     """Pickups near each event, up to an hour after its end, against the same hours a week before and after.
 
-    An event without a valid venue covers the whole city. Each window is listed under the days that it touches, which
-    turns the range condition into an equi-join: a pickup meets only the windows of its own day.
+    An event without a valid venue covers the whole city. Each window is listed under the days with pickups that it
+    touches, however far it reaches. That makes an equi-join in which a pickup meets only the windows of its own day.
     """
     shift = F.col("weeks") * F.expr("INTERVAL 7 DAYS")
+    touched = F.filter("days", lambda day: day.between(F.col("opens").cast("date"), F.col("closes").cast("date")))
     held = events.where(F.col("ends_at") > F.col("starts_at"))
     windows = (
         held.withColumn("weeks", F.explode(F.lit([-1, 0, 1])))
         .withColumns({"opens": F.col("starts_at") + shift, "closes": F.expr("ends_at + INTERVAL 1 HOUR") + shift})
-        .withColumn("pickup_date", F.explode(F.sequence(F.col("opens").cast("date"), F.col("closes").cast("date"))))
+        .withColumn("days", days_among(timed_pickups(trips)))
+        .withColumn("pickup_date", F.explode(touched))
         .select("pickup_date", "event_id", "weeks", "opens", "closes", "longitude", "latitude")
     )
 
