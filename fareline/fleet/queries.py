@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareline.fleet import fleet_size, flows, hotspots, stands, supply
+from fareline.fleet import fleet_size, flows, hotspots, pooling, stands, supply, waits
 from fareline.sources.tables import city_zones, trip_records
 
 
@@ -44,3 +44,13 @@ def minimum_fleet_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def pickup_stand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty cab stands, placed so that pickups lie as near as possible to one."""
     return stands.place_stands(trip_records(spark, data_dir))
+
+
+def shareable_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, the rides that could have shared a cab with another."""
+    return pooling.shareable_rides(trip_records(spark, data_dir))
+
+
+def wait_for_next_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By place and hour, how long a cab that has dropped off must at least wait there for the next fare."""
+    return waits.waits_by_place_and_hour(trip_records(spark, data_dir))

@@ -13,16 +13,20 @@ from pyspark.sql import functions as F
 from fareline.session import broadcast_if_small, checkpoint
 
 
-def exact_quantiles(rows: DataFrame, by: Sequence[str], quantiles: Mapping[str, tuple[str, float]]) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, by: Sequence[str], quantiles: Mapping[str, tuple[str, float]], repeats: str | None = None
+) -> DataFrame:
     """One row per group with a column for each entry ``name: (measure column, fraction)`` of ``quantiles``.
 
     Quantile q lies at position q * (n - 1) of a measure's n sorted non-null values, interpolated linearly. The largest
-    n of a group is given as ``n_values``. Null is a group like any other.
+    n of a group is given as ``n_values``. Null is a group like any other. ``repeats`` may name a column that says for
+    how many equal rows each row stands.
     """
     measures = list(dict.fromkeys(measure for measure, _ in quantiles.values()))
     stacked = F.posexplode(F.array(*(F.col(name).cast("double") for name in measures))).alias("measure", "value")
-    values = rows.select(*by, stacked).where(F.col("value").isNotNull())
-    weights = values.groupBy(*by, "measure", "value").agg(F.count("*").alias("weight"))
+    weight = F.col(repeats) if repeats else F.lit(1)
+    values = rows.select(*by, weight.alias("weight"), stacked).where(F.col("value").isNotNull())
+    weights = values.groupBy(*by, "measure", "value").agg(F.sum("weight").alias("weight"))
     counted = checkpoint(weights.select(F.struct(*by, "measure").alias("series"), "value", "weight"))
 
     wanted = [(name, measures.index(measure), fraction) for name, (measure, fraction) in quantiles.items()]
