@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.geo import (
+    CELL,
     CELLS_PER_DEGREE,
     METRES_PER_MILE,
     Point,
@@ -19,6 +20,7 @@ from fareline.functions.money import revenue_cents, to_amount
 from fareline.functions.times import is_weekend
 from fareline.models.features import log_band
 from fareline.operators.labels import CARD, CASH
+from fareline.operators.quantiles import exact_quantiles
 from fareline.operators.trips import LONGEST_TRIP_MILES, completed_trips, has_plausible_distance, has_plausible_fare
 from fareline.session import checkpoint
 
@@ -38,7 +40,7 @@ def ride_segments(trips: DataFrame, segments: int = 8, seed: int = 0) -> DataFra
     if profiles.count() <= segments:
         return _describe(profiles.withColumn("cluster", F.struct(*_TRAITS)))
     # A fixed order makes the seeded fit repeatable.
-    points = profiles.repartition(8, *_TRAITS).sortWithinPartitions(*_TRAITS).withColumn("features", _position())
+    points = profiles.repartition(*_TRAITS).sortWithinPartitions(*_TRAITS).withColumn("features", _position())
     # The block solver fails if seeding finds fewer centres than were asked for.
     k_means = KMeans(k=segments, weightCol="trips", predictionCol="cluster", solver="row", seed=seed, tol=0.02)
     return _describe(k_means.fit(points).transform(points))
@@ -47,8 +49,9 @@ def ride_segments(trips: DataFrame, segments: int = 8, seed: int = 0) -> DataFra
 def _profiles(trips: DataFrame) -> DataFrame:
     fare, payment = F.col("fare_amount"), F.col("payment_type")
     plausible = trips.where(has_valid_route() & has_plausible_distance() & has_plausible_fare())
-    medians = plausible.agg(*((F.median(axis) + 0.5) / CELLS_PER_DEGREE for axis in pickup_point().cell())).first()
-    centre = Point(*(F.lit(median).cast("double") for median in medians))
+    cells = plausible.select(*pickup_point().cell())
+    medians = exact_quantiles(cells, [], {axis: (axis, 0.5) for axis in CELL}).first()
+    centre = Point(*((F.lit(medians[axis]) + 0.5) / CELLS_PER_DEGREE for axis in CELL))
     rides = completed_trips(plausible).withColumns(
         {
             name: F.least(point.metres_to(centre) / METRES_PER_MILE, F.lit(LONGEST_TRIP_MILES))

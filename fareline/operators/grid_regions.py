@@ -15,9 +15,6 @@ from fareline.session import checkpoint
 # The widths of the tiles of each pass, as powers of two. The last tile holds the whole grid.
 TILE_BITS = (8, 12, 16, 20)
 
-# Seams with no more links than this in total are all closed in one pass.
-MAX_LINKS_IN_ONE_PASS = 1_000_000
-
 _GRID_BITS = TILE_BITS[-1]
 _ORIGIN = 1 << (_GRID_BITS - 1)
 
@@ -30,10 +27,7 @@ def label_regions(squares: DataFrame, x: str, y: str) -> DataFrame:
     """
     labelled = squares.withColumn("region", _square_id(F.col(x), F.col(y)))
     links = checkpoint(_links(labelled.select(F.col("region").alias("square"))))
-    seams = dict(links.where(F.col("bits") > TILE_BITS[0]).groupBy("bits").count().collect())
-    seam_passes = sorted(seams) if sum(seams.values()) > MAX_LINKS_IN_ONE_PASS else sorted(seams)[-1:]
-
-    for bits in (TILE_BITS[0], *seam_passes):
+    for (bits,) in sorted(links.select("bits").distinct().collect()):
         tile = [F.shiftright(axis, bits).alias(name) for axis, name in zip(_axes("square"), ("column", "row"))]
         inside = links.where(F.col("bits") <= bits).select(*tile, "one", "other")
         merged = checkpoint(inside.groupBy("column", "row").applyInArrow(_merge, "label long, lowest long"))

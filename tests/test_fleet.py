@@ -171,9 +171,7 @@ def test_an_area_of_many_tiles_is_evened_out_at_close_to_the_least_cost(spark):
         assert_evens_out(moves, surplus, 1.05 * length(optimal_moves(surplus)))
 
 
-@pytest.mark.parametrize("links_in_one_pass", [0, 1_000_000])
-def test_regions_equal_a_flood_fill(spark, monkeypatch, links_in_one_pass):
-    monkeypatch.setattr(grid_regions, "MAX_LINKS_IN_ONE_PASS", links_in_one_pass)
+def test_regions_equal_a_flood_fill(spark):
     generator = random.Random(2)
     squares = {(x, 100 + x % 2) for x in range(-5000, 5000)} | {(-180_000, -90_000), (180_000, 90_000)}
     for corner in (0, 256, 4096, 65536):
