@@ -1,9 +1,11 @@
 """Listings, markers and renames on whichever file system a path names (local, HDFS or an object store)."""
 
 import re
+from contextlib import closing
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Entry(NamedTuple):
@@ -30,6 +32,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def input_files(frame: DataFrame) -> list[str]:
+    """The paths that Spark has listed for ``frame``, fetched in one call instead of one call for each."""
+    uris = frame.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join(" ", frame._jdf.inputFiles())
+    return [unquote(uri.replace(":///", ":/", 1)) for uri in uris.split(" ") if uri]
+
+
 class FileSystem:
     """Hadoop's file API with the session's own settings and credentials. It handles metadata, never trip data."""
 
@@ -62,10 +70,18 @@ class FileSystem:
             matches = [status for parent in parents for status in system.listStatus(parent.getPath(), name_filter)]
         else:
             matches = system.globStatus(location) or ()
-        return sorted(
-            Entry(status.getPath().toString(), status.getLen(), status.isFile(), status.getModificationTime())
-            for status in matches
-        )
+        return sorted(map(_entry, matches))
+
+    def children(self, folder: str, few: str, names: str) -> list[Entry]:
+        """What matches two globs in ``folder``. Only the matches of ``few`` cost a call each."""
+        system, location = self._resolve(folder)
+        wanted = self._hadoop.GlobFilter(names)
+        candidates = system.listStatus(location, self._hadoop.GlobFilter(few))
+        return sorted(_entry(status) for status in candidates if wanted.accept(status.getPath()))
+
+    def status(self, path: str) -> Entry:
+        system, location = self._resolve(path)
+        return _entry(system.getFileStatus(location))
 
     def make_folder(self, path: str) -> None:
         system, location = self._resolve(path)
@@ -73,8 +89,17 @@ class FileSystem:
 
     def touch(self, path: str) -> None:
         """Create an empty marker file, and its folder if needed."""
+        self.write_text(path, "")
+
+    def write_text(self, path: str, text: str) -> None:
+        system, location = self._resolve(path)
+        with closing(system.create(location, True)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, path: str) -> str:
         system, location = self._resolve(path)
-        system.create(location, True).close()
+        with closing(system.open(location)) as stream:
+            return stream.readAllBytes().decode()
 
     def rename(self, source: str, target: str) -> None:
         """Give ``source`` a name that is not in use yet."""
@@ -88,3 +113,7 @@ class FileSystem:
         """Remove a file or folder. Callers pass only what they created themselves in the same run."""
         system, location = self._resolve(path)
         system.delete(location, True)
+
+
+def _entry(status) -> Entry:
+    return Entry(status.getPath().toString(), status.getLen(), status.isFile(), status.getModificationTime())

@@ -4,6 +4,7 @@ A line is rejected only if it has too few fields. A bad number becomes null and
 and texts are copied as they are. Every function takes a batch or stream with a ``line`` column and shuffles no line.
 """
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -49,9 +50,16 @@ def convert_field(name: str, index: Column | int) -> Column:
     return F.get("fields", index).alias(name)
 
 
+# Building the conversions takes a thousand calls into the JVM, which a stream would repeat for every batch.
+_convert_fixed_field = functools.cache(convert_field)
+
+
 def project_records(split: DataFrame, indexes: Sequence[Column | int]) -> DataFrame:
     """Replace split lines by the trip columns, each read from the field at its entry in ``indexes``."""
-    values = map(convert_field, TRIP_COLUMNS, indexes)
+    values = [
+        (_convert_fixed_field if isinstance(index, int) else convert_field)(name, index)
+        for name, index in zip(TRIP_COLUMNS, indexes)
+    ]
     return with_float_fields(split).select("*", *values).drop("line", "fields", "float_fields", "n_fields")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from fareline.filesystem import FileSystem, escape_glob
 from fareline.plans.load import LoadReport, TripLoad
 from fareline.session import unique_name
+from fareline.sources.stored_trips import DAILY_RUN_PREFIX
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +30,7 @@ def run_daily_load(load: TripLoad, day: date, retries: int = 1, retry_delay: tim
     Every day's run reads all files again and appends them. A retry, or a second start on the same day, resumes that
     day's run instead.
     """
-    run_id = f"daily_{day.isoformat()}"
+    run_id = f"{DAILY_RUN_PREFIX}{day.isoformat()}"
     with exclusive_run(load.spark, f"{load.output}/_running"):
         for _ in range(retries):
             try:

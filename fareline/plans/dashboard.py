@@ -58,10 +58,15 @@ def refresh_dashboard(trips: DataFrame, labels: DataFrame, folder: str) -> dict[
     return publish_charts(checkpoint(summarize(trips)), labels, folder)
 
 
+def refresh_from_table(table_name: str, labels: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Rebuild all charts from a catalog table, whether it stores its times as text or as timestamps."""
+    return refresh_dashboard(labels.sparkSession.table(table_name), labels, folder)
+
+
 def load_and_refresh(load: TripLoad, labels: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Run a load, then rebuild the charts from its table."""
     load.run()
-    return refresh_dashboard(load.table.read(), labels, folder)
+    return refresh_from_table(load.table_name, labels, folder)
 
 
 def as_one_table(charts: Mapping[str, DataFrame]) -> DataFrame:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.functions.times import pickup_day
+from fareline.functions.times import dropoff_time, pickup_day, pickup_time
 from fareline.operators import cleaning
 from fareline.operators.duplicates import distinct_trips, missing_trips
-from fareline.schema import HISTORY_SCHEMA, TRIP_COLUMNS, TRIP_DDL
+from fareline.schema import DROPOFF_TEXT, HISTORY_SCHEMA, PICKUP_TEXT, TRIP_COLUMNS, TRIP_DDL
 from fareline.sinks import datasets
 from fareline.sinks.catalog_table import CatalogTable
 from fareline.sources.landing import Landing
+from fareline.sources.stored_trips import as_history
 
 
 def dated_records(landing: Landing) -> DataFrame:
@@ -36,7 +37,20 @@ def merge_load(table: CatalogTable, landing: Landing, output: str) -> None:
 
 def repair_duplicates(history: DataFrame, path: str) -> DataFrame:
     """Publish :func:`distinct_trips` as a new dataset, which appears only once it is complete."""
-    return datasets.publish_parquet(distinct_trips(history), path)
+    return datasets.publish_parquet(distinct_trips(as_history(history)), path)
+
+
+def repair_table(name: str, repaired: CatalogTable) -> None:
+    """Fill the new table ``repaired`` with each distinct trip of the table ``name``, such as the load's.
+
+    Trips are compared as they are stored. Their times then become timestamps, null where they are not valid.
+    """
+    if repaired.attach():
+        raise FileExistsError(f"The table {repaired.name} exists already")
+    distinct = distinct_trips(as_history(repaired.spark.table(name)))
+    typed = distinct.withColumns({PICKUP_TEXT: pickup_time(), DROPOFF_TEXT: dropoff_time()})
+    datasets.publish_parquet(typed, repaired.location)
+    repaired.attach()
 
 
 def append_by_day(records: DataFrame, path: str) -> DataFrame:

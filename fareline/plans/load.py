@@ -2,7 +2,6 @@
 
 import logging
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,12 +13,12 @@ from fareline.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from fareline.session import unique_name
 from fareline.sinks import datasets
 from fareline.sinks.catalog_table import CatalogTable
-from fareline.sources.text_files import list_raw_files, read_files_evenly
+from fareline.sources.stored_trips import RUN_ID
+from fareline.sources.text_files import RawFiles
 
 log = logging.getLogger(__name__)
 
-RUN_ID = "run_id"
-REJECTS_SCHEMA = f"file_name string, {cleaning.REJECT_COLUMNS}"
+REJECTS_SCHEMA = f"file_name string, line_no bigint, {cleaning.REJECT_COLUMNS}"
 
 
 class LoadReport(NamedTuple):
@@ -41,6 +40,9 @@ class TripLoad:
 
     Lines are converted once: the table and the dump are fed from the Parquet dataset, which is far smaller than a cache
     of the raw text and survives the loss of executors.
+
+    With ``detect_types``, a new table stores a datetime column as timestamps if all its texts are valid. Later records
+    that do not fit such a column are refused before any output changes.
     """
 
     spark: SparkSession
@@ -61,8 +63,8 @@ class TripLoad:
         run_id = run_id or unique_name("run")
         if not re.fullmatch(r"[\w-]+", run_id, re.ASCII):
             raise ValueError(f"A run id consists of letters, digits, '_' and '-', unlike {run_id!r}")
-        paths = [file.path for file in list_raw_files(self.spark, self.pattern)]
-        steps = {"trips": lambda: self.write_dataset_and_rejects(paths), "table": lambda: self.append_to_table(run_id)}
+        raw = RawFiles.matching(self.spark, self.pattern)
+        steps = {"trips": lambda: self.write_dataset_and_rejects(raw), "table": lambda: self.append_to_table(run_id)}
         if self.debug_dump:
             steps["dump"] = self.write_dump
 
@@ -74,25 +76,26 @@ class TripLoad:
                 step()
                 files.touch(marker)
 
-        report = LoadReport(run_id, len(paths), self.dataset().count(), self.rejects().count())
+        report = LoadReport(run_id, len(raw.paths), self.dataset().count(), self.rejects().count())
         log.log(logging.WARNING if report.bad_rows else logging.INFO, "%s; rejects are in %s", report, self.output)
         return report
 
-    def write_dataset_and_rejects(self, paths: Sequence[str]) -> None:
-        """Write both from one listing, so that together they account for every line.
+    def write_dataset_and_rejects(self, raw: RawFiles) -> None:
+        """Write both from one listing, so that together they account for every line, unless the table refuses them.
 
         The second scan only counts fields, which costs less than caching the text would.
         """
-        lines = read_files_evenly(self.spark, paths)
-        datasets.replace_parquet(cleaning.clean_trips(lines).select(*TRIP_COLUMNS), self.output, "trips")
-        datasets.replace_parquet(cleaning.rejected_lines(lines), self.output, "rejects")
+        lines = raw.data_lines()
+        with datasets.Replacement(self.spark, self.output) as outputs:
+            records = outputs.parquet(cleaning.clean_trips(lines).select(*TRIP_COLUMNS), "trips")
+            if self.table.attach():
+                column_types.require_fit(records, self.table.read().schema)
+            outputs.parquet(raw.numbered(cleaning.rejected_lines(lines)), "rejects")
 
     def append_to_table(self, run_id: str) -> None:
-        """Create the table if it is missing, and refuse records that do not fit one that exists."""
+        """Create the table if it is missing, and add the dataset to it."""
         table, records = self.table, self.dataset()
-        if table.attach():
-            column_types.require_fit(records, table.read().schema)
-        else:
+        if not table.attach():
             table.create_if_missing(column_types.detect_schema(records) if self.detect_types else TRIP_SCHEMA)
         table.append_load(column_types.conform(records, table.read().schema), run_id)
 

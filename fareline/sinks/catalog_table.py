@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fareline.filesystem import FileSystem
 from fareline.sinks.datasets import own_work_area
+from fareline.sources.stored_trips import read_if_present
 
 
 @dataclass(frozen=True)
@@ -31,10 +31,10 @@ class CatalogTable:
         """
         if self.spark.catalog.tableExists(self.name):
             return True
-        stored = self._stored_rows()
+        stored = read_if_present(self.spark, self.location)
         if stored is None:
             return False
-        some_file = stored.inputFiles()[0]
+        some_file = stored._jdf.inputFiles()[0]
         partition_by = [column for column in stored.columns if f"/{column}=" in some_file]
         self._register(stored.schema, partition_by)
         if partition_by:
@@ -51,6 +51,11 @@ class CatalogTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def stored_at(self) -> str:
+        """The folder in which the catalog has the table."""
+        details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER({name})", name=self.name)
+        return details.where("col_name = 'Location'").collect()[-1].data_type
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, matching columns by name."""
         with own_work_area(rows.sparkSession):
@@ -71,16 +76,6 @@ class CatalogTable:
                 rows=rows.select(*table.drop(self.load_column).columns),
             )
 
-    def _stored_rows(self) -> DataFrame | None:
-        if not FileSystem(self.spark).exists(self.location):
-            return None
-        try:
-            return self.spark.read.parquet(self.location)
-        except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return None
-            raise
-
     def _register(self, schema: StructType, partition_by: Sequence[str]) -> None:
         if self.load_column in partition_by:
             # Load ids stay text, even if their folder names look like numbers or dates.

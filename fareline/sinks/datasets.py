@@ -18,6 +18,50 @@ from fareline.session import changed_settings, unique_name
 _NOT_A_PART_FILE = "{[^p]*,p[^a]*,pa[^r]*,par[^t]*,part[^-]*,p,pa,par,part}"
 
 
+class Replacement:
+    """New contents for datasets inside ``folder``. They take effect when the block ends, and only if it ends well.
+
+    Each dataset has a twin in ``_spare``. The new content is written there, and then the two swap names. So a write
+    that fails or is refused leaves every dataset as it was, and the content before the last is still at hand.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._files, self._folder = spark, FileSystem(spark), folder
+        self._spares: dict[str, str] = {}
+
+    def __enter__(self) -> "Replacement":
+        return self
+
+    def __exit__(self, error_type: type | None, *_) -> None:
+        if error_type is None:
+            for path, spare in self._spares.items():
+                self._swap(path, spare)
+
+    def write(self, writer: DataFrameWriter, name: str) -> str:
+        """Prepare the dataset ``name``, and return where it waits."""
+        path, spare = (_own_dataset(self._spark, self._folder, own) for own in (name, f"_spare/{name}"))
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").save(spare)
+        self._spares[path] = spare
+        return spare
+
+    def parquet(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Prepare ``rows`` as Snappy Parquet, and return them read back for checks inside the block."""
+        return read_parquet(self._spark, self.write(_parquet_writer(rows, partition_by), name), rows.schema)
+
+    def _swap(self, path: str, spare: str) -> None:
+        if self._files.exists(path):
+            aside = unique_name(spare)
+            self._files.rename(path, aside)
+            try:
+                self._files.rename(spare, path)
+            finally:
+                self._files.rename(aside, spare if self._files.exists(path) else path)
+            self._spark.catalog.refreshByPath(path)
+        else:
+            self._files.make_folder(path.rsplit("/", 1)[0])
+            self._files.rename(spare, path)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read with a declared schema, which also works for a dataset without rows."""
     return spark.read.schema(schema).parquet(path)
@@ -31,9 +75,9 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 def replace_parquet(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the content of the dataset ``name`` inside ``folder``, and return it read back."""
-    path = _own_dataset(rows.sparkSession, folder, name)
-    _parquet_writer(rows, partition_by).mode("overwrite").save(path)
-    return read_parquet(rows.sparkSession, path, rows.schema)
+    with Replacement(rows.sparkSession, folder) as replacement:
+        replacement.write(_parquet_writer(rows, partition_by), name)
+    return read_parquet(rows.sparkSession, f"{folder}/{name}", rows.schema)
 
 
 def append_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -73,9 +117,9 @@ def publish_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 def replace_json_lines(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """:func:`replace_parquet` for a dump of one JSON object per row, with nulls spelled out."""
-    path = _own_dataset(rows.sparkSession, folder, name)
-    rows.write.json(path, mode="overwrite", ignoreNullFields=False)
-    return read_json_lines(rows.sparkSession, path, rows.schema)
+    with Replacement(rows.sparkSession, folder) as replacement:
+        replacement.write(rows.write.format("json").option("ignoreNullFields", False), name)
+    return read_json_lines(rows.sparkSession, f"{folder}/{name}", rows.schema)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -1,55 +1,69 @@
 """A stored aggregate that takes each change exactly once.
 
-Parquet cannot be updated in place, and adding the same counts twice cannot be undone. Each change therefore writes the
-periods it touches to a new version folder, ``<number>-<change id>``, and then leaves a marker of that name in
-``_committed``. Readers take every period from its newest committed version, so they never see a change that stopped
-halfway, and a change whose id has a marker is skipped.
+Parquet cannot be updated in place, and adding the same counts twice cannot be undone. So each period has a small ring
+of slots, and a change writes the periods that it touches to their next slots. It then records which slots are current,
+and takes effect by leaving its number in ``_committed``. Readers never see a change that stopped halfway, and the
+copies of a period stay bounded however many changes and restarts there are.
 """
 
+import bisect
+import json
 from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareline.filesystem import FileSystem
+from fareline.filesystem import FileSystem, escape_glob
 from fareline.session import cached
-from fareline.sinks.datasets import replace_parquet
+from fareline.sinks.datasets import replace_partitions
 
-_MONTH = "month"
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+_ALL_TIME = "all"
+
+
+class _State(NamedTuple):
+    """The ``number`` and id of the last change, and the current slot of each period."""
+
+    number: int
+    change_id: str | None
+    slots: dict[str, int]
 
 
 class SummaryTable:
     """The summary at ``path``, for one writer at a time.
 
-    With ``month_of``, the name of a date or time column that is never null, a change reads and rewrites only the months
+    With ``day_of``, the name of a date or time column that is never null, a change reads and rewrites only the days
     that it touches. Without it the summary is a single period, which suits one that stays small.
 
-    A long-running writer clears away its own superseded folders, ``grace`` changes after readers stopped getting them.
+    What :meth:`read` returned stays readable during the next ``SLOTS - 1`` changes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, month_of: str | None = None, grace: int = 10):
+    SLOTS = 4
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, day_of: str | None = None):
         self._spark, self._files = spark, FileSystem(spark)
         self._path = self._files.qualify(path)
         self._schema = StructType.fromDDL(schema)
-        self._month_of = month_of
-        self._grace = grace
-        self._last_current: dict[str, int] = {}
+        self._day_of = day_of
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._read(self._current_folders().values())
+        state = self._state()
+        return self._read(state, state.slots)
 
-    def apply(self, change_id: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
+    def apply(self, change_id: str, changes: DataFrame, combine: Combine) -> bool:
         """Store ``combine(stored rows, changes)``. Returns False, and does nothing, for a known ``change_id``.
 
-        ``combine`` must leave a row in every month that it is given.
+        ``combine`` must leave a row in every period that it is given.
         """
-        label = quote(change_id, safe="")
-        if self._files.glob(f"{self._path}/_committed/{'?' * 10}-{label}"):
+        state = self._state()
+        if change_id == state.change_id or self._files.exists(self._applied_marker(change_id)):
             return False
-        self._merge(label, changes, combine)
+        self._commit(state, change_id, changes, combine)
         return True
 
     def add(self, change_id: str, counts: DataFrame, keys: Sequence[str]) -> bool:
@@ -65,58 +79,49 @@ class SummaryTable:
             both = stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
             return both.groupBy(*keys).agg(*newest)
 
-        self._merge("", rows, combine)
+        self._commit(self._state(), None, rows, combine)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the periods that they fall in."""
-        self._commit("", rows, self._current_folders())
+        self._commit(self._state(), None, rows, lambda _, new: new)
 
-    def _merge(self, label: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        current = self._current_folders()
-        if self._month_of is None:
-            self._commit(label, combine(self._read(current.values()), changes), current)
-            return
+    def _commit(self, state: _State, change_id: str | None, changes: DataFrame, combine: Combine) -> None:
         with cached(changes):
-            touched = {f"{_MONTH}={month}" for (month,) in changes.select(self._month()).distinct().collect()}
-            stored = self._read([folder for period, folder in current.items() if period in touched])
-            self._commit(label, combine(stored, changes), current)
-
-    def _commit(self, label: str, rows: DataFrame, current: dict[str, str]) -> None:
-        number = 1 + max((int(self._version_of(folder).split("-")[0]) for folder in current.values()), default=0)
-        version = f"{number:010d}-{label}"
-        rows = rows.select(*self._schema.names)
-        if self._month_of is None:
-            replace_parquet(rows, self._path, version)
-        else:
-            replace_parquet(rows.withColumn(_MONTH, self._month()), self._path, version, [_MONTH])
-        self._files.touch(f"{self._path}/_committed/{version}")
-        self._clear_own_superseded(version, number)
-
-    def _clear_own_superseded(self, version: str, number: int) -> None:
-        for folder in self._current_folders().values():
-            if folder in self._last_current or self._version_of(folder) == version:
-                self._last_current[folder] = number
-        for folder, last_current in list(self._last_current.items()):
-            if number - last_current > self._grace:
-                self._files.remove(folder)
-                del self._last_current[folder]
-
-    def _current_folders(self) -> dict[str, str]:
-        """The newest committed folder of each period."""
-        current = {}
-        for folder in reversed(self._files.glob(f"{self._path}/[0-9]*" + (f"/{_MONTH}=*" if self._month_of else ""))):
-            period = folder.name if self._month_of else "all"
-            if period not in current and self._files.exists(f"{self._path}/_committed/{self._version_of(folder.path)}"):
-                current[period] = folder.path
-        return current
-
-    def _version_of(self, folder: str) -> str:
-        return folder.split("/")[-2 if self._month_of else -1]
-
-    def _month(self) -> Column:
-        return F.trunc(F.col(self._month_of).cast("date"), "month").cast("string")
-
-    def _read(self, folders: Collection[str]) -> DataFrame:
+            touched = [period for (period,) in changes.select(self._period()).distinct().collect()]
+            slots = {period: (state.slots.get(period, -1) + 1) % self.SLOTS for period in touched}
+            if touched:
+                rows = combine(self._read(state, touched), changes).select(*self._schema.names, self._period())
+                slot = F.from_json(F.lit(json.dumps(slots)), "map<string, int>")[F.col("period")]
+                replace_partitions(rows.withColumn("slot", slot), self._path, ["period", "slot"])
+        if state.change_id is not None:
+            self._files.touch(self._applied_marker(state.change_id))
+        after = _State(state.number + 1, change_id, state.slots | slots)
+        self._files.write_text(self._state_file(after.number), json.dumps(after._asdict()))
+        self._files.touch(f"{self._path}/_committed/{after.number}")
+
+    def _state(self) -> _State:
+        """Changes are numbered without gaps, so the last one is found by bisection and nothing is listed."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(f"{self._path}/_committed/{number}")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        last = bisect.bisect_left(range(1, beyond), True, key=is_missing)
+        return _State(**json.loads(self._files.read_text(self._state_file(last)))) if last else _State(0, None, {})
+
+    def _state_file(self, number: int) -> str:
+        return f"{self._path}/_state/{number % self.SLOTS}.json"
+
+    def _applied_marker(self, change_id: str) -> str:
+        return f"{self._path}/_applied/id-{quote(change_id, safe='')}"
+
+    def _period(self) -> Column:
+        return (F.col(self._day_of).cast("date").cast("string") if self._day_of else F.lit(_ALL_TIME)).alias("period")
+
+    def _read(self, state: _State, periods: Collection[str]) -> DataFrame:
+        folders = [f"period={period}/slot={state.slots[period]}" for period in periods if period in state.slots]
         if not folders:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        return self._spark.read.schema(self._schema).parquet(*(f"{escape_glob(self._path)}/{name}" for name in folders))

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fareline.schema import HISTORY_SCHEMA
+from fareline.sources.stored_trips import RUN_ID, as_history, read_if_present
+
+# Names a catalog table, such as the one that the load fills, which then stands in for ``trip_records``.
+TRIP_TABLE_SETTING = "spark.fareline.tripTable"
 
 # By default a file stream ignores files that were modified over a week before the newest one.
 ANY_FILE_AGE = "36500d"
@@ -23,12 +27,18 @@ CITY_ZONES_SCHEMA = "zone_id bigint, zone_name string, outline array<struct<long
 
 def trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only trip history: the trip columns and ``load_date``."""
-    return _read(spark, data_dir, "trip_records", HISTORY_SCHEMA)
+    table = spark.conf.get(TRIP_TABLE_SETTING, None)
+    return as_history(spark.table(table)) if table else _read(spark, data_dir, "trip_records", HISTORY_SCHEMA)
 
 
 def stream_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the trip history in ``folder``, to which loads keep adding Parquet files."""
-    return spark.readStream.schema(HISTORY_SCHEMA).option("maxFileAge", ANY_FILE_AGE).parquet(folder)
+    """A stream of the trip history or the load's table in ``folder``, to which loads keep adding Parquet files."""
+    stored = read_if_present(spark, folder)
+    schema = HISTORY_SCHEMA if stored is None else stored.schema
+    if RUN_ID in schema.names:
+        # Run ids stay text, even if the first ones look like numbers or dates.
+        schema = stored.withColumn(RUN_ID, stored[RUN_ID].cast("string")).schema
+    return as_history(spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE).parquet(folder))
 
 
 def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,37 +2,165 @@
 
 Lines end at LF or CRLF, never at a lone CR, and blank lines are kept so that they can be counted. Compression follows
 the file extension. Plain files are read in splits, however large they are.
+
+Spark's text source has no line number, and its CSV source swallows blank lines. So every split is scanned as a
+partition of its own, where a row's place in the partition is the line's place in the split.
 """
 
-import io
-from collections.abc import Iterator, Sequence
-from urllib.parse import quote
+import functools
+import math
+import operator
+import re
+from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareline.filesystem import Entry, FileSystem, escape_glob, is_hidden
+from fareline.filesystem import FileSystem, escape_glob, input_files
+from fareline.session import MAX_BROADCAST_ROWS, checkpoint
+from fareline.sources.odd_names import ODD_NAMES, UNSPLITTABLE, has_odd_name, scan_oddly_named
 from fareline.sources.tables import ANY_FILE_AGE
 
-_SCAN_SCHEMA = "path string, file_name string, opens_file boolean, line string"
+# Where a line stands: its file, the first byte of its split, and its place in that split from 0.
+POSITION = ("path", "split_start", "place")
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_UNSPLITTABLE = (".gz", ".deflate", ".zst", ".snappy", ".lz4")
-_BYTES_PER_BATCH = 1 << 22
+
+# The low bits of a monotonically increasing id count the rows of its partition.
+_PLACE_BITS = (1 << 33) - 1
 
 
 class NoRawFilesError(FileNotFoundError):
     """No file matches the input pattern of a load."""
 
 
-def list_raw_files(spark: SparkSession, pattern: str) -> list[Entry]:
-    """The files that match a glob such as ``landing/*.csv``. Raises :class:`NoRawFilesError` if there are none."""
-    files = [entry for entry in FileSystem(spark).glob(pattern) if entry.is_file]
-    if not files:
-        raise NoRawFilesError(f"No file matches {pattern}")
-    return files
+class RawFiles:
+    """One listing of raw files, whose ``paths`` stay the same however often they are read."""
+
+    def __init__(self, spark: SparkSession, text: DataFrame, paths: Sequence[str]):
+        """``text`` belongs to a session of its own, so that no other job can change how its splits are planned."""
+        self.paths = sorted(paths)
+        self._spark, self._text = spark, text
+
+        settings = spark._jsparkSession.sessionState().conf()
+        self._small_bytes = settings.filesOpenCostInBytes()
+        work = int(text._jdf.logicalPlan().stats().sizeInBytes()) + len(paths) * self._small_bytes
+        per_core = max(work // spark.sparkContext.defaultParallelism, self._small_bytes, 1)
+        self._split_bytes = min(settings.filesMaxPartitionBytes(), per_core)
+        for name in ("maxPartitionBytes", "openCostInBytes"):
+            text.sparkSession.conf.set(f"spark.sql.files.{name}", self._split_bytes)
+        text.sparkSession.conf.unset("spark.sql.files.maxPartitionNum")
+
+    @classmethod
+    def matching(cls, spark: SparkSession, pattern: str) -> "RawFiles":
+        """The files that match a glob such as ``landing/*.csv``. Raises :class:`NoRawFilesError` if there are none.
+
+        Spark lists the folders. Only the names that it would pass over are looked up one by one.
+        """
+        system = FileSystem(spark)
+        parent, _, names = system.qualify(pattern).rpartition("/")
+        folders = [entry.path for entry in system.glob(parent) if not entry.is_file]
+        # A recursive lookup keeps Spark from taking subfolders for partitions. Their files are pruned by their depth.
+        options = {"lineSep": "\n", "pathGlobFilter": names, "recursiveFileLookup": True}
+        text = _copy_of(spark).read.text([escape_glob(folder) for folder in folders], **options)
+        depth = _depth(f"{parent}/")
+        listed = (path for path in input_files(text) if _depth(path) == depth and not has_odd_name(path))
+        odd = (entry.path for folder in folders for entry in system.children(folder, ODD_NAMES, names) if entry.is_file)
+        paths = [*listed, *odd]
+        if not paths:
+            raise NoRawFilesError(f"No file matches {pattern}")
+        return cls(spark, text.where(F.regexp_count("_metadata.file_path", F.lit("/+")) == depth), paths)
+
+    @classmethod
+    def named(cls, spark: SparkSession, paths: Sequence[str]) -> "RawFiles":
+        """The files at ``paths``."""
+        own = _copy_of(spark)
+        own.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
+        ordinary = [escape_glob(path) for path in paths if not has_odd_name(path)]
+        return cls(spark, own.read.text(ordinary, lineSep="\n"), paths)
+
+    def lines(self) -> DataFrame:
+        """The :data:`POSITION`, ``file_name`` and text of every ``line``, spread evenly enough for costly work."""
+        line = F.col("line")
+        without_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        name = _unescape(F.col("file_name"))
+        return self._scan(evenly=True).select(*POSITION, name.alias("file_name"), without_cr.alias("line"))
+
+    def data_lines(self) -> DataFrame:
+        """The :meth:`lines` without the first of each file, whatever that holds."""
+        return self.lines().where(~_opens_file())
+
+    def numbered(self, lines: DataFrame) -> DataFrame:
+        """Some of the :meth:`lines`, with their ``line_no`` from 1 in place of their position.
+
+        Only files of several splits are read for this, to count the lines before each split.
+        """
+        others, line_no = lines.drop("file_name", *POSITION).columns, F.col("place") + 1
+        large = self._together(self._splits((F.col("_metadata.file_size") > self._split_bytes) & ~_is_unsplittable()))
+        if n_splits := large.rdd.getNumPartitions():
+            before = F.sum("count").over(Window.partitionBy("path").orderBy("split_start")) - F.col("count")
+            offsets = large.groupBy("path", "split_start").count().withColumn("before", before).drop("count")
+            strategy = "broadcast" if n_splits <= MAX_BROADCAST_ROWS else "merge"
+            lines = lines.join(offsets.hint(strategy), ["path", "split_start"], "left")
+            line_no += F.coalesce("before", F.lit(0))
+        return lines.select("file_name", line_no.alias("line_no"), *others)
+
+    def measure(self) -> DataFrame:
+        """Each file's ``file_name``, ``n_bytes``, ``n_lines``, time ``modified``, and whether it uses ``crlf``."""
+        crlf = F.bool_or(_opens_file() & F.col("line").endswith("\r")).alias("crlf")
+        files = self._scan(evenly=False).groupBy("path", "n_bytes", "modified").agg(F.count("*").alias("n_lines"), crlf)
+        with_lines = checkpoint(files.withColumn("path", _unescape(F.col("path"))))
+
+        # The scan tells of every file but those without a line.
+        listed = self._spark.createDataFrame(pa.table({"path": pa.array(self.paths, pa.string())}))
+        unseen = listed.join(with_lines, "path", "left_anti").toArrow()["path"].to_pylist()
+        details = [(file.path, file.size, file.modified_ms) for file in map(FileSystem(self._spark).status, unseen)]
+        empty = self._spark.createDataFrame(details, "path string, n_bytes bigint, ms bigint")
+        measured = with_lines.union(empty.select("path", "n_bytes", F.timestamp_millis("ms"), F.lit(0), F.lit(False)))
+        name = F.substring_index("path", "/", -1).alias("file_name")
+        return measured.select(name, "n_bytes", "n_lines", "modified", "crlf")
+
+    def _scan(self, evenly: bool) -> DataFrame:
+        """Small files share tasks. A compressed one is unpacked by one task, and then spread if ``evenly``."""
+        is_plain, is_small = ~_is_unsplittable(), F.col("_metadata.file_size") <= self._small_bytes
+        tasks = max(math.ceil(len(self.paths) * self._small_bytes / self._split_bytes), 1)
+        parts = [self._splits(is_plain & is_small).coalesce(tasks), self._splits(is_plain & ~is_small)]
+        if any(path.endswith(UNSPLITTABLE) for path in self.paths):
+            unpacked = self._splits(~is_plain)
+            parts.append(unpacked.hint("rebalance") if evenly else unpacked)
+        return self._together(*parts)
+
+    def _splits(self, wanted_files: Column) -> DataFrame:
+        return self._text.where(wanted_files & ~F.col("_metadata.file_name").contains(":")).select(
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().bitwiseAND(_PLACE_BITS),
+            "_metadata.file_name",
+            "value",
+            "_metadata.file_size",
+            "_metadata.file_modification_time",
+        )
+
+    def _together(self, *parts: DataFrame) -> DataFrame:
+        """``parts`` and the oddly named files. A union belongs to the session of its first member: the caller's."""
+        odd = scan_oddly_named(self._spark, [path for path in self.paths if has_odd_name(path)])
+        return functools.reduce(DataFrame.union, parts, odd)
+
+
+def measure_raw_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """``file_name``, ``n_bytes`` and ``n_lines`` of every matching file, empty ones included."""
+    return RawFiles.matching(spark, pattern).measure().select("file_name", "n_bytes", "n_lines")
+
+
+def read_data_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """``file_name`` and ``line`` for every line of the matching files but the first of each."""
+    return RawFiles.matching(spark, pattern).data_lines().drop(*POSITION)
+
+
+def read_files_evenly(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """:func:`read_data_lines` for the files at ``paths``."""
+    return RawFiles.named(spark, paths).data_lines().drop(*POSITION)
 
 
 def stream_new_paths(spark: SparkSession, folder: str, names: str, max_files_per_batch: int) -> DataFrame:
@@ -55,88 +183,21 @@ def stream_new_paths(spark: SparkSession, folder: str, names: str, max_files_per
     return files.select("path").where(F.regexp_count("path", F.lit("/")) == root.count("/") + 1)
 
 
-def measure_raw_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """``file_name``, ``n_bytes`` and ``n_lines`` of every matching file, empty ones included."""
-    files = list_raw_files(spark, pattern)
-    paths = [file.path for file in files]
-    listing = spark.createDataFrame(pa.table({"path": paths, "n_bytes": [file.size for file in files]}))
-    counts = _scan(spark, paths).groupBy("path").agg(F.count("*").alias("n_lines"))
-    return listing.join(counts.withColumn("path", _unescape(F.col("path"))), "path", "left").select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        "n_bytes",
-        F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
-    )
-
-
-def read_data_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """:func:`read_files` for the files that match a glob."""
-    return read_files(spark, [file.path for file in list_raw_files(spark, pattern)])
-
+def _copy_of(spark: SparkSession) -> SparkSession:
+    """A session that starts with the same settings and credentials, which can then be changed on their own."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
 
-def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``file_name`` and ``line`` for every line of the files but the first of each, whatever that holds."""
-    line, opened = F.col("line"), F.when(F.col("opens_file"), F.xxhash64("path")).alias("opened")
-    tagged = _scan(spark, paths).select("file_name", line, opened)
-    return tagged.mapInArrow(_drop_first_lines, "file_name string, line string").select(
-        _unescape(F.col("file_name")).alias("file_name"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
-    )
 
+def _depth(path: str) -> int:
+    return len(re.findall("/+", path))
 
-def read_files_evenly(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """:func:`read_files` ahead of costly work. Files that one task must read alone have their lines spread out."""
-    unsplittable = {path for path in paths if path.endswith(_UNSPLITTABLE) or _has_odd_name(path)}
-    lines = read_files(spark, [path for path in paths if path not in unsplittable])
-    return lines.union(read_files(spark, sorted(unsplittable)).hint("rebalance")) if unsplittable else lines
-
-
-def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """All lines in file order. ``opens_file`` is true throughout the split that begins at a file's first byte."""
-    odd = [path for path in paths if _has_odd_name(path)]
-    lines = spark.read.text([escape_glob(path) for path in paths if not _has_odd_name(path)], lineSep="\n").select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        (F.col("_metadata.file_block_start") == 0).alias("opens_file"),
-        F.col("value").alias("line"),
-    )
-    return lines.union(_scan_oddly_named(spark, odd)) if odd else lines
 
+def _opens_file() -> Column:
+    return (F.col("split_start") == 0) & (F.col("place") == 0)
 
-def _has_odd_name(path: str) -> bool:
-    """Spark silently skips names that begin with ``_`` or ``.``, and cannot open those with a colon."""
-    return is_hidden(path) or ":" in path.rsplit("/", 1)[-1]
 
-
-def _scan_oddly_named(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Stream each file through a task of its own."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (paths[number] for batch in batches for number in batch["id"].to_pylist()):
-            folder_uri, name = path.removeprefix("file:").rsplit("/", 1)
-            system, folder = pyarrow.fs.FileSystem.from_uri(folder_uri)
-            origin = {"path": quote(path), "file_name": quote(name), "opens_file": True}
-            with io.BufferedReader(system.open_input_stream(f"{folder}/{name}")) as stream:
-                while lines := stream.readlines(_BYTES_PER_BATCH):
-                    texts = [line.removesuffix(b"\n").decode(errors="replace") for line in lines]
-                    columns = {column: pa.repeat(value, len(texts)) for column, value in origin.items()}
-                    yield pa.record_batch({**columns, "line": texts})
-
-    return spark.range(0, len(paths), 1, len(paths)).mapInArrow(read, _SCAN_SCHEMA)
-
-
-def _drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop each row at which a task enters the opening split of another file.
-
-    Spark's text source has no line number, and its CSV source swallows blank lines. Comparing neighbours within the
-    scan task skips a physical line without a shuffle or a second read.
-    """
-    previous = 0
-    for batch in batches:
-        opened = batch["opened"].fill_null(0).to_numpy()
-        if len(opened):
-            keep = (opened == 0) | (opened == np.append(previous, opened[:-1]))
-            previous = opened[-1]
-            yield batch.drop_columns("opened").filter(keep)
+def _is_unsplittable() -> Column:
+    return functools.reduce(operator.or_, map(F.col("_metadata.file_name").endswith, UNSPLITTABLE))
 
 
 def _unescape(uri: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fareline.filesystem import FileSystem, escape_glob, is_hidden
+from fareline.filesystem import FileSystem, is_hidden
 from fareline.operators import cleaning
 from fareline.schema import FLOAT_COLUMNS, TRIP_COLUMNS, TRIP_DDL
 from fareline.session import changed_settings
@@ -80,18 +80,19 @@ def ingest_new_files(
 
     _ingest_hidden_files(folder, names, outputs)
     new_paths = stream_new_paths(spark, folder, names, max_files_per_batch)
-    return runner.start(new_paths.writeStream.foreachBatch(store), checkpoint, every)
+    stream = runner.start(new_paths.writeStream.foreachBatch(store), checkpoint, every)
+    if every:
+        runner.repeat_beside(spark, stream, every, lambda: _ingest_hidden_files(folder, names, outputs))
+    return stream
 
 
 def _ingest_hidden_files(folder: str, names: str, outputs: IngestOutput) -> None:
-    """A stream never sees names that begin with ``_`` or ``.``, so each becomes a batch of its own when it starts."""
+    """A stream never sees names that begin with ``_`` or ``.``, so each becomes a batch of its own."""
     files = FileSystem(outputs.spark)
-    if not any(file.is_file and file.size for file in files.glob(f"{escape_glob(folder)}/[._]*")):
-        return
-    for file in files.glob(f"{escape_glob(folder)}/{names}"):
+    for file in files.children(folder, "[._]*", names):
         batch_id = f"hidden_{hashlib.sha256(file.name.encode()).hexdigest()}"
         marker = f"{outputs.folder}/_ingested/{batch_id}"
-        if file.is_file and is_hidden(file.path) and not files.exists(marker):
+        if file.is_file and file.size and is_hidden(file.path) and not files.exists(marker):
             outputs.write(read_files_evenly(outputs.spark, [file.path]), batch_id)
             files.touch(marker)
 

@@ -2,12 +2,12 @@
 
 Trips come days or weeks late and must still count, so no window can ever be closed, and Spark's own streaming state
 would grow without end. The stored table is the state instead: each batch is reduced on its own and merged into the
-months that it touches.
+days that it touches.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,7 +25,7 @@ SPELL_GAP = timedelta(minutes=10)
 
 def window_counts(spark: SparkSession, path: str) -> SummaryTable:
     schema = "cell_x bigint, cell_y bigint, window_start timestamp_ntz, trips bigint"
-    return SummaryTable(spark, path, schema, month_of="window_start")
+    return SummaryTable(spark, path, schema, day_of="window_start")
 
 
 def track_sliding_demand(trips: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -47,14 +47,14 @@ def track_busy_spells(trips: DataFrame, path: str, checkpoint: str, every: str |
     """Keep the spells of unbroken demand in each cell current; :func:`busy_spells` reads them.
 
     Pickups within one stretch of :data:`SPELL_GAP` always share a spell, so they are merged by a partial aggregate.
-    Even the busiest cell then has only a few thousand rows a month to sort.
+    Even the busiest cell then has only a few hundred rows a day to sort.
     """
     runner.claim_output(trips.sparkSession, path, checkpoint)
-    table = _monthly_spells(trips.sparkSession, path)
+    table = _daily_spells(trips.sparkSession, path)
 
     def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.unionByName(new).withColumn("month", _month(F.col("first_pickup")))
-        return join_spells(both, [*CELL, "month"], SPELL_GAP).drop("month")
+        both = stored.unionByName(new).withColumn("day", F.col("first_pickup").cast("date"))
+        return join_spells(both, [*CELL, "day"], SPELL_GAP).drop("day")
 
     def store(pickups: DataFrame, batch_id: int) -> None:
         stretches = pickups.groupBy(*CELL, F.window("pickup_ts", f"{SPELL_GAP.seconds} seconds")).agg(
@@ -68,21 +68,17 @@ def track_busy_spells(trips: DataFrame, path: str, checkpoint: str, every: str |
 
 
 def busy_spells(spark: SparkSession, path: str, min_pickups: int = 2) -> DataFrame:
-    """The stored spells. They are kept cut at the turn of each month, and the few that reach one are joined here."""
-    spells, gap = _monthly_spells(spark, path).read(), F.lit(SPELL_GAP)
-    at_turn = _month(F.col("first_pickup") - gap) != _month(F.col("last_pickup") + gap)
+    """The stored spells. They are kept cut at midnight, and the few that reach it are joined here."""
+    spells, gap = _daily_spells(spark, path).read(), F.lit(SPELL_GAP)
+    at_turn = (F.col("first_pickup") - gap).cast("date") != (F.col("last_pickup") + gap).cast("date")
     whole = spells.where(~at_turn).unionByName(join_spells(spells.where(at_turn), CELL, SPELL_GAP))
     return whole.where(F.col("trips") >= min_pickups)
 
 
-def _monthly_spells(spark: SparkSession, path: str) -> SummaryTable:
+def _daily_spells(spark: SparkSession, path: str) -> SummaryTable:
     schema = "cell_x bigint, cell_y bigint, first_pickup timestamp_ntz, last_pickup timestamp_ntz, trips bigint"
-    return SummaryTable(spark, path, schema, month_of="first_pickup")
+    return SummaryTable(spark, path, schema, day_of="first_pickup")
 
 
 def _pickups(trips: DataFrame) -> DataFrame:
     return placed_pickups(trips).select(*CELL, "pickup_ts")
-
-
-def _month(time: Column) -> Column:
-    return F.trunc(time.cast("date"), "month")

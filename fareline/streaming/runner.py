@@ -1,10 +1,17 @@
 """Starting streams."""
 
+import logging
+import threading
+import time
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fareline.filesystem import FileSystem, escape_glob
 
+log = logging.getLogger(__name__)
+
 # A stream takes over the session's settings as it starts, and these two sets suit the two sizes of state.
 # Every partition of the state commits a file in every batch, however few rows it holds.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
@@ -35,3 +42,22 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -
     """Start a stream that takes what is there and stops or, with an interval such as ``"1 minute"``, keeps running."""
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return timed.option("checkpointLocation", checkpoint).start()
+
+
+def repeat_beside(spark: SparkSession, stream: StreamingQuery, every: str, chore: Callable[[], None]) -> None:
+    """Do ``chore`` at the stream's interval for as long as it runs, also while it has no batches.
+
+    A chore that fails is logged and tried again at its next turn, so it must be safe to repeat.
+    """
+    seconds = spark._jvm.org.apache.spark.sql.streaming.Trigger.ProcessingTime(every).intervalMs() / 1000
+
+    def repeat() -> None:
+        time.sleep(seconds)
+        while stream.isActive:
+            try:
+                chore()
+            except Exception:
+                log.exception("A chore beside stream %s failed and is tried again in %s", stream.id, every)
+            time.sleep(seconds)
+
+    threading.Thread(target=repeat, daemon=True).start()

@@ -1,12 +1,13 @@
 import json
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
 from fareline import session
 from fareline.cli import main
-from fareline.streaming.charts import revenue_chart
-from tests.builders import line, rows, trip, trips_frame, write_csv
+from fareline.streaming.charts import daily_chart, revenue_chart
+from tests.builders import HEADER, line, rows, trip, trips_frame, write_csv
 
 
 def test_from_raw_files_to_charts(spark, tmp_path, capsys):
@@ -36,6 +37,41 @@ def test_a_history_is_streamed_and_repaired(spark, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/repaired"), "copies") == [(2,)]
 
 
+def test_the_loaded_table_is_repaired_streamed_and_reported_on_by_name(spark, tmp_path):
+    write_csv(tmp_path / "in/a.csv", [line(), line(pickup="2024-01-06 07:00:00.5", payment_type=2)])
+    load = [f"--input={tmp_path}/in/*.csv", f"--output={tmp_path}/o ut", "--table=joined_up", "--no-dump"]
+    main(["load", *load, "--run-id=7"])
+    main(["daily", *load, "--day=2024-01-06"])
+    spark.sql("DROP TABLE joined_up")
+    with pytest.raises(SystemExit, match="no table joined_up"):
+        main(["dashboard", "--table=joined_up", f"--output={tmp_path}/charts"])
+
+    main(["dashboard", "--table=joined_up", f"--trips={tmp_path}/o ut/tables/joined_up", f"--output={tmp_path}/charts"])
+    assert rows(spark.read.parquet(f"{tmp_path}/charts/hour"), "pickup_hour", "trips") == [(7, 2), (18, 2)]
+    main(["repair", "--table=joined_up", f"--output={tmp_path}/repaired"])
+    assert rows(spark.read.parquet(f"{tmp_path}/repaired"), "load_date", "copies") == [(date(2024, 1, 6), 2)] * 2
+    main(["stream", "daily-trips", "--table=joined_up", f"--output={tmp_path}/live", f"--checkpoint={tmp_path}/seen"])
+    assert rows(daily_chart(spark, f"{tmp_path}/live").read()) == [(date(2024, 1, 5), 2, 1), (date(2024, 1, 6), 2, 1)]
+    main(["query", "rerun_inflation_by_day", "--table=joined_up", f"--output={tmp_path}/report"])
+    assert rows(spark.read.parquet(f"{tmp_path}/report"), "n_rows", "distinct_trips") == [(2, 1), (2, 1)]
+
+
+def test_the_daily_load_takes_a_dirty_day_after_a_clean_one(spark, tmp_path):
+    daily = ["daily", f"--input={tmp_path}/in/*.csv", f"--output={tmp_path}/out", "--table=two_days", "--retry-delay=0"]
+    write_csv(tmp_path / "in/a.csv", [line()])
+    main([*daily, "--day=2024-05-01"])
+    write_csv(tmp_path / "in/b.csv", [HEADER])
+    main([*daily, "--day=2024-05-02"])
+    assert spark.table("two_days").count() == 3
+
+
+def test_real_files_are_archived_for_the_jobs_that_need_line_numbers(spark, tmp_path):
+    write_csv(tmp_path / "in/a.csv", [line(), "torn"])
+    main(["archive", f"--folder={tmp_path}/in", f"--output={tmp_path}/tables"])
+    main(["query", "reject_quarantine", f"--data={tmp_path}/tables", f"--output={tmp_path}/rejects"])
+    assert rows(spark.read.parquet(f"{tmp_path}/rejects"), "line_no", "line") == [(3, "torn")]
+
+
 def test_missing_input_ends_with_a_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="No file matches"):
         main(["check", f"--input={tmp_path}/*.csv"])

@@ -1,3 +1,5 @@
+import dataclasses
+import gzip
 import os
 import time
 from datetime import date, timedelta
@@ -36,7 +38,7 @@ def test_one_run_fills_every_output(load, tmp_path):
     assert rows(load.table.read(), *others) == rows(load.dataset(), *others)
     types = dict(load.table.read().dtypes)
     assert (types[PICKUP_TEXT], types[DROPOFF_TEXT]) == ("timestamp_ntz", "string")
-    assert rows(load.rejects()) == [("a.csv", "torn", 1, "too_few_fields"), ("b.csv", "", 0, "too_few_fields")]
+    assert rows(load.rejects()) == [("a.csv", 4, "torn", 1, "too_few_fields"), ("b.csv", 3, "", 0, "too_few_fields")]
 
     footer = pq.read_metadata(next(tmp_path.glob("out/trips/*.parquet")))
     assert footer.schema.names == list(TRIP_COLUMNS)
@@ -64,12 +66,21 @@ def test_nothing_is_written_without_raw_files(spark, tmp_path):
     assert not spark.catalog.tableExists("never_created")
 
 
-def test_records_that_do_not_fit_leave_the_table_alone(load, tmp_path):
+def test_records_that_do_not_fit_leave_every_output_alone(load, tmp_path):
     load.run()
-    write_csv(tmp_path / "in/c.csv", [line(pickup="soon")])
+    write_csv(tmp_path / "in/c.csv", [line(pickup="soon"), "torn"])
     with pytest.raises(MisfitError):
         load.run()
-    assert load.table.read().count() == 3
+    assert counts(load) == [3, 3, 3, 2]
+
+
+def test_a_run_that_fails_while_writing_leaves_every_output_alone(load, tmp_path):
+    load.run()
+    # The archive is cut off on purpose.
+    (tmp_path / "in/c.csv.gz").write_bytes(gzip.compress(f"{line()}\n".encode() * 9)[:-20])
+    with pytest.raises(Exception, match="c.csv.gz"):
+        dataclasses.replace(load, pattern=f"{tmp_path}/in/*").run()
+    assert counts(load) == [3, 3, 3, 2]
 
 
 @pytest.mark.parametrize("step", ["write_dataset_and_rejects", "append_to_table", "write_dump"])

@@ -97,10 +97,10 @@ def test_a_partitioned_dataset_of_others_is_attached_as_it_is(spark, tmp_path):
     assert rows(table.read()) == [(9.5, JANUARY, 1)] * 2
 
 
-@pytest.mark.parametrize("month_of", [None, "day"])
-def test_a_summary_takes_each_change_once_even_after_a_stop(spark, tmp_path, month_of):
+@pytest.mark.parametrize("day_of", [None, "day"])
+def test_a_summary_takes_each_change_once_even_after_a_stop(spark, tmp_path, day_of):
     def table() -> SummaryTable:
-        return SummaryTable(spark, str(tmp_path), COUNTS, month_of)
+        return SummaryTable(spark, str(tmp_path), COUNTS, day_of)
 
     counts = spark.createDataFrame([(JANUARY, 1), (FEBRUARY, 2)], COUNTS)
     assert table().read().isEmpty()
@@ -109,21 +109,35 @@ def test_a_summary_takes_each_change_once_even_after_a_stop(spark, tmp_path, mon
 
     # A stop between writing a version and marking it leaves the version without its marker.
     assert table().add("1", counts, ["day"])
-    next(tmp_path.glob("_committed/*2-1")).unlink()
+    (tmp_path / "_committed/2").unlink()
     assert rows(table().read()) == [(JANUARY, 1), (FEBRUARY, 2)]
     assert table().add("1", counts, ["day"])
     assert table().add("nothing", counts.limit(0), ["day"])
+    assert not table().add("load/1 *", counts, ["day"])
     assert rows(table().read()) == [(JANUARY, 2), (FEBRUARY, 4)]
 
 
-def test_a_summary_rewrites_only_touched_months_and_clears_only_its_own_leftovers(spark, tmp_path):
-    earlier_writer = SummaryTable(spark, str(tmp_path), COUNTS, "day")
-    earlier_writer.replace(spark.createDataFrame([(JANUARY, 1), (FEBRUARY, 1)], COUNTS))
-    inherited = parquet_files(tmp_path)
+def test_a_summary_rewrites_only_touched_days_and_stays_bounded_over_restarts(spark, tmp_path):
+    def restarted() -> SummaryTable:
+        return SummaryTable(spark, str(tmp_path), COUNTS, "day")
+
+    next_day = date(2024, 1, 6)
+    restarted().replace(spark.createDataFrame([(JANUARY, 1), (next_day, 1)], COUNTS))
+    untouched = parquet_files(tmp_path / f"period={JANUARY}")
+    for trips in range(2, 22):
+        earlier = restarted().read()
+        restarted().upsert(spark.sql(f"SELECT DATE '{next_day}' AS day, {trips}L AS trips"), ["day"])
+    assert (values(earlier, "trips"), values(restarted().read(), "trips")) == ([1, 20], [1, 21])
+    assert untouched == parquet_files(tmp_path / f"period={JANUARY}")
+    assert len(parquet_files(tmp_path)) == 1 + SummaryTable.SLOTS
 
-    table = SummaryTable(spark, str(tmp_path), COUNTS, "day", grace=1)
-    for trips in (2, 3, 4, 5):
-        table.upsert(spark.createDataFrame([(FEBRUARY, trips)], COUNTS), ["day"])
-    assert values(table.read(), "trips") == [1, 5]
-    assert inherited.items() <= parquet_files(tmp_path).items()
-    assert len(parquet_files(tmp_path)) == len(inherited) + 2
+
+@pytest.mark.parametrize("replace", [datasets.replace_parquet, datasets.replace_json_lines])
+def test_a_failed_rewrite_keeps_the_last_good_content(spark, tmp_path, replace):
+    for count in (3, 4, 5):
+        stored = replace(spark.range(count), str(tmp_path), "numbers")
+    with pytest.raises(Exception, match="stop"):
+        replace(failing(spark.range(9)), str(tmp_path), "numbers")
+    assert stored.count() == 5
+    assert replace(spark.range(6), str(tmp_path), "numbers").count() == 6
+    assert [path.name for path in (tmp_path / "_spare").iterdir()] == ["numbers"]

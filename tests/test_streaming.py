@@ -3,6 +3,7 @@ import os
 import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from time import monotonic, sleep
 
 import pytest
 
@@ -94,6 +95,26 @@ def test_a_running_ingest_picks_up_new_files(spark, tmp_path):
     assert values(ingest.IngestOutput.of_files(spark, f"{tmp_path}/out").trips(), "file_name") == ["a.csv", "b.csv"]
 
 
+def test_a_running_ingest_also_takes_a_hidden_name(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    write_csv(tmp_path / "upload.tmp", [line()])
+    stream = ingest.ingest_new_files(spark, *(f"{tmp_path}/{name}" for name in ("in", "out", "seen")), every="1 second")
+    try:
+        (tmp_path / "upload.tmp").rename(tmp_path / "in/_x.csv")
+        deadline = monotonic() + 60
+        while not list(tmp_path.glob("out/_ingested/hidden_*")) and monotonic() < deadline:
+            sleep(0.1)
+    finally:
+        stream.stop()
+    assert values(ingest.IngestOutput.of_files(spark, f"{tmp_path}/out").trips(), "file_name") == ["_x.csv"]
+
+
+def test_a_late_trip_rewrites_only_its_own_day(spark, tmp_path):
+    month, late = [trip(datetime(2024, 1, day, 12)) for day in (3, 4, 5)], [trip(datetime(2024, 1, 4, 9))]
+    feed(spark, tmp_path, [trips_frame(spark, month), trips_frame(spark, late)], live_demand.track_sliding_demand)
+    assert [path.parent.name for path in tmp_path.glob("output/*/slot=1")] == ["period=2024-01-04"]
+
+
 def test_line_counters_equal_the_outputs(spark, tmp_path):
     landing = landing_of(spark, {1: (None, 1, [HEADER, line(), "", line()]), 2: (None, 1, [line(), "torn"])})
 

@@ -1,7 +1,9 @@
 import gzip
+import re
 
 import pytest
 
+from fareline.plans.archive import archive_folder
 from fareline.sources.text_files import NoRawFilesError, measure_raw_files, read_data_lines, read_files_evenly
 from tests.builders import rows, values, write_csv
 
@@ -72,3 +74,48 @@ def test_files_are_measured(spark, tmp_path):
 def test_no_match_is_an_error(spark, tmp_path, read, pattern):
     with pytest.raises(NoRawFilesError):
         read(spark, f"{tmp_path}/{pattern}")
+
+
+def test_ordinary_files_are_read_inside_the_jvm_whatever_the_settings_become(spark, tmp_path, set_conf, capsys):
+    for name in ("a.csv", "b.csv", "c.csv", "year=2023/archived.csv", "export.csv/part.csv"):
+        write_csv(tmp_path / name, [name])
+    lines = read_data_lines(spark, f"{tmp_path}/*.csv")
+    for setting, value in (("openCostInBytes", 0), ("maxPartitionNum", 1), ("minPartitionNum", 1)):
+        set_conf(f"spark.sql.files.{setting}", value)
+    assert values(lines, "line") == ["a.csv", "b.csv", "c.csv"]
+    assert lines.sparkSession is spark
+    lines.explain()
+    assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)
+
+
+def test_planning_takes_no_more_calls_for_thousands_of_files_than_for_one(spark, tmp_path, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda text, **options: calls.append(text) or send(text, **options))
+
+    def calls_to_plan(n_files: int) -> int:
+        for number in range(n_files):
+            write_csv(tmp_path / f"{n_files}/{number}.csv", ["x"])
+        calls.clear()
+        read_data_lines(spark, f"{tmp_path}/{n_files}/*.csv")
+        return sum(command.startswith("c\n") for command in calls)
+
+    assert calls_to_plan(1) + 100 > calls_to_plan(3000) > 0
+
+
+def test_the_archive_numbers_the_lines_of_every_file_however_it_is_split(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 700)
+    texts = ["" if number % 7 == 3 else f"é\r{number}" for number in range(300)]
+    ends = {"day1.csv": "\n", "day1 (1).csv": "\r\n", "_day2.txt": "\r\n", ".day:3": "\n"}
+    for name, end in ends.items():
+        write_csv(tmp_path / "in" / name, texts[1:], header=f"\ufeff{texts[0]}", end=end)
+    for name in ("day4.csv.gz", "_day5.gz"):
+        (tmp_path / "in" / name).write_bytes(gzip.compress((tmp_path / "in/day1.csv").read_bytes()))
+        ends[name] = "\n"
+    (tmp_path / "in/_SUCCESS").touch()
+
+    archive = archive_folder(spark, f"{tmp_path}/in", f"{tmp_path}/tables")
+    expected = sorted((name, number, text) for name in ends for number, text in enumerate(texts, start=1))
+    assert rows(archive.lines.join(archive.files, "file_id"), "file_name", "line_no", "line") == expected
+    assert dict(rows(archive.files, "file_name", "crlf")) == {"_SUCCESS": False} | {n: ends[n] != "\n" for n in ends}
+    assert archive.files.where("batch_key = 'day1' AND arrived_at IS NOT NULL").count() == 2
