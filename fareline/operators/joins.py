@@ -26,19 +26,26 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence
     A key gets one salt for every :data:`ROWS_PER_SALT` of its rows. These are dealt to the salts by ``spread_by``, and
     the key's rows of ``table`` are repeated for each salt.
     """
-    salts = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
-    hot = broadcast_if_small(salts.where(F.col("salts") > 1))
-    ways = F.coalesce("salts", F.lit(1))
-    dealt = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(*spread_by), ways))
-    repeated = table.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.drop("salts").join(repeated.drop("salts").hint("merge"), [key, "salt"], "left").drop("salt")
+    return _join_by_counts(rows, table, key, spread_by, rows.groupBy(key).count())
 
 
 def with_group_totals(rows: DataFrame, key: str, spread_by: Sequence[Column | str], **totals: Column) -> DataFrame:
     """``rows`` with aggregates over all rows of their ``key``, or nulls where a row is alone.
 
-    This does the work of a window over ``key`` without bringing the rows of a key into one task.
+    This does the work of a window over ``key`` without bringing the rows of a key into one task. The groups grow with
+    the rows, so they are joined back as in :func:`salted_join` at every size.
     """
     named = (value.alias(name) for name, value in totals.items())
-    groups = rows.groupBy(key).agg(F.count("*").alias("members"), *named)
-    return look_up(rows, checkpoint(groups.where(F.col("members") > 1).drop("members")), key, spread_by)
+    groups = checkpoint(rows.groupBy(key).agg(F.count("*").alias("count"), *named).where(F.col("count") > 1))
+    return _join_by_counts(rows, groups.drop("count"), key, spread_by, groups)
+
+
+def _join_by_counts(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[Column | str], counts: DataFrame
+) -> DataFrame:
+    salts = counts.select(key, F.ceil(F.col("count") / ROWS_PER_SALT).alias("salts"))
+    hot = broadcast_if_small(salts.where(F.col("salts") > 1))
+    ways = F.coalesce("salts", F.lit(1))
+    dealt = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(*spread_by), ways))
+    repeated = table.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return dealt.drop("salts").join(repeated.drop("salts").hint("merge"), [key, "salt"], "left").drop("salt")
