@@ -2,12 +2,12 @@
 
 import base64
 import os
-from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 
@@ -18,10 +18,12 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How the vocabularies split a text before merging: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-ENCODE_SLICE_BYTES = 2 << 20
+ENCODE_SLICE_BYTES = 4 << 20
 _LONGEST_WORD = 1 << 14
-_REMEMBERED_WORDS = 1 << 17
-_LONGEST_REMEMBERED_WORD = 32
+
+# In any context, the split pattern cuts before a word that opens like this, and on both sides of the fence.
+_FRESH_START = r"^ [!-~\pL]"
+_FENCE = " a's"
 
 
 class Tokenizer:
@@ -46,12 +48,8 @@ class Tokenizer:
         cuts = _word_cuts(data, offsets)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
-        merged = [
-            self._recall_word(word) if len(word) <= _LONGEST_REMEMBERED_WORD else self._merge_word(word)
-            for word in words.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ids, word_offsets = utf8(pa.array(merged, pa.large_binary()).take(words.indices))
-        return ids.view(self.dtype), word_offsets[np.searchsorted(cuts, offsets)] // self.dtype.itemsize
+        by_word = self._merge(words.dictionary.cast(pa.string())).take(words.indices)
+        return by_word.values.to_numpy(), by_word.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, without any ``end_of_text``."""
@@ -61,20 +59,26 @@ class Tokenizer:
         return {"_ranks": self._ranks, "end_of_text": self.end_of_text, "dtype": self.dtype}
 
     @cached_property
-    def _encoding(self) -> tiktoken.Encoding:
+    def _vocabulary(self) -> dict[bytes, int]:
         fields = self._ranks.split()
-        ranks = {base64.b64decode(token): int(rank) for token, rank in zip(fields[::2], fields[1::2])}
-        return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return {base64.b64decode(token): int(rank) for token, rank in zip(fields[::2], fields[1::2])}
+
+    @cached_property
+    def _encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self._vocabulary, special_tokens={})
 
     @cached_property
-    def _recall_word(self) -> Callable[[str], bytes]:
-        return lru_cache(_REMEMBERED_WORDS)(self._merge_word)
+    def _token_bytes(self) -> np.ndarray:
+        return np.bincount(list(self._vocabulary.values()), list(map(len, self._vocabulary))).astype(np.int64)
 
-    def _merge_word(self, word: str) -> bytes:
-        ids = []
-        for start in range(0, len(word), _LONGEST_WORD):
-            ids += self._encoding.encode_ordinary(word[start : start + _LONGEST_WORD])
-        return np.array(ids, self.dtype).tobytes()
+    def _merge(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. All are merged as one text, whose ids are then divided by the bytes they stand for."""
+        fences = pc.if_else(pc.match_substring_regex(words, _FRESH_START), "", _FENCE)
+        text, bounds = utf8(pc.binary_join_element_wise(fences, words, ""))
+        ids = self._encoding.encode_to_numpy(text.tobytes().decode(), disallowed_special=()).astype(self.dtype)
+        edges = np.column_stack([bounds[1:] - pc.binary_length(words).to_numpy(), bounds[1:]])
+        places = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.append(0, edges), "right")
+        return pa.LargeListArray.from_arrays(places, ids).take(np.arange(1, edges.size, 2))
 
 
 def with_token_counts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -88,7 +92,7 @@ def with_token_counts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and each space that is sure to begin or end a run of white space."""
+    """The ends of the texts, each space that surely begins or ends a run of white space, and cuts in huge words."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[offsets] = True
     visible = (data > 0x20) & (data < 0x7F)
@@ -96,4 +100,8 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     beside_visible[1:] = visible[:-1]
     beside_visible[:-1] |= visible[1:] & ~is_cut[1:-1]
     is_cut[:-1] |= (data == 0x20) & beside_visible
+    cuts = np.flatnonzero(is_cut)
+    for word in np.flatnonzero(np.diff(cuts) > _LONGEST_WORD):
+        characters = cuts[word] + np.flatnonzero(data[cuts[word] : cuts[word + 1]] & 0xC0 != 0x80)
+        is_cut[characters[::_LONGEST_WORD]] = True
     return np.flatnonzero(is_cut)
