@@ -57,7 +57,7 @@ def fit_quality_model(
 
     drawn = docs.select("text", (F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)) / (1 << 52)).alias("luck"))
     drawn = drawn.where((F.col("luck") * int(counts.sum()) < max_examples) & F.col("text").rlike(r"\S"))
-    examples = drawn.orderBy("luck").limit(max_examples).select(votes, _features().alias("features")).toArrow()
+    examples = drawn.select("luck", votes, _features().alias("features")).orderBy("luck").limit(max_examples).toArrow()
     weights = _fit_scorer(examples["features"], labels.posterior(_vote_matrix(examples, labellers)), penalty)
     return QualityModel(labels, weights[:-1], float(weights[-1]))
 
