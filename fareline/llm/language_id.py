@@ -92,12 +92,12 @@ def _has_letter() -> Column:
 
 def _sample_windows(labelled: DataFrame, max_windows: int) -> DataFrame:
     """Each document draws its share of its language's windows, rounded up or down by hash."""
-    labelled = labelled.where(F.isnotnull("lang") & _has_letter()).select("doc_id", "lang", "text")
+    labelled = labelled.where(F.isnotnull("lang")).select("doc_id", "lang", "text")
     sizes = broadcast_if_small(labelled.groupBy("lang").count())
     quota = max_windows / max(sizes.count(), 1)
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)) / (1 << 52)
     drawing = labelled.join(sizes, "lang").withColumn("draws", F.floor(quota / F.col("count") + chance))
-    draws = drawing.where(F.col("draws") > 0).select(
+    draws = drawing.where((F.col("draws") > 0) & _has_letter()).select(
         "lang",
         valid_text().cast("binary").alias("bytes"),
         F.xxhash64("text", "doc_id").alias("seed"),
