@@ -42,7 +42,7 @@ def _later_starts(docs: DataFrame, window: int) -> DataFrame:
     lines = compute_once(docs.select("doc_id", "text"), doc=document_key(), lines=_lines(F.col("text")))
 
     def window_hash(start: Column) -> Column:
-        passage = F.array_join(F.slice("lines", start + 1, window), "\n")
+        passage = F.concat_ws("\n", *(F.get("lines", start + step) for step in range(window)))
         return F.when(passage.rlike(r"\S"), F.unhex(F.md5(passage)))
 
     last = F.size("lines") - window
@@ -66,8 +66,12 @@ def _merged(starts: Column, window: int) -> Column:
 
 
 def _without(lines: Column, removed: Column) -> Column:
-    """The text of the lines before, between and after the ``removed`` ranges."""
-    starts = F.array_prepend(removed["end"], 0)
-    ends = F.array_append(removed["start"], F.size(lines))
-    kept = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
-    return F.array_join(F.flatten(kept), "\n")
+    """The text of the lines outside the ``removed`` ranges. Slicing would copy all lines once for each range."""
+
+    def marks(run: Column, end_before: Column) -> Column:
+        spared, covered = run["start"] - end_before, run["end"] - run["start"]
+        return F.concat(F.array_repeat(F.lit(False), spared), F.array_repeat(F.lit(True), covered))
+
+    by_run = F.transform(removed, lambda run, i: marks(run, F.coalesce(F.get(removed, i - 1)["end"], F.lit(0))))
+    kept = F.zip_with(lines, F.flatten(by_run), lambda line, goes: F.when(~goes.eqNullSafe(True), line))
+    return F.array_join(kept, "\n")

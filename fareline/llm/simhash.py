@@ -27,6 +27,8 @@ HASH_SEED = 42
 CROWDED_BUCKET = 64
 TILE_SIZE = 1024
 
+_SHINGLES_AT_ONCE = 1 << 12
+
 
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
     """The SimHash of ``text`` as a signed 64-bit number: the bits set in the XXH64 of over half its shingles.
@@ -116,10 +118,13 @@ def block_masks(max_distance: int, n_fingerprints: int) -> list[int]:
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shifted = (islice(words, skipped, None) for skipped in range(min(shingle_words, len(words))))
-    digests = b"".join(map(xxhash.xxh64_digest, map(b" ".join, zip(*shifted)), repeat(HASH_SEED)))
-    bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, BITS)
-    majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
-    return int.from_bytes(np.packbits(majority).tobytes(), "big", signed=True)
+    digests = map(xxhash.xxh64_digest, map(b" ".join, zip(*shifted)), repeat(HASH_SEED))
+    ones, n_shingles = np.zeros(BITS, np.int64), 0
+    while some := b"".join(islice(digests, _SHINGLES_AT_ONCE)):
+        bits = np.unpackbits(np.frombuffer(some, np.uint8)).reshape(-1, BITS)
+        ones += bits.sum(axis=0, dtype=np.uint16)
+        n_shingles += len(bits)
+    return int.from_bytes(np.packbits(2 * ones > n_shingles).tobytes(), "big", signed=True)
 
 
 def _with_first_document(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

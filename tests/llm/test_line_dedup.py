@@ -36,6 +36,13 @@ def test_equals_one_pass_over_the_documents_in_order(spark, either_join):
     assert [row.text for row in cleaned.collect()] == expected
 
 
+def test_a_text_of_very_many_lines_and_ranges_takes_linear_time(spark):
+    text = "\n".join(f"{number}\na\nb\nc\n-{number}" for number in range(60_000))
+    cleaned = drop_repeated_lines(corpus.numbered(spark, [text])).drop("removed").first()
+    assert (cleaned.n_lines, cleaned.n_removed) == (300_000, 3 * 59_999)
+    assert cleaned.text == "0\na\nb\nc" + text.replace("\na\nb\nc", "")[1:]
+
+
 def test_odd_rows(spark):
     passage = "one\ntwo\nthree"
     untouched = [row[:2] for row in corpus.odd_rows() if row[0] is not None] + [(20, passage), (20, passage)]
