@@ -1,5 +1,6 @@
 """The search for a bounded block of benchmark items in a slice of texts, as each task runs it."""
 
+import logging
 import random
 import sys
 from collections.abc import Iterator, Sequence
@@ -13,12 +14,13 @@ from fareline.llm.cgk import HashTable, Walk
 from fareline.llm.edit_distance import closest_passage
 from fareline.llm.tasks import places_in_runs
 
+log = logging.getLogger(__name__)
+
 MAX_REPETITIONS = 64
 
 _SPACE = ord(" ")
 _FIRST_UNSPACED_SCRIPT = 0x0E00
-_WINDOWS_PER_ITEM = 64
-_SHORTEST_TAIL = 32
+_SHORTEST_TAIL, _LONGEST_TAIL = 32, 512
 _TRIALS = 1_000
 _TRIAL_CHARACTERS = 1_000_000
 _ONE_SIDED_95_PERCENT = 1.645
@@ -67,10 +69,11 @@ class Normalised:
 class BenchmarkIndex:
     """Hash tables over ``items`` (id and text), as many as it takes to reach ``target_recall``.
 
-    An item is stored as the window of its whole length, and as the windows from each of its later words to its end.
+    An item is stored as the window of its whole length, and as the windows from each of its last words to its end.
     Those give an edited copy fresh chances where the first walk has lost step, at no cost on the side of the corpus.
     Tables are added until copies with the full number of edits, made at random places, are found at the target rate
-    with 95% confidence. ``recall`` is the rate that was measured.
+    with 95% confidence. ``recall`` is the rate that was measured; if ``MAX_REPETITIONS`` tables fall short of the
+    target, as they may where items are single words, that is logged as a warning.
     """
 
     def __init__(self, items: Sequence[tuple[int | None, str]], max_edit_share: float, target_recall: float):
@@ -83,7 +86,8 @@ class BenchmarkIndex:
 
         starts, owners = stored.word_starts, stored.owners(stored.word_starts)
         ends, ranks = stored.bounds[owners + 1] - 1, places_in_runs(np.bincount(owners))
-        chosen = (ranks == 0) | ((ranks < _WINDOWS_PER_ITEM) & (ends - starts >= _SHORTEST_TAIL))
+        shortest = np.clip(self._lengths[owners] // 2, _SHORTEST_TAIL // 2, _SHORTEST_TAIL)
+        chosen = (ranks == 0) | ((shortest <= ends - starts) & (ends - starts <= _LONGEST_TAIL))
         starts, ends, self._window_items = starts[chosen], ends[chosen], owners[chosen]
         self._window_offsets = starts - stored.bounds[self._window_items]
 
@@ -134,7 +138,7 @@ class BenchmarkIndex:
             standard_error = sqrt(self.recall * (1 - self.recall) / len(found))
             if self.recall - _ONE_SIDED_95_PERCENT * standard_error >= target_recall:
                 return
-        raise ValueError(f"{len(self.tables)} repetitions reach a recall of only {self.recall:.2f}; allow fewer edits")
+        log.warning("%d repetitions find only %.0f%% of the most edited copies", len(self.tables), 100 * self.recall)
 
     def _edited_copies(self) -> tuple[np.ndarray, Normalised]:
         chance, originals, copies, size = random.Random(0), [], [], 0

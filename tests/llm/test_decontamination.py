@@ -79,6 +79,20 @@ def test_a_higher_target_takes_more_repetitions():
     assert len(BenchmarkIndex(ITEMS, 0.1, 0.5).tables) < len(BenchmarkIndex(ITEMS, 0.1, 0.99).tables)
 
 
+@pytest.mark.parametrize("n_words", [6, 3000])
+def test_the_target_is_reached_for_very_short_and_very_long_items(n_words):
+    items = [(number, corpus.prose(number, n_words)) for number in range(8)]
+    index = BenchmarkIndex(items, 0.1, 0.95)
+    assert index.recall >= 0.95
+    assert [match[:2] for match in index.search([f"So {items[5][1]} it goes"])[0]] == [(5, 0)]
+
+
+def test_a_target_out_of_reach_is_reported_and_plain_copies_are_still_found(caplog):
+    word = plain(corpus.prose(1, 12)).replace(" ", "")
+    assert BenchmarkIndex([(1, word)], 0.1, 0.999).search([word]) == [[(1, 0, 0, len(word))]]
+    assert "repetitions find only" in caplog.text
+
+
 def test_the_query_finds_every_planted_item_and_nothing_else(spark, small_dir):
     tables = corpus.connect(small_dir)
     items = [(item_id, plain(text)) for item_id, text in tables.sql("FROM benchmark ORDER BY 1").fetchall()]
