@@ -9,43 +9,43 @@ from fareline.session import MAX_BROADCAST_ROWS, broadcast_if_small, checkpoint
 
 ROWS_PER_SALT = 100_000
 
+Columns = Sequence[Column | str]
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[Column | str]) -> DataFrame:
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Columns, counts: str | None = None) -> DataFrame:
     """Left join ``rows`` with a stored ``table`` of narrow rows, which has each ``key`` at most once.
 
     The table is counted. A small one is broadcast, and any other goes through :func:`salted_join`.
     """
     if table.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, "left")
-    return salted_join(rows, table, key, spread_by)
+    return salted_join(rows, table, key, spread_by, counts)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[Column | str]) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Columns, counts: str | None = None
+) -> DataFrame:
     """A shuffled left join on a ``key`` that is never null, in which no task gets all the rows of a hot key.
 
     A key gets one salt for every :data:`ROWS_PER_SALT` of its rows. These are dealt to the salts by ``spread_by``, and
-    the key's rows of ``table`` are repeated for each salt.
+    the key's rows of ``table`` are repeated for each salt. The rows of each key are counted, unless ``table`` has their
+    number in the column ``counts``.
     """
-    return _join_by_counts(rows, table, key, spread_by, rows.groupBy(key).count())
+    sizes = table.select(key, F.col(counts).alias("count")) if counts else rows.groupBy(key).count()
+    salts = sizes.select(key, F.ceil(F.col("count") / ROWS_PER_SALT).alias("salts"))
+    hot = broadcast_if_small(salts.where(F.col("salts") > 1))
+    ways = F.coalesce("salts", F.lit(1))
+    dealt = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(*spread_by), ways))
+    repeated = table.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return dealt.drop("salts").join(repeated.drop("salts").hint("merge"), [key, "salt"], "left").drop("salt")
 
 
-def with_group_totals(rows: DataFrame, key: str, spread_by: Sequence[Column | str], **totals: Column) -> DataFrame:
+def with_group_totals(rows: DataFrame, key: str, spread_by: Columns, **totals: Column) -> DataFrame:
     """``rows`` with aggregates over all rows of their ``key``, or nulls where a row is alone.
 
     This does the work of a window over ``key`` without bringing the rows of a key into one task. The groups grow with
-    the rows, so they are joined back as in :func:`salted_join` at every size.
+    the rows, so they are joined back by :func:`salted_join` at every size.
     """
     named = (value.alias(name) for name, value in totals.items())
-    groups = checkpoint(rows.groupBy(key).agg(F.count("*").alias("count"), *named).where(F.col("count") > 1))
-    return _join_by_counts(rows, groups.drop("count"), key, spread_by, groups)
-
-
-def _join_by_counts(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[Column | str], counts: DataFrame
-) -> DataFrame:
-    salts = counts.select(key, F.ceil(F.col("count") / ROWS_PER_SALT).alias("salts"))
-    hot = broadcast_if_small(salts.where(F.col("salts") > 1))
-    ways = F.coalesce("salts", F.lit(1))
-    dealt = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(*spread_by), ways))
-    repeated = table.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.drop("salts").join(repeated.drop("salts").hint("merge"), [key, "salt"], "left").drop("salt")
+    groups = checkpoint(rows.groupBy(key).agg(F.count("*").alias("members"), *named).where(F.col("members") > 1))
+    return salted_join(rows, groups, key, spread_by, counts="members").drop("members")

@@ -2,12 +2,18 @@ import os
 from collections.abc import Iterator
 from contextlib import ExitStack
 
+import hypothesis
 import pytest
+from hypothesis import HealthCheck
 from pyspark.sql import SparkSession
 
 from fareline.session import build_session, changed_settings
 from tests import awkward_tables
 
+# A busy JVM beside the tests can hold up any single example.
+hypothesis.settings.register_profile("beside_spark", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+hypothesis.settings.load_profile("beside_spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
