@@ -10,7 +10,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.operators.joins import look_up
+from fareline.operators.joins import look_up, salted_join
 from fareline.session import broadcast_if_small, checkpoint
 
 Keep = Literal["smallest", "largest"]
@@ -36,13 +36,11 @@ def mark_copies(docs: DataFrame, keep: Keep = "smallest", digest: Digest = conte
     confirmed = checkpoint(groups.where(F.col("group_size") > 1).join(collided, "hash", "left_anti"))
 
     # Where the bytes have shown that a hash stands for one text, the hash alone leads each row to its group.
-    if collided.isEmpty():
-        marked = look_up(hashed, confirmed, "hash", ["doc_id"])
-    else:
+    marked = look_up(hashed.join(collided, "hash", "left_anti"), confirmed, "hash", ["doc_id"], counts="group_size")
+    if not collided.isEmpty():
         disputed = hashed.join(collided, "hash", "left_semi")
-        by_bytes = disputed.join(checkpoint(_groups(disputed, keep)), ["hash", "bytes"])
-        by_hash = look_up(hashed.join(collided, "hash", "left_anti"), confirmed, "hash", ["doc_id"])
-        marked = by_hash.unionByName(by_bytes)
+        by_bytes = checkpoint(_groups(disputed, keep).drop("hash"))
+        marked = marked.unionByName(salted_join(disputed, by_bytes, "bytes", ["doc_id"], counts="group_size"))
 
     keep_id = F.coalesce("keep_id", "doc_id")
     return marked.select(
