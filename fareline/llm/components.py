@@ -1,35 +1,48 @@
 """Connected components of a graph that may be far too large for one machine."""
 
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.operators.joins import look_up
 from fareline.session import checkpoint
 
+LINKS_AT_ONCE = 1 << 19
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links from ``a`` to ``b``, with one node of its component as ``label``.
 
-    This is randomised contraction. Every node joins the neighbour, itself included, that comes first in a fresh
-    pseudo-random order, and the links between the groups so formed are the next graph. It loses a constant share of its
-    nodes each time whatever its shape, so even a long chain takes a logarithmic number of steps.
+    This is randomised contraction. Every node joins the node that comes first, in a fresh pseudo-random order, among
+    those that it reaches within some slice of about ``LINKS_AT_ONCE`` links. The links between the groups so formed are
+    the next graph. It loses at least a constant share of its nodes each time whatever its shape, so even a long chain
+    takes a logarithmic number of steps.
     """
-    links, steps = checkpoint(links.select("a", "b")), []
+    links, steps = _in_full_slices(links.select("a", "b")), []
     for seed in count():
-        steps.append(checkpoint(_first_neighbours(links, seed)))
-        links = checkpoint(_contracted(links, steps[-1]))
+        steps.append(checkpoint(_first_reached(links, seed)))
+        links = _in_full_slices(_contracted(links, steps[-1]))
         if links.isEmpty():
             break
     labels = steps.pop()
     for step in reversed(steps):
-        resolved = look_up(step, labels.toDF("label", "final"), "label", ["node"])
-        labels = checkpoint(resolved.select("node", F.coalesce("final", "label").alias("label")))
+        labels = checkpoint(_relabelled(step, labels))
     return labels
 
 
+def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The stored ``labels`` of ``connected_components`` after further ``links``, which may bring new nodes."""
+    bridges = checkpoint(_contracted(checkpoint(links), labels))
+    if bridges.isEmpty():
+        return labels
+    merged = connected_components(bridges)
+    return checkpoint(_relabelled(labels, merged).union(merged).distinct())
+
+
 def component_roots(adjacent: np.ndarray) -> np.ndarray:
     """The first node of each node's component, in a small graph given as a symmetric boolean matrix."""
     roots = np.arange(len(adjacent))
@@ -42,15 +55,54 @@ def component_roots(adjacent: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
+def _in_full_slices(links: DataFrame) -> DataFrame:
+    """Store ``links``, and read them in no more tasks than the slices or the cores need: full slices contract most."""
+    stored = checkpoint(links)
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(max(stored.count() // LINKS_AT_ONCE + 1, cores))
+
+
+def _first_reached(links: DataFrame, seed: int) -> DataFrame:
     """XXH64 is a bijection on 64-bit numbers, so the order has no ties."""
-    first = F.when(F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a")).otherwise(F.col("b"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("offer"))
+
+    def offer_by_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= LINKS_AT_ONCE:
+                yield _offers(pa.Table.from_batches(waiting))
+                waiting = []
+        if waiting:
+            yield _offers(pa.Table.from_batches(waiting))
+
+    ranked = links.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    offers = ranked.mapInArrow(offer_by_slices, "node bigint, offer bigint")
     return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("label"))
 
 
+def _offers(links: pa.Table) -> pa.RecordBatch:
+    """Each node of ``links`` with the node of the lowest rank that they connect it to."""
+    ends, ranks = (np.append(links[a], links[b]) for a, b in (("a", "b"), ("rank_a", "rank_b")))
+    _, first_uses, places = np.unique(ranks, return_index=True, return_inverse=True)
+    nodes, roots, pairs = ends[first_uses], np.arange(len(first_uses)), places.reshape(2, -1)
+    while pairs.size:
+        np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        pairs = roots[pairs]
+        pairs = pairs[:, pairs[0] != pairs[1]]
+    return pa.record_batch({"node": nodes, "offer": nodes[roots]})
+
+
 def _contracted(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct links between different labels. A node without a label stands for itself."""
     links = look_up(links, labels.toDF("a", "label_a"), "a", ["b"])
     links = look_up(links, labels.toDF("b", "label_b"), "b", ["a"])
-    ends = F.least("label_a", "label_b").alias("a"), F.greatest("label_a", "label_b").alias("b")
-    return links.where(F.col("label_a") != F.col("label_b")).select(*ends).distinct()
+    a, b = F.coalesce("label_a", "a"), F.coalesce("label_b", "b")
+    return links.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+
+def _relabelled(labels: DataFrame, coarser: DataFrame) -> DataFrame:
+    """``labels`` with each label replaced by its own label in ``coarser``, if it has one."""
+    resolved = look_up(labels, coarser.toDF("label", "final"), "label", ["node"])
+    return resolved.select("node", F.coalesce("final", "label").alias("label"))

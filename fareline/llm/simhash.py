@@ -3,7 +3,6 @@
 Only fingerprints are shuffled, and each distinct one once, however many documents have it.
 """
 
-from collections.abc import Iterator
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -12,7 +11,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.components import component_roots, connected_components
+from fareline.llm.components import connected_components, merge_components
+from fareline.llm.crowds import all_tile_pairs, links_between_tiles, neighbour_links, open_tile_pairs
 from fareline.llm.identity import document_key
 from fareline.llm.tasks import over_texts
 from fareline.operators.joins import look_up, with_group_totals
@@ -25,7 +25,9 @@ HASH_SEED = 42
 
 # A bucket of more fingerprints than this is compared tile by tile instead of row by row.
 CROWDED_BUCKET = 64
-TILE_SIZE = 1024
+
+# Beyond this many, it pays to link neighbours first and to skip the tiles that they connect. No result depends on it.
+HUGE_BUCKET = 1 << 13
 
 _SHINGLES_AT_ONCE = 1 << 12
 
@@ -77,26 +79,33 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
-def close_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Links ``a``, ``b`` that connect just what the close pairs of a stored table of distinct fingerprints connect.
+def close_groups(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Each fingerprint of a stored table of distinct ones that has a close partner, as ``node`` with a group ``label``.
 
     Fingerprints meet in a bucket for each choice of blocks that they share. Small buckets are joined with themselves.
-    A crowded one is cut into tiles, and each pair of tiles yields a spanning forest rather than all its close pairs.
+    Crowded ones are compared tile by tile, and huge ones only where linking neighbours has left members apart.
     """
     masks = F.array(*(F.lit(mask).cast("long") for mask in block_masks(max_distance, fingerprints.count())))
     # Buckets whose hashes collide merely bring more candidates together.
     bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket")
     entries = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).select(bucket, "fingerprint")
-    sizes = entries.groupBy("bucket").count().where(F.col("count") > CROWDED_BUCKET)
-    crowded = broadcast_if_small(sizes.select("bucket", F.ceil(F.col("count") / TILE_SIZE).alias("tiles")))
+    crowded = broadcast_if_small(entries.groupBy("bucket").count().where(F.col("count") > CROWDED_BUCKET))
 
     sparse = entries.join(crowded, "bucket", "left_anti")
     a, b = F.col("a"), F.col("b")
     candidates = sparse.toDF("bucket", "a").join(sparse.toDF("bucket", "b").hint("merge"), "bucket")
     links = candidates.where((a < b) & (F.bit_count(a.bitwiseXOR(b)) <= max_distance)).select("a", "b")
-    if not crowded.isEmpty():
-        links = links.union(_links_by_tiles(entries.join(crowded, "bucket"), max_distance))
-    return links.distinct()
+    largest = crowded.agg(F.max("count")).first()[0] or 0
+    is_huge = F.col("count") > HUGE_BUCKET
+    if largest > CROWDED_BUCKET:
+        tile_pairs = all_tile_pairs(entries.join(crowded.where(~is_huge), "bucket"))
+        links = links.union(links_between_tiles(tile_pairs, max_distance))
+    if largest <= HUGE_BUCKET:
+        return connected_components(links.distinct())
+
+    crowd = checkpoint(entries.join(crowded.where(is_huge), "bucket", "left_semi"))
+    labels = connected_components(links.union(neighbour_links(crowd, max_distance)).distinct())
+    return merge_components(labels, links_between_tiles(open_tile_pairs(crowd, labels), max_distance))
 
 
 def block_masks(max_distance: int, n_fingerprints: int) -> list[int]:
@@ -132,33 +141,10 @@ def _with_first_document(docs: DataFrame, shingle_words: int, max_distance: int)
     hashed = fingerprint(shingle_words).alias("fingerprint")
     rows = checkpoint(docs.select("doc_id", document_key().alias("doc"), hashed))
     distinct = checkpoint(rows.groupBy("fingerprint").agg(F.min("doc").alias("own"), F.count("*").alias("rows")))
-    labels = connected_components(close_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+    labels = close_groups(distinct, max_distance).withColumnRenamed("node", "fingerprint")
 
     shared = distinct.join(labels, "fingerprint", "left").where(F.isnotnull("label") | (F.col("rows") > 1))
     shared = checkpoint(shared.withColumn("label", F.coalesce("label", "fingerprint")))
     firsts = with_group_totals(shared, "label", ["fingerprint"], first=F.min("own"))
     firsts = checkpoint(firsts.select("fingerprint", F.coalesce("first", "own").alias("first")))
     return look_up(rows, firsts, "fingerprint", ["doc"]).withColumn("first", F.coalesce("first", "doc"))
-
-
-def _links_by_tiles(entries: DataFrame, max_distance: int) -> DataFrame:
-    """Each pair of tiles has a join key of its own, so a crowded bucket spreads over the cluster."""
-    tile = F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).alias("tile")
-    tiles = entries.groupBy("bucket", "tiles", tile).agg(F.collect_list("fingerprint").alias("members"))
-    lower = tiles.select("bucket", "tile", F.explode(F.sequence("tile", F.col("tiles") - 1)), "members")
-    upper = tiles.select("bucket", F.explode(F.sequence(F.lit(0), "tile")), "tile", "members")
-    keys = ["bucket", "low", "high"]
-    pairs = lower.toDF(*keys, "left").join(upper.toDF(*keys, "right").hint("merge"), keys)
-
-    def spanning_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for members in batch["members"]:
-                nodes = members.values.to_numpy()
-                bits = nodes.view(np.uint64)
-                close = np.bitwise_count(bits[:, None] ^ bits) <= max_distance
-                np.fill_diagonal(close, False)
-                roots = nodes[component_roots(close)]
-                yield pa.record_batch({"a": roots[roots != nodes], "b": nodes[roots != nodes]})
-
-    members = F.sort_array(F.array_union("left", "right")).alias("members")
-    return pairs.select(members).mapInArrow(spanning_links, "a bigint, b bigint")

@@ -1,11 +1,30 @@
+import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.components import connected_components
+from fareline.llm import components
+from fareline.llm.components import connected_components, merge_components
 
+LINKS = "a long, b long"
 
-def test_components_of_a_chain_a_star_and_a_pair(spark):
+
+def ends_and_sizes(labels: DataFrame) -> list[tuple]:
+    members = labels.groupBy("label").agg(F.min("node"), F.max("node"), F.count("*"))
+    return sorted(row[1:] for row in members.collect())
+
+
+@pytest.mark.parametrize("links_at_once", [8, components.LINKS_AT_ONCE])
+def test_components_of_a_chain_a_star_and_a_pair(spark, set_conf, monkeypatch, links_at_once):
+    monkeypatch.setattr(components, "LINKS_AT_ONCE", links_at_once)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
     chain, star = [(n, n + 1) for n in range(150)], [(1000, n) for n in range(1001, 1100)]
-    links = spark.createDataFrame([*chain, *star, (-5, -6), (-6, -5), (7000, 7000)], "a long, b long")
-    members = connected_components(links).groupBy("label").agg(F.min("node"), F.max("node"), F.count("*"))
+    links = spark.createDataFrame([*chain, *star, (-5, -6), (-6, -5), (7000, 7000)], LINKS)
     expected = [(-6, -5, 2), (0, 150, 151), (1000, 1099, 100), (7000, 7000, 1)]
-    assert sorted(row[1:] for row in members.collect()) == expected
+    assert ends_and_sizes(connected_components(links)) == expected
+
+
+def test_further_links_merge_components_and_add_nodes(spark):
+    labels = spark.createDataFrame([(1, 2), (2, 2), (3, 3), (4, 3), (8, 8), (9, 8)], "node long, label long")
+    links = spark.createDataFrame([(1, 4), (4, 5), (8, 9), (20, 21)], LINKS)
+    assert ends_and_sizes(merge_components(labels, links)) == [(1, 5, 5), (8, 9, 2), (20, 21, 2)]
+    assert ends_and_sizes(merge_components(labels, links.limit(0))) == [(1, 2, 2), (3, 4, 2), (8, 9, 2)]

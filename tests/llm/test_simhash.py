@@ -1,13 +1,14 @@
 import random
 import re
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from fareline.llm import queries, simhash
+from fareline.llm import crowds, queries, simhash
 from tests.llm import corpus
 
 
@@ -49,8 +50,14 @@ def test_fingerprints_of_short_and_unusual_texts(spark):
     assert found[3][0] == found[3][1]
 
 
-def test_a_crowd_of_near_copies_gives_few_links_and_loses_no_connection(spark, monkeypatch):
-    monkeypatch.setattr(simhash, "TILE_SIZE", 256)
+@pytest.mark.parametrize("huge, run_length", [(simhash.HUGE_BUCKET, crowds.RUN_LENGTH), (200, 2)])
+def test_a_crowd_of_near_copies_gives_few_links_and_loses_no_connection(spark, monkeypatch, huge, run_length):
+    monkeypatch.setattr(simhash, "HUGE_BUCKET", huge)
+    monkeypatch.setattr(crowds, "TILE_SIZE", 256)
+    monkeypatch.setattr(crowds, "RUN_LENGTH", run_length)
+    steps = {name: Mock(wraps=getattr(simhash, name)) for name in ("connected_components", "merge_components")}
+    for name, step in steps.items():
+        monkeypatch.setattr(simhash, name, step)
     chance, centre = random.Random(3), 0x9F3A_5C71_0E42_D8B6
     flips = (chance.sample(range(64), chance.choice([2, 2, 5, 9])) for _ in range(2500))
     crowd = {centre ^ sum(1 << bit for bit in flipped) for flipped in flips}
@@ -58,9 +65,31 @@ def test_a_crowd_of_near_copies_gives_few_links_and_loses_no_connection(spark, m
     signed = prints.view(np.int64)
     close = signed[np.argwhere(np.triu(np.bitwise_count(prints[:, None] ^ prints) <= 4, 1))].tolist()
 
-    links = simhash.close_links(spark.createDataFrame([(n,) for n in signed.tolist()], "fingerprint long")).collect()
-    assert partition(signed.tolist(), links) == partition(signed.tolist(), close)
-    assert len(links) < len(close) / 10
+    labels = simhash.close_groups(spark.createDataFrame([(n,) for n in signed.tolist()], "fingerprint long")).collect()
+    assert partition(signed.tolist(), labels) == partition(signed.tolist(), close)
+    label_of = dict(labels)
+    assert len(label_of) == len(labels) and all(label_of[a] == label_of[b] for a, b in close)
+    assert steps["merge_components"].called == (huge < len(crowd))
+    assert sum(step.call_args.args[-1].count() for step in steps.values() if step.called) < len(close) / 10
+
+
+def test_the_connected_members_of_a_crowd_are_not_compared_again(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "TILE_SIZE", 64)
+    connected, straggler = range(4096), -1
+    crowd = spark.createDataFrame([(0, n) for n in (*connected, straggler)], "bucket long, fingerprint long")
+    labels = spark.createDataFrame([(n, 0) for n in connected], "node long, label long")
+    pairs = crowds.open_tile_pairs(crowd, labels).collect()
+    assert all(pair.left == [straggler] for pair in pairs)
+    assert sorted(n for pair in pairs for n in pair.right) == [straggler, *connected]
+
+
+def test_tiles_bring_together_all_members_that_are_still_apart(spark, monkeypatch, either_join):
+    monkeypatch.setattr(crowds, "TILE_SIZE", 4)
+    label_of = {n: 0 if n < 30 else n // 5 * 5 for n in range(45)}
+    crowd = spark.createDataFrame([(n % 2, n) for n in range(60)], "bucket long, fingerprint long")
+    pairs = crowds.open_tile_pairs(crowd, spark.createDataFrame(list(label_of.items()), "node long, label long"))
+    met = {(min(a, b), max(a, b)) for left, right in pairs.collect() for a in left for b in right}
+    assert met >= {(a, b) for a in range(60) for b in range(a, 60, 2) if label_of.get(a, a) != label_of.get(b, b)}
 
 
 @pytest.mark.parametrize("corpus_size", [0, 10**9, 10**11])
