@@ -15,7 +15,7 @@ from fareline.operators.labels import label_payments
 from fareline.operators.trips import with_trip_times
 from fareline.plans.load import TripLoad
 from fareline.session import checkpoint
-from fareline.sinks.datasets import replace_parquet
+from fareline.sinks.datasets import replace_together
 from fareline.sinks.summary_table import SummaryTable
 
 SUMMARY_KEYS = ("pickup_date", "pickup_hour", "payment_type")
@@ -43,14 +43,14 @@ def with_revenue(totals: DataFrame) -> DataFrame:
 
 
 def publish_charts(summary: DataFrame, labels: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Replace the table of each chart inside ``folder``, and return the tables read back."""
+    """Replace the tables of the charts inside ``folder`` once all are written, and return them read back."""
     timed = summary.where(F.col("pickup_date").isNotNull())
     charts = {
         "payment": label_payments(_roll_up(summary, "payment_type"), labels),
         "day": _roll_up(timed, "pickup_date"),
         "hour": _roll_up(timed, "pickup_hour"),
     }
-    return {name: replace_parquet(with_revenue(chart), folder, name) for name, chart in charts.items()}
+    return replace_together(summary.sparkSession, folder, {name: with_revenue(rows) for name, rows in charts.items()})
 
 
 def refresh_dashboard(trips: DataFrame, labels: DataFrame, folder: str) -> dict[str, DataFrame]:

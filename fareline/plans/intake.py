@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from fareline.operators import cleaning, column_types, headers
 from fareline.session import broadcast_if_small
 from fareline.sinks.catalog_table import CatalogTable
-from fareline.sinks.datasets import replace_parquet
+from fareline.sinks.datasets import Replacement, read_parquet, replace_parquet, replace_together
 from fareline.sources.landing import Landing
 
 MAX_BAD_PERCENT = 5
 
 
 class HeaderLoad(NamedTuple):
-    """The outputs of :func:`load_by_headers`, read back."""
+    """The outputs of :func:`load_by_headers`, named as their datasets are."""
 
     trips: DataFrame
     rejects: DataFrame
@@ -26,11 +26,12 @@ def load_by_headers(landing: Landing, output: str) -> HeaderLoad:
     """Load files of any column order into one dataset, and report those whose header names no trip column."""
     layouts, lines = broadcast_if_small(headers.read_layouts(landing.first_lines())), landing.data_lines()
     unusable = layouts.where(~headers.is_usable()).select("file_id", "file_name")
-    return HeaderLoad(
-        replace_parquet(headers.clean_by_header(landing.on_all_cores(lines), layouts), output, "trips"),
-        replace_parquet(headers.rejected_by_header(lines, layouts), output, "rejects"),
-        replace_parquet(unusable, output, "unusable_files"),
+    contents = HeaderLoad(
+        headers.clean_by_header(landing.on_all_cores(lines), layouts),
+        headers.rejected_by_header(lines, layouts),
+        unusable,
     )
+    return HeaderLoad(**replace_together(lines.sparkSession, output, contents._asdict()))
 
 
 def load_through_gate(landing: Landing, output: str, max_bad_percent: float = MAX_BAD_PERCENT) -> DataFrame:
@@ -44,9 +45,12 @@ def load_through_gate(landing: Landing, output: str, max_bad_percent: float = MA
     examined = _per_file(landing, counts).withColumns(
         {"bad_share": F.try_divide(bad, lines), "passed": (lines > 0) & (bad * 100 <= lines * max_bad_percent)}
     )
-    verdicts = replace_parquet(examined, output, "verdicts")
-    passing = Landing(verdicts.where("passed"), landing.lines)
-    loaded = replace_parquet(passing.records(), output, "trips")
+    spark = examined.sparkSession
+    with Replacement(spark, output) as outputs:
+        records = Landing(outputs.parquet(examined, "verdicts").where("passed"), landing.lines).records()
+        outputs.parquet(records, "trips")
+    verdicts = read_parquet(spark, f"{output}/verdicts", examined.schema)
+    loaded = read_parquet(spark, f"{output}/trips", records.schema)
     loaded_rows = loaded.groupBy("file_id").agg(F.count("*").alias("loaded_rows"))
     return verdicts.join(loaded_rows, "file_id", "left").fillna(0, ["loaded_rows"]).drop("file_id")
 

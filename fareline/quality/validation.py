@@ -9,7 +9,7 @@ from fareline.functions.times import dropoff_time, pickup_time
 from fareline.operators.columns import compute_once
 from fareline.operators.trips import has_plausible_duration
 from fareline.schema import DROPOFF_TEXT, PICKUP_TEXT
-from fareline.sinks.datasets import replace_parquet
+from fareline.sinks.datasets import replace_together
 
 
 def find_faults(trips: DataFrame) -> DataFrame:
@@ -18,13 +18,17 @@ def find_faults(trips: DataFrame) -> DataFrame:
 
 
 def publish_valid_trips(trips: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
-    """Write plausible trips, with real timestamps, to ``<output>/trips`` and the others to ``<output>/quarantine``."""
+    """Write plausible trips, with real timestamps, to ``<output>/trips`` and the others to ``<output>/quarantine``.
+
+    Neither is replaced until both are written, so a failed write cannot leave a trip in both or in none.
+    """
     checked, plausible = _with_faults(trips), F.size("faults") == 0
     published = checked.where(plausible).withColumns({PICKUP_TEXT: "pickup_ts", DROPOFF_TEXT: "dropoff_ts"})
-    return (
-        replace_parquet(published.select(*trips.columns), output, "trips"),
-        replace_parquet(checked.where(~plausible).select(*trips.columns, "faults"), output, "quarantine"),
-    )
+    parts = {
+        "trips": published.select(*trips.columns),
+        "quarantine": checked.where(~plausible).select(*trips.columns, "faults"),
+    }
+    return tuple(replace_together(trips.sparkSession, output, parts).values())
 
 
 def _with_faults(trips: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ the folder that it is given, and refuses if anything else has been put into one
 """
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -80,6 +80,14 @@ def replace_parquet(rows: DataFrame, folder: str, name: str, partition_by: Seque
     return read_parquet(rows.sparkSession, f"{folder}/{name}", rows.schema)
 
 
+def replace_together(spark: SparkSession, folder: str, contents: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """:func:`replace_parquet` for several datasets by name. None is replaced until all are written."""
+    with Replacement(spark, folder) as replacement:
+        for name, rows in contents.items():
+            replacement.write(_parquet_writer(rows, ()), name)
+    return {name: read_parquet(spark, f"{folder}/{name}", rows.schema) for name, rows in contents.items()}
+
+
 def append_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add new files to a dataset and touch none of the old ones."""
     with own_work_area(rows.sparkSession):
@@ -100,14 +108,19 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     _parquet_writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
 
 
+def require_new(spark: SparkSession, path: str) -> None:
+    """Refuse a ``path`` that is taken."""
+    if FileSystem(spark).exists(path):
+        raise FileExistsError(f"{path} exists already")
+
+
 def publish_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Create a dataset that appears whole or not at all, and return it read back.
 
     It is written under a hidden name beside ``path`` and then renamed, which is atomic wherever folders are.
     """
+    require_new(rows.sparkSession, path)
     files = FileSystem(rows.sparkSession)
-    if files.exists(path):
-        raise FileExistsError(f"{path} exists already")
     parent = files.qualify(path).rsplit("/", 1)[0]
     draft = f"{parent}/{unique_name('_draft')}"
     _parquet_writer(rows, ()).save(draft)

@@ -4,6 +4,8 @@ import itertools
 import math
 from datetime import date, datetime
 
+import pytest
+
 from fareline.operators.labels import standard_labels
 from fareline.plans import batches, dashboard, history, intake
 from fareline.quality.validation import publish_valid_trips
@@ -98,6 +100,21 @@ def test_each_trip_is_published_or_quarantined(spark, tmp_path):
     assert values(quarantined, "faults") == [["bad_duration", "bad_total"], ["bad_time", "bad_point"]]
 
 
+@pytest.mark.parametrize("last_output", ["quarantine", "hour", "unusable_files", "trips"])
+def test_a_job_that_fails_at_its_last_output_publishes_none(spark, tmp_path, last_output):
+    trips, landing = trips_frame(spark, [trip()]), landing_of(spark, {1: (None, 1, [HEADER, line()])})
+    job = {
+        "quarantine": lambda output: publish_valid_trips(trips, output),
+        "hour": lambda output: dashboard.refresh_dashboard(trips, standard_labels(spark), output),
+        "unusable_files": lambda output: intake.load_by_headers(landing, output),
+        "trips": lambda output: intake.load_through_gate(landing, output),
+    }[last_output]
+    (tmp_path / last_output).write_text("in the way")
+    with pytest.raises(FileExistsError):
+        job(str(tmp_path))
+    assert {path.name for path in tmp_path.iterdir()} == {"_spare", last_output}
+
+
 def test_a_load_folded_twice_counts_once_and_charts_are_replaced(spark, tmp_path):
     summary, trips = dashboard.stored_summary(spark, f"{tmp_path}/summary"), trips_frame(spark, [trip(), trip("bad")])
     for load_id, is_new, total in (("monday", True, 2), ("tuesday", True, 4), ("monday", False, 4)):
