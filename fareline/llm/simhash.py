@@ -26,7 +26,7 @@ HASH_SEED = 42
 # A bucket of more fingerprints than this is compared tile by tile instead of row by row.
 CROWDED_BUCKET = 64
 
-# Beyond this many, it pays to link neighbours first and to skip the tiles that they connect. No result depends on it.
+# Beyond this many, neighbours are linked first and the tiles that they connect are skipped. No result depends on it.
 HUGE_BUCKET = 1 << 13
 
 _SHINGLES_AT_ONCE = 1 << 12
