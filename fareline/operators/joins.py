@@ -12,7 +12,9 @@ ROWS_PER_SALT = 100_000
 Columns = Sequence[Column | str]
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Columns, counts: str | None = None) -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Columns = (), counts: str | None = None
+) -> DataFrame:
     """Left join ``rows`` with a stored ``table`` of narrow rows, which has each ``key`` at most once.
 
     The table is counted. A small one is broadcast, and any other goes through :func:`salted_join`.
@@ -23,19 +25,21 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Columns, cou
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: Columns, counts: str | None = None
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Columns = (), counts: str | None = None
 ) -> DataFrame:
     """A shuffled left join on a ``key`` that is never null, in which no task gets all the rows of a hot key.
 
-    A key gets one salt for every :data:`ROWS_PER_SALT` of its rows. These are dealt to the salts by ``spread_by``, and
-    the key's rows of ``table`` are repeated for each salt. The rows of each key are counted, unless ``table`` has their
-    number in the column ``counts``.
+    A key gets one salt for every :data:`ROWS_PER_SALT` of its rows. These are dealt to the salts by ``spread_by`` and
+    by the partition that they come from, which parts even equal rows and is the same when a task runs again. The key's
+    rows of ``table`` are repeated for each salt. The rows of each key are counted, unless ``table`` has their number in
+    the column ``counts``.
     """
     sizes = table.select(key, F.col(counts).alias("count")) if counts else rows.groupBy(key).count()
     salts = sizes.select(key, F.ceil(F.col("count") / ROWS_PER_SALT).alias("salts"))
     hot = broadcast_if_small(salts.where(F.col("salts") > 1))
     ways = F.coalesce("salts", F.lit(1))
-    dealt = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(*spread_by), ways))
+    luck = F.xxhash64(F.spark_partition_id(), *spread_by)
+    dealt = rows.join(hot, key, "left").withColumn("salt", F.pmod(luck, ways))
     repeated = table.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.drop("salts").join(repeated.drop("salts").hint("merge"), [key, "salt"], "left").drop("salt")
 

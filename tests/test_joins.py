@@ -12,3 +12,13 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_shuffled_lookup(spark, monkeypa
     joined = joins.with_group_totals(keyed, "key", ["id"], size=F.count("*"))
     assert rows(joined.groupBy("size").count()) == [(6000, 6000), (None, 3000)]
     assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
+
+
+def test_rows_that_are_equal_in_every_column_are_spread_too(spark, monkeypatch, set_conf):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    set_conf("spark.sql.adaptive.enabled", False)
+    repeated = spark.range(6000, numPartitions=30).select((F.col("id") * 0).alias("key"), F.lit("same").alias("value"))
+    table = spark.createDataFrame([(0, "found")], "key bigint, label string")
+    joined = joins.salted_join(repeated, table, "key", ["value"])
+    assert rows(joined.groupBy("key", "value", "label").count()) == [(0, "same", "found", 6000)]
+    assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) <= 2000
