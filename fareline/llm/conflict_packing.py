@@ -54,7 +54,7 @@ def pack_with_conflicts(
     """
     if min(capacity, max_per_source, shard_pieces) < 1:
         raise ValueError("The capacity, the pieces per source and the shard size must be positive")
-    pieces = checkpoint(_pieces(docs, capacity))
+    pieces = checkpoint(_pieces(docs, capacity, shard_pieces))
     n_shards = pieces.count() // shard_pieces + 1
     described = pieces.drop("repeat").schema
     order = [("n_tokens", "descending"), *((name, "ascending") for name in pieces.columns if name != "n_tokens")]
@@ -104,11 +104,19 @@ def _bits(values: Sequence[Hashable]) -> list[int]:
     return [bit.get(value, 0) for value in values]
 
 
-def _pieces(docs: DataFrame, capacity: int) -> DataFrame:
-    """Equal rows are counted and then numbered by ``repeat``, so that they too are dealt to different shards."""
+def number_repeats(rows: DataFrame, run_length: int) -> DataFrame:
+    """``rows`` with ``repeat``, which counts equal rows from 1. Many equal rows are numbered in runs, by many tasks."""
+    first, total = F.col("first"), F.col("count")
+    runs = rows.groupBy(*rows.columns).count()
+    runs = runs.withColumn("first", F.explode(F.sequence(F.lit(1), total, F.lit(run_length))))
+    repeat = F.explode(F.sequence(first, F.least(first + run_length - 1, total))).alias("repeat")
+    return runs.repartition(*rows.columns, first).select(*rows.columns, repeat)
+
+
+def _pieces(docs: DataFrame, capacity: int, shard_pieces: int) -> DataFrame:
+    """Equal rows are told apart by ``repeat``, so that they too are dealt to different shards."""
     length = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("length")
-    rows = docs.groupBy("doc_id", "source", "cluster", length).count()
-    rows = rows.withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
+    rows = number_repeats(docs.select("doc_id", "source", "cluster", length), shard_pieces)
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(capacity))
     n_tokens = F.least(F.col("length") - F.col("token_start"), F.lit(capacity)).alias("n_tokens")
     pieces = rows.withColumn("token_start", F.explode(starts))

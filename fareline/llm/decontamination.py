@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fareline.llm.benchmark_index import BenchmarkIndex
 from fareline.llm.identity import document_key
 from fareline.llm.tasks import over_texts, share, valid_text
+from fareline.operators.joins import salted_join
 from fareline.session import checkpoint
 
 MAX_EDIT_SHARE = 0.1
@@ -83,7 +84,7 @@ def _searched(
     doc = document_key().alias("doc")
     passes = [checkpoint(docs.select(doc, F.explode(search).alias("match"))) for search in searches]
     found = reduce(DataFrame.union, passes).groupBy("doc").agg(F.collect_set("match").alias("matches"))
-    rows = docs.select(row, doc).join(found, "doc", "left")
+    rows = salted_join(docs.select(row, doc), found, "doc")
     return rows.select("row", F.coalesce("matches", F.array()).alias("matches"))
 
 

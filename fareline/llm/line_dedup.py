@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fareline.llm.identity import document_key
 from fareline.operators.columns import compute_once
-from fareline.operators.joins import with_group_totals
+from fareline.operators.joins import salted_join, with_group_totals
 from fareline.session import checkpoint
 
 WINDOW_LINES = 3
@@ -26,7 +26,7 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFram
     if window < 1:
         raise ValueError("A window needs at least one line")
     rows = docs.drop("n_lines", "n_removed", "removed").select(F.struct("*").alias("row"), document_key().alias("doc"))
-    rows = rows.join(_later_starts(docs, window), "doc", "left")
+    rows = salted_join(rows, _later_starts(docs, window), "doc")
     rows = compute_once(rows, lines=_lines(F.col("row.text")), removed=_merged(F.col("starts"), window))
     text = F.when(F.isnull("starts"), F.col("row.text")).otherwise(_without(F.col("lines"), F.col("removed")))
     return rows.withColumn("row", F.col("row").withField("text", text)).select(

@@ -68,14 +68,15 @@ def drop_near_duplicates(
     Different texts under that id are ranked by their hash, and of rows that repeat both id and text one stays.
     """
     grouped = _with_first_document(docs, shingle_words, max_distance)
-    fates = grouped.groupBy("doc").agg(F.count_if(F.col("doc") == F.col("first")).alias("kept_rows"))
-    exceptions = broadcast_if_small(fates.where(F.col("kept_rows") != 1))
-    repeated = exceptions.where(F.col("kept_rows") > 1)
+    fates = grouped.groupBy("doc", (F.col("doc") == F.col("first")).alias("is_first")).count()
+    # Only the documents that lose rows are listed: all rows go, or all but one where a group's first is repeated.
+    exceptions = checkpoint(fates.where(~F.col("is_first") | (F.col("count") > 1)))
 
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("doc"))
-    kept = rows.join(exceptions, "doc", "left_anti")
-    if not repeated.isEmpty():
-        kept = kept.unionByName(rows.join(repeated, "doc", "left_semi").dropDuplicates(["doc"]))
+    rows = look_up(rows, exceptions, "doc", counts="count")
+    kept = rows.where(F.isnull("is_first"))
+    if not exceptions.where("is_first").isEmpty():
+        kept = kept.unionByName(rows.where("is_first").dropDuplicates(["doc"]))
     return kept.select("row.*")
 
 
