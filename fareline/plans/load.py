@@ -2,6 +2,7 @@
 
 import logging
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fareline.filesystem import FileSystem
 from fareline.operators import cleaning, column_types
 from fareline.schema import TRIP_COLUMNS, TRIP_SCHEMA
-from fareline.session import unique_name
+from fareline.session import side_by_side, unique_name
 from fareline.sinks import datasets
 from fareline.sinks.catalog_table import CatalogTable
 from fareline.sources.stored_trips import RUN_ID
@@ -64,19 +65,22 @@ class TripLoad:
         if not re.fullmatch(r"[\w-]+", run_id, re.ASCII):
             raise ValueError(f"A run id consists of letters, digits, '_' and '-', unlike {run_id!r}")
         raw = RawFiles.matching(self.spark, self.pattern)
-        steps = {"trips": lambda: self.write_dataset_and_rejects(raw), "table": lambda: self.append_to_table(run_id)}
-        if self.debug_dump:
-            steps["dump"] = self.write_dump
-
-        # The markers lie inside the dataset, so a run that replaces it also voids the progress of earlier runs.
         files = FileSystem(self.spark)
-        for name, step in steps.items():
+
+        def once(name: str, step: Callable[..., None], *arguments: object) -> None:
+            # The markers lie inside the dataset, so a run that replaces it also voids the progress of earlier runs.
             marker = f"{self.output}/trips/_DONE-{name}-{run_id}"
             if not files.exists(marker):
-                step()
+                step(*arguments)
                 files.touch(marker)
 
-        report = LoadReport(run_id, len(raw.paths), self.dataset().count(), self.rejects().count())
+        once("trips", self.write_dataset_and_rejects, raw)
+        copies = [lambda: once("table", self.append_to_table, run_id)]
+        if self.debug_dump:
+            copies.append(lambda: once("dump", self.write_dump))
+        good_rows, bad_rows, *_ = side_by_side(self.spark, self.dataset().count, self.rejects().count, *copies)
+
+        report = LoadReport(run_id, len(raw.paths), good_rows, bad_rows)
         log.log(logging.WARNING if report.bad_rows else logging.INFO, "%s; rejects are in %s", report, self.output)
         return report
 
@@ -87,10 +91,13 @@ class TripLoad:
         """
         lines = raw.data_lines()
         with datasets.Replacement(self.spark, self.output) as outputs:
-            records = outputs.parquet(cleaning.clean_trips(lines).select(*TRIP_COLUMNS), "trips")
+            records, _ = side_by_side(
+                self.spark,
+                lambda: outputs.parquet(cleaning.clean_trips(lines).select(*TRIP_COLUMNS), "trips"),
+                lambda: outputs.parquet(raw.numbered(cleaning.rejected_lines(lines)), "rejects"),
+            )
             if self.table.attach():
                 column_types.require_fit(records, self.table.read().schema)
-            outputs.parquet(raw.numbered(cleaning.rejected_lines(lines)), "rejects")
 
     def append_to_table(self, run_id: str) -> None:
         """Create the table if it is missing, and add the dataset to it."""

@@ -4,9 +4,11 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -69,6 +71,17 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return stored.hint("broadcast" if stored.count() <= max_rows else "merge")
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of a few independent actions, run at once so that one uses the cores that another leaves idle.
+
+    They keep the caller's job group and tags, and are cancelled with it. An error is raised only once all of them have
+    ended, so a retry never meets a write that is still under way.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` cached for the actions inside the block. Lost blocks are recomputed from lineage."""

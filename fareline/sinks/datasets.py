@@ -7,12 +7,13 @@ the folder that it is given, and refuses if anything else has been put into one
 import secrets
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from fareline.filesystem import FileSystem, escape_glob, is_hidden
-from fareline.session import changed_settings, unique_name
+from fareline.session import changed_settings, side_by_side, unique_name
 
 # Any name that does not begin with "part-", so that a dataset's many data files need not be fetched to rule them out.
 _NOT_A_PART_FILE = "{[^p]*,p[^a]*,pa[^r]*,par[^t]*,part[^-]*,p,pa,par,part}"
@@ -81,10 +82,10 @@ def replace_parquet(rows: DataFrame, folder: str, name: str, partition_by: Seque
 
 
 def replace_together(spark: SparkSession, folder: str, contents: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """:func:`replace_parquet` for several datasets by name. None is replaced until all are written."""
+    """:func:`replace_parquet` for several datasets by name, side by side. None is replaced until all are written."""
     with Replacement(spark, folder) as replacement:
-        for name, rows in contents.items():
-            replacement.write(_parquet_writer(rows, ()), name)
+        writes = [partial(replacement.write, _parquet_writer(rows, ()), name) for name, rows in contents.items()]
+        side_by_side(spark, *writes)
     return {name: read_parquet(spark, f"{folder}/{name}", rows.schema) for name, rows in contents.items()}
 
 

@@ -44,10 +44,11 @@ class IngestOutput:
 
     def write(self, lines: DataFrame, batch_id: int | str) -> tuple[DataFrame, DataFrame]:
         """Store one batch, and return its records and its rejects read back."""
-        return (
-            datasets.replace_parquet(cleaning.clean_trips(lines), self.folder, f"trips/batch_id={batch_id}"),
-            datasets.replace_parquet(cleaning.rejected_lines(lines), self.folder, f"rejects/batch_id={batch_id}"),
-        )
+        parts = {
+            f"trips/batch_id={batch_id}": cleaning.clean_trips(lines),
+            f"rejects/batch_id={batch_id}": cleaning.rejected_lines(lines),
+        }
+        return tuple(datasets.replace_together(lines.sparkSession, self.folder, parts).values())
 
     def trips(self) -> DataFrame:
         return self._read("trips", TRIP_DDL)
