@@ -147,6 +147,24 @@ def test_without_tolerance_no_move_can_be_shortened(spark):
         assert not can_be_shortened([(move[:2], move[2:4]) for move in moves])
 
 
+def test_size_estimates_do_not_compound_from_pass_to_pass(spark, monkeypatch):
+    frame_type, estimates = type(spark.range(0)), []
+    store = frame_type.checkpoint
+
+    def store_and_note(frame):
+        stored = store(frame)
+        estimates.append(int(stored._jdf.logicalPlan().stats().sizeInBytes()))
+        # A pass joins at most three tables of unknown size.
+        assert estimates[-1] < (2**70) ** 3
+        return stored
+
+    monkeypatch.setattr(frame_type, "checkpoint", store_and_note)
+    detour = [(-9, -9, 9, -9, 5), (9, -9, 9, 9, 5), (9, 9, -9, 9, 5)]
+    [(moves, surplus)] = shortened(spark, [detour], tolerance=0)
+    assert_evens_out(moves, surplus, 5 * 18)
+    assert len(estimates) >= 8
+
+
 def test_the_exact_solver_ends_at_the_optimum_however_many_ties_there_are():
     generator = random.Random(13)
     for _ in range(1500):
