@@ -25,6 +25,15 @@ def test_compacting_twice_changes_no_row_and_bounds_the_files(spark, tmp_path, c
     assert rows(spark.read.parquet(f"{tmp_path}/trips"), *history.columns) == rows(history)
 
 
+def test_every_file_is_written_by_a_task_of_its_own(spark, tmp_path):
+    trips = [trip(datetime(2024, month, 1 + n % 28, n // 28)) for month in range(1, 5) for n in range(150)]
+    append_parquet(trips_frame(spark, trips), f"{tmp_path}/trips", ["load_date"])
+
+    compacted = compact_by_month(spark, str(tmp_path), "trips", rows_per_file=50)
+    assert [month.files for month in describe_layout(compacted).collect()] == [3] * 4
+    assert len({file.name.split("-")[1] for file in tmp_path.glob("trips/*/part-*.parquet")}) == 12
+
+
 def test_a_failed_compaction_leaves_the_files_as_they_were(spark, tmp_path):
     append_parquet(trips_frame(spark, [trip()]), f"{tmp_path}/trips")
     # The file is damaged on purpose.
