@@ -7,11 +7,15 @@ from fareline.functions.times import dropoff_time, pickup_day, pickup_time
 from fareline.operators import cleaning
 from fareline.operators.duplicates import distinct_trips, missing_trips
 from fareline.schema import DROPOFF_TEXT, HISTORY_SCHEMA, PICKUP_TEXT, TRIP_COLUMNS, TRIP_DDL
+from fareline.session import changed_settings
 from fareline.sinks import datasets
 from fareline.sinks.catalog_table import CatalogTable
 from fareline.sources.landing import Landing
 from fareline.sources.stored_trips import as_history
 
+# About a million stored trips. A task that groups many more than that runs out of memory and spills them all to disk.
+REPAIR_SPLIT_BYTES = 32 << 20
+
 
 def dated_records(landing: Landing) -> DataFrame:
     """The clean records of landed files, with the day on which their file arrived as ``load_date``."""
@@ -40,16 +44,22 @@ def repair_duplicates(history: DataFrame, path: str) -> DataFrame:
     return datasets.publish_parquet(distinct_trips(as_history(history)), path)
 
 
-def repair_table(name: str, repaired: CatalogTable) -> None:
+def repair_table(name: str, repaired: CatalogTable, split_bytes: int = REPAIR_SPLIT_BYTES) -> None:
     """Fill the new table ``repaired`` with each distinct trip of the table ``name``, such as the load's.
 
-    Trips are compared as they are stored. Their times then become timestamps, null where they are not valid.
+    Trips are compared as they are stored. Their times then become timestamps, null where they are not valid. A task
+    groups about ``split_bytes`` of the table at most, before the shuffle as well as after it.
     """
     if repaired.attach():
         raise FileExistsError(f"The table {repaired.name} exists already")
-    distinct = distinct_trips(as_history(repaired.spark.table(name)))
-    typed = distinct.withColumns({PICKUP_TEXT: pickup_time(), DROPOFF_TEXT: dropoff_time()})
-    datasets.publish_parquet(typed, repaired.location)
+    spark = repaired.spark
+    split_bytes = min(split_bytes, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        stored = as_history(spark.table(name))
+        typed = distinct_trips(stored).withColumns({PICKUP_TEXT: pickup_time(), DROPOFF_TEXT: dropoff_time()})
+        tasks = max(stored.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        with changed_settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+            datasets.publish_parquet(typed, repaired.location)
     repaired.attach()
 
 

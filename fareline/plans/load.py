@@ -40,7 +40,8 @@ class TripLoad:
     lives in ``<output>/tables/<table_name>`` unless ``table_location`` says otherwise.
 
     Lines are converted once: the table and the dump are fed from the Parquet dataset, which is far smaller than a cache
-    of the raw text and survives the loss of executors.
+    of the raw text and survives the loss of executors. The dump repeats the column names in every record, so it is
+    gzipped; ``zcat`` and ``zgrep`` read it.
 
     With ``detect_types``, a new table stores a datetime column as timestamps if all its texts are valid. Later records
     that do not fit such a column are refused before any output changes.
@@ -107,7 +108,7 @@ class TripLoad:
         table.append_load(column_types.conform(records, table.read().schema), run_id)
 
     def write_dump(self) -> None:
-        datasets.replace_json_lines(self.dataset(), self.output, "dump")
+        datasets.replace_json_lines(self.dataset(), self.output, "dump", compression="gzip")
 
     def dataset(self) -> DataFrame:
         """The records of the latest run."""

@@ -129,10 +129,10 @@ def publish_parquet(rows: DataFrame, path: str) -> DataFrame:
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
-def replace_json_lines(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def replace_json_lines(rows: DataFrame, folder: str, name: str, compression: str = "none") -> DataFrame:
     """:func:`replace_parquet` for a dump of one JSON object per row, with nulls spelled out."""
     with Replacement(rows.sparkSession, folder) as replacement:
-        replacement.write(rows.write.format("json").option("ignoreNullFields", False), name)
+        replacement.write(rows.write.format("json").options(ignoreNullFields=False, compression=compression), name)
     return read_json_lines(rows.sparkSession, f"{folder}/{name}", rows.schema)
 
 

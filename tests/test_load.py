@@ -1,5 +1,6 @@
 import dataclasses
 import gzip
+import json
 import os
 import time
 from datetime import date, timedelta
@@ -45,6 +46,15 @@ def test_one_run_fills_every_output(load, tmp_path):
     assert footer.row_group(0).column(0).compression == "SNAPPY"
 
 
+def test_the_dump_is_json_text_that_takes_less_room_than_the_raw_files(load, tmp_path):
+    write_csv(tmp_path / "in/c.csv", [line(trip_distance=n / 100) for n in range(2000)])
+    load.run()
+    parts = [part.read_bytes() for part in tmp_path.glob("out/dump/part-*")]
+    assert sum(map(len, parts)) < (tmp_path / "in/c.csv").stat().st_size
+    records = [json.loads(text) for part in parts for text in gzip.decompress(part).splitlines()]
+    assert [tuple(record) for record in records] == [TRIP_COLUMNS] * 2003
+
+
 def test_a_second_run_doubles_only_the_table_even_after_a_restart(spark, load):
     load.run()
     spark.sql(f"DROP TABLE {load.table_name}")

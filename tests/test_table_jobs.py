@@ -19,6 +19,19 @@ def new_table(spark, tmp_path) -> CatalogTable:
     return CatalogTable(spark, unique_name("trips"), f"{tmp_path}/table")
 
 
+def test_a_repair_takes_as_many_tasks_as_the_size_of_the_table_needs(spark, tmp_path, set_conf):
+    table, repaired = new_table(spark, tmp_path), new_table(spark, tmp_path / "repaired")
+    table.create_if_missing(HISTORY_SCHEMA)
+    table.append(trips_frame(spark, [trip(vendorid=n) for n in range(1000)] * 2))
+    set_conf("spark.sql.shuffle.partitions", 1)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+    history.repair_table(table.name, repaired, split_bytes=2048)
+    assert rows(repaired.read(), "vendorid", "copies") == [(n, 2) for n in range(1000)]
+    assert len(parquet_files(tmp_path / "repaired")) >= 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
 def test_merging_adds_each_missing_trip_once_and_again_adds_nothing(spark, tmp_path):
     table = new_table(spark, tmp_path)
     table.create_if_missing(HISTORY_SCHEMA)
